@@ -1,6 +1 @@
-"""Row-level expressions, written as Spark SQL text.
-
-Each function takes SQL expressions, usually column names, and returns one. The result fits
-`selectExpr`, `where`, `expr` and SQL statements alike, runs inside the JVM, and reaches it in a
-single call however many operators it has.
-"""
+"""Column expressions for one row at a time. All of them run inside the JVM."""

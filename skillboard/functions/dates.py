@@ -1,37 +1,54 @@
 """Conversions between dates and the numbers YYYYMMDD and YYYYMM. None depends on a time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def to_day(number: str) -> str:
+
+def period_of(number: Column) -> Column:
+    """The YYYYMM month of a YYYYMMDD number."""
+    return (number / 100).cast("int")
+
+
+def to_day(number: Column) -> Column:
     """The date of a valid YYYYMMDD number."""
-    return f"make_date(int({number} DIV 10000), int({number} DIV 100 % 100), int({number} % 100))"
+    return F.make_date((number / 10_000).cast("int"), period_of(number) % 100, number % 100)
 
 
-def try_day(digits: str) -> str:
+def try_day(digits: Column) -> Column:
     """The date of an eight-digit text, null if the calendar has no such day."""
-    parts = f"substr({digits}, 1, 4), '-', substr({digits}, 5, 2), '-', substr({digits}, 7, 2)"
-    return f"try_cast(concat({parts}) AS DATE)"
+    return F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+
 
+def days_from_to(first: Column, last: Column) -> Column:
+    """The array of the dates `first` to `last`, both included."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
 
-def month_of(day: str) -> str:
+
+def month_of(day: Column) -> Column:
     """The YYYYMM number of a date."""
-    return f"(year({day}) * 100 + month({day}))"
+    return F.year(day) * 100 + F.month(day)
 
 
-def month_index(month: str) -> str:
+def month_index(month: Column) -> Column:
     """A YYYYMM number as a count of months, so that months can be added and subtracted."""
-    return f"int({month} DIV 100 * 12 + {month} % 100 - 1)"
+    return (month / 100).cast("int") * 12 + month % 100 - 1
 
 
-def month_at(index: str) -> str:
+def month_at(index: Column) -> Column:
     """The YYYYMM number of a `month_index`."""
-    return f"int(({index}) DIV 12 * 100 + ({index}) % 12 + 1)"
+    return (index / 12).cast("int") * 100 + index % 12 + 1
+
+
+def months_from_to(first: Column, last: Column) -> Column:
+    """The array of the YYYYMM months `first` to `last`, both included."""
+    return F.transform(F.sequence(month_index(first), month_index(last)), month_at)
 
 
-def months_ago(day: str, months: int) -> str:
+def months_ago(day: Column, months: int) -> Column:
     """The same day of an earlier month; a day that this month lacks runs over into the next."""
-    return f"date_add(add_months(trunc({day}, 'MM'), {-months}), day({day}) - 1)"
+    return F.date_add(F.add_months(F.trunc(day, "month"), -months), F.dayofmonth(day) - 1)
 
 
-def snapshot_stamp(run_date: str) -> str:
+def snapshot_stamp(run_date: Column) -> Column:
     """The snapshot date of a run, which is the day before it, as YYYYMMDD text."""
-    return f"replace(string(date_sub({run_date}, 1)), '-')"
+    return F.replace(F.date_sub(run_date, 1).cast("string"), F.lit("-"))

@@ -1,58 +1,61 @@
 """Readers for Spanish play times such as '1 día, 6 horas y 40 minutos'."""
 
-from skillboard.functions.numbers import LONG_MAX
-from skillboard.functions.text import find_all, quoted, without_case_and_accents
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skillboard.functions.numbers import LEADING_INTEGER, LONG_MAX
+from skillboard.functions.text import any_spelling, find_all
 
 # Minutes in each unit, by the start of its Spanish name.
 UNIT_MINUTES = {"semana": 10_080, "dia": 1_440, "hora": 60, "minuto": 1}
 
-_TERM = rf"(?<!\d)(\d++)\p{{IsWhite_Space}}*+({'|'.join(UNIT_MINUTES)})"
-_SHORT_INTEGER = quoted(r"\A\s*([+-]?\d+)")
-
-
-def play_time_parts(text: str) -> dict[str, str]:
+# The places where the site normally puts a number.
+_OPENING = r"\A(.{0,2})"
+_AFTER_COMMA = r",(.{0,3})"
+_AFTER_Y = r"\A(?:[^y]*+y)?(.{0,3})"
+# For each unit, in order of preference: what the text must contain, and where to read then.
+_LAYOUTS = {
+    "days_played": [(["día"], _OPENING)],
+    "hours_played": [
+        (["hora", ","], _AFTER_COMMA),
+        (["hora", "día"], _AFTER_Y),
+        (["hora"], _OPENING),
+    ],
+    "minutes_played": [(["minuto"], _AFTER_Y)],
+}
+
+
+def play_time_parts(text: Column) -> dict[str, Column]:
     """Days, hours and minutes by the standard reading, keyed by curated column name.
 
-    A unit's number is looked for where the site normally puts it: in the first two characters,
-    or in the three after the first comma or the first 'y'. That misreads unusual texts (100
-    days become 10), but the curated history was built this way and new rows have to stay
-    comparable with it. `total_minutes` is the careful reading.
+    A unit's number is looked for in the first two characters, or in the three after the first
+    comma or the first 'y'. That misreads unusual texts (100 days become 10), but the curated
+    history was built this way and new rows have to stay comparable with it. `total_minutes` is
+    the careful reading.
     """
-    opening = _number_in(f"left({text}, 2)")
-    after_comma, after_y = (
-        _number_in(f"substr({text}, locate('{mark}', {text}) + 1, 3)") for mark in ",y"
-    )
-    # For each unit, in order of preference: what the text must contain, and where to read then.
-    layouts = {
-        "days_played": [(["día"], opening)],
-        "hours_played": [
-            (["hora", ","], after_comma),
-            (["hora", "día"], after_y),
-            (["hora"], opening),
-        ],
-        "minutes_played": [(["minuto"], after_y)],
-    }
-    return {column: _first_fitting(text, options) for column, options in layouts.items()}
-
-
-def total_minutes(text: str) -> str:
-    """The sum of all 'number unit' terms in minutes, whatever their order, case and accents."""
-    plain = without_case_and_accents(text)
-    units = ", ".join(f"'{unit}', {minutes}L" for unit, minutes in UNIT_MINUTES.items())
-    terms = f"""zip_with({find_all(plain, _TERM, 1)}, {find_all(plain, _TERM, 2)},
-        (amount, unit) -> try_multiply(try_cast(amount AS BIGINT), map({units})[unit]))"""
-    total = f"aggregate({terms}, 0L, (so_far, term) -> try_add(so_far, term))"
-    # No term is negative, so a null total can only mean an overflow.
-    return f"IF({text} IS NULL, NULL, coalesce({total}, {LONG_MAX}L))"
+    return {name: _number_by_layout(text, layouts) for name, layouts in _LAYOUTS.items()}
 
 
-def _number_in(piece: str) -> str:
-    return f"try_cast(regexp_extract({piece}, {_SHORT_INTEGER}, 1) AS BIGINT)"
-
-
-def _first_fitting(text: str, options: list[tuple[list[str], str]]) -> str:
-    branches = []
-    for marks, number in options:
-        present = " AND ".join(f"contains({text}, {quoted(mark)})" for mark in marks)
-        branches.append(f"WHEN {present} THEN {number}")
-    return f"coalesce(CASE {' '.join(branches)} END, 0L)"
+def total_minutes(text: Column) -> Column:
+    """The sum of all 'number unit' terms in minutes, whatever their order, case and accents."""
+    terms = F.concat(*(_minutes_of_terms(text, unit) for unit in UNIT_MINUTES))
+    total = F.aggregate(terms, F.lit(0).cast("long"), F.try_add)
+    # No term is negative, so a text without a total has overflowed upwards.
+    return F.coalesce(total, F.when(text.isNotNull(), LONG_MAX))
+
+
+def _number_by_layout(text: Column, layouts: list[tuple[list[str], str]]) -> Column:
+    pieces = []
+    for marks, place in layouts:
+        piece = F.regexp_extract(text, f"(?s){place}", 1)
+        for mark in marks:
+            piece = F.when(text.contains(mark), piece)
+        pieces.append(piece)
+    digits = F.regexp_extract(F.coalesce(*pieces), LEADING_INTEGER, 1)
+    return F.coalesce(digits.try_cast("long"), F.lit(0))
+
+
+def _minutes_of_terms(text: Column, unit: str) -> Column:
+    amounts = find_all(text, rf"(?<!\d)(\d++)\p{{IsWhite_Space}}*+{any_spelling(unit)}")
+    minutes = F.lit(UNIT_MINUTES[unit])
+    return F.transform(amounts, lambda amount: F.try_multiply(amount.try_cast("long"), minutes))

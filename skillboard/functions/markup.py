@@ -1,37 +1,42 @@
 """Expressions that read flat HTML tables. Tag case, attribute order and quoting don't matter."""
 
-import json
 import re
 from html import unescape
 from html.entities import html5
 
-from skillboard.functions.text import find_all, find_first, matches, quoted, remove, strip
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from skillboard.functions.literals import look_up
+from skillboard.functions.text import find_all, find_first, matches, remove, strip
+
+# What the site shows in place of a piece of text that looks like an e-mail address.
+PROTECTED_PLACEHOLDER = "[email\N{NO-BREAK SPACE}protected]"
+
+# The quantifiers are possessive, so that a long page can't exhaust the matcher's stack.
 # One piece of the inside of a tag; a quoted value may hold '>'.
 _PIECE = r"""(?:[^\s>"']++|\s++|"[^"]*+"|'[^']*+')"""
 _TAG_END = rf"{_PIECE}*+>"
 _NAME_END = r"(?=[\s/>])"
 
+_TAG = rf"</?[a-zA-Z]{_TAG_END}"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 _ROW = rf"(?i)<tr{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?tr{_NAME_END}))*+)"
 _CELL = rf"(?i)<td{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?t[dh]{_NAME_END}))*+)"
 _ENTITY_OR_TEXT = r"[^&]+|&(?:#\d+;?|#[xX]\p{XDigit}+;?|\p{Alnum}+;?)?"
 
 # Spark searches a map from its start, so the common low code points go first.
-_NAMED_ENTITIES = json.dumps(dict(sorted(html5.items(), key=lambda entity: entity[1])))
+_NAMED_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
 # HTML reads the numeric entities 128 to 159 as Windows-1252.
-_WINDOWS_1252 = "".join(unescape(f"&#{code};") for code in range(128, 160))
+_WINDOWS_1252 = {code: unescape(f"&#{code};") for code in range(128, 160)}
 
-# What the site shows in place of a piece of text that looks like an e-mail address.
-PROTECTED_PLACEHOLDER = "[email\N{NO-BREAK SPACE}protected]"
 
-
-def visible_markup(html: str) -> str:
+def visible_markup(html: Column) -> Column:
     """`html` without comments, scripts and style sheets."""
     return remove(html, _HIDDEN)
 
 
-def closed_table(html: str, classes: str) -> str:
+def closed_table(html: Column, classes: str) -> Column:
     """The inside of the first table with exactly these classes; null if absent or cut off."""
     wanted = r"\s+".join(map(re.escape, classes.split()))
     value = rf"""(?-i:"\s*{wanted}\s*"|'\s*{wanted}\s*'|{wanted}{_NAME_END})"""
@@ -39,7 +44,7 @@ def closed_table(html: str, classes: str) -> str:
     return find_first(html, rf"(?i){opening}((?:[^<]++|<(?!/table\s*>))*+)</table")
 
 
-def opening_tag(html: str, name: str, with_class: str | None = None) -> str:
+def opening_tag(html: Column, name: str, with_class: str | None = None) -> Column:
     """The first opening tag called `name`, null if absent; `with_class` is one of its classes."""
     condition = _NAME_END
     if with_class is not None:
@@ -50,58 +55,68 @@ def opening_tag(html: str, name: str, with_class: str | None = None) -> str:
     return find_first(html, rf"(?i)<{name}{condition}{_TAG_END}", 0)
 
 
-def attribute(tag: str, name: str) -> str:
+def attribute(tag: Column, name: str) -> Column:
     """The value of an attribute in an opening tag, null if the tag lacks it."""
     value = r"""["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
     return find_first(tag, rf"(?i)\A<\w+{_up_to_attribute(name)}(?:\s*=\s*{value})?")
 
 
-def table_cells(table: str) -> str:
+def table_cells(table: Column) -> Column:
     """For each row of a flat table, the array of the markup in its `td` cells."""
-    return f"transform({find_all(table, _ROW)}, table_row -> {find_all('table_row', _CELL)})"
+    return F.transform(find_all(table, _ROW), lambda row: find_all(row, _CELL))
 
 
-def cell_text(cell: str) -> str:
+def cell_text(cell: Column) -> Column:
     """What a reader sees in a cell: no tags, entities decoded once, no white space at the ends."""
-    untagged = remove(cell, rf"</?[a-zA-Z]{_TAG_END}")
-    return strip(
-        f"""CASE WHEN contains({cell}, '&') THEN {_decode_entities(untagged)}
-                 WHEN contains({cell}, '<') THEN {untagged}
-                 ELSE {cell} END"""
-    )
+    untagged = F.when(cell.contains("<"), remove(cell, _TAG)).otherwise(cell)
+    return strip(F.when(cell.contains("&"), _decode_entities(untagged)).otherwise(untagged))
 
 
-def reveal_protected(encoded: str) -> str:
+def reveal_protected(encoded: Column) -> Column:
     """Decode hidden text: hex bytes, of which the first is the XOR key of all the others.
 
     Each byte becomes one Latin-1 character. Anything but hex digits gives null.
     """
-    key = f"int(conv(left({encoded}, 2), 16, 10))"
-    pairs = find_all(f"substr({encoded}, 3)", "..?", 0)
-    letters = f"transform({pairs}, pair -> chr(int(conv(pair, 16, 10)) ^ {key}))"
-    return f"IF({matches(encoded, '[0-9a-fA-F]+')}, array_join({letters}, ''), NULL)"
+    key = _from_hex(F.substring(encoded, 1, 2))
+    pairs = find_all(F.substr(encoded, F.lit(3)), "..?", 0)
+    letters = F.transform(pairs, lambda pair: F.char(_from_hex(pair).bitwiseXOR(key)))
+    return F.when(matches(encoded, r"\p{XDigit}+"), F.array_join(letters, ""))
 
 
 def _up_to_attribute(name: str) -> str:
+    """A pattern for the inside of a tag, from after its name to the end of an attribute's name."""
     return rf"""(?=\s){_PIECE}*?(?<=[\s"']){re.escape(name)}(?=[\s=/>])"""
 
 
-def _decode_entities(text: str) -> str:
-    named = f"from_json({quoted(_NAMED_ENTITIES)}, 'MAP<STRING, STRING>')"
-    tokens = f"""transform({find_all(text, _ENTITY_OR_TEXT, 0)}, token ->
-        CASE WHEN NOT startswith(token, '&') THEN token
-             WHEN startswith(token, '&#') THEN {_numeric_entity("token")}
-             ELSE coalesce(try_element_at({named}, substr(token, 2)), token) END)"""
-    return f"array_join({tokens}, '')"
+def _from_hex(digits: Column) -> Column:
+    return F.conv(digits, 16, 10).cast("int")
 
 
-def _numeric_entity(entity: str) -> str:
-    decimal = find_first(entity, r"&#0*(\d{1,7});?\z")
-    hexadecimal = find_first(entity, r"&#[xX]0*(\p{XDigit}{1,6});?\z")
-    code = f"int(coalesce({decimal}, conv({hexadecimal}, 16, 10)))"
+def _decode_entities(text: Column) -> Column:
+    def decode(token: Column) -> Column:
+        return (
+            F.when(~token.startswith("&"), token)
+            .when(token == "&nbsp;", "\N{NO-BREAK SPACE}")
+            .when(token.startswith("&#"), _numeric_entity(token))
+            .otherwise(F.coalesce(look_up(_NAMED_ENTITIES, token, "string"), token))
+        )
+
+    return F.array_join(F.transform(find_all(text, _ENTITY_OR_TEXT, 0), decode), "")
+
+
+def _numeric_entity(entity: Column) -> Column:
+    code = F.coalesce(
+        find_first(entity, r"&#0*(\d{1,7});?\z").cast("int"),
+        _from_hex(find_first(entity, r"&#[xX]0*(\p{XDigit}{1,6});?\z")),
+    )
     # Going through a one-element array evaluates `code` once instead of once per branch.
-    return f"""transform(array({code}), code ->
-        CASE WHEN code BETWEEN 128 AND 159 THEN substr({quoted(_WINDOWS_1252)}, code - 127, 1)
-             WHEN code BETWEEN 1 AND {0xD7FF} OR code BETWEEN {0xE000} AND {0x10FFFF}
-             THEN decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32')
-             ELSE '\N{REPLACEMENT CHARACTER}' END)[0]"""
+    return F.get(F.transform(F.array(code), _character), 0)
+
+
+def _character(code: Column) -> Column:
+    is_valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return (
+        F.when(code.between(128, 159), look_up(_WINDOWS_1252, code, "string"))
+        .when(is_valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )

@@ -1,56 +1,75 @@
-"""Player metrics as expressions over the columns of a curated snapshot.
+"""Player metrics over the columns of a curated snapshot.
 
 A null input or a zero divisor gives null.
 """
 
-from skillboard.functions.numbers import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skillboard.functions.arithmetic import weighted_sum
 from skillboard.rules import SCORE_DIVISOR, ScoreWeights
 
-WHOLE_HOURS = "(days_played * 24 + hours_played)"
-PLAY_MINUTES = f"({WHOLE_HOURS} * 60 + minutes_played)"
+RATES = ("wins_per_hour", "points_per_minute", "kills_per_minute", "dps")
 
-# Stored with every curated row. Doubles throughout, as the counts may be near 64 bits.
-RATIOS = {
-    "kda": "round(try_divide(double(kills) + assists, deaths), 2)",
-    "headshot_acc_ratio": "round(try_divide(headshots * 100D, shots), 2)",
-    "dmg_per_hit": "round(try_divide(dmg_done, hits), 2)",
-}
 
-RATES = {
-    "wins_per_hour": "try_divide(games_won, minutes_played / 60 + hours_played + days_played * 24)",
-    "points_per_minute": f"try_divide(points, {PLAY_MINUTES})",
-    "kills_per_minute": f"try_divide(kills, {PLAY_MINUTES})",
-    "dps": f"try_divide(dmg_done, {PLAY_MINUTES} * 60)",
-}
+def whole_hours() -> Column:
+    """The play time in hours, ignoring the minutes."""
+    return F.col("days_played") * 24 + F.col("hours_played")
 
-# More than half an hour counts as one more hour at the end of an interval.
-ROUNDS_UP = "minutes_played > 30"
 
+def play_minutes() -> Column:
+    """The whole play time in minutes."""
+    return whole_hours() * 60 + F.col("minutes_played")
 
-def skill_score(weights: ScoreWeights) -> str:
-    """The weighted score of a row that has the stored ratios and the columns of `RATES`."""
-    terms = (f"{metric} * {double(weight)}" for metric, weight in weights._asdict().items())
-    return f"(({' + '.join(terms)}) / {SCORE_DIVISOR})"
 
+def stored_ratios() -> dict[str, Column]:
+    """The rounded ratios that a curated row holds. In doubles, as counts may be near 64 bits."""
+    fractions = {
+        "kda": (F.col("kills").cast("double") + F.col("assists"), "deaths"),
+        "headshot_acc_ratio": (F.col("headshots") * 100.0, "shots"),
+        "dmg_per_hit": ("dmg_done", "hits"),
+    }
+    return {name: F.round(F.try_divide(*fraction), 2) for name, fraction in fractions.items()}
 
-def mean_interval_hours(counted: str = "true") -> str:
-    """Aggregate: mean hours between a player's snapshots of a month, of those that are `counted`.
 
-    An interval is a snapshot's rounded hours minus the whole hours of the one before. In the sum
-    all whole hours cancel but the last, so the mean needs no sorting, combines before a shuffle
-    and takes rows in any order.
-    """
-    # Whole hours stay below 25,000 in size, so this number orders by date and then by hours.
-    order = f"fecha_proceso * 100000 + {WHOLE_HOURS}"
-    last_hours = f"max_by({WHOLE_HOURS}, {order}) FILTER (WHERE {counted})"
-    total = f"{last_hours} + count_if({counted} AND {ROUNDS_UP})"
-    return f"round(try_divide({total}, count_if({counted})), 2)"
+def rates() -> dict[str, Column]:
+    """The unrounded `RATES`: totals per unit of play time, so that playing longer earns nothing."""
+    minutes = play_minutes()
+    hours = F.col("minutes_played") / 60 + F.col("hours_played") + F.col("days_played") * 24
+    return {
+        "wins_per_hour": F.try_divide("games_won", hours),
+        "points_per_minute": F.try_divide("points", minutes),
+        "kills_per_minute": F.try_divide("kills", minutes),
+        "dps": F.try_divide("dmg_done", minutes * 60),
+    }
+
+
+def skill_score(weights: ScoreWeights) -> Column:
+    """The weighted score of a row that has the stored ratios and the `RATES`."""
+    return weighted_sum(weights._asdict()) / SCORE_DIVISOR
 
 
-def distinct_days(counted: str = "true") -> str:
-    """Aggregate: the number of dates among the `counted` rows, which must lie in one month.
+def mean_interval_hours(counted: Column | bool = True) -> Column:
+    """Aggregate: mean hours between a player's `counted` snapshots, which must lie in one month.
 
-    One bit per day of the month saves the second shuffle of a distinct count.
+    An interval is a snapshot's hours, rounded up from 31 minutes, minus the whole hours of the
+    snapshot before. In the sum all whole hours cancel but the last, so the mean needs no sorting,
+    combines before a shuffle and takes rows in any order.
     """
-    days = f"bit_or(IF({counted}, shiftleft(1L, int(fecha_proceso % 100)), 0L))"
-    return f"bigint(bit_count({days}))"
+    counted, hours = F.lit(counted), whole_hours()
+    # Days and hours have three digits at most, so this number orders by date and then by hours.
+    order = F.col("fecha_proceso") * 100_000 + hours
+    last_hours = F.max_by(hours, F.when(counted, order))
+    rounded_up = F.count_if(counted & (F.col("minutes_played") > 30))
+    return F.round(F.try_divide(last_hours + rounded_up, F.count_if(counted)), 2)
+
+
+def day_bits(counted: Column | bool = True) -> Column:
+    """Aggregate: a number whose bit N is set if a `counted` row is dated on day N of its month."""
+    bit = F.expr("shiftleft(1L, int(fecha_proceso % 100))")
+    return F.bit_or(F.when(F.lit(counted), bit).otherwise(0))
+
+
+def distinct_days(counted: Column | bool = True) -> Column:
+    """Aggregate: the dates among one month's `counted` rows, without a distinct count's shuffle."""
+    return F.bit_count(day_bits(counted)).cast("long")

@@ -1,35 +1,32 @@
 """Forgiving readers for numbers in Spanish notation. Junk reads as zero and null stays null."""
 
-from skillboard.functions.text import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 LONG_MAX = 2**63 - 1
 LONG_MIN = -(2**63)
 
-_INTEGER = quoted(r"\A\s*([+-]?\d+)")
-_DECIMAL = quoted(r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)")
+LEADING_INTEGER = r"\A\s*([+-]?\d+)"
+_LEADING_DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 
-def double(value: float) -> str:
-    """Return a finite number as a SQL double; a plain `0.5` would be a decimal."""
-    return f"{float(value)!r}D"
-
-
-def leading_integer(text: str) -> str:
+def leading_integer(text: Column) -> Column:
     """The signed integer that `text` starts with, clamped to 64 bits: '5 m' gives 5."""
-    digits = f"regexp_extract({text}, {_INTEGER}, 1)"
-    return f"""coalesce(
-        try_cast({digits} AS BIGINT),
-        CASE WHEN {digits} = '' THEN 0L
-             WHEN startswith({digits}, '-') THEN {LONG_MIN}L
-             WHEN {text} IS NOT NULL THEN {LONG_MAX}L END)"""
+    digits = F.regexp_extract(text, LEADING_INTEGER, 1)
+    junk_or_too_large = (
+        F.when(digits == "", 0)
+        .when(digits.startswith("-"), LONG_MIN)
+        .when(text.isNotNull(), LONG_MAX)
+    )
+    return F.coalesce(digits.try_cast("long"), junk_or_too_large)
 
 
-def grouped_integer(text: str) -> str:
+def grouped_integer(text: Column) -> Column:
     """An integer with dots between its thousands: '12.345' gives 12345."""
-    return leading_integer(f"replace({text}, '.')")
+    return leading_integer(F.replace(text, F.lit(".")))
 
 
-def percentage(text: str) -> str:
+def percentage(text: Column) -> Column:
     """A percentage with a decimal comma: '25,50%' gives 25.5."""
-    number = f"regexp_extract(translate({text}, ',%', '.'), {_DECIMAL}, 1)"
-    return f"IF({text} IS NULL, NULL, coalesce(try_cast({number} AS DOUBLE), 0D))"
+    number = F.regexp_extract(F.translate(text, ",%", "."), _LEADING_DECIMAL, 1)
+    return F.coalesce(number.try_cast("double"), F.when(text.isNotNull(), 0.0))

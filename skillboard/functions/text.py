@@ -1,58 +1,53 @@
-"""SQL literals and Unicode-aware text cleaning."""
+"""Regular expression helpers and Unicode-aware text cleaning."""
 
 import unicodedata
-from collections.abc import Iterable
 
-# Latin-1 Supplement, Latin Extended-A and -B, and Latin Extended Additional.
-_LATIN_BLOCKS = (range(0xC0, 0x250), range(0x1E00, 0x1F00))
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# The code points from the Latin-1 letters to the end of Latin Extended Additional.
+_ACCENTED_RANGE = range(0xC0, 0x1F00)
 
-def quoted(text: str) -> str:
-    """Return `text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-
-def is_one_of(value: str, choices: Iterable[int | str]) -> str:
-    """Whether `value` is among `choices`, of which there may be none."""
-    listed = ", ".join(quoted(item) if isinstance(item, str) else str(item) for item in choices)
-    return f"({value} IN ({listed}))" if listed else "false"
-
-
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of `text` fits the regular expression; a final line break counts."""
-    anchored = quoted(rf"\A(?:{pattern})\z")
-    return f"({text} RLIKE {anchored})"
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def find_all(text: str, pattern: str, group: int = 1) -> str:
+def find_all(text: Column, pattern: str, group: int = 1) -> Column:
     """The array of `group` in every match of `pattern`."""
-    return f"regexp_extract_all({text}, {quoted(pattern)}, {group})"
+    return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def find_first(text: str, pattern: str, group: int = 1) -> str:
+def find_first(text: Column, pattern: str, group: int = 1) -> Column:
     """`group` in the first match of `pattern`. No match gives null, an empty group gives ''."""
-    return f"get({find_all(text, pattern, group)}, 0)"
+    return F.get(find_all(text, pattern, group), 0)
 
 
-def remove(text: str, pattern: str) -> str:
+def remove(text: Column, pattern: str) -> Column:
     """`text` without the matches of `pattern`."""
-    return f"regexp_replace({text}, {quoted(pattern)}, '')"
+    return F.regexp_replace(text, pattern, "")
 
 
-def strip(text: str) -> str:
+def strip(text: Column) -> Column:
     """`text` without Unicode white space at its ends; `trim` would keep no-break spaces."""
-    return remove(text, r"(?U)\A\s+|(?<!\s)\s++\z")
-
-
-def without_white_space(text: str) -> str:
-    """`text` without any Unicode white space."""
-    return remove(text, r"(?U)\s+")
-
-
-def without_case_and_accents(text: str) -> str:
-    """`text` in lower case and without accents, whether they are composed or combining."""
-    letters = (chr(code) for block in _LATIN_BLOCKS for code in block if chr(code).islower())
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    accented = "".join(letter for letter, base in bases.items() if base.isascii())
-    plain = "".join(bases[letter] for letter in accented)
-    return remove(f"translate(lower({text}), {quoted(accented)}, {quoted(plain)})", r"\p{Mn}")
+    return remove(text, r"(?U)\A\s+|\s(?<!\s\s)\s*+\z")
+
+
+def folded(text: Column) -> Column:
+    """`text` in Unicode form NFKC, in lower case and without any white space. Accents stay."""
+    # Spark has no function for normalization, but ships the ICU library for its collations.
+    normal = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    # This collation lowers by the plain Unicode rules, whatever the machine's locale.
+    lowered = F.lower(F.collate(normal, "UNICODE")).cast("string")
+    return F.when(text.isNotNull(), remove(lowered, r"(?U)\s+"))
+
+
+def any_spelling(word: str) -> str:
+    """A pattern for a lower-case ASCII word in any case, with composed or combining accents."""
+    spellings = {letter: letter + letter.upper() for letter in word}
+    for accented in map(chr, _ACCENTED_RANGE):
+        base = unicodedata.normalize("NFD", accented)[0].lower()
+        if base in spellings:
+            spellings[base] += accented
+    return "".join(rf"[{spellings[letter]}]\p{{Mn}}*+" for letter in word)

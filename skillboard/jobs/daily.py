@@ -1,14 +1,18 @@
 """The daily run from landed pages to the final table, and the recovery after an outage."""
 
 import logging
-from enum import StrEnum
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import functions as F
 
 from skillboard.jobs.curate import curate_backlog, curate_latest_batch, curated_dates
-from skillboard.jobs.ingest import append_runs, extract_pages, restore_backups, run_load
+from skillboard.jobs.ingest import append_runs, extract_pages, restore_backups
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.publish import reload_final
-from skillboard.jobs.warehouse import Warehouse
+from skillboard.jobs.warehouse import Warehouse, loads_after, run_load
 from skillboard.operators.grouping import distinct_dates
+from skillboard.plans.leaderboard import final_rows
 from skillboard.rules import RankingRun
 from skillboard.sources.backup import write_backup
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES
@@ -16,65 +20,71 @@ from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES
 logger = logging.getLogger(__name__)
 
 
-class Stage(StrEnum):
-    """The stages of a daily run, in order, each named after the table that it ends by writing."""
-
-    RAW = "raw"
-    CURATED = "curated"
-    FINAL = "final"
-
+@dataclass(frozen=True)
+class DailyRun:
+    """Takes the pages that landed for the run date `run.as_of` through to the final table.
 
-def run_day(
-    warehouse: Warehouse,
-    data_dir: str,
-    run: RankingRun,
-    stop_after: Stage = Stage.FINAL,
-    include_last_page: bool = False,
-) -> None:
-    """Take the pages that landed for the run date `run.as_of` through to the final table.
+    Every stage ends by publishing one load named after the run date, and is skipped if that load
+    exists. The tables are thus the only record of progress: a stopped run resumes where it was,
+    and a finished one changes nothing.
 
-    The batch is backed up and appended to the raw table, its new or changed rows are curated,
-    and the final table is replaced. A warehouse's first run also copies in the raw and curated
-    rows of `data_dir`.
-
-    Every stage publishes one load named after the run date, and is skipped if that load exists.
-    The tables are thus the only record of progress, and can't disagree with one: a stopped run
-    resumes where it was, and a finished one changes nothing.
+    Attributes:
+        warehouse: The output folder.
+        data_dir: The input folder. A warehouse's first run copies in its raw and curated rows.
+        run: The run date and the rules of the ranking.
+        include_last_page: Whether to read each board's last page too.
     """
-    spark, load = warehouse.spark, run_load(run.as_of)
 
-    def land() -> None:
-        fetches = BOARD_PAGES.read(spark, data_dir).where(f"run_date = DATE '{run.as_of}'")
+    warehouse: Warehouse
+    data_dir: str
+    run: RankingRun
+    include_last_page: bool = False
+
+    def execute(self) -> None:
+        """Do all stages that are not done yet."""
+        self.land()
+        self.curate()
+        self.publish()
+
+    def land(self) -> None:
+        """Extract the day's batch, report the boards that fail, back it up and append it."""
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        if warehouse.raw.has_load(self._load):
+            return
+        fetches = BOARD_PAGES.read(spark, self.data_dir).where(F.col("run_date") == self.run.as_of)
         batch, *_ = run_together(
             spark,
-            lambda: extract_pages(warehouse, fetches, load, include_last_page).drop("board"),
-            lambda: warehouse.seed_raw(data_dir),
-            lambda: warehouse.seed_curated(data_dir),
+            lambda: extract_pages(warehouse, fetches, self.include_last_page).drop("board"),
+            lambda: warehouse.seed_raw(self.data_dir),
+            lambda: warehouse.seed_curated(self.data_dir),
         )
         write_backup(batch, warehouse.backup_folder)
-        warehouse.raw.append(batch, load)
-
-    def curate() -> None:
-        # A recovery may have curated the date as part of a backlog.
-        if str(run.snapshot_date) not in curated_dates(warehouse):
-            curate_latest_batch(warehouse, warehouse.raw.read(), load)
-
-    def publish() -> None:
-        reload_final(warehouse, warehouse.curated.read(), run, load)
-
-    stages = {
-        Stage.RAW: (warehouse.raw, land),
-        Stage.CURATED: (warehouse.curated, curate),
-        Stage.FINAL: (warehouse.final, publish),
-    }
-    for stage, (table, work) in stages.items():
-        if table.has_load(load):
-            logger.info("Run of %s: the %s stage was done before", run.as_of, stage)
-        else:
-            work()
-            logger.info("Run of %s: the %s stage is done", run.as_of, stage)
-        if stage == stop_after:
+        warehouse.raw.append(batch, self._load)
+        logger.info("Run of %s: the batch is backed up and in the raw table", self.run.as_of)
+
+    def curate(self) -> None:
+        """Append the new or changed rows of the newest raw batch that this run can know of."""
+        warehouse = self.warehouse
+        if warehouse.curated.has_load(self._load):
+            return
+        # A recovery or a rewrite may have stored the date under another load.
+        if self.run.snapshot_date in curated_dates(warehouse, self.run.month):
             return
+        is_later = F.col("load").isin(loads_after(warehouse.raw, self.run.as_of))
+        curate_latest_batch(warehouse, warehouse.raw.read_with_load().where(~is_later), self._load)
+        logger.info("Run of %s: the batch is curated", self.run.as_of)
+
+    def publish(self) -> None:
+        """Replace the final table, unless a later run has done so in the meantime."""
+        warehouse = self.warehouse
+        if warehouse.final.has_load(self._load) or loads_after(warehouse.final, self.run.as_of):
+            return
+        reload_final(warehouse, final_rows(warehouse.curated.read(), self.run), self._load)
+        logger.info("Run of %s: the final table is published", self.run.as_of)
+
+    @property
+    def _load(self) -> str:
+        return run_load(self.run.as_of)
 
 
 def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
@@ -94,4 +104,6 @@ def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
 
     run_together(spark, fill_raw_table, lambda: warehouse.seed_curated(data_dir))
     curate_backlog(warehouse, warehouse.raw.read())
-    reload_final(warehouse, warehouse.curated.read(), run)
+    # A name of its own, so that it replaces what the daily run of the same date has published.
+    load = f"{run_load(run.as_of)}-recovery-{uuid.uuid4().hex}"
+    reload_final(warehouse, final_rows(warehouse.curated.read(), run), load)

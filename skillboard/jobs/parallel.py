@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_THREADS = 4
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Return the results of `actions`, so that one's last tasks overlap with another's first.
@@ -14,6 +16,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The threads inherit the caller's job group and scheduler pool. If an action fails, its error
     is raised once the others have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

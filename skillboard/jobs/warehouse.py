@@ -1,29 +1,35 @@
 """The tables that the jobs keep under one output folder."""
 
+import re
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skillboard import schemas
-from skillboard.operators.grouping import summarize
 from skillboard.plans.snapshots import with_period
-from skillboard.schemas import DATE, INT, LONG, TEXT, schema
 from skillboard.sources.backup import read_backup
 from skillboard.sources.inputs import CUR_PLAYERS, RAW_PLAYERS
 from skillboard.sources.scratch import new_folder
-from skillboard.sources.table import Table
+from skillboard.sources.table import DatedTable, Table
 
 # The load with the rows that a table took over from the input folder.
 OPENING_LOAD = "opening"
 
-_PAGE = schema(board=TEXT, run_date=DATE, page_no=INT)
-_PAGE_PROBLEMS = schema(
-    _PAGE, page_count=INT, url=TEXT, attempts=LONG, page_state=TEXT, last_status=INT
-)
-_SHORT_ROWS = schema(_PAGE, fetch_id=LONG, table_row_no=INT, cell_count=INT, row_text=TEXT)
-_BAD_LINES = schema(file_path=TEXT, line=TEXT, fault=TEXT)
+
+def run_load(run_date: date) -> str:
+    """Name the load that a run writes to each table."""
+    return f"run-{run_date}"
+
+
+def loads_after(table: Table, run_date: date) -> list[str]:
+    """Return the table's loads that were written for a later run than that of `run_date`."""
+    dated = (re.match(r"run-(\d{4}-\d\d-\d\d)", load) for load in table.loads())
+    return [found.string for found in dated if found and date.fromisoformat(found[1]) > run_date]
 
 
 class Warehouse:
@@ -33,10 +39,9 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.backup_folder = f"{folder}/backup"
-        self.replay_folder = f"{folder}/leaderboard_history"
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Warehouse":
+    def fresh(cls, spark: SparkSession) -> Self:
         """Return an empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
@@ -44,6 +49,10 @@ class Warehouse:
         """Open or create a table in this warehouse."""
         return Table(self.spark, f"{self.folder}/{name}", columns, partition_by)
 
+    def dated_table(self, name: str, columns: StructType, date_column: str) -> DatedTable:
+        """Open or create a table whose dates are replaced one by one."""
+        return DatedTable(self.spark, f"{self.folder}/{name}", columns, date_column)
+
     @cached_property
     def raw(self) -> Table:
         """Every listed row of every day, as text."""
@@ -59,25 +68,30 @@ class Warehouse:
         """The published ranking with hours and history."""
         return self.table("final", schemas.FINAL)
 
+    @cached_property
+    def leaderboard_history(self) -> DatedTable:
+        """The leaderboard as it stood after each past run."""
+        return self.dated_table("leaderboard_history", schemas.REPLAYED_BOARDS, "board_date")
+
     @cached_property
     def player_state(self) -> Table:
         """Each player's newest snapshot."""
         return self.table("player_state", schemas.CURATED)
 
     @cached_property
-    def page_problems(self) -> Table:
+    def page_problems(self) -> DatedTable:
         """The pages that a run needed and for which it had no usable fetch."""
-        return self.table("page_problems", _PAGE_PROBLEMS)
+        return self.dated_table("page_problems", schemas.PAGE_PROBLEMS, "run_date")
 
     @cached_property
-    def short_rows(self) -> Table:
+    def short_rows(self) -> DatedTable:
         """Rows of ranking tables that were set aside for having too few cells."""
-        return self.table("short_rows", _SHORT_ROWS)
+        return self.dated_table("short_rows", schemas.SHORT_ROWS, "run_date")
 
     @cached_property
     def bad_lines(self) -> Table:
         """Lines of backup files that could not be loaded."""
-        return self.table("bad_lines", _BAD_LINES)
+        return self.table("bad_lines", schemas.BAD_LINES)
 
     @cached_property
     def raw_clean(self) -> Table:
@@ -90,19 +104,18 @@ class Warehouse:
         return self.table("raw_quarantine", schemas.RAW)
 
     def seed_raw(self, data_dir: str) -> None:
-        """Copy the raw rows of the input folder, unless that has been done before."""
-        if not self.raw.has_load(OPENING_LOAD):
+        """Copy the raw rows of the input folder, if it has any. This happens only once."""
+        if _lacks_opening(self.raw) and RAW_PLAYERS.exists(self.spark, data_dir):
             self.raw.append(RAW_PLAYERS.read(self.spark, data_dir), OPENING_LOAD)
 
     def seed_curated(self, data_dir: str) -> None:
-        """Copy the curated rows of the input folder, unless that has been done before."""
-        if not self.curated.has_load(OPENING_LOAD):
+        """Copy the curated rows of the input folder, if it has any. This happens only once."""
+        if _lacks_opening(self.curated) and CUR_PLAYERS.exists(self.spark, data_dir):
             self.curated.append(with_period(CUR_PLAYERS.read(self.spark, data_dir)), OPENING_LOAD)
 
     def added_snapshots(self) -> DataFrame:
-        """Return the curated rows that jobs have added to the opening ones."""
-        added = self.curated.read_with_load().where(f"load != '{OPENING_LOAD}'")
-        return added.selectExpr(*schemas.CURATED.names)
+        """Return the curated rows that jobs have written, as opposed to the opening ones."""
+        return self.curated.read_with_load().where(F.col("load") != OPENING_LOAD).drop("load")
 
     def inventory(self) -> DataFrame:
         """Count the rows and nicknames of each date in the four stores of the daily run."""
@@ -113,15 +126,21 @@ class Warehouse:
             "final": (self.final.read(), "fecha_actualizacion", "nombre_jugador"),
         }
         entries = (
-            rows.selectExpr(
-                f"'{store}' AS store", f"bigint({day}) AS snapshot_date", f"{name} AS nickname"
+            rows.select(
+                F.lit(store).alias("store"),
+                F.col(day).cast("long").alias("snapshot_date"),
+                # The backup can't tell an empty nickname from a null one, so no store counts it.
+                F.nullif(name, F.lit("")).alias("nickname"),
             )
             for store, (rows, day, name) in stores.items()
         )
-        # The backup can't tell an empty nickname from a null one, so no store counts it.
-        return summarize(
-            reduce(DataFrame.union, entries),
-            ["store", "snapshot_date"],
-            row_count="count(*)",
-            nicknames="count(DISTINCT nullif(nickname, ''))",
+        return (
+            reduce(DataFrame.union, entries)
+            .groupBy("store", "snapshot_date")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("nickname").alias("nicknames"))
         )
+
+
+def _lacks_opening(table: Table) -> bool:
+    """A rewritten table holds the opening rows under another name."""
+    return table.version() == 0 and not table.has_load(OPENING_LOAD)

@@ -1,31 +1,22 @@
 """Which of a month's players will not be back in the next one."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import weighted_sum
 from skillboard.functions.dates import month_index
-from skillboard.functions.metrics import WHOLE_HOURS, distinct_days
-from skillboard.functions.numbers import double
-from skillboard.functions.text import is_one_of
-from skillboard.operators.grouping import aliased, summarize
-from skillboard.operators.regression import linear_expression
-from skillboard.plans.snapshots import in_months, named
+from skillboard.functions.literals import look_up
+from skillboard.plans.activity import player_months
+from skillboard.plans.snapshots import in_months
 from skillboard.rules import shift_month
 from skillboard.sources.scratch import checkpoint
 
-_FEATURES = {
-    "idleness": "ln(1 + idle_days)",
-    "activity": "ln(active_days)",
-    "stay": "ln(1 + last_date - first_date)",
-    # How many days of play the idle days would have brought at the player's own pace.
-    "missed_days": "sqrt(idle_days * (active_days - 1) / (1 + last_date - first_date))",
-    "play_time": "ln(1 + greatest(hours, 0))",
-}
 _PENALTY = 0.001
+_TOLERANCE = 1e-3
 # The order of a distributed sum changes its last bits, which rounding hides.
-_DECIMALS = 4
+_DECIMALS = 6
 
 
 def dropout_probabilities(snapshots: DataFrame, month: int) -> DataFrame:
@@ -34,55 +25,60 @@ def dropout_probabilities(snapshots: DataFrame, month: int) -> DataFrame:
     A logistic regression learns from the earlier months, whose outcome was known when `month`
     ended. Later rows give only `dropped_out`, which is there to judge the estimates by.
     """
-    players = checkpoint(_player_months(in_months(snapshots, last=shift_month(month, 1))))
-    months = summarize(
-        players,
-        ["periodo"],
-        last_date="max(last_date)",
-        players="count(*)",
-        dropouts="count_if(dropped_out)",
-    ).collect()
-    recorded = {row.periodo for row in months}
-    # A month without any rows is a gap in the records, not everybody leaving.
-    known = [m for m in months if m.periodo < month and shift_month(m.periodo, 1) in recorded]
-
-    # Idle days count up to the month's last batch, since outages cut some months short.
-    last_batches = ", ".join(f"{row.periodo}, {row.last_date}" for row in months) or "0, 0"
-    described = players.selectExpr(
-        "*", f"map({last_batches})[periodo] - last_date AS idle_days"
-    ).selectExpr("*", *aliased(_FEATURES))
+    players = checkpoint(_with_outcome(in_months(snapshots, last=shift_month(month, 1))))
+    months = (
+        players.groupBy("periodo")
+        .agg(
+            F.max("last_date").alias("last_batch"),
+            F.count("*").alias("players"),
+            F.count_if("dropped_out").alias("dropouts"),
+        )
+        .collect()
+    )
+    last_batches = {row.periodo: row.last_batch for row in months}
+    features = _features(last_batch=look_up(last_batches, F.col("periodo"), "long"))
+    described = players.withColumns(features)
 
-    cases, dropouts = sum(row.players for row in known), sum(row.dropouts for row in known)
+    # A month without any rows is a gap in the records, not everybody leaving.
+    known = [m for m in months if m.periodo < month and shift_month(m.periodo, 1) in last_batches]
+    cases, dropouts = sum(m.players for m in known), sum(m.dropouts for m in known)
     if 0 < dropouts < cases:
-        training = described.where(is_one_of("periodo", [row.periodo for row in known]))
-        probability = f"1 / (1 + exp(-{_fitted_log_odds(training)}))"
+        training = described.where(F.col("periodo").isin([m.periodo for m in known]))
+        probability = 1 / (1 + F.exp(-_fitted_log_odds(training, list(features))))
     else:
-        probability = double((dropouts + 1) / (cases + 2))
-    return described.where(f"periodo = {month}").selectExpr(
-        "nickname", "active_days", "dropped_out", f"{probability} AS dropout_probability"
+        probability = F.lit((dropouts + 1) / (cases + 2))
+    return described.where(F.col("periodo") == month).select(
+        "nickname", "active_days", "dropped_out", probability.alias("dropout_probability")
     )
 
 
-def _player_months(snapshots: DataFrame) -> DataFrame:
-    index = month_index("periodo")
-    next_index = f"lead({index}) OVER (PARTITION BY nickname ORDER BY periodo)"
-    return summarize(
-        named(snapshots),
-        ["nickname", "periodo"],
-        active_days=distinct_days(),
-        first_date="min(fecha_proceso)",
-        last_date="max(fecha_proceso)",
-        hours=f"max({WHOLE_HOURS})",
-    ).selectExpr("*", f"{next_index} IS DISTINCT FROM {index} + 1 AS dropped_out")
+def _with_outcome(snapshots: DataFrame) -> DataFrame:
+    index = month_index(F.col("periodo"))
+    next_index = F.lead(index).over(Window.partitionBy("nickname").orderBy("periodo"))
+    return player_months(snapshots).withColumn("dropped_out", ~next_index.eqNullSafe(index + 1))
 
 
-def _fitted_log_odds(training: DataFrame) -> str:
+def _features(last_batch: Column) -> dict[str, Column]:
+    # Idle days count up to the month's last batch, since outages cut some months short.
+    idle_days = last_batch - F.col("last_date")
+    active_days = F.col("active_days")
+    stay = F.col("last_date") - F.col("first_date") + 1
+    return {
+        "idleness": F.log1p(idle_days),
+        "activity": F.ln(active_days),
+        "stay": F.ln(stay),
+        # How many days of play the idle days would have brought at the player's own pace.
+        "missed_days": F.sqrt(idle_days * (active_days - 1) / stay),
+        "play_time": F.log1p(F.greatest("hours", F.lit(0))),
+    }
+
+
+def _fitted_log_odds(training: DataFrame, features: list[str]) -> Column:
     cases = training.select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"),
+        array_to_vector(F.array(*features)).alias("features"),
         F.col("dropped_out").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-8).fit(cases)
-    weights = model.coefficients.toArray().round(_DECIMALS)
-    return linear_expression(
-        round(model.intercept, _DECIMALS), dict(zip(_FEATURES, weights, strict=True))
-    )
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=_TOLERANCE)
+    model = logistic.fit(cases)
+    weights = dict(zip(features, model.coefficients.toArray().round(_DECIMALS), strict=True))
+    return weighted_sum(weights) + round(model.intercept, _DECIMALS)

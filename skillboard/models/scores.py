@@ -1,18 +1,25 @@
 """Models of the skill score: which weights explain winning, and where a score goes next."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import clamp
 from skillboard.functions.dates import month_index
-from skillboard.functions.numbers import double
 from skillboard.operators.regression import least_squares
-from skillboard.plans.monthly import scored_field
+from skillboard.plans.monthly import scored, scored_field
 from skillboard.plans.snapshots import closing_snapshots, in_months, with_scores
 from skillboard.rules import SCORE_TERMS, STANDARD_WEIGHTS, shift_month
 from skillboard.sources.scratch import checkpoint
 
-_FITTED_WEIGHTS = (
-    "term STRING, fitted_weight DOUBLE, current_weight DOUBLE, r_squared DOUBLE,"
-    " training_rows BIGINT"
+_FITTED_WEIGHTS = pa.schema(
+    {
+        "term": pa.string(),
+        "fitted_weight": pa.float64(),
+        "current_weight": pa.float64(),
+        "r_squared": pa.float64(),
+        "training_rows": pa.int64(),
+    }
 )
 
 _FORECAST_FEATURES = ("level", "noisy_level", "noise", "pull")
@@ -20,20 +27,27 @@ _REWEIGHTINGS = 3
 # Errors beyond this, about 5% of a score, count by their size and not by its square.
 _HUBER_LIMIT = 0.05
 _MIN_TRAINING_ROWS = 50
-_MAX_LEVEL = 50
+# Keeps a level, and the score that it stands for, finite.
+_MAX_LEVEL = 50.0
+# The order of a distributed sum changes its last bits, which rounding hides.
+_DECIMALS = 6
 
 
 def fitted_score_weights(field: DataFrame) -> DataFrame:
     """Fit wins per hour on the six score terms, and set the weights beside those in use."""
     fit = least_squares(field, SCORE_TERMS, "wins_per_hour")
-    rows = []
-    if fit is not None:
-        in_use = STANDARD_WEIGHTS._asdict()
-        rows = [
-            (term, weight, in_use.get(term), fit.r_squared, fit.row_count)
-            for term, weight in {"intercept": fit.intercept, **fit.weights}.items()
-        ]
-    return field.sparkSession.createDataFrame(rows, _FITTED_WEIGHTS)
+    fitted = {"intercept": fit.intercept, **fit.weights} if fit else {}
+    rows = [
+        {
+            "term": term,
+            "fitted_weight": weight,
+            "current_weight": STANDARD_WEIGHTS._asdict().get(term),
+            "r_squared": fit.r_squared,
+            "training_rows": fit.row_count,
+        }
+        for term, weight in fitted.items()
+    ]
+    return field.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _FITTED_WEIGHTS))
 
 
 def score_forecast(snapshots: DataFrame, month: int) -> DataFrame:
@@ -44,21 +58,24 @@ def score_forecast(snapshots: DataFrame, month: int) -> DataFrame:
     little history the forecast is the last score. `actual_score` is there to judge it by.
     """
     history = checkpoint(_score_history(in_months(snapshots, last=month)))
-    change = "0D"
+    change = F.lit(0.0)
     for _ in range(_REWEIGHTINGS):
-        huber_weight = f"1 / greatest(abs(next_change - {change}), {double(_HUBER_LIMIT)})"
+        huber_weight = 1 / F.greatest(F.abs(F.col("next_change") - change), F.lit(_HUBER_LIMIT))
         fit = least_squares(history, _FORECAST_FEATURES, "next_change", huber_weight)
         if fit is None or fit.row_count < _MIN_TRAINING_ROWS:
             break
-        change = fit.prediction
+        change = fit.prediction()
 
-    forecasts = history.where(f"periodo = {month}").selectExpr(
+    next_level = clamp(F.col("level") + change, -_MAX_LEVEL, _MAX_LEVEL)
+    forecasts = history.where(F.col("periodo") == month).select(
         "nickname",
-        "score AS last_score",
-        f"round(sinh({_bounded(f'level + {change}')}), 6) AS predicted_score",
+        F.col("score").alias("last_score"),
+        F.round(F.sinh(next_level), _DECIMALS).alias("predicted_score"),
     )
-    actual = scored_field(snapshots, shift_month(month, 1))
-    return forecasts.join(actual.selectExpr("nickname", "score AS actual_score"), "nickname", "left")
+    outcomes = scored_field(snapshots, shift_month(month, 1)).select(
+        "nickname", F.col("score").alias("actual_score")
+    )
+    return forecasts.join(outcomes, "nickname", "left")
 
 
 def _score_history(snapshots: DataFrame) -> DataFrame:
@@ -66,29 +83,21 @@ def _score_history(snapshots: DataFrame) -> DataFrame:
 
     A `level` is a score on a logarithm-like scale, which keeps faulty extremes from ruling.
     """
-    by_month = "PARTITION BY nickname ORDER BY periodo"
-    index = month_index("periodo")
-    ranked_next = f"lead(IF(qualified, {index}, NULL)) OVER ({by_month}) = {index} + 1"
+    by_month = Window.partitionBy("nickname").orderBy("periodo")
+    level, index = F.col("level"), month_index(F.col("periodo"))
+    hours = F.greatest("play_minutes", F.lit(1)) / 60
+    noise = 1 / F.sqrt(1 + hours)
+    usual_level = F.sum(level * hours).over(by_month) / F.sum(hours).over(by_month)
+    ranked_next = F.lead(F.when(F.col("qualified"), index)).over(by_month) == index + 1
     return (
-        with_scores(closing_snapshots(snapshots))
-        .where("score IS NOT NULL")
-        .selectExpr(
-            "*", f"{_bounded('asinh(score)')} AS level", "greatest(play_minutes, 1) / 60 AS hours"
-        )
-        .selectExpr(
-            "nickname",
-            "periodo",
-            "qualified",
-            "score",
-            "level",
-            "1 / sqrt(1 + hours) AS noise",
-            "level / sqrt(1 + hours) AS noisy_level",
-            f"sum(level * hours) OVER ({by_month}) / sum(hours) OVER ({by_month}) - level AS pull",
-            f"IF({ranked_next}, lead(level) OVER ({by_month}) - level, NULL) AS next_change",
+        scored(with_scores(closing_snapshots(snapshots)))
+        .withColumn("level", clamp(F.asinh("score"), -_MAX_LEVEL, _MAX_LEVEL))
+        .select(
+            *("nickname", "periodo", "qualified", "score", level),
+            noise.alias("noise"),
+            (level * noise).alias("noisy_level"),
+            (usual_level - level).alias("pull"),
+            F.when(ranked_next, F.lead(level).over(by_month) - level).alias("next_change"),
         )
         .where("qualified")
     )
-
-
-def _bounded(level: str) -> str:
-    return f"greatest(-{_MAX_LEVEL}, least({_MAX_LEVEL}, {level}))"

@@ -2,27 +2,30 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.functions.numbers import double
-from skillboard.functions.text import quoted
-from skillboard.operators.grouping import aliased, summarize
+from skillboard.functions.arithmetic import add_up, all_of, clamp, weighted_sum
 from skillboard.operators.ranking import Ranking
-from skillboard.operators.regression import Moments, linear_expression, moments
+from skillboard.operators.regression import Moments, moments
 from skillboard.plans.progress import daily_gains
 from skillboard.rules import DEFAULT_NICKNAME
 from skillboard.sources.scratch import checkpoint
 
-# Each signal is the logarithm of one gain over another.
+# Each signal is the logarithm of one daily figure over another.
 SIGNALS = {
-    "accuracy": ("hits_gain", "shots_gain"),
-    "headshot_share": ("headshots_gain", "hits_gain"),
+    "accuracy": ("hits_gain", "misses"),
+    "headshot_kills": ("headshots_gain", "other_kills"),
     "kills_per_death": ("kills_gain", "deaths_gain"),
     "kills_per_minute": ("kills_gain", "minutes_gain"),
     "damage_per_hit": ("damage_gain", "hits_gain"),
     "minutes_per_day": ("minutes_gain", "days_covered"),
 }
+
+_MORE_GAINS = {"headshots_gain": "headshots", "hits_gain": "hits", "shots_gain": "shots"}
+_COUNTS = (*_MORE_GAINS, "kills_gain", "deaths_gain", "damage_gain")
 _MIN_MINUTES = 10
+_MINUTES_PER_DAY = 1_440
 # Normal data exceed this squared distance once in a thousand times (chi-squared, six signals).
 _UNUSUAL = 22.46
 # No single day counts for more than this, so a lone faulty row can't make a suspect.
@@ -30,6 +33,8 @@ _MAX_SURPRISE = 2 * _UNUSUAL
 # Every account is credited with so many ordinary days, so that thin evidence weighs little.
 _BENEFIT_OF_DOUBT_DAYS = 5
 _REFITS = 2
+# The order of a distributed sum changes its last bits, which rounding hides.
+_DECIMALS = 6
 
 
 def suspect_accounts(snapshots: DataFrame) -> DataFrame:
@@ -44,72 +49,68 @@ def suspect_accounts(snapshots: DataFrame) -> DataFrame:
     most), `main_signal_z` (by how many standard deviations), `suspicion` (the mean excess
     surprise: near 0 for normal play, null without a judged day) and `suspect_rank`.
     """
-    days = checkpoint(_daily_signals(snapshots.where(f"nickname != {quoted(DEFAULT_NICKNAME)}")))
+    days = checkpoint(_daily_signals(snapshots.where(F.col("nickname") != DEFAULT_NICKNAME)))
     normal = _normal_play(days)
-    if normal is None:
-        surprise, strayings = "double(NULL)", dict.fromkeys(SIGNALS, "double(NULL)")
-    else:
-        surprise, strayings = _surprise(normal), _mean_z_scores(normal)
-
-    excess = f"least(surprise, {double(_MAX_SURPRISE)}) - {len(SIGNALS)}"
-    candidates = (f"struct(abs({z}), '{name}' AS name, {z} AS z)" for name, z in strayings.items())
-    accounts = summarize(
-        days.selectExpr("*", f"{surprise} AS surprise"),
-        ["nickname"],
-        judged_days="count(surprise)",
-        unusual_days=f"count_if(surprise > {double(_UNUSUAL)})",
-        main=f"greatest({', '.join(candidates)})",
-        excess=f"sum({excess}) FILTER (WHERE surprise IS NOT NULL)",
-    ).selectExpr(
-        "nickname",
-        "judged_days",
-        "unusual_days",
-        "nvl2(main.z, main.name, NULL) AS main_signal",
-        "round(main.z, 3) AS main_signal_z",
-        f"round(excess / (judged_days + {_BENEFIT_OF_DOUBT_DAYS}), 6) AS suspicion",
+    surprise, main = F.col("surprise"), _main_signal(normal)
+    excess = F.sum(clamp(surprise, 0.0, _MAX_SURPRISE) - len(SIGNALS))
+    suspicion = excess / (F.count(surprise) + _BENEFIT_OF_DOUBT_DAYS)
+    accounts = (
+        _compared_with(days, normal)
+        .groupBy("nickname")
+        .agg(
+            F.count(surprise).alias("judged_days"),
+            F.count_if(surprise > _UNUSUAL).alias("unusual_days"),
+            main["name"].alias("main_signal"),
+            F.round(main["z"], _DECIMALS).alias("main_signal_z"),
+            F.round(suspicion, _DECIMALS).alias("suspicion"),
+        )
     )
     return Ranking(accounts, "suspicion").positions("suspect_rank")
 
 
 def _daily_signals(snapshots: DataFrame) -> DataFrame:
     """Return each player's signals per snapshot; all are null on a day that is not judged."""
-    gains = daily_gains(snapshots, headshots_gain="headshots", hits_gain="hits", shots_gain="shots")
-    used = sorted({gain for pair in SIGNALS.values() for gain in pair})
-    judged = " AND ".join(
-        [
-            *(f"{gain} >= 0" for gain in used),
-            "shots_gain > 0",
-            # More than the clock allows means totals that were carried over, not played.
-            f"minutes_gain BETWEEN {_MIN_MINUTES} AND days_covered * 1440",
-        ]
-    )
-    signals = {
-        name: f"IF({judged}, ln((1D + {part}) / (1D + {whole})), NULL)"
-        for name, (part, whole) in SIGNALS.items()
+    # More minutes than the clock allows mean totals that were carried over, not played.
+    played = F.col("minutes_gain").between(_MIN_MINUTES, F.col("days_covered") * _MINUTES_PER_DAY)
+    judged = played & (F.col("shots_gain") > 0) & all_of(F.col(gain) >= 0 for gain in _COUNTS)
+    figures = {
+        "judged": judged,
+        "misses": F.greatest(F.try_subtract("shots_gain", "hits_gain"), F.lit(0)),
+        "other_kills": F.greatest(F.try_subtract("kills_gain", "headshots_gain"), F.lit(0)),
     }
-    return gains.selectExpr("nickname", *aliased(signals))
+    signals = (
+        F.when(F.col("judged"), F.log1p(over) - F.log1p(under)).alias(name)
+        for name, (over, under) in SIGNALS.items()
+    )
+    return daily_gains(snapshots, **_MORE_GAINS).withColumns(figures).select("nickname", *signals)
 
 
-def _normal_play(days: DataFrame) -> Moments | None:
+def _normal_play(days: DataFrame) -> Moments:
     normal = moments(days, list(SIGNALS))
-    for _ in range(_REFITS if normal else 0):
-        normal = moments(days, list(SIGNALS), f"int({_surprise(normal)} <= {double(_UNUSUAL)})")
+    for _ in range(_REFITS):
+        compared = _compared_with(days, normal)
+        normal = moments(compared, list(SIGNALS), weight=F.col("surprise") <= _UNUSUAL)
     return normal
 
 
-def _surprise(normal: Moments) -> str:
-    centred = [f"({name} - {double(at)})" for name, at in zip(SIGNALS, normal.means, strict=True)]
-    terms = (
-        f"{signal} * {linear_expression(0, dict(zip(centred, row, strict=True)))}"
-        for signal, row in zip(centred, normal.precision(), strict=True)
+def _compared_with(days: DataFrame, normal: Moments) -> DataFrame:
+    """Add each signal's `<signal>_offset` from normal play, and the day's `surprise`."""
+    offsets = {
+        f"{name}_offset": F.col(name) - float(mean)
+        for name, mean in zip(SIGNALS, normal.means, strict=True)
+    }
+    surprise = add_up(
+        F.col(offset) * weighted_sum(dict(zip(offsets, row, strict=True)))
+        for offset, row in zip(offsets, normal.precision(), strict=True)
     )
-    return f"({' + '.join(terms)})"
+    return days.withColumns(offsets).withColumn("surprise", surprise)
 
 
-def _mean_z_scores(normal: Moments) -> dict[str, str]:
-    """Aggregates for how far an account's mean of each signal lies from normal play."""
-    figures = zip(SIGNALS, normal.means, normal.covariance.diagonal(), strict=True)
-    return {
-        name: f"try_divide(avg({name}) - {double(mean)}, {double(math.sqrt(variance))})"
-        for name, mean, variance in figures
-    }
+def _main_signal(normal: Moments) -> Column:
+    """Aggregate: `name` and mean `z` score of the signal that lies farthest from normal play."""
+    candidates = []
+    for name, variance in zip(SIGNALS, normal.covariance.diagonal(), strict=True):
+        z = F.try_divide(F.avg(f"{name}_offset"), F.lit(math.sqrt(variance)))
+        candidate = F.struct(F.abs(z).alias("size"), F.lit(name).alias("name"), z.alias("z"))
+        candidates.append(F.when(z.isNotNull(), candidate))
+    return F.greatest(*candidates)

@@ -1,10 +1,12 @@
 """Tournament teams from a month's scored players."""
 
+from functools import partial
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skillboard.models import exchanges
-from skillboard.operators.grouping import summarize
 from skillboard.operators.ranking import Ranking
 from skillboard.sources.scratch import checkpoint_measured
 
@@ -14,16 +16,17 @@ cloudpickle.register_pickle_by_value(exchanges)
 TEAM_SIZE = 5
 _PAIRS_PER_BLOCK = 128
 _EXCHANGED = "team_no BIGINT, nicknames ARRAY<STRING>, scores ARRAY<DOUBLE>, was_open BOOLEAN"
-_TEAM_SCORE = "aggregate(scores, 0D, (total, score) -> total + score) AS team_score"
 
 
 def snake_draft(players: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """Hand players to teams by falling score, back and forth. Those left over are reserves."""
-    whole_team = """(PARTITION BY team_no ORDER BY pick_no
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    return _picks(players, team_size).selectExpr(
-        "*", f"sum(nvl2(team_no, score, NULL)) OVER {whole_team} AS team_score"
+    whole_team = (
+        Window.partitionBy("team_no")
+        .orderBy("pick_no")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
+    team_score = F.when(F.isnotnull("team_no"), F.sum("score").over(whole_team))
+    return _picks(players, team_size).withColumn("team_score", team_score)
 
 
 def balanced_teams(
@@ -39,49 +42,52 @@ def balanced_teams(
     their blocks independently. Every exchange lowers the sum of squared team scores, so the
     passes end: when at most `open_share` of the pairs could gain more than `tolerance`.
     """
-    teams = summarize(
-        _picks(players, team_size).where("team_no IS NOT NULL"),
-        ["team_no"],
-        seats="sort_array(collect_list((pick_no, nickname, score)))",
-    ).selectExpr("team_no", "seats.nickname AS nicknames", "seats.score AS scores")
-
+    teams = (
+        _picks(players, team_size)
+        .where(F.isnotnull("team_no"))
+        .groupBy("team_no")
+        .agg(F.sort_array(F.collect_list(F.struct("pick_no", "nickname", "score"))).alias("seats"))
+        .select("team_no", "seats.nickname", "seats.score")
+        .toDF("team_no", "nicknames", "scores")
+    )
+    team_score = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
     while True:
         by_strength = Ranking(
-            teams.selectExpr("*", _TEAM_SCORE), "struct(team_score, team_no)", descending=False
+            teams.withColumn("team_score", team_score),
+            F.struct("team_score", "team_no"),
+            descending=False,
         )
-        pair_count = by_strength.row_count // 2
-        pair_no = f"least(place, {by_strength.row_count + 1} - place)"
-        exchanged, measured = checkpoint_measured(
-            by_strength.positions("place")
-            .selectExpr("*", f"{pair_no} % {pair_count // _PAIRS_PER_BLOCK + 1} AS block")
-            .groupBy("block")
-            .applyInPandas(lambda block: exchanges.even_out(block, tolerance), _EXCHANGED),
-            open_pairs="count_if(was_open)",
-        )
-        if measured["open_pairs"] <= open_share * pair_count:
-            return by_strength.rows.selectExpr(
-                "inline(arrays_zip(nicknames, scores)) AS (nickname, score)",
-                "team_no",
-                "team_score",
-            )
-        teams = exchanged.drop("was_open")
+        teams, open_pairs = _exchange_in_blocks(by_strength, tolerance)
+        if open_pairs <= open_share * (by_strength.row_count // 2):
+            # These are the teams as the count found them, before the last exchanges.
+            seats = F.inline(F.arrays_zip("nicknames", "scores")).alias("nickname", "score")
+            return by_strength.rows.select(seats, "team_no", "team_score")
 
 
 def _picks(players: DataFrame, team_size: int) -> DataFrame:
-    order = Ranking(
-        players.select("nickname", "score"),
-        "struct(-score AS weakness, nickname)",
-        descending=False,
-    )
-    teams = order.row_count // team_size
-    drafted = f"pick_no <= {teams * team_size}"
-    turn = f"(pick_no - 1) % {max(teams, 1)}"
+    best_first = F.struct(F.negative("score").alias("weakness"), "nickname")
+    order = Ranking(players.select("nickname", "score"), best_first, descending=False)
+    team_count = order.row_count // team_size
+    pick_no, round_no = F.col("pick_no"), F.col("round_no")
+    earlier_picks = F.when(pick_no <= team_count * team_size, pick_no - 1)
+    turn = earlier_picks % team_count
     return (
         order.positions("pick_no")
-        .selectExpr(
-            "*", f"IF({drafted}, int((pick_no - 1) DIV {max(teams, 1)}) + 1, NULL) AS round_no"
-        )
-        .selectExpr(
-            "*", f"CASE round_no % 2 WHEN 1 THEN {turn} + 1 WHEN 0 THEN {teams} - {turn} END team_no"
-        )
+        .withColumn("round_no", (earlier_picks / team_count).cast("int") + 1)
+        .withColumn("team_no", F.when(round_no % 2 == 1, turn + 1).otherwise(team_count - turn))
+    )
+
+
+def _exchange_in_blocks(by_strength: Ranking, tolerance: float) -> tuple[DataFrame, int]:
+    """Return the teams after one pass, and how many pairs had something to gain before it."""
+    place, team_count = F.col("place"), by_strength.row_count
+    pair_no = F.least(place, team_count + 1 - place)
+    block_count = team_count // 2 // _PAIRS_PER_BLOCK + 1
+    exchanged, measured = checkpoint_measured(
+        by_strength.positions("place")
+        .withColumn("block", pair_no % block_count)
+        .groupBy("block")
+        .applyInPandas(partial(exchanges.even_out, tolerance=tolerance), _EXCHANGED),
+        open_pairs=F.count_if("was_open"),
     )
+    return exchanged.drop("was_open"), measured["open_pairs"]

@@ -6,12 +6,14 @@ the centres so close that few passes over the points remain.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.functions.numbers import double
-from skillboard.operators.grouping import summarize
+from skillboard.functions.arithmetic import add_up, sum_of_squares
+from skillboard.functions.literals import constant
 from skillboard.sources.scratch import checkpoint_counted
 
 _GRID_CELLS = 256
@@ -21,6 +23,14 @@ _GRID_STEPS = 30
 _DECIMALS = 12
 
 
+class _Groups(NamedTuple):
+    """The means and sizes of the groups that have points, and how many points changed group."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    moved: int
+
+
 def k_means(points: DataFrame, axes: Sequence[str], k: int, unsettled: float = 0.01) -> DataFrame:
     """Add `cluster_no`, from 1 by falling size, and `centre_distance` to the cluster's mean.
 
@@ -29,36 +39,36 @@ def k_means(points: DataFrame, axes: Sequence[str], k: int, unsettled: float = 0
     """
     points, count = checkpoint_counted(points)
     if count == 0:
-        return points.selectExpr("*", "1 AS cluster_no", "0D AS centre_distance")
+        return points.withColumns({"cluster_no": F.lit(1), "centre_distance": F.lit(0.0)})
 
-    seeds, means, sizes = None, _starting_centres(points, axes, k), None
+    cluster = _nearest(axes, _starting_centres(points, axes, k))
+    groups = _group(points, axes, cluster)
     while True:
-        next_means, next_sizes, moved = _assign(points, axes, means, seeds)
-        spare = _remotest_point(points, axes, next_means) if len(next_means) < k else None
-        if spare is not None:
-            seeds, means = None, np.vstack([next_means, spare])
-        elif seeds is not None and moved <= unsettled * count:
+        centres = groups.means
+        if len(centres) < k:
+            centres = _with_remotest_point(points, axes, centres)
+        next_cluster = _nearest(axes, centres)
+        next_groups = _group(points, axes, next_cluster, before=cluster)
+        if len(centres) == len(groups.means) and next_groups.moved <= unsettled * count:
             break
-        else:
-            seeds = means if len(next_means) == len(means) else None
-            means, sizes = next_means, next_sizes
+        cluster, groups = next_cluster, next_groups
 
-    # `means` are the means of the clusters that `seeds` define.
-    numbers = 1 + np.argsort(np.argsort(-sizes, kind="stable"))
-    return points.selectExpr("*", f"{_nearest(axes, seeds)} AS _cluster").selectExpr(
+    numbers = 1 + np.argsort(np.argsort(-groups.sizes, kind="stable"))
+    return points.withColumn("_cluster", cluster).select(
         *points.columns,
-        f"array({', '.join(map(str, numbers))})[_cluster] AS cluster_no",
-        f"sqrt({_squared_distances(axes, means)}[_cluster]) AS centre_distance",
+        F.get(constant(numbers.tolist(), "array<int>"), "_cluster").alias("cluster_no"),
+        F.get(_distances(axes, groups.means), "_cluster").alias("centre_distance"),
     )
 
 
 def _starting_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray:
     """Cluster the occupied cells of a fixed grid, weighted by their points, from several starts."""
     side = max(1, round(_GRID_CELLS ** (1 / len(axes))))
-    cell = " + ".join(
-        f"least(int({axis} * {side}), {side - 1}) * {side**index}" for index, axis in enumerate(axes)
+    cell = add_up(
+        F.least(F.floor(F.col(axis) * side), F.lit(side - 1)) * side**index
+        for index, axis in enumerate(axes)
     )
-    cells, weights, _ = _group_means(points, axes, cell)
+    cells, weights, _ = _group(points, axes, cell)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None] - centres) ** 2).sum(axis=2)
@@ -77,46 +87,35 @@ def _starting_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndar
     return min(outcomes, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
 
 
-def _assign(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Group the points by nearest centre, counting those that had another among `earlier`."""
-    moved = "true" if earlier is None else f"_group != {_nearest(axes, earlier)}"
-    return _group_means(points, axes, _nearest(axes, centres), moved)
-
-
-def _group_means(
-    points: DataFrame, axes: Sequence[str], group: str, counted: str = "false"
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Return the means and sizes of a bounded number of groups, and the total `counted` points."""
-    groups = summarize(
-        points.selectExpr(*axes, f"{group} AS _group"),
-        ["_group"],
-        mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
-        size="count(*)",
-        counted=f"count_if({counted})",
+def _group(
+    points: DataFrame, axes: Sequence[str], group: Column, before: Column | None = None
+) -> _Groups:
+    """Summarize the points by `group`, which has a small fixed number of values."""
+    moved = F.lit(True) if before is None else F.col("_group") != before
+    summaries = (
+        points.withColumn("_group", group)
+        .groupBy("_group")
+        .agg(F.array(*map(F.avg, axes)), F.count("*"), F.count_if(moved))
+        .collect()
     )
-    _, means, sizes, counts = zip(*sorted(groups.collect()), strict=True)
-    return np.round(means, _DECIMALS), np.array(sizes), sum(counts)
+    _, means, sizes, moves = zip(*sorted(summaries), strict=True)
+    return _Groups(np.round(means, _DECIMALS), np.array(sizes), sum(moves))
 
 
-def _remotest_point(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray
-) -> list[float] | None:
-    """Return the point farthest from all centres, or None if every point is a centre."""
-    gap = f"sqrt(array_min({_squared_distances(axes, centres)}))"
-    distance, *point = points.selectExpr(f"max(struct({gap}, {', '.join(axes)}))").first()[0]
-    return point if distance > 10 ** (1 - _DECIMALS) else None
+def _with_remotest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    """Add the point that is farthest from all centres, unless every point is a centre."""
+    remotest = F.max(F.struct(F.array_min(_distances(axes, centres)), *axes))
+    distance, *point = points.agg(remotest).first()[0]
+    return np.vstack([centres, point]) if distance > 10 ** (1 - _DECIMALS) else centres
 
 
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    distances = _squared_distances(axes, centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
+    distances = _distances(axes, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> str:
-    sums = (
-        " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(axes, centre, strict=True))
-        for centre in centres
-    )
-    return f"array({', '.join(sums)})"
+def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:
+    def distance(centre: Column) -> Column:
+        return F.sqrt(sum_of_squares(F.col(axis) - centre[i] for i, axis in enumerate(axes)))
+
+    return F.transform(constant(centres.tolist(), "array<array<double>>"), distance)

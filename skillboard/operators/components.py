@@ -4,9 +4,11 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 The number of edges never grows, and a chain of n nodes takes about log n passes.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.operators.grouping import summarize
 from skillboard.operators.joins import skew_join
 from skillboard.sources.scratch import checkpoint_counted, checkpoint_measured
 
@@ -18,36 +20,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, edge_count = checkpoint_counted(
         links.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        .where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
-    unsettled = edge_count > 0
-    while unsettled:
-        edges, moved_up = _save(_large_star(edges, edge_count))
-        edges, moved_across = _save(_small_star(edges, edge_count))
-        unsettled = moved_up or moved_across
-    return edges.selectExpr("explode(array(high, low)) AS node", "low AS root").distinct()
+    steps = cycle((_small_star, _large_star))
+    # When neither kind of step moves an edge, every component is a star around its root.
+    quiet_steps = 0
+    while quiet_steps < 2:
+        stepped, measured = checkpoint_measured(
+            next(steps)(edges, edge_count), moves=F.count_if("moved")
+        )
+        edges = stepped.drop("moved")
+        quiet_steps = 0 if measured["moves"] else quiet_steps + 1
+    nodes = F.explode(F.array("high", "low"))
+    return edges.select(nodes.alias("node"), F.col("low").alias("root")).distinct()
 
 
 def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move the low end of every edge on to its own smallest neighbour, if that is smaller."""
-    parents = summarize(edges, ["high"], parent="min(low)").toDF("low", "parent")
-    return skew_join(edges, parents, ["low"], "left", edge_count).selectExpr(
-        "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
+    parents = _parents(edges).withColumnRenamed("high", "low")
+    return skew_join(edges, parents, ["low"], "left", edge_count).select(
+        "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
     )
 
 
 def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Leave each node the edge to its smallest neighbour, and link its lower ones to that."""
-    parents = summarize(edges, ["high"], parent="min(low)")
-    relinked = skew_join(edges, parents, ["high"], row_count=edge_count).selectExpr(
-        "IF(low = parent, high, low) AS high", "parent AS low", "low != parent AS moved"
+    moved = F.col("low") != F.col("parent")
+    new_high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    return (
+        skew_join(edges, _parents(edges), ["high"], row_count=edge_count)
+        .groupBy(new_high.alias("high"), F.col("parent").alias("low"))
+        .agg(F.bool_or(moved).alias("moved"))
     )
-    return summarize(relinked, ["high", "low"], moved="bool_or(moved)")
 
 
-def _save(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """Cut the lineage of a step and tell whether it moved any edge."""
-    saved, measured = checkpoint_measured(edges, moves="count_if(moved)")
-    return saved.drop("moved"), measured["moves"] > 0
+def _parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("parent"))

@@ -1,32 +1,29 @@
 """Aggregations that combine rows before they are shuffled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def aliased(expressions: Mapping[str, str]) -> list[str]:
-    """Turn a mapping of column names to SQL expressions into arguments for `selectExpr`."""
-    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group `rows` by `keys` and evaluate the named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
-
-
 def greatest_row(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], /, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str], *aggregates: Column
 ) -> DataFrame:
     """Keep for each key the greatest `columns`, compared left to right with nulls lowest.
 
-    Unlike a window, this sends one row per key and task through the shuffle, however many rows
-    the key has. `aggregates` are evaluated over all rows of the key.
+    This sends one row per key and task through the shuffle, however many rows the key has.
+    `aggregates` are evaluated over all rows of the key. Tasks sort by the keys, which is
+    quickest if the one with the most values comes first.
     """
-    winners = summarize(rows, keys, winner=f"max(struct({', '.join(columns)}))", **aggregates)
-    return winners.selectExpr(*keys, "winner.*", *aggregates)
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_winner"), *aggregates)
+    return winners.select("*", "_winner.*").drop("_winner")
+
+
+def best_by(value: str, merit: str) -> Column:
+    """Aggregate: the `value` with the greatest `merit`, the least one on a tie; nulls don't count."""
+    complete = F.isnotnull(value) & F.isnotnull(merit)
+    return F.min(F.when(complete, F.struct(F.negative(merit), value)))[value]
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[Any]:

@@ -1,13 +1,12 @@
 """Equi-joins of large tables in which one key may hold a large share of the rows."""
 
-import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillboard.functions.text import is_one_of
+from skillboard.functions.literals import look_up
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SLICE = 25_000
@@ -28,8 +27,10 @@ def skew_join(
 ) -> DataFrame:
     """Return `rows.join(lookup, keys, how)` without sending a hot key of `rows` to one task.
 
-    A sample of `rows` finds the hot keys. Their rows are salted into slices, and only their
-    `lookup` rows are repeated, once per slice. The sample changes the spread, never the result.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
+    which an aggregated `lookup` does not. So a sample of `rows` finds the hot keys, their rows
+    are salted into slices, and only their `lookup` rows are repeated, once per slice. The sample
+    changes the spread, never the result.
 
     Args:
         rows: The side with hot keys. It is read twice, so pass a scan or a checkpoint.
@@ -40,20 +41,19 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Repeating lookup rows would change the result of a {how} join.")
-    fingerprint = _fingerprint(keys)
+    # Equal values of different types hash differently, so both sides use the types of `rows`.
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     fits_one_slice = row_count is not None and row_count <= ROWS_PER_SLICE
     hot = {} if fits_one_slice else _slices_of_hot_keys(rows, fingerprint)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    by_key = f"from_json('{json.dumps(hot)}', 'MAP<STRING, INT>')"
-    slices = f"IF({is_one_of(fingerprint, hot)}, {by_key}[string({fingerprint})], 1)"
+    slices = F.when(fingerprint.isin(*hot), look_up(hot, fingerprint, "int")).otherwise(1)
     # Content and partition number, unlike a random number, are the same when a task is run again.
     # The partition number also parts rows that are exact copies.
-    salted = rows.selectExpr("*", "spark_partition_id() AS _origin").selectExpr(
-        *rows.columns, f"int(pmod(xxhash64(*), {slices})) AS _slice"
-    )
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+    salt = F.hash(F.spark_partition_id(), "*")
+    salted = rows.withColumn("_slice", F.pmod(salt, slices))
+    repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -67,22 +67,19 @@ def prune_to_keys(
     """
     if wanted_count > MAX_BROADCAST_ROWS:
         return large
-    fingerprints = F.broadcast(wanted.selectExpr(f"{_fingerprint(keys)} AS _wanted"))
-    return large.join(fingerprints, F.expr(f"{_fingerprint(keys)} = _wanted"), "left_semi")
-
-
-def _fingerprint(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+    fingerprint = F.xxhash64(*keys)
+    fingerprints = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
+    return large.join(fingerprints, fingerprint == F.col("_wanted"), "left_semi")
 
 
-def _slices_of_hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:
+def _slices_of_hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
     """Map the fingerprint of each hot key to its number of slices, hottest first."""
     sampled_per_slice = ROWS_PER_SLICE * SAMPLE_FRACTION
     hottest = (
         rows.sample(fraction=SAMPLE_FRACTION, seed=0)
-        .groupBy(F.expr(f"{fingerprint} AS fingerprint"))
+        .groupBy(fingerprint.alias("fingerprint"))
         .count()
-        .where(f"count > {sampled_per_slice}")
+        .where(F.col("count") > sampled_per_slice)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )

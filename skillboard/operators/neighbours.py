@@ -1,10 +1,13 @@
 """Exact nearest neighbours of points in the unit cube, for a handful of dimensions."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from skillboard.operators.grouping import summarize
+from skillboard.functions.arithmetic import add_up, clamp, sum_of_squares
+from skillboard.functions.literals import constant
 from skillboard.operators.joins import skew_join
 from skillboard.operators.ranking import Ranking
 from skillboard.sources.scratch import checkpoint_counted, checkpoint_measured
@@ -12,7 +15,10 @@ from skillboard.sources.scratch import checkpoint_counted, checkpoint_measured
 # Sites on either side along the curve that bound a search radius. More give tighter bounds.
 _CURVE_REACH = 24
 _CURVE_BLOCK = 512
+# The finest grid has 2 to this power cells along each axis.
 _FINEST_LEVEL = 30
+# Keeps rounding errors from hiding a site that lies exactly on the radius.
+_MARGIN = 1e-12
 
 
 def nearest_neighbours(points: DataFrame, label: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -26,85 +32,101 @@ def nearest_neighbours(points: DataFrame, label: str, axes: Sequence[str], k: in
     """
     points, point_count = checkpoint_counted(points.select(label, *axes))
     # A point is its own nearest, so a site needs one more than k.
-    sites, measured = checkpoint_measured(
-        _with_radius(_sites(points, label, axes, k + 1), axes, k), levels="collect_set(level)"
+    sites = _with_radius(_sites(points, label, axes, k + 1), axes, k)
+    by_closeness = Window.partitionBy(*axes).orderBy("distance", "neighbour")
+    nearest = (
+        _pairs_within_radius(sites, axes)
+        .select(*axes, "distance", F.explode("labels").alias("neighbour"))
+        .withColumn("closeness", F.row_number().over(by_closeness))
+        .where(F.col("closeness") <= k + 1)
+        .groupBy(*axes)
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("near"))
     )
-    cells = [f"cell_{axis}" for axis in axes]
-    levels = ", ".join(map(str, measured["levels"] or [0]))
-    residents = sites.selectExpr(*axes, "labels", f"explode(array({levels})) AS level").selectExpr(
-        f"struct({', '.join(axes)}) AS other",
-        "labels",
-        "level",
-        *(f"{_cell(axis)} AS cell_{axis}" for axis in axes),
-    )
-    resident_limit = point_count * len(measured["levels"])
-    closeness = f"(PARTITION BY {', '.join(axes)} ORDER BY distance, neighbour)"
-    closest = (
-        skew_join(residents, _probes(sites, axes), ["level", *cells], row_count=resident_limit)
-        .selectExpr(*axes, "labels", "radius", f"{_distance(axes)} AS distance")
-        .where("distance <= radius")
-        .selectExpr(*axes, "distance", "explode(labels) AS neighbour")
-        .selectExpr("*", f"row_number() OVER {closeness} AS closeness")
-        .where(f"closeness <= {k + 1}")
-    )
-    lists = summarize(closest, axes, near="sort_array(collect_list((distance, neighbour)))")
-    others = f"slice(filter(near, item -> item.neighbour != {label}), 1, {k})"
+    others = F.filter("near", lambda item: item["neighbour"] != F.col(label))
     return (
-        skew_join(points, lists, axes, row_count=point_count)
-        .selectExpr(label, f"posexplode({others}) AS (index, item)")
-        .selectExpr(label, "index + 1 AS neighbour_no", "item.neighbour", "item.distance")
+        skew_join(points, nearest, axes, row_count=point_count)
+        .select(label, F.posexplode(F.slice(others, 1, k)).alias("index", "item"))
+        .select(label, (F.col("index") + 1).alias("neighbour_no"), "item.neighbour", "item.distance")
     )
 
 
 def _sites(points: DataFrame, label: str, axes: Sequence[str], wanted: int) -> DataFrame:
     """Merge equal points. Ties go to small labels, so only a site's first can be neighbours."""
-    order = f"row_number() OVER (PARTITION BY {', '.join(axes)} ORDER BY {label})"
-    first = points.selectExpr("*", f"{order} AS label_no").where(f"label_no <= {wanted}")
-    return summarize(first, axes, labels=f"collect_list({label})")
+    by_label = Window.partitionBy(*axes).orderBy(label)
+    return (
+        points.withColumn("label_no", F.row_number().over(by_label))
+        .where(F.col("label_no") <= wanted)
+        .groupBy(*axes)
+        .agg(F.collect_list(label).alias("labels"))
+    )
 
 
 def _with_radius(sites: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Add a `radius` that holds `k` other sites, and the finest grid `level` as wide as that."""
-    bits = min(_FINEST_LEVEL, 62 // len(axes))
-    digit = " + ".join(
-        f"getbit(int({axis} * {2**bits - 1}), bit) * {2**index}" for index, axis in enumerate(axes)
-    )
-    z_order = f"aggregate(sequence({bits - 1}, 0), 0L, (z, bit) -> z * {2 ** len(axes)} + {digit})"
-    curve = Ranking(sites.selectExpr("*", f"{z_order} AS z"), f"struct(z, {', '.join(axes)})")
-
-    reach = max(_CURVE_REACH, k)
-    size = max(_CURVE_BLOCK, k + 1)
+    """Add a `radius` that holds `k` other sites, and the finest `grid` with cells that wide."""
+    curve = Ranking(sites.withColumn("z", _z_order(axes)), F.struct("z", *axes))
+    reach, block_size = max(_CURVE_REACH, k), max(_CURVE_BLOCK, k + 1)
     # The last, short block joins the one before it, so that every block has enough sites.
-    block = f"least(rows_ahead DIV {size}, field_size DIV {size} - 1)"
-    along = f"""collect_list(struct({", ".join(axes)})) OVER (PARTITION BY {block}
-                ORDER BY rows_ahead ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"""
-    kth_distance = f"get(sort_array(transform(along, other -> {_distance(axes)})), {k})"
-    # The margin keeps rounding errors from hiding a site that lies exactly on the radius.
-    radius = f"coalesce({kth_distance}, sqrt({len(axes)})) + 1e-12"
+    last_block = F.lit(curve.row_count // block_size - 1)
+    block = F.least(F.floor(F.col("rows_ahead") / block_size), last_block)
+    nearby = Window.partitionBy(block).orderBy("rows_ahead").rowsBetween(-reach, reach)
+
+    distances = F.sort_array(F.transform("along", lambda other: _distance(axes, other)))
+    radius = F.coalesce(F.get(distances, k), F.lit(math.sqrt(len(axes)))) + _MARGIN
+    level = clamp(F.floor(-F.log2("radius")), 0, _FINEST_LEVEL)
     return (
         curve.standings()
-        .selectExpr(*axes, "labels", f"{along} AS along")
-        .selectExpr(*axes, "labels", f"{radius} AS radius")
-        .selectExpr("*", f"greatest(0, least({_FINEST_LEVEL}, int(-log2(radius)))) AS level")
+        .withColumn("along", F.collect_list(F.struct(*axes)).over(nearby))
+        .select(*axes, "labels", radius.alias("radius"))
+        .withColumn("grid", F.pow(2.0, level).cast("int"))
+    )
+
+
+def _z_order(axes: Sequence[str]) -> Column:
+    """The bits of all coordinates, interleaved from the highest down."""
+    bits = min(_FINEST_LEVEL, 62 // len(axes))
+    scaled = [(F.col(axis) * (2**bits - 1)).cast("int") for axis in axes]
+
+    def append_digit(z: Column, bit: Column) -> Column:
+        digit = add_up(F.getbit(value, bit) * 2**index for index, value in enumerate(scaled))
+        return z * 2 ** len(axes) + digit
+
+    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), append_digit)
+
+
+def _pairs_within_radius(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Return for each site the `labels` and `distance` of the sites inside its radius."""
+    sites, measured = checkpoint_measured(sites, sites=F.count("*"), grids=F.collect_set("grid"))
+    cells = {f"cell_{axis}": _cell(F.col(axis)) for axis in axes}
+    residents = (
+        sites.withColumn("grid", F.explode(constant(measured["grids"], "array<int>")))
+        .withColumns(cells)
+        .select("grid", *cells, F.struct(*axes).alias("other"), "labels")
+    )
+    resident_count = measured["sites"] * len(measured["grids"])
+    return (
+        skew_join(residents, _probes(sites, axes), ["grid", *cells], row_count=resident_count)
+        .withColumn("distance", _distance(axes, F.col("other")))
+        .where(F.col("distance") <= F.col("radius"))
     )
 
 
 def _probes(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Repeat each site for the cells of its level that its radius touches, up to three per axis."""
-    probes = sites.drop("labels")
-    gaps = []
+    """Repeat each site for the cells of its grid that its radius touches, up to three per axis."""
+    radius, grid = F.col("radius"), F.col("grid")
+    probes, gaps = sites.drop("labels"), []
     for axis in axes:
-        span = f"sequence({_cell(f'{axis} - radius')}, {_cell(f'{axis} + radius')})"
-        probes = probes.selectExpr("*", f"explode({span}) AS cell_{axis}")
-        gap = f"greatest(0D, abs({axis} * shiftleft(1, level) - cell_{axis} - 0.5D) - 0.5D)"
-        gaps.append(f"{gap} * {gap}")
-    return probes.where(f"sqrt({' + '.join(gaps)}) <= radius * shiftleft(1, level)")
+        at = F.col(axis)
+        touched = F.sequence(_cell(at - radius), _cell(at + radius))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(touched))
+        from_middle = F.abs(at * grid - F.col(f"cell_{axis}") - 0.5)
+        gaps.append(F.greatest(from_middle - 0.5, F.lit(0.0)))
+    return probes.where(F.sqrt(sum_of_squares(gaps)) <= radius * grid)
 
 
-def _cell(value: str) -> str:
-    return f"least(int(greatest({value}, 0D) * shiftleft(1, level)), shiftleft(1, level) - 1)"
+def _cell(coordinate: Column) -> Column:
+    grid = F.col("grid")
+    return F.least((F.greatest(coordinate, F.lit(0.0)) * grid).cast("int"), grid - 1)
 
 
-def _distance(axes: Sequence[str]) -> str:
-    squares = (f"({axis} - other.{axis}) * ({axis} - other.{axis})" for axis in axes)
-    return f"sqrt({' + '.join(squares)})"
+def _distance(axes: Sequence[str], other: Column) -> Column:
+    return F.sqrt(sum_of_squares(F.col(axis) - other[axis] for axis in axes))

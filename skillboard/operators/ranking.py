@@ -2,133 +2,141 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from skillboard.functions.arithmetic import count_below
 from skillboard.operators import joins
-from skillboard.operators.grouping import aliased, summarize
 from skillboard.sources.scratch import checkpoint_measured
 
 ROWS_PER_RANGE = 100_000
-MIN_CUTS = 64
-MAX_CUTS = 16_384
+MIN_CUTS = 50
+MAX_CUTS = 16_000
 _ONLY_GROUP = "_group"
 
 
 class Ranking:
     """The order of `rows` by `key` inside each group, with null keys last.
 
-    `rank() OVER (PARTITION BY month ...)` would sort a whole month in one task. Here keys drawn
-    at random cut the key space into ranges. Tasks rank inside their ranges, and a small table of
-    range sizes tells how many rows come before each range. Each drawn key is a range of its own,
-    as is null: these rows all tie and need no sorting, so they stay spread over many tasks. A key
-    that many rows share is all but certain to be drawn. The draw never changes the result.
-
-    Creating a ranking computes `rows` once into a checkpoint, available as `self.rows`.
+    A window partitioned by month would sort a whole month in one task. Here keys drawn at random
+    cut the key space into ranges. Tasks rank inside their ranges, and a small table of range
+    sizes tells how many rows come before each range. Each drawn key is a range of its own, as is
+    null: these rows all tie and need no sorting, so they stay spread over many tasks. A key that
+    many rows share is all but certain to be drawn. The draw never changes the result.
 
     Args:
-        rows: The rows to rank.
-        key: A SQL expression of an orderable type; a struct orders by several columns.
+        rows: The rows to rank. They are computed once, right away, into a checkpoint.
+        key: A column of an orderable type; a struct orders by several values.
         within: The columns, never null, that form the groups; without any, all rows are one.
         descending: Whether the greatest key comes first.
+
+    Attributes:
+        rows: The checkpoint of the rows, for callers that need them again.
+        row_count: Their number.
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, within: Sequence[str] = (), descending: bool = True
+        self,
+        rows: DataFrame,
+        key: Column | str,
+        within: Sequence[str] = (),
+        descending: bool = True,
     ):
         self._within = list(within) or [_ONLY_GROUP]
-        self._direction = "DESC" if descending else "ASC"
+        self._descending = descending
         saved, sizes = checkpoint_measured(
-            rows if within else rows.selectExpr("*", f"0 AS {_ONLY_GROUP}"),
-            row_count="count(*)",
-            groups=f"approx_count_distinct(xxhash64({', '.join(self._within)}))",
+            rows if within else rows.withColumn(_ONLY_GROUP, F.lit(0)),
+            row_count=F.count("*"),
+            groups=F.approx_count_distinct(F.xxhash64(*self._within)),
         )
         self.rows = saved.drop(_ONLY_GROUP)
         self.row_count: int = sizes["row_count"]
 
-        keyed = saved.selectExpr("*", f"{key} AS _key")
+        keyed = saved.withColumn("_key", F.col(key) if isinstance(key, str) else key)
         cuts = _draw_cuts(keyed, self.row_count)
         self._ranged = _with_range(keyed, cuts, -1 if descending else 2 * len(cuts) + 1)
-        self._range_limit = sizes["groups"] * (2 * len(cuts) + 2)
+        self._range_count = sizes["groups"] * (2 * len(cuts) + 2)
 
     def standings(self) -> DataFrame:
         """Add `rows_ahead`, `rows_tied` (the row itself included) and the group's `field_size`."""
-        all_tied = "_range % 2 != 0"
-        in_range = self._window("_key", "_range", "_slice")
-        peers = f"count(*) OVER ({in_range} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-        sliced = self._ranged.selectExpr("*", f"IF({all_tied}, spark_partition_id(), 0) AS _slice")
-        return self._join_ranges(sliced, self._ranges()).selectExpr(
+        all_tied = F.col("_range") % 2 != 0
+        sliced = self._ranged.withColumn("_piece", F.when(all_tied, F.spark_partition_id()))
+        in_range = self._window("_key", "_range", "_piece")
+        peers = F.count("*").over(in_range.rangeBetween(Window.currentRow, Window.currentRow))
+        return self._join_ranges(sliced, self._ranges()).select(
             *self.rows.columns,
-            f"_before + rank() OVER ({in_range}) - 1 AS rows_ahead",
-            f"IF({all_tied}, _size, {peers}) AS rows_tied",
+            (F.col("_before") + F.rank().over(in_range) - 1).alias("rows_ahead"),
+            F.when(all_tied, F.col("_size")).otherwise(peers).alias("rows_tied"),
             "field_size",
         )
 
     def positions(self, name: str = "position") -> DataFrame:
         """Add the rank from 1: equal keys share a position and leave a gap behind them."""
-        return self.standings().selectExpr(*self.rows.columns, f"rows_ahead + 1 AS {name}")
+        ranked = self.standings().withColumn(name, F.col("rows_ahead") + 1)
+        return ranked.drop("rows_ahead", "rows_tied", "field_size")
 
     def medians(self, name: str = "median") -> DataFrame:
         """Return each group's middle key, the lower of two. Only the middle range is sorted."""
-        middle = "field_size DIV 2" if self._direction == "DESC" else "(field_size - 1) DIV 2"
-        middle_ranges = self._ranges().where(f"{middle} BETWEEN _before AND _before + _size - 1")
-        keys = summarize(
-            self._join_ranges(self._ranged, middle_ranges),
-            [*self._within, "_key", "_before", "field_size"],
-            _rows="count(*)",
-        )
+        middle = F.floor((F.col("field_size") - (0 if self._descending else 1)) / 2)
+        before, size = F.col("_before"), F.col("_size")
+        holds_middle = (before <= middle) & (middle < before + size)
         return (
-            keys.selectExpr("*", f"_before + sum(_rows) OVER ({self._window('_key')}) AS _end")
-            .where(f"{middle} BETWEEN _end - _rows AND _end - 1")
-            .selectExpr(*self._within, f"_key AS {name}")
+            self._join_ranges(self._ranged, self._ranges().where(holds_middle))
+            .groupBy(*self._within, "_key", "_before", "field_size")
+            .agg(F.count("*").alias("_size"))
+            .withColumn("_before", before + F.sum(size).over(self._window("_key")) - size)
+            .where(holds_middle)
+            .select(*self._within, F.col("_key").alias(name))
             .drop(_ONLY_GROUP)
         )
 
     def _ranges(self) -> DataFrame:
         """Return each range's `_size`, the rows `_before` it, and its group's `field_size`."""
         in_group = self._window("_range")
-        whole_group = f"{in_group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return summarize(self._ranged, [*self._within, "_range"], _size="count(*)").selectExpr(
+        whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sizes = self._ranged.groupBy(*self._within, "_range").agg(F.count("*").alias("_size"))
+        return sizes.select(
             "*",
-            f"sum(_size) OVER ({in_group}) - _size AS _before",
-            f"sum(_size) OVER ({whole_group}) AS field_size",
+            (F.sum("_size").over(in_group) - F.col("_size")).alias("_before"),
+            F.sum("_size").over(whole_group).alias("field_size"),
         )
 
     def _join_ranges(self, rows: DataFrame, ranges: DataFrame) -> DataFrame:
         keys = [*self._within, "_range"]
-        if self._range_limit <= joins.MAX_BROADCAST_ROWS:
+        if self._range_count <= joins.MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(ranges), keys)
         return joins.skew_join(rows, ranges, keys)
 
-    def _window(self, order: str, *subgroups: str) -> str:
-        groups = ", ".join([*self._within, *subgroups])
-        return f"PARTITION BY {groups} ORDER BY {order} {self._direction}"
+    def _window(self, order: str, *subgroups: str) -> WindowSpec:
+        direction = F.desc if self._descending else F.asc
+        return Window.partitionBy(*subgroups, *self._within).orderBy(direction(order))
 
 
 def rank_columns(
-    rows: DataFrame, columns: Sequence[str], within: Sequence[str], figure: str = "rows_ahead + 1"
+    rows: DataFrame, columns: Sequence[str], within: Sequence[str], figure: Column | None = None
 ) -> DataFrame:
-    """Replace each of several numeric columns by its rank, greatest first, in a single ranking.
+    """Replace each of several numeric columns by its position, greatest first, in one ranking.
 
-    The other columns together must identify a row. `figure` is the value to report, as a SQL
-    expression over the columns that `Ranking.standings` adds.
+    The other columns together must identify a row. `figure` is a value to report instead of the
+    position, over the columns that `Ranking.standings` adds.
     """
+    if figure is None:
+        figure = F.col("rows_ahead") + 1
     identity = [name for name in rows.columns if name not in columns]
-    if len({kind for name, kind in rows.dtypes if name in columns}) > 1:
-        # A common double would make ties of integers beyond 53 bits; the second field parts them.
-        exact = "nvl2({0}, struct(double({0}) AS near, try_cast({0} AS BIGINT) AS whole), NULL)"
-        rows = rows.selectExpr(*identity, *aliased({name: exact.format(name) for name in columns}))
+    if len({rows.schema[name].dataType for name in columns}) > 1:
+        rows = rows.withColumns({name: _exact_number(F.col(name)) for name in columns})
     cells = rows.unpivot(identity, list(columns), "_column", "_value")
     standings = Ranking(cells, "_value", [*within, "_column"]).standings()
-    figures = {name: f"max({figure}) FILTER (WHERE _column = '{name}')" for name in columns}
-    return summarize(standings, identity, **figures)
+    return standings.groupBy(*identity).agg(
+        *(F.max(F.when(F.col("_column") == name, figure)).alias(name) for name in columns)
+    )
 
 
-def count_below(ascending: str, size: int, value: str) -> str:
-    """SQL for the number of elements less than `value` in a sorted array, by binary search."""
-    steps = ", ".join(str(1 << power) for power in reversed(range(max(1, size.bit_length()))))
-    return f"""aggregate(array({steps}), 0, (below, step) ->
-        IF(get({ascending}, below + step - 1) < {value}, below + step, below))"""
+def _exact_number(number: Column) -> Column:
+    """A common type for doubles and integers; a double alone would tie those beyond 53 bits."""
+    pair = F.struct(number.cast("double").alias("near"), number.try_cast("long").alias("whole"))
+    return F.when(number.isNotNull(), pair)
 
 
 def _draw_cuts(keyed: DataFrame, row_count: int) -> list[str]:
@@ -136,8 +144,8 @@ def _draw_cuts(keyed: DataFrame, row_count: int) -> list[str]:
     wanted = min(MAX_CUTS, max(MIN_CUTS, row_count // ROWS_PER_RANGE))
     drawn = (
         keyed.sample(fraction=wanted / max(wanted, row_count), seed=0)
-        .where("_key IS NOT NULL")
-        .selectExpr("to_json(array(_key))")
+        .where(F.isnotnull("_key"))
+        .select(F.to_json(F.array("_key")))
         .collect()
     )
     return sorted({array[1:-1] for (array,) in drawn})
@@ -145,11 +153,12 @@ def _draw_cuts(keyed: DataFrame, row_count: int) -> list[str]:
 
 def _with_range(keyed: DataFrame, cuts: list[str], null_range: int) -> DataFrame:
     """Number the ranges upwards: even numbers lie between two cuts, odd numbers on one."""
-    array_type = f"ARRAY<{keyed.schema['_key'].dataType.simpleString()}>"
+    array_type = ArrayType(keyed.schema["_key"].dataType)
     ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type))
-    number = f"IF(_key IS NULL, {null_range}, 2 * _below + int(get(_cuts, _below) <=> _key))"
+    key, below = F.col("_key"), F.col("_below")
+    on_cut = F.get(ascending, below).eqNullSafe(key).cast("int")
     return (
-        keyed.withColumn("_cuts", ascending)
-        .selectExpr("*", f"{count_below('_cuts', len(cuts), '_key')} AS _below")
-        .selectExpr("* EXCEPT (_cuts, _below)", f"{number} AS _range")
+        keyed.withColumn("_below", count_below(ascending, len(cuts), key))
+        .withColumn("_range", F.when(key.isNull(), null_range).otherwise(2 * below + on_cut))
+        .drop("_below")
     )

@@ -1,12 +1,14 @@
 """Means, covariances and least squares from a single aggregation over the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.functions.numbers import double
+from skillboard.functions.arithmetic import all_of, weighted_sum
 
 # Variation below this share of a column's magnitude is rounding noise.
 _NOISE = 1e-12
@@ -38,33 +40,26 @@ class LinearFit:
     r_squared: float | None
     row_count: int
 
-    @property
-    def prediction(self) -> str:
-        """The model as a SQL expression over its feature columns."""
-        return linear_expression(self.intercept, self.weights)
+    def prediction(self) -> Column:
+        """The model's value for a row that has its feature columns."""
+        return weighted_sum(self.weights) + self.intercept
 
 
-def linear_expression(intercept: float, weights: Mapping[str, float]) -> str:
-    """SQL for `intercept` plus each column times its weight."""
-    terms = (f"{column} * {double(weight)}" for column, weight in weights.items())
-    return f"({' + '.join([double(intercept), *terms])})"
-
-
-def moments(rows: DataFrame, columns: Sequence[str], weight: str = "1D") -> Moments | None:
-    """Summarize the rows whose `columns` are all finite; None if they have no weight in total."""
-    terms = ["1D", *columns]
+def moments(rows: DataFrame, columns: Sequence[str], weight: Column | float = 1.0) -> Moments:
+    """Summarize the rows whose `columns` are all finite. Without any, all figures are zero."""
+    terms = [F.lit(1.0), *map(F.col, columns)]
+    weighted = [F.col("_weight") * term for term in terms]
     upper = np.triu_indices(len(terms))
-    sums = ", ".join(f"sum(_weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
-    row_count, totals = (
-        rows.where(" AND ".join(f"abs({column}) < double('inf')" for column in columns))
-        .selectExpr(*columns, f"double({weight}) AS _weight")
-        .selectExpr("count(*)", f"array({sums}) AS totals")
+    sums = (F.sum(weighted[i] * terms[j]) for i, j in zip(*upper, strict=True))
+    row_count, *totals = (
+        rows.where(all_of(F.abs(column) < math.inf for column in columns))
+        .withColumn("_weight", F.lit(weight).cast("double"))
+        .agg(F.count("*"), *sums)
         .first()
     )
-    if not totals[0]:
-        return None
     products = np.zeros((len(terms), len(terms)))
-    products[upper] = products[upper[::-1]] = np.divide(totals, totals[0])
+    if total_weight := totals[0]:
+        products[upper] = products[upper[::-1]] = np.divide(totals, total_weight)
     means = products[0, 1:]
     covariance = products[1:, 1:] - np.outer(means, means)
     varies = np.diag(covariance) > _NOISE * np.diag(products)[1:]
@@ -72,7 +67,7 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: str = "1D") -> Mome
 
 
 def least_squares(
-    rows: DataFrame, features: Sequence[str], target: str, weight: str = "1D"
+    rows: DataFrame, features: Sequence[str], target: str, weight: Column | float = 1.0
 ) -> LinearFit | None:
     """Fit `target` on an intercept and `features`, without penalty; None if there are no rows.
 
@@ -80,7 +75,7 @@ def least_squares(
     to an iterative approximation.
     """
     summary = moments(rows, [*features, target], weight)
-    if summary is None:
+    if summary.row_count == 0:
         return None
     with_target, target_variance = summary.covariance[-1, :-1], summary.covariance[-1, -1]
     weights = summary.precision(len(features)) @ with_target

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillboard.functions.dates import month_at, month_index, to_day
-from skillboard.functions.metrics import WHOLE_HOURS
-from skillboard.operators.grouping import summarize
+from skillboard.functions.dates import month_index, months_from_to, period_of, to_day
+from skillboard.functions.metrics import day_bits, whole_hours
+from skillboard.operators.grouping import best_by
 from skillboard.operators.ranking import Ranking
 from skillboard.plans.snapshots import closing_snapshots, named, with_scores
 from skillboard.rules import MIN_HOURS, RankingRun
@@ -15,82 +15,104 @@ from skillboard.rules import MIN_HOURS, RankingRun
 HOUR_THRESHOLDS = (0, 1, 2, 5, 10, 20, 50)
 
 
-def activity_streaks(snapshots: DataFrame) -> DataFrame:
-    """Measure each player's longest run of active days and their longest break."""
-    by_day = "(PARTITION BY nickname ORDER BY day)"
-    days = (
+def player_months(snapshots: DataFrame) -> DataFrame:
+    """Sum up each player's month in a few numbers; `day_bits` has a bit for each active day."""
+    return (
         named(snapshots)
-        .selectExpr("nickname", f"{to_day('fecha_proceso')} AS day")
-        .distinct()
-        .selectExpr("*", f"datediff(day, lag(day) OVER {by_day}) - 1 AS days_off")
-        .selectExpr("*", f"max(IF(days_off = 0, NULL, day)) OVER {by_day} AS started")
-        .selectExpr("*", "datediff(day, started) + 1L AS length")
+        .groupBy("nickname", "periodo")
+        .agg(
+            F.max(whole_hours()).alias("hours"),
+            F.min("fecha_proceso").alias("first_date"),
+            F.max("fecha_proceso").alias("last_date"),
+            day_bits().alias("day_bits"),
+        )
+        .withColumn("active_days", F.bit_count("day_bits").cast("long"))
     )
-    return summarize(
-        days,
-        ["nickname"],
-        active_days="count(*)",
-        streak_count="count_if(length = 1)",
-        longest_streak="max(length)",
-        streak_start="min(struct(-length, started)).started",
-        longest_break="bigint(coalesce(max(days_off), 0))",
+
+
+def activity_streaks(snapshots: DataFrame) -> DataFrame:
+    """Measure each player's longest run of active days and their longest break."""
+    by_day = Window.partitionBy("nickname").orderBy("day")
+    starts_streak = ~F.col("days_off").eqNullSafe(0)
+    return (
+        player_months(snapshots)
+        # Months cross the network, and are only then unfolded into days.
+        .repartition("nickname")
+        .withColumn("day_of_month", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where(F.getbit("day_bits", "day_of_month") == 1)
+        .withColumn("day", to_day(F.col("periodo") * 100 + F.col("day_of_month")))
+        .withColumn("days_off", F.datediff("day", F.lag("day").over(by_day)) - 1)
+        .withColumn("started", F.max(F.when(starts_streak, F.col("day"))).over(by_day))
+        .withColumn("length", F.datediff("day", "started") + 1)
+        .groupBy("nickname")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.count_if(starts_streak).alias("streak_count"),
+            F.max("length").cast("long").alias("longest_streak"),
+            best_by("started", "length").alias("streak_start"),
+            F.zeroifnull(F.max("days_off")).cast("long").alias("longest_break"),
+        )
     )
 
 
 def cohort_retention(snapshots: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Follow the players who first appeared in each month through all later months."""
-    player_months = _player_months(snapshots).selectExpr(
-        "*", "min(periodo) OVER (PARTITION BY nickname) AS cohort_month"
-    )
-    counts = summarize(
-        player_months,
-        ["cohort_month", "periodo"],
-        players=f"struct(count(*) AS active, count_if(hours >= {min_hours}) AS qualified)",
+    cohort, month = F.col("cohort_month"), F.col("periodo")
+    players = F.struct(
+        F.count("*").alias("active"), F.count_if(F.col("hours") >= min_hours).alias("qualified")
     )
     # A map with an entry per calendar month, from which the months without players are filled.
-    cohorts = summarize(
-        counts, ["cohort_month"], by_month="map_from_entries(collect_list((periodo, players)))"
+    cohorts = (
+        player_months(snapshots)
+        .withColumn("cohort_month", F.min(month).over(Window.partitionBy("nickname")))
+        .groupBy(cohort, month)
+        .agg(players.alias("players"))
+        .groupBy(cohort)
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "players"))).alias("by_month"))
     )
-    last_index = snapshots.select(F.expr(month_index("(max(fecha_proceso) DIV 100)"))).scalar()
-    months = f"sequence({month_index('cohort_month')}, last_index)"
+    at_start, by_then = F.try_element_at("by_month", cohort), F.try_element_at("by_month", month)
     return (
-        cohorts.withColumn("last_index", last_index)
-        .selectExpr("*", f"posexplode({months}) AS (months_since, month_index)")
-        .selectExpr("*", f"{month_at('month_index')} AS periodo")
-        .selectExpr(
-            "cohort_month",
-            "periodo",
-            "months_since",
-            "by_month[cohort_month].active AS cohort_size",
-            "coalesce(by_month[periodo].active, 0L) AS active_players",
-            "coalesce(by_month[periodo].qualified, 0L) AS qualified_count",
+        cohorts.withColumn("last_month", snapshots.agg(period_of(F.max("fecha_proceso"))).scalar())
+        .withColumn("periodo", F.explode(months_from_to(cohort, F.col("last_month"))))
+        .select(
+            cohort,
+            month,
+            (month_index(month) - month_index(cohort)).alias("months_since"),
+            at_start["active"].alias("cohort_size"),
+            F.zeroifnull(by_then["active"]).alias("active_players"),
+            F.zeroifnull(by_then["qualified"]).alias("qualified_count"),
         )
-        .selectExpr("*", "active_players / cohort_size AS retention")
+        .withColumn("retention", F.col("active_players") / F.col("cohort_size"))
     )
 
 
 def inactive_players(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """List the known players who are off the run's leaderboard, and when they were last on one."""
+    month, qualified = F.col("periodo"), F.col("qualified")
     months = with_scores(closing_snapshots(snapshots, run.min_hours), run.weights).select(
-        "periodo", "nickname", "fecha_proceso", "qualified", "score"
-    )
-    # The unqualified ride along in groups of their own, which saves joining them back.
-    ranked = Ranking(months, "IF(qualified, score, NULL)", ["periodo", "qualified"]).positions()
-    players = summarize(
-        ranked,
-        ["nickname"],
-        qualified_now=f"bool_or(qualified) FILTER (WHERE periodo = {run.month})",
-        last_seen="max(fecha_proceso)",
-        last_ranked_month="max(periodo) FILTER (WHERE qualified)",
-        last_position="max_by(position, periodo) FILTER (WHERE qualified)",
+        month, "nickname", "fecha_proceso", qualified, "score"
     )
-    return players.where("qualified_now IS NOT TRUE").selectExpr(
-        "nickname",
-        "IF(qualified_now IS NULL, 'absent', 'under_hours') AS reason",
-        "last_seen",
-        f"datediff(DATE '{run.as_of}', {to_day('last_seen')}) AS days_since",
-        "last_ranked_month",
-        "last_position",
+    ranked_month = F.when(qualified, month)
+    return (
+        # The unqualified ride along behind all scores, which saves joining them back.
+        Ranking(months, F.when(qualified, F.col("score")), ["periodo"])
+        .positions()
+        .groupBy("nickname")
+        .agg(
+            F.bool_or(F.when(month == run.month, qualified)).alias("qualified_now"),
+            F.max("fecha_proceso").alias("last_seen"),
+            F.max(ranked_month).alias("last_ranked_month"),
+            F.max_by("position", ranked_month).alias("last_position"),
+        )
+        .where(~F.col("qualified_now").eqNullSafe(True))
+        .select(
+            "nickname",
+            F.when(F.isnull("qualified_now"), "absent").otherwise("under_hours").alias("reason"),
+            "last_seen",
+            F.datediff(F.lit(run.as_of), to_day(F.col("last_seen"))).alias("days_since"),
+            "last_ranked_month",
+            "last_position",
+        )
     )
 
 
@@ -98,50 +120,45 @@ def min_hours_sensitivity(
     snapshots: DataFrame, thresholds: Sequence[int] = HOUR_THRESHOLDS
 ) -> DataFrame:
     """Count the players whom each month would rank under each minimum of whole hours."""
-    counts = ", ".join(
-        f"struct({hours} AS min_hours, count_if(hours >= {hours}) AS qualified_count)"
-        for hours in thresholds
-    )
-    months = summarize(
-        _player_months(snapshots), ["periodo"], listed_players="count(*)", counts=f"array({counts})"
-    )
-    return months.selectExpr("periodo", "listed_players", "inline(counts)").selectExpr(
-        "periodo",
-        "min_hours",
-        "listed_players",
-        "qualified_count",
-        "qualified_count / listed_players AS qualified_share",
+    return (
+        player_months(snapshots)
+        .withColumn("min_hours", F.explode(F.lit(sorted(set(thresholds)))))
+        .groupBy("periodo", "min_hours")
+        .agg(
+            F.count("*").alias("listed_players"),
+            F.count_if(F.col("hours") >= F.col("min_hours")).alias("qualified_count"),
+        )
+        .withColumn("qualified_share", F.col("qualified_count") / F.col("listed_players"))
     )
 
 
 def activity_rollup(gains: DataFrame) -> DataFrame:
     """Total `daily_gains` by month and weekday, with all subtotals. Losses count as nothing."""
-    labelled = gains.selectExpr(
-        "*",
-        "string(fecha_proceso DIV 100) AS month",
-        f"string(weekday({to_day('fecha_proceso')}) + 1) AS weekday",
-    )
+    day, nothing = F.col("fecha_proceso"), F.lit(0)
+    labels = {"month_label": period_of(day), "weekday_label": F.weekday(to_day(day)) + 1}
+    subtotals = [F.sum(name).alias(name) for name in ("days", "minutes", "kills")]
+
     # Gains arrive grouped by nickname, and exploding keeps that where a cube would not. So each
     # player is summed up in place, and only the few final groups are shuffled.
-    groups = ["month_label", "weekday_label"]
-    per_player = summarize(
-        labelled.selectExpr("*", "explode(array(month, 'all')) AS month_label").selectExpr(
-            "*", "explode(array(weekday, 'all')) AS weekday_label"
-        ),
-        ["nickname", *groups],
-        days="count(*)",
-        minutes="sum(greatest(minutes_gain, 0L))",
-        kills="sum(CAST(greatest(kills_gain, 0L) AS DECIMAL(20)))",
+    cells = (
+        gains.withColumns(labels)
+        .groupBy("nickname", *labels)
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(F.greatest("minutes_gain", nothing)).alias("minutes"),
+            F.sum(F.greatest("kills_gain", nothing).cast("decimal(20)")).alias("kills"),
+        )
     )
-    return summarize(
-        per_player,
-        groups,
-        player_days="sum(days)",
-        players="count(*)",
-        minutes_total="sum(minutes)",
-        kills_total="try_cast(sum(kills) AS BIGINT)",
+    for name in labels:
+        cells = cells.withColumn(name, F.explode(F.array(F.col(name).cast("string"), F.lit("all"))))
+    return (
+        cells.groupBy("nickname", *labels)
+        .agg(*subtotals)
+        .groupBy(*labels)
+        .agg(
+            F.sum("days").alias("player_days"),
+            F.count("*").alias("players"),
+            F.sum("minutes").alias("minutes_total"),
+            F.sum("kills").try_cast("long").alias("kills_total"),
+        )
     )
-
-
-def _player_months(snapshots: DataFrame) -> DataFrame:
-    return summarize(named(snapshots), ["periodo", "nickname"], hours=f"max({WHOLE_HOURS})")

@@ -3,12 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.functions.dates import month_at, month_index, month_of, months_ago, to_day, try_day
-from skillboard.operators.grouping import aliased, summarize
+from skillboard.functions import dates
 from skillboard.plans.snapshots import with_period
 from skillboard.schemas import HISTORY_MONTHS, RAW
-from skillboard.sources.backup import FILE_DATE
+from skillboard.sources.backup import file_date
 from skillboard.sources.scratch import checkpoint
 
 
@@ -16,76 +16,92 @@ def batch_calendar(
     curated: DataFrame, raw: DataFrame, backup_files: DataFrame, fetches: DataFrame
 ) -> DataFrame:
     """Show for every day whether its batch is 'curated', 'raw', 'backup', 'fetched' or 'lost'."""
+    stamp = F.col("fecha_proceso")
     sources = {
-        "cur_rows": (curated, to_day("fecha_proceso")),
-        "raw_rows": (raw, to_day("int(fecha_proceso)")),
-        "backup_count": (backup_files, try_day(FILE_DATE)),
-        "fetch_count": (fetches, "date_sub(run_date, 1)"),
+        "cur_rows": (curated, dates.to_day(stamp)),
+        "raw_rows": (raw, dates.to_day(stamp.cast("long"))),
+        "backup_count": (backup_files, dates.try_day(file_date())),
+        "fetch_count": (fetches, F.date_sub("run_date", 1)),
     }
     dated = (
-        rows.selectExpr(f"{day} AS snapshot_date", f"'{name}' AS source")
+        rows.select(day.alias("snapshot_date"), F.lit(name).alias("source"))
         for name, (rows, day) in sources.items()
     )
-    per_source = {name: f"count_if(source = '{name}')" for name in sources}
-    counts = checkpoint(summarize(reduce(DataFrame.union, dated), ["snapshot_date"], **per_source))
-    calendar = counts.selectExpr(
-        "explode(sequence(min(snapshot_date), max(snapshot_date))) AS snapshot_date"
+    counts = checkpoint(
+        reduce(DataFrame.union, dated)
+        .groupBy("snapshot_date")
+        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+    )
+    all_days = dates.days_from_to(F.min("snapshot_date"), F.max("snapshot_date"))
+    stage = (
+        F.when(F.col("cur_rows") > 0, "curated")
+        .when(F.col("raw_rows") > 0, "raw")
+        .when(F.col("backup_count") > 0, "backup")
+        .when(F.col("fetch_count") > 0, "fetched")
+        .otherwise("lost")
     )
     return (
-        calendar.join(counts, "snapshot_date", "left")
+        counts.select(F.explode(all_days).alias("snapshot_date"))
+        .join(counts, "snapshot_date", "left")
         .fillna(0)
-        .selectExpr(
-            "*",
-            """CASE WHEN cur_rows > 0 THEN 'curated'
-                    WHEN raw_rows > 0 THEN 'raw'
-                    WHEN backup_count > 0 THEN 'backup'
-                    WHEN fetch_count > 0 THEN 'fetched'
-                    ELSE 'lost' END AS stage""",
+        .withColumn("stage", stage)
+    )
+
+
+def raw_batch_sizes(raw: DataFrame) -> DataFrame:
+    """Count each raw batch's rows, its different rows and its nicknames."""
+    return (
+        raw.groupBy(*RAW.names)
+        .count()
+        .groupBy("fecha_proceso")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct("cs_nick").alias("nicknames"),
         )
     )
 
 
 def reconcile_backup(backed_up: DataFrame, raw: DataFrame) -> DataFrame:
     """Pair backup rows with equal raw rows one to one, by date. Null equals empty text."""
-    values = aliased({name: f"coalesce({name}, '')" for name in RAW.names})
-    both = backed_up.selectExpr(*values, "true AS is_backup").union(
-        raw.selectExpr(*values, "false AS is_backup")
-    )
-    copies = summarize(
-        both, RAW.names, in_backup="count_if(is_backup)", in_raw="count_if(NOT is_backup)"
-    )
-    return summarize(
-        copies,
-        ["fecha_proceso"],
-        backup_rows="sum(in_backup)",
-        raw_rows="sum(in_raw)",
-        matched_rows="sum(least(in_backup, in_raw))",
-    ).selectExpr(
-        "*", "backup_rows - matched_rows AS only_backup", "raw_rows - matched_rows AS only_raw"
+    is_backup, matched = F.col("is_backup"), F.col("matched_rows")
+    return (
+        backed_up.select(*RAW.names, F.lit(True).alias("is_backup"))
+        .union(raw.select(*RAW.names, F.lit(False)))
+        .fillna("")
+        .groupBy(*RAW.names)
+        .agg(F.count_if(is_backup).alias("in_backup"), F.count_if(~is_backup).alias("in_raw"))
+        .groupBy("fecha_proceso")
+        .agg(
+            F.sum("in_backup").alias("backup_rows"),
+            F.sum("in_raw").alias("raw_rows"),
+            F.sum(F.least("in_backup", "in_raw")).alias("matched_rows"),
+        )
+        .withColumn("only_backup", F.col("backup_rows") - matched)
+        .withColumn("only_raw", F.col("raw_rows") - matched)
     )
 
 
 def run_month_bounds(curated: DataFrame, raw: DataFrame) -> DataFrame:
     """Give the months that the run after each snapshot date uses, as `RankingRun` counts them."""
+    stamp, as_of = F.col("fecha_proceso"), F.col("as_of")
     bounds = {
-        "qualifying_month": month_of("date_sub(as_of, 1)"),
-        "history_from": month_of(months_ago("as_of", HISTORY_MONTHS)),
-        "history_to": month_of(months_ago("as_of", 1)),
-        "clamped_from": month_of(f"add_months(as_of, {-HISTORY_MONTHS})"),
-        "clamped_to": month_of("add_months(as_of, -1)"),
+        "qualifying_month": F.date_sub(as_of, 1),
+        "history_from": dates.months_ago(as_of, HISTORY_MONTHS),
+        "history_to": dates.months_ago(as_of, 1),
+        "clamped_from": F.add_months(as_of, -HISTORY_MONTHS),
+        "clamped_to": F.add_months(as_of, -1),
     }
-    covered = f"sequence({month_index('history_from')}, {month_index('history_to')})"
-    run_months = (
-        curated.select("fecha_proceso")
-        .union(raw.selectExpr("bigint(fecha_proceso)"))
+    history_months = dates.months_from_to(F.col("history_from"), F.col("history_to"))
+    month_sizes = with_period(curated).groupBy("periodo").count()
+    return (
+        curated.select(stamp)
+        .union(raw.select(stamp.cast("long")))
         .distinct()
-        .selectExpr(f"date_add({to_day('fecha_proceso')}, 1) AS as_of")
-        .selectExpr("as_of", *aliased(bounds))
-        .selectExpr("*", f"explode(transform({covered}, i -> {month_at('i')})) AS periodo")
-    )
-    month_sizes = summarize(with_period(curated), ["periodo"], month_rows="count(*)")
-    return summarize(
-        run_months.join(month_sizes, "periodo", "left"),
-        ["as_of", *bounds],
-        history_rows="coalesce(sum(month_rows), 0L)",
+        .select(F.date_add(dates.to_day(stamp), 1).alias("as_of"))
+        .withColumns({name: dates.month_of(day) for name, day in bounds.items()})
+        .withColumn("periodo", F.explode(history_months))
+        .join(month_sizes, "periodo", "left")
+        .groupBy(as_of, *bounds)
+        .agg(F.zeroifnull(F.sum("count")).alias("history_rows"))
     )

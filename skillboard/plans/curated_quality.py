@@ -1,8 +1,9 @@
 """Checks of the curated table: repeated snapshots and totals that fall."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from skillboard.operators.grouping import aliased, summarize
+from skillboard.functions.arithmetic import any_of
 from skillboard.operators.joins import skew_join
 from skillboard.plans.snapshots import daily_snapshots, named
 from skillboard.schemas import STATISTICS
@@ -16,40 +17,46 @@ def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
     key = ["nickname", "fecha_proceso"]
     rows = named(snapshots)
     # Counting by the key alone comes first, so that only repeated rows are compared in full.
-    repeated = summarize(rows, key, row_count="count(*)").where("row_count > 1")
-    group = [*key, "row_count"]
-    variants = summarize(
-        skew_join(rows, repeated, key),
-        [*group, *STATISTICS],
-        positions="count(DISTINCT list_position)",
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    cause = (
+        F.when(F.col("distinct_rows") == 1, "copy")
+        .when(F.col("distinct_stats") == 1, "page_border")
+        .otherwise("shared_name")
     )
-    counted = summarize(variants, group, distinct_rows="sum(positions)", distinct_stats="count(*)")
-    return counted.selectExpr(
-        "*",
-        """CASE WHEN distinct_rows = 1 THEN 'copy'
-                WHEN distinct_stats = 1 THEN 'page_border'
-                ELSE 'shared_name' END AS cause""",
+    return (
+        skew_join(rows, repeated, key)
+        .groupBy(*key, "row_count", *STATISTICS)
+        .agg(F.count_distinct("list_position").alias("positions"))
+        .groupBy(*key, "row_count")
+        .agg(F.sum("positions").alias("distinct_rows"), F.count("*").alias("distinct_stats"))
+        .withColumn("cause", cause)
     )
 
 
 def counter_regressions(snapshots: DataFrame) -> DataFrame:
     """Find totals below the player's nearest earlier value of the same month, skipping nulls."""
-    earlier = """(PARTITION BY nickname, periodo ORDER BY fecha_proceso
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    previous = {}
+    earlier = (
+        Window.partitionBy("nickname", "periodo")
+        .orderBy("fecha_proceso")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    previous, comparisons = {}, []
     for name in COUNTERS:
-        previous[f"{name}_date"] = f"max(nvl2({name}, fecha_proceso, NULL)) OVER {earlier}"
-        previous[f"{name}_value"] = f"last_value({name}) IGNORE NULLS OVER {earlier}"
-    cells = ", ".join(f"'{name}', {name}_date, {name}_value, {name}" for name in COUNTERS)
+        dated = F.when(F.isnotnull(name), F.col("fecha_proceso"))
+        previous[f"{name}_date"] = F.max(dated).over(earlier)
+        previous[f"{name}_before"] = F.last(name, ignorenulls=True).over(earlier)
+        comparisons.append(
+            F.struct(
+                F.lit(name).alias("counter_name"),
+                F.col(f"{name}_date").alias("previous_date"),
+                F.col(f"{name}_before").alias("previous_value"),
+                F.col(name).alias("current_value"),
+            )
+        )
     return (
         daily_snapshots(snapshots, through=COUNTERS[-1])
-        .selectExpr("*", *aliased(previous))
-        .where(" OR ".join(f"{name} < {name}_value" for name in COUNTERS))
-        .selectExpr(
-            "nickname",
-            "fecha_proceso",
-            f"""stack({len(COUNTERS)}, {cells})
-                AS (counter_name, previous_date, previous_value, current_value)""",
-        )
-        .where("current_value < previous_value")
+        .withColumns(previous)
+        .where(any_of(F.col(name) < F.col(f"{name}_before") for name in COUNTERS))
+        .select("nickname", "fecha_proceso", F.inline(F.array(*comparisons)))
+        .where(F.col("current_value") < F.col("previous_value"))
     )

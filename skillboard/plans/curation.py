@@ -1,11 +1,11 @@
 """Typing raw rows, and telling which of them are news to the curated change log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skillboard.functions.durations import play_time_parts
-from skillboard.functions.metrics import RATIOS
+from skillboard.functions.metrics import stored_ratios
 from skillboard.functions.numbers import grouped_integer, leading_integer, percentage
-from skillboard.operators.grouping import aliased, summarize
 from skillboard.operators.joins import prune_to_keys, skew_join
 from skillboard.plans.snapshots import with_period
 from skillboard.schemas import CURATED
@@ -13,41 +13,50 @@ from skillboard.sources.scratch import checkpoint_counted
 
 # A snapshot is a change if these values have not been seen together. A null never matches.
 CHANGE_KEY = ("nickname", "points", "kills", "assists", "deaths")
-_COMPARABLE = " AND ".join(f"{name} IS NOT NULL" for name in CHANGE_KEY)
 
 # The totals that change detection does not look at.
-_UNWATCHED_TOTALS = """struct(
-    games_won, headshots, hits, shots, dmg_done, days_played, hours_played, minutes_played)"""
-
-TYPED_COLUMNS = {
-    "list_position": leading_integer("list_position"),
-    "nickname": "cs_nick",
-    "points": grouped_integer("points"),
-    # The curated history reads '1.234' wins as 1; new rows stay comparable with it.
-    "games_won": leading_integer("games_won"),
-    "kills": grouped_integer("kills"),
-    "assists": grouped_integer("assists"),
-    "deaths": grouped_integer("deaths"),
-    "headshots": grouped_integer("hs"),
-    "hits": grouped_integer("hits"),
-    "shots": grouped_integer("shots"),
-    "shot_acc_ratio": percentage("accuaracy"),
-    "dmg_done": grouped_integer("damage"),
-    **play_time_parts("time_played"),
-    "fecha_proceso": leading_integer("fecha_proceso"),
+_UNWATCHED_TOTALS = (
+    "games_won",
+    "headshots",
+    "hits",
+    "shots",
+    "dmg_done",
+    "days_played",
+    "hours_played",
+    "minutes_played",
+)
+# The counts with dots between their thousands: curated column and raw column.
+_GROUPED_COUNTS = {
+    "points": "points",
+    "kills": "kills",
+    "assists": "assists",
+    "deaths": "deaths",
+    "headshots": "hs",
+    "hits": "hits",
+    "shots": "shots",
+    "dmg_done": "damage",
 }
+# A curated row rules out its key on every date, even on those before its own.
+_BEFORE_ALL_DATES = 0
 
 
 def type_rows(raw: DataFrame, thousands_in_wins: bool = False) -> DataFrame:
     """Turn all-text raw rows into rows of the curated schema.
 
-    `thousands_in_wins` reads '1.234' wins as 1234, for a table without an older history.
+    The curated history reads '1.234' wins as 1, and by default new rows stay comparable with it.
+    `thousands_in_wins` reads them as 1234, for a table without such a history.
     """
-    columns = dict(TYPED_COLUMNS)
-    if thousands_in_wins:
-        columns["games_won"] = grouped_integer("games_won")
-    with_ratios = {name: RATIOS.get(name, name) for name in CURATED.names}
-    return raw.selectExpr(*aliased(columns)).selectExpr(*aliased(with_ratios))
+    read_wins = grouped_integer if thousands_in_wins else leading_integer
+    columns = {
+        "list_position": leading_integer(raw["list_position"]),
+        "nickname": raw["cs_nick"],
+        **{name: grouped_integer(raw[source]) for name, source in _GROUPED_COUNTS.items()},
+        "games_won": read_wins(raw["games_won"]),
+        "shot_acc_ratio": percentage(raw["accuaracy"]),
+        **play_time_parts(raw["time_played"]),
+        "fecha_proceso": raw["fecha_proceso"].cast("long"),
+    }
+    return raw.withColumns(columns).withColumns(stored_ratios()).select(*CURATED.names)
 
 
 def new_snapshots(typed: DataFrame, curated: DataFrame, added: DataFrame | None = None) -> DataFrame:
@@ -58,28 +67,28 @@ def new_snapshots(typed: DataFrame, curated: DataFrame, added: DataFrame | None
     by a single aggregation, which finds the first date of each key.
     """
     typed, row_count = checkpoint_counted(typed)
-    known = curated.selectExpr(*CHANGE_KEY, "0L AS fecha_proceso")
+    dated_key = [*CHANGE_KEY, "fecha_proceso"]
+    known = curated.withColumn("fecha_proceso", F.lit(_BEFORE_ALL_DATES)).select(*dated_key)
     if added is not None:
-        known = known.union(added.select(*known.columns))
-    sightings = prune_to_keys(known, typed, CHANGE_KEY, row_count).union(
-        typed.select(*known.columns)
-    )
+        known = known.union(added.select(*dated_key))
+    sightings = typed.select(*dated_key).union(prune_to_keys(known, typed, CHANGE_KEY, row_count))
     return without_later_sightings(typed, first_dates(sightings), row_count)
 
 
 def first_dates(snapshots: DataFrame) -> DataFrame:
-    """Return the `first_date` of each change key that has no null."""
-    return summarize(snapshots.where(_COMPARABLE), CHANGE_KEY, first_date="min(fecha_proceso)")
+    """Return the `first_date` of each change key."""
+    return snapshots.groupBy(*CHANGE_KEY).agg(F.min("fecha_proceso").alias("first_date"))
 
 
 def without_later_sightings(
     snapshots: DataFrame, firsts: DataFrame, row_count: int | None = None
 ) -> DataFrame:
     """Drop the snapshots that are dated after their key's entry in `firsts`, from `first_dates`."""
+    first_date = F.col("first_date")
     return (
         skew_join(snapshots, firsts, CHANGE_KEY, "left", row_count)
-        .where("first_date IS NULL OR fecha_proceso <= first_date")
-        .selectExpr(*CURATED.names)
+        .where(first_date.isNull() | (F.col("fecha_proceso") <= first_date))
+        .select(*CURATED.names)
     )
 
 
@@ -89,27 +98,27 @@ def skipped_changes(typed: DataFrame, curated: DataFrame) -> DataFrame:
     The `reason` is 'other_month' if the row's change key is only known from other months, and
     'other_stats' if it is known from the row's month, but with other totals besides the key.
     """
-    facts = [*CHANGE_KEY, "periodo", f"{_UNWATCHED_TOTALS} AS totals", "fecha_proceso"]
-    rows, row_count = checkpoint_counted(with_period(typed).selectExpr(*facts, "list_position"))
-    known = prune_to_keys(with_period(curated).selectExpr(*facts), rows, CHANGE_KEY, row_count)
+    # Inside a struct, null equals null.
+    totals = F.struct(*_UNWATCHED_TOTALS).alias("totals")
+    facts = [*CHANGE_KEY, "periodo", totals, "fecha_proceso"]
+    rows, row_count = checkpoint_counted(with_period(typed).select(*facts, "list_position"))
+    known = prune_to_keys(with_period(curated).select(*facts), rows, CHANGE_KEY, row_count)
 
     whole_state = [*CHANGE_KEY, "periodo", "totals"]
     seen_states = known.select(*whole_state).distinct()
     news, news_count = checkpoint_counted(
         skew_join(rows, seen_states, whole_state, "left_anti", row_count)
     )
-    matches = summarize(
-        summarize(known, [*CHANGE_KEY, "periodo"], last_date="max(fecha_proceso)"),
-        CHANGE_KEY,
-        matched_date="max(last_date)",
-        months="collect_list(periodo)",
+    matches = known.groupBy(*CHANGE_KEY).agg(
+        F.max("fecha_proceso").alias("matched_date"), F.collect_set("periodo").alias("months")
     )
-    return skew_join(news, matches, CHANGE_KEY, row_count=news_count).selectExpr(
+    same_month = F.array_contains("months", F.col("periodo"))
+    return skew_join(news, matches, CHANGE_KEY, row_count=news_count).select(
         "nickname",
         "fecha_proceso",
         "list_position",
         "matched_date",
-        "IF(array_contains(months, periodo), 'other_stats', 'other_month') AS reason",
+        F.when(same_month, "other_stats").otherwise("other_month").alias("reason"),
     )
 
 
@@ -119,6 +128,8 @@ def without_copies(curated: DataFrame) -> DataFrame:
     `copies` counts the rows that each result stands for, including those of earlier merges.
     """
     content = [name for name in CURATED.names if name != "list_position"]
-    copies = "sum(copies)" if "copies" in curated.columns else "count(*)"
-    merged = summarize(curated, content, list_position="min(list_position)", copies=copies)
-    return with_period(merged).selectExpr(*CURATED.names, "periodo", "copies")
+    copies = F.sum("copies") if "copies" in curated.columns else F.count("*")
+    merged = curated.groupBy(*content).agg(
+        F.min("list_position").alias("list_position"), copies.alias("copies")
+    )
+    return with_period(merged).select(*CURATED.names, "periodo", "copies")

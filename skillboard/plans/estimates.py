@@ -1,15 +1,14 @@
-"""Quick answers from mergeable sketches: one scan, and only summaries cross the network."""
+"""Quick answers from mergeable sketches, of which only small summaries cross the network."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import count_below
 from skillboard.functions.dates import to_day
-from skillboard.functions.numbers import double
-from skillboard.operators.grouping import summarize
-from skillboard.operators.ranking import count_below
-from skillboard.plans.monthly import scored_field
+from skillboard.functions.literals import constant
+from skillboard.plans.monthly import scored, scored_field
 from skillboard.plans.snapshots import daily_snapshots, in_months, named, with_period, with_scores
 
 SCORE_PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -21,92 +20,86 @@ _QUANTILE_ACCURACY = 2_000
 _REGISTER_BITS = 14
 # A place read from this many evenly spaced quantiles is off by a quarter of a percent.
 _POSITION_STEPS = 200
+# The counts of a frequent-items sketch are off by at most this, times rows / tracked items.
+_COUNT_ERROR = 3.5
 
 
 def score_quantiles(
     snapshots: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES
 ) -> DataFrame:
     """Estimate percentiles of the scores of all snapshots of each month."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    months = summarize(
-        with_scores(with_period(snapshots)),
-        ["periodo"],
-        scored_rows="count(score)",
-        estimates=_score_quantiles(fractions),
-    )
-    pairs = f"arrays_zip(array({', '.join(map(str, percentiles))}), estimates)"
-    return months.selectExpr("*", f"inline({pairs}) AS (percentile, score_estimate)").select(
-        "periodo", "percentile", "scored_rows", "score_estimate"
+    estimates = _quantiles(F.col("score"), [percentile / 100 for percentile in percentiles])
+    pairs = F.inline(F.arrays_zip(constant(percentiles, "array<int>"), "estimates"))
+    return (
+        with_scores(with_period(snapshots))
+        .groupBy("periodo")
+        .agg(F.count("score").alias("scored_rows"), estimates.alias("estimates"))
+        .select("*", pairs.alias("percentile", "score_estimate"))
+        .select("periodo", "percentile", "scored_rows", "score_estimate")
     )
 
 
 def active_players(snapshots: DataFrame, windows: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """Estimate the distinct players of the trailing days by merging one sketch per day."""
     # The sketch would pass over empty text, which is a nickname; its hash is counted instead.
-    player = "nvl2(nickname, xxhash64(nickname), NULL)"
-    days = summarize(
-        snapshots,
-        ["fecha_proceso"],
-        day_rows="count(*)",
-        sketch=f"hll_sketch_agg({player}, {_REGISTER_BITS})",
-    )
-    aged = days.selectExpr("*", f"explode(sequence(0, {max(windows) - 1})) AS age").selectExpr(
-        "*", f"date_add({to_day('fecha_proceso')}, age) AS window_end"
-    )
-    estimates = {
-        f"players_{days}d": f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days}))"
+    player = F.when(F.isnotnull("nickname"), F.xxhash64("nickname"))
+    age = F.col("age")
+
+    def of_last(days: int, column: str) -> Column:
+        return F.when(age < days, F.col(column))
+
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(of_last(days, "sketch"))).alias(f"players_{days}d")
         for days in windows
-    }
-    merged = summarize(
-        aged,
-        ["window_end"],
-        fecha_proceso="max(fecha_proceso) FILTER (WHERE age = 0)",
-        row_count="max(day_rows) FILTER (WHERE age = 0)",
-        **estimates,
     )
-    return merged.where("row_count IS NOT NULL").drop("window_end")
+    return (
+        snapshots.groupBy("fecha_proceso")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(player, _REGISTER_BITS).alias("sketch"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
+        .groupBy(F.date_add(to_day(F.col("fecha_proceso")), age).alias("window_end"))
+        .agg(
+            F.max(of_last(1, "fecha_proceso")).alias("fecha_proceso"),
+            F.max(of_last(1, "rows")).alias("row_count"),
+            *estimates,
+        )
+        .where(F.isnotnull("row_count"))
+        .drop("window_end")
+    )
 
 
 def estimated_positions(snapshots: DataFrame, month: int) -> DataFrame:
     """Estimate where each day's score would place in the month's field, without ranking it."""
-    midpoints = [(step + 0.5) / _POSITION_STEPS for step in range(_POSITION_STEPS)]
     # With the sign turned, the ascending quantiles run from the best score to the worst.
-    ladder = (
-        scored_field(snapshots, month)
-        .selectExpr("-score AS score")
-        .selectExpr(f"struct(count(*) AS players, {_score_quantiles(midpoints)} AS steps)")
+    weakness = -F.col("score")
+    midpoints = [(step + 0.5) / _POSITION_STEPS for step in range(_POSITION_STEPS)]
+    field_size, ladder = (
+        scored_field(snapshots, month).agg(F.count("*"), _quantiles(weakness, midpoints)).first()
     )
-    steps_above = count_below("ladder.steps", _POSITION_STEPS, "-score")
-    return (
-        with_scores(daily_snapshots(in_months(snapshots, month, month)))
-        .where("score IS NOT NULL")
-        .select("nickname", "fecha_proceso", "score", ladder.scalar().alias("ladder"))
-        .selectExpr(
-            "* EXCEPT (ladder)",
-            "ladder.players AS field_size",
-            f"1 + bigint(round({steps_above} * ladder.players / {_POSITION_STEPS}))"
-            " AS estimated_position",
-        )
+    steps_ahead = count_below(constant(ladder or [], "array<double>"), _POSITION_STEPS, weakness)
+    players_ahead = F.rint(steps_ahead * (field_size / _POSITION_STEPS)).cast("long")
+    return scored(with_scores(daily_snapshots(in_months(snapshots, month, month)))).select(
+        "nickname",
+        "fecha_proceso",
+        "score",
+        F.lit(field_size).cast("long").alias("field_size"),
+        (players_ahead + 1).alias("estimated_position"),
     )
 
 
 def frequent_nicknames(snapshots: DataFrame, share: float = 0.01) -> DataFrame:
     """Spot every nickname with `share` of a month's rows, and none with less than half of it."""
-    # The sketch's counts are off by at most 3.5 / tracked of the rows: a fifth of the share.
-    tracked = round(17.5 / share)
-    months = summarize(
-        named(snapshots),
-        ["periodo"],
-        month_rows="count(*)",
-        leaders=f"approx_top_k(nickname, {round(2 / share)}, {tracked})",
-    )
+    # Counts are then off by a fifth of the share at most, so a cut at three quarters is safe.
+    tracked = round(5 * _COUNT_ERROR / share)
+    leaders = F.expr(f"approx_top_k(nickname, {round(2 / share)}, {tracked})")
     return (
-        months.select("periodo", "month_rows", F.inline("leaders"))
-        .where(f"count >= {double(0.75 * share)} * month_rows")
-        .selectExpr("periodo", "item AS nickname", "month_rows", "count AS estimated_rows")
+        named(snapshots)
+        .groupBy("periodo")
+        .agg(F.count("*").alias("month_rows"), leaders.alias("leaders"))
+        .select("*", F.inline("leaders").alias("nickname", "estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("month_rows"))
+        .select("periodo", "nickname", "month_rows", "estimated_rows")
     )
 
 
-def _score_quantiles(fractions: Sequence[float]) -> str:
-    wanted = ", ".join(map(double, fractions))
-    return f"percentile_approx(score, array({wanted}), {_QUANTILE_ACCURACY})"
+def _quantiles(value: Column, fractions: Sequence[float]) -> Column:
+    return F.percentile_approx(value, constant(fractions, "array<double>"), _QUANTILE_ACCURACY)

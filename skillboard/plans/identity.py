@@ -1,42 +1,38 @@
 """Nicknames that belong to one player: variant spellings and chains of name changes."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillboard.functions.text import is_one_of, without_white_space
+from skillboard.functions.text import folded
 from skillboard.operators.components import connected_components
-from skillboard.operators.grouping import summarize
+from skillboard.operators.grouping import best_by
 from skillboard.operators.joins import skew_join
+from skillboard.plans.activity import player_months
 from skillboard.plans.snapshots import named
 from skillboard.rules import DEFAULT_NICKNAME
 from skillboard.sources.scratch import checkpoint_counted
 
 # Two names with all these values equal are taken for one account.
-_SIGNATURE = ("periodo", "points", "kills", "assists", "deaths", "hits", "shots", "dmg_done")
+_SIGNATURE = ("dmg_done", "shots", "hits", "points", "kills", "assists", "deaths", "periodo")
 
 
 def nickname_variants(snapshots: DataFrame) -> DataFrame:
     """Find nicknames that differ only in case, spacing or Unicode form, and the main spelling."""
-
-    # Spark has no Unicode normalization, so Python sees each distinct nickname once.
-    @F.pandas_udf("string")
-    def normalized(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFKC", name).lower())
-
     spellings, spelling_count = checkpoint_counted(
-        summarize(named(snapshots), ["nickname"], snapshot_days="count(DISTINCT fecha_proceso)")
-        .withColumn("folded", normalized("nickname"))
-        .withColumn("folded", F.expr(without_white_space("folded")))
+        player_months(snapshots)
+        .groupBy("nickname")
+        .agg(F.sum("active_days").alias("snapshot_days"))
+        .withColumn("folded", folded(F.col("nickname")))
+    )
+    shared_forms = (
+        spellings.where(F.col("folded") != "")
+        .groupBy("folded")
+        .agg(
+            best_by("nickname", "snapshot_days").alias("main_nickname"),
+            F.count("*").alias("spellings"),
+        )
+        .where(F.col("spellings") > 1)
     )
-    shared_forms = summarize(
-        spellings.where("folded != ''"),
-        ["folded"],
-        main_nickname="min(struct(-snapshot_days, nickname)).nickname",
-        spellings="count(*)",
-    ).where("spellings > 1")
     return skew_join(spellings, shared_forms, ["folded"], row_count=spelling_count).select(
         "nickname", "folded", "main_nickname", "spellings", "snapshot_days"
     )
@@ -47,22 +43,26 @@ def rename_chains(snapshots: DataFrame, min_kills: int = 20) -> DataFrame:
 
     Totals below `min_kills` are equal too often by chance, and the default name is everyone's.
     """
-    rows = named(snapshots).where(f"NOT {is_one_of('nickname', ['', DEFAULT_NICKNAME])}")
-    telling = rows.where(f"kills >= {min_kills}").select("nickname", *_SIGNATURE).dropna()
-    # Linking each name to the smallest of its signature connects them as all pairs would.
-    hubs = summarize(telling, _SIGNATURE, hub="min(nickname)", last_name="max(nickname)")
-    links = skew_join(telling, hubs.where("hub != last_name"), _SIGNATURE).select("nickname", "hub")
-
-    last_dates = summarize(rows, ["nickname"], last_seen="max(fecha_proceso)")
+    rows = named(snapshots).where(~F.col("nickname").isin("", DEFAULT_NICKNAME))
+    links = _name_links(rows.where(F.col("kills") >= min_kills))
+    last_dates = rows.groupBy("nickname").agg(F.max("fecha_proceso").alias("last_seen"))
     members, member_count = checkpoint_counted(
         connected_components(links).toDF("nickname", "identity_name").join(last_dates, "nickname")
     )
-    identities = summarize(
-        members,
-        ["identity_name"],
-        name_count="count(*)",
-        latest_name="min(struct(-last_seen, nickname)).nickname",
+    identities = members.groupBy("identity_name").agg(
+        F.count("*").alias("name_count"), best_by("nickname", "last_seen").alias("latest_name")
     )
     return skew_join(members, identities, ["identity_name"], row_count=member_count).select(
         "nickname", "identity_name", "name_count", "latest_name"
     )
+
+
+def _name_links(rows: DataFrame) -> DataFrame:
+    """Link each name to the smallest with the same signature, which connects as all pairs would."""
+    signed = rows.select("nickname", *_SIGNATURE)
+    hubs = (
+        signed.groupBy(*_SIGNATURE)
+        .agg(F.min("nickname").alias("hub"), F.max("nickname").alias("last_name"))
+        .where(F.col("hub") != F.col("last_name"))
+    )
+    return skew_join(signed, hubs, _SIGNATURE).select("nickname", "hub")

@@ -1,32 +1,32 @@
-"""The published ranking of a run: leaderboard, history, average hours and the final table."""
+"""The published ranking of a run: leaderboard, history, average hours and the final table.
+
+A shared nickname may have any number of rows on its last date, and all of them count here. They
+are never gathered in one task: players are summed up first, and meet their rows in a `skew_join`.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillboard.functions.metrics import WHOLE_HOURS, distinct_days, mean_interval_hours
-from skillboard.functions.text import is_one_of
-from skillboard.operators.grouping import aliased, summarize
+from skillboard.functions.metrics import distinct_days, mean_interval_hours, rates, whole_hours
 from skillboard.operators.joins import skew_join
 from skillboard.operators.ranking import Ranking
 from skillboard.plans.snapshots import in_months, named, with_scores
 from skillboard.rules import MIN_HOURS, STANDARD_WEIGHTS, RankingRun, ScoreWeights
-from skillboard.schemas import HISTORY_COLUMNS
-
-_PUBLISHED = {
-    "nombre_jugador": "nickname",
-    "partidas_ganadas_por_hora": "round(wins_per_hour, 2)",
-    "puntos_por_minuto": "round(points_per_minute, 2)",
-    "kills_por_minuto": "round(kills_per_minute, 2)",
-    "kda": "kda",
-    "dps": "round(dps, 2)",
-    "efectividad_disparos": "round(shot_acc_ratio, 2)",
-    "efectividad_headshots": "round(headshot_acc_ratio, 2)",
-    "calificacion": "round(score, 3)",
+from skillboard.schemas import AVERAGE_HOURS, HISTORY_COLUMNS, LEADERBOARD
+
+_PLAYER_DAY = ("nickname", "fecha_proceso")
+# Published column and the metric that it shows with two decimals.
+_SHOWN_METRICS = {
+    "partidas_ganadas_por_hora": "wins_per_hour",
+    "puntos_por_minuto": "points_per_minute",
+    "kills_por_minuto": "kills_per_minute",
+    "dps": "dps",
+    "efectividad_disparos": "shot_acc_ratio",
+    "efectividad_headshots": "headshot_acc_ratio",
 }
-_AVERAGE_HOURS = "avg_horas_jugadas_ult_mes"
-_HISTORY_MEASURES = tuple(dict.fromkeys(measure for measure, _ in HISTORY_COLUMNS.values()))
+_SCORE_DECIMALS = 3
 
 
 def qualified_players(snapshots: DataFrame, run: RankingRun) -> DataFrame:
@@ -37,43 +37,43 @@ def qualified_players(snapshots: DataFrame, run: RankingRun) -> DataFrame:
 
 def average_interval_hours(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Give each qualified player's mean hours of play between snapshots of the run's month."""
-    players = _ranked_players(snapshots, run)
-    return players.selectExpr("nickname AS nombre_jugador", _AVERAGE_HOURS)
+    return _ranked_players(snapshots, run).select(_published_name(), AVERAGE_HOURS)
 
 
 def monthly_history(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Give each qualified player's closing figures of their last active months, as columns."""
     players = _with_history(_ranked_players(snapshots, run), snapshots, run)
-    return players.selectExpr("nickname AS nombre_jugador", *HISTORY_COLUMNS)
+    return players.select(_published_name(), *HISTORY_COLUMNS)
 
 
 def current_leaderboard(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Rank the qualified players by skill score, with every row of their latest date."""
-    return rank_snapshots(_latest_rows(snapshots, _ranked_players(snapshots, run), run), run)
+    latest = _latest_rows(snapshots, _ranked_players(snapshots, run), run)
+    return rank_snapshots(latest, run.weights)
 
 
 def final_rows(snapshots: DataFrame, run: RankingRun) -> DataFrame:
-    """Return the leaderboard with each player's average hours and history beside it.
-
-    Hours and history join while there is still one row per player, so the rows of a shared
-    nickname meet them in a single skew-safe join.
-    """
+    """Return the leaderboard with each player's average hours and history beside it."""
     players = _with_history(_ranked_players(snapshots, run), snapshots, run)
     latest = _latest_rows(snapshots, players, run)
-    return rank_snapshots(latest, run, carried=[_AVERAGE_HOURS, *HISTORY_COLUMNS])
+    return rank_snapshots(latest, run.weights, carried=[AVERAGE_HOURS, *HISTORY_COLUMNS])
 
 
-def rank_snapshots(snapshots: DataFrame, run: RankingRun, carried: Sequence[str] = ()) -> DataFrame:
+def rank_snapshots(
+    snapshots: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS, carried: Sequence[str] = ()
+) -> DataFrame:
     """Turn chosen snapshots into leaderboard rows, ranked by their unrounded score."""
-    scored = with_scores(snapshots, run.weights).selectExpr(
-        *aliased(_PUBLISHED), *carried, "score", "fecha_proceso"
+    scored = with_scores(snapshots, weights).select(
+        _published_name(),
+        *(F.round(metric, 2).alias(name) for name, metric in _SHOWN_METRICS.items()),
+        *("kda", "score", "fecha_proceso", *carried),
     )
     ranking = Ranking(scored, "score")
     newest_date = ranking.rows.agg(F.max("fecha_proceso")).scalar()
     return (
         ranking.positions()
-        .withColumn("fecha_actualizacion", newest_date)
-        .selectExpr("position", *_PUBLISHED, "fecha_actualizacion", *carried)
+        .select("*", _published_score(), newest_date.alias("fecha_actualizacion"))
+        .select(*LEADERBOARD.names, *carried)
     )
 
 
@@ -88,75 +88,96 @@ def replayed_leaderboards(
     A snapshot of a player who has qualified stands on every board from its own date until the
     player's next snapshot or the end of the month.
     """
-    months = [day // 100 for day in board_dates] or [0]
-    rows = named(in_months(snapshots, min(months), max(months)))
-    so_far = "(PARTITION BY nickname, periodo ORDER BY fecha_proceso)"
+    months = [day // 100 for day in board_dates]
+    rows = named(in_months(snapshots, min(months, default=None), max(months, default=None)))
+    so_far = Window.partitionBy("nickname", "periodo").orderBy("fecha_proceso")
+    month_end = F.col("periodo") * 100 + 31
     spans = (
-        summarize(rows, ["nickname", "periodo", "fecha_proceso"], hours=f"max({WHOLE_HOURS})")
-        .selectExpr(
-            "nickname",
-            "fecha_proceso",
-            f"max(hours) OVER {so_far} >= {min_hours} AS qualified",
-            f"coalesce(lead(fecha_proceso) OVER {so_far} - 1, periodo * 100 + 31) AS stands_until",
+        rows.groupBy(*_PLAYER_DAY, "periodo")
+        .agg(F.max(whole_hours()).alias("hours"))
+        .select(
+            *_PLAYER_DAY,
+            (F.max("hours").over(so_far) >= min_hours).alias("qualified"),
+            F.coalesce(F.lead("fecha_proceso").over(so_far) - 1, month_end).alias("stands_until"),
         )
         .where("qualified")
     )
-    scores = with_scores(rows, weights).select("nickname", "fecha_proceso", "score")
+    scores = with_scores(rows, weights).select(*_PLAYER_DAY, "score", _published_score())
     entries = (
-        skew_join(scores, spans, ["nickname", "fecha_proceso"])
-        .selectExpr(
-            "explode(sequence(fecha_proceso, stands_until)) AS board_date",
-            "nickname AS nombre_jugador",
-            "fecha_proceso AS source_date",
+        skew_join(scores, spans, _PLAYER_DAY)
+        .select(
+            F.explode(F.sequence("fecha_proceso", "stands_until")).alias("board_date"),
+            _published_name(),
+            F.col("fecha_proceso").alias("source_date"),
             "score",
+            "calificacion",
         )
-        .where(is_one_of("board_date", board_dates))
+        .where(F.col("board_date").isin(*board_dates))
     )
     boards = Ranking(entries, "score", ["board_date"]).positions()
-    return boards.selectExpr("* EXCEPT (score)", f"{_PUBLISHED['calificacion']} AS calificacion")
+    return boards.select("board_date", "nombre_jugador", "source_date", "position", "calificacion")
+
+
+def _published_name() -> Column:
+    return F.col("nickname").alias("nombre_jugador")
+
+
+def _published_score() -> Column:
+    return F.round("score", _SCORE_DECIMALS).alias("calificacion")
 
 
 def _ranked_players(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Sum up each qualified player in one pass; Spark drops the aggregates that go unused."""
-    this_month = f"periodo = {run.month}"
-    enough = f"{this_month} AND {WHOLE_HOURS} >= {run.min_hours}"
-    return summarize(
-        named(in_months(snapshots, first=run.month)),
-        ["nickname"],
-        qualified_on=f"min(fecha_proceso) FILTER (WHERE {enough})",
-        max_hours=f"max({WHOLE_HOURS}) FILTER (WHERE {this_month})",
-        snapshot_days=distinct_days(this_month),
-        latest_date="max(fecha_proceso)",
-        **{_AVERAGE_HOURS: mean_interval_hours(this_month)},
-    ).where("qualified_on IS NOT NULL")
+    this_month = F.col("periodo") == run.month
+    hours = F.when(this_month, whole_hours())
+    return (
+        named(in_months(snapshots, first=run.month))
+        .groupBy("nickname")
+        .agg(
+            F.min(F.when(hours >= run.min_hours, F.col("fecha_proceso"))).alias("qualified_on"),
+            F.max(hours).alias("max_hours"),
+            distinct_days(this_month).alias("snapshot_days"),
+            F.max("fecha_proceso").alias("latest_date"),
+            mean_interval_hours(this_month).alias(AVERAGE_HOURS),
+        )
+        .where(F.col("max_hours") >= run.min_hours)
+    )
 
 
 def _latest_rows(snapshots: DataFrame, players: DataFrame, run: RankingRun) -> DataFrame:
-    recent = in_months(snapshots, first=run.month)
-    wanted = players.withColumnRenamed("latest_date", "fecha_proceso")
-    return skew_join(recent, wanted, ["nickname", "fecha_proceso"])
+    recent = named(in_months(snapshots, first=run.month))
+    return skew_join(recent, players.withColumnRenamed("latest_date", "fecha_proceso"), _PLAYER_DAY)
 
 
 def _with_history(players: DataFrame, snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Add the history columns. Rows of one closing date add up, and what is missing is 0."""
-    days = summarize(
-        with_scores(named(in_months(snapshots, *run.history_range))),
-        ["nickname", "periodo", "fecha_proceso"],
-        **{measure: f"sum({measure})" for measure in _HISTORY_MEASURES},
+    months = run.history_months
+    rows = named(in_months(snapshots, min(months), max(months)))
+    measures = rows.select(
+        *_PLAYER_DAY, "kda", rates()["dps"].alias("dps"), "shot_acc_ratio", "headshot_acc_ratio"
+    )
+
+    def cell(measure: str, recency: int) -> Column:
+        total = F.sum(F.when(F.col("recency") == recency, F.col(measure)))
+        return F.round(total, 2) if measure == "dps" else total
+
+    history = (
+        skew_join(measures, _closing_dates(rows, months), _PLAYER_DAY)
+        .groupBy("nickname")
+        .agg(*(cell(*source).alias(name) for name, source in HISTORY_COLUMNS.items()))
     )
-    newest_first = "(PARTITION BY nickname ORDER BY fecha_proceso DESC)"
-    closings = (
-        days.selectExpr("*", f"lag(periodo) OVER {newest_first} AS month_of_next_day")
-        .where("month_of_next_day IS DISTINCT FROM periodo")
-        .selectExpr("*", f"row_number() OVER {newest_first} AS recency")
+    return players.join(history, "nickname", "left").fillna(0.0, list(HISTORY_COLUMNS))
+
+
+def _closing_dates(rows: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Return each player's last date in each of their active `months`, with its `recency`."""
+    last_dates = (
+        F.max(F.when(F.col("periodo") == month, F.col("fecha_proceso")))
+        for month in sorted(months, reverse=True)
+    )
+    return (
+        rows.groupBy("nickname")
+        .agg(F.array_compact(F.array(*last_dates)).alias("dates"))
+        .select("nickname", F.posexplode("dates").alias("index", "fecha_proceso"))
+        .withColumn("recency", F.col("index") + 1)
     )
-    cells = {
-        column: f"max({measure}) FILTER (WHERE recency = {number})"
-        for column, (measure, number) in HISTORY_COLUMNS.items()
-    }
-    shown = {
-        column: f"coalesce(round({column}, 2), 0D)" if measure == "dps" else f"coalesce({column}, 0D)"
-        for column, (measure, _) in HISTORY_COLUMNS.items()
-    }
-    history = summarize(closings, ["nickname"], **cells)
-    return players.join(history, "nickname", "left").selectExpr(*players.columns, *aliased(shown))

@@ -1,33 +1,25 @@
-"""Each month's ranking, with one row per player, and the comparisons that build on it.
+"""Each month's ranking with one row per player, and where players stand in it.
 
 A month's *field* is its qualified players with the metrics of their closing snapshot, as
 `monthly_field` returns it. Functions that take a field rank only what they need.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillboard.functions.dates import month_at, month_index
-from skillboard.functions.metrics import RATES, skill_score
-from skillboard.functions.numbers import double
-from skillboard.operators.grouping import aliased, summarize
+from skillboard.functions.metrics import RATES
 from skillboard.operators.ranking import Ranking, rank_columns
 from skillboard.plans.snapshots import closing_snapshots, in_months, with_scores
-from skillboard.rules import (
-    MIN_HOURS,
-    SCORE_DIVISOR,
-    SCORE_TERMS,
-    STANDARD_WEIGHTS,
-    ScoreWeights,
-    shift_month,
-)
+from skillboard.rules import MIN_HOURS, STANDARD_WEIGHTS, ScoreWeights, shift_month
 from skillboard.schemas import CURATED, HISTORY_MONTHS
 from skillboard.sources.scratch import checkpoint
 
 SKILL_METRICS = ("kda", "shot_acc_ratio", "headshot_acc_ratio", *RATES, "score")
 FORM_METRICS = ("kda", "dps", "shot_acc_ratio", "headshot_acc_ratio")
+# Each percentile and the metric that it belongs to.
 PERCENTILES = {
     "score_pct": "score",
     "kda_pct": "kda",
@@ -36,23 +28,18 @@ PERCENTILES = {
     "headshot_pct": "headshot_acc_ratio",
     "pace_pct": "kills_per_minute",
 }
-WEIGHT_SETS = {
-    "standard": STANDARD_WEIGHTS,
-    "four_terms": ScoreWeights(points_per_minute=0, kills_per_minute=0),
-    "aim": ScoreWeights(shot_acc_ratio=1, headshot_acc_ratio=6),
-    "pace": ScoreWeights(dps=2, points_per_minute=1, kills_per_minute=1),
-}
+
+_PLAYER_MONTH = ("periodo", "nickname")
+_FIELD_FIGURES = ("points", "play_minutes", *SKILL_METRICS)
 # Scales a median absolute deviation to the standard deviation of normal data.
 _MAD_TO_Z = 0.6745
 
 
 def month_end_snapshots(snapshots: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Return each player's closing row of every month, numbered from their newest month."""
-    return closing_snapshots(snapshots, min_hours).selectExpr(
-        "periodo",
-        *CURATED.names,
-        "row_number() OVER (PARTITION BY nickname ORDER BY periodo DESC) AS recency",
-        "qualified",
+    newest_first = Window.partitionBy("nickname").orderBy(F.desc("periodo"))
+    return closing_snapshots(snapshots, min_hours).select(
+        "periodo", *CURATED.names, F.row_number().over(newest_first).alias("recency"), "qualified"
     )
 
 
@@ -61,94 +48,67 @@ def monthly_field(
 ) -> DataFrame:
     """Return the qualified players of every month with their closing metrics, not yet ranked."""
     qualified = closing_snapshots(snapshots, min_hours).where("qualified")
-    return with_scores(qualified, weights).selectExpr(
-        "periodo", "nickname", "points", "play_minutes", *SKILL_METRICS
-    )
+    return with_scores(qualified, weights).select(*_PLAYER_MONTH, *_FIELD_FIGURES)
+
+
+def scored(field: DataFrame) -> DataFrame:
+    """Keep the players who have a score."""
+    return field.where(F.isnotnull("score"))
 
 
 def scored_field(snapshots: DataFrame, month: int) -> DataFrame:
     """Return the field of one month, without the players who have no score."""
-    return monthly_field(in_months(snapshots, month, month)).where("score IS NOT NULL")
+    return scored(monthly_field(in_months(snapshots, month, month)))
 
 
 def monthly_leaderboards(field: DataFrame) -> DataFrame:
     """Add each player's `position` by score in their month; null scores share the last one."""
     ranked = Ranking(field, "score", ["periodo"]).positions()
-    return ranked.selectExpr(
-        "periodo", "nickname", "position", "* EXCEPT (periodo, nickname, position)"
-    )
-
-
-def points_versus_skill(field: DataFrame) -> DataFrame:
-    """Set the ranking by total points, which rewards play time, beside the skill ranking."""
-    rows = field.select("periodo", "nickname", "play_minutes", "points", "score")
-    return rank_columns(rows, ["points", "score"], ["periodo"]).selectExpr(
-        "periodo",
-        "nickname",
-        "play_minutes",
-        "points AS points_position",
-        "score AS skill_position",
-        "points - score AS places_gained",
-    )
-
-
-def playtime_bias(field: DataFrame) -> DataFrame:
-    """Give each month's Spearman correlations between play time, points and score."""
-    columns = ["play_minutes", "points", "score"]
-    rows = field.where("score IS NOT NULL").select("periodo", "nickname", *columns)
-    # The mean rank of equal values, less the mean of all ranks.
-    centred = rank_columns(rows, columns, ["periodo"], "rows_ahead + (rows_tied - field_size) / 2")
-
-    def correlation(a: str, b: str) -> str:
-        ratio = f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b})))"
-        return f"IF(abs({ratio}) > 1, signum({ratio}), {ratio})"
-
-    return summarize(
-        centred,
-        ["periodo"],
-        players="count(*)",
-        time_points_corr=correlation("play_minutes", "points"),
-        time_score_corr=correlation("play_minutes", "score"),
-        points_score_corr=correlation("points", "score"),
-    )
+    return ranked.select(*_PLAYER_MONTH, "position", *_FIELD_FIGURES)
 
 
 def rank_movers(field: DataFrame) -> DataFrame:
     """Show who climbed, fell, entered or left, compared with the calendar month before."""
-    ranking = Ranking(field.select("periodo", "nickname", "score"), "score", ["periodo"])
-    next_month = month_at(f"{month_index('periodo')} + 1")
-    # Each position counts twice: in its own month, and as the previous one in the next.
-    both_roles = ranking.positions("place").selectExpr(
-        "nickname",
-        f"stack(2, periodo, place, NULL, {next_month}, NULL, place) AS (periodo, own, earlier)",
-    )
-    months = ranking.rows.select("periodo").distinct()
-    paired = summarize(
-        both_roles.join(F.broadcast(months), "periodo", "left_semi"),
-        ["periodo", "nickname"],
-        position="max(own)",
-        previous_position="max(earlier)",
+    ranking = Ranking(field.select(*_PLAYER_MONTH, "score"), "score", ["periodo"])
+    ranked_months = ranking.rows.select("periodo").distinct()
+    ranked_in, position = F.col("ranked_in"), F.col("position")
+    is_own_month = F.col("periodo") == ranked_in
+    gained = F.col("previous_position") - position
+    movement = (
+        F.when(F.isnull("previous_position"), "entered")
+        .when(position.isNull(), "left")
+        .when(gained > 0, "up")
+        .when(gained < 0, "down")
+        .otherwise("same")
     )
-    return paired.selectExpr(
-        "*",
-        "previous_position - position AS places_gained",
-        """CASE WHEN previous_position IS NULL THEN 'entered'
-                WHEN position IS NULL THEN 'left'
-                WHEN position < previous_position THEN 'up'
-                WHEN position > previous_position THEN 'down'
-                ELSE 'same' END AS movement""",
+    return (
+        ranking.positions()
+        .withColumnRenamed("periodo", "ranked_in")
+        # Each position counts twice: in its own month, and as the previous one in the next.
+        .withColumn("periodo", F.explode(F.array(ranked_in, month_at(month_index(ranked_in) + 1))))
+        .join(F.broadcast(ranked_months), "periodo", "left_semi")
+        .groupBy(*_PLAYER_MONTH)
+        .agg(
+            F.max(F.when(is_own_month, position)).alias("position"),
+            F.max(F.when(~is_own_month, position)).alias("previous_position"),
+        )
+        .withColumns({"places_gained": gained, "movement": movement})
     )
 
 
 def metric_leaders(field: DataFrame, places: int = 10) -> DataFrame:
     """Name each month's best players in each skill metric. Ties share a place and all stay."""
-    values = checkpoint(field.select("periodo", "nickname", *SKILL_METRICS))
-    cells = _metric_values(values, SKILL_METRICS)
-    # Each task passes on only its first rows. Ties, which have no bound, return in the join.
-    row_no = "row_number() OVER (PARTITION BY periodo, metric ORDER BY metric_value DESC)"
+    cells = _metric_values(checkpoint(field.select(*_PLAYER_MONTH, *SKILL_METRICS)), SKILL_METRICS)
     key = ["periodo", "metric", "metric_value"]
-    first_rows = cells.selectExpr(*key, f"{row_no} AS row_no").where(f"row_no <= {places}")
-    leading_values = summarize(first_rows, key, place="bigint(min(row_no))")
+    best_first = Window.partitionBy("metric", "periodo").orderBy(F.desc("metric_value"))
+    # Spark applies this limit in every task before the shuffle, and it bounds the broadcast.
+    # Ties, which have no bound, come back in the join.
+    leading_values = (
+        cells.withColumn("row_no", F.row_number().over(best_first))
+        .where(F.col("row_no") <= places)
+        .groupBy(*key)
+        .agg(F.min("row_no").cast("long").alias("place"))
+    )
     return cells.join(F.broadcast(leading_values), key).select(
         "periodo", "metric", "nickname", "place", "metric_value"
     )
@@ -156,106 +116,70 @@ def metric_leaders(field: DataFrame, places: int = 10) -> DataFrame:
 
 def player_percentiles(field: DataFrame, shares: Sequence[str] = tuple(PERCENTILES)) -> DataFrame:
     """Give the exact share of the month's scored players who are at or below each player."""
-    rows = field.where("score IS NOT NULL").selectExpr(
-        "periodo", "nickname", *aliased({share: PERCENTILES[share] for share in shares})
-    )
-    return rank_columns(rows, shares, ["periodo"], "(field_size - rows_ahead) / field_size")
+    metrics = (F.col(PERCENTILES[share]).alias(share) for share in shares)
+    at_or_below = (F.col("field_size") - F.col("rows_ahead")) / F.col("field_size")
+    rows = scored(field).select(*_PLAYER_MONTH, *metrics)
+    return rank_columns(rows, shares, ["periodo"], at_or_below)
 
 
 def skill_tiers(field: DataFrame, tiers: int = 10) -> DataFrame:
     """Split each month's scored players into equal tiers, 1 being the best, and describe them."""
-    rows = field.where("score IS NOT NULL").select(
-        "periodo", "score", "kda", "shot_acc_ratio", "play_minutes"
-    )
-    standings = Ranking(rows, "score", ["periodo"]).standings()
-    return summarize(
-        standings.selectExpr("*", f"int(rows_ahead * {tiers} DIV field_size) + 1 AS tier"),
-        ["periodo", "tier"],
-        players="count(*)",
-        min_score="min(score)",
-        max_score="max(score)",
-        mean_kda="avg(kda)",
-        mean_accuracy="avg(shot_acc_ratio)",
-        mean_hours="avg(play_minutes / 60)",
-    )
-
-
-def score_breakdown(scored: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS) -> DataFrame:
-    """Explain each score of a `scored_field` by its six terms, each beside the median player's."""
-    terms = scored.unpivot(["nickname"], list(SCORE_TERMS), "term", "value")
-    ranking = Ranking(terms, "value", ["term"])
-    cases = " ".join(f"WHEN '{term}' THEN {double(w)}" for term, w in weights._asdict().items())
-    weight = f"CASE term {cases} END"
-    return ranking.rows.join(F.broadcast(ranking.medians()), "term").selectExpr(
-        "nickname",
-        "term",
-        f"value * {weight} / {SCORE_DIVISOR} AS contribution",
-        f"median * {weight} / {SCORE_DIVISOR} AS median_contribution",
-        "value > median AS above_median",
-    )
-
-
-def weight_sensitivity(
-    scored: DataFrame, weight_sets: Mapping[str, ScoreWeights] = WEIGHT_SETS
-) -> DataFrame:
-    """Rank a `scored_field` under each set of weights, and compare with the standard weights."""
-    distinct = list(dict.fromkeys([STANDARD_WEIGHTS, *weight_sets.values()]))
-    scores = {f"score_{index}": skill_score(weights) for index, weights in enumerate(distinct)}
-    places = {f"position_{index}": skill_score(weights) for index, weights in enumerate(distinct)}
-    ranked = rank_columns(
-        scored.selectExpr("nickname", *aliased(scores), *aliased(places)), list(places), []
+    rows = scored(field).select("periodo", "score", "kda", "shot_acc_ratio", "play_minutes")
+    tier = (F.col("rows_ahead") * tiers / F.col("field_size")).cast("int") + 1
+    return (
+        Ranking(rows, "score", ["periodo"])
+        .standings()
+        .groupBy("periodo", tier.alias("tier"))
+        .agg(
+            F.count("*").alias("players"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.avg("kda").alias("mean_kda"),
+            F.avg("shot_acc_ratio").alias("mean_accuracy"),
+            F.avg(F.col("play_minutes") / 60).alias("mean_hours"),
+        )
     )
 
-    def outcome(name: str, index: int) -> F.Column:
-        figures = {
-            "score": f"score_{index}",
-            "position": f"position_{index}",
-            "places_gained": f"position_0 - position_{index}",
-        }
-        return F.struct(F.lit(name).alias("weight_set"), "nickname", *map(F.expr, aliased(figures)))
-
-    outcomes = [outcome(name, distinct.index(weights)) for name, weights in weight_sets.items()]
-    return ranked.select(F.inline(F.array(*outcomes)))
-
 
 def form_versus_history(snapshots: DataFrame, month: int) -> DataFrame:
     """Compare each ranked player's metrics with their own mean of the months before."""
     recent = in_months(snapshots, shift_month(month, -HISTORY_MONTHS), month)
-    earlier = f"FILTER (WHERE periodo < {month})"
-    figures = {
-        metric: f"""struct(max({metric}) FILTER (WHERE periodo = {month}) AS current_value,
-                           avg({metric}) {earlier} AS baseline,
-                           int(count({metric}) {earlier}) AS months_used)"""
-        for metric in FORM_METRICS
-    }
-    players = summarize(
-        with_scores(closing_snapshots(recent)),
-        ["nickname"],
-        ranked=f"bool_or(qualified AND periodo = {month})",
-        **figures,
-    )
+    is_current = F.col("periodo") == month
+    forms = []
+    for metric in FORM_METRICS:
+        earlier = F.when(~is_current, F.col(metric))
+        form = F.struct(
+            F.max(F.when(is_current, F.col(metric))).alias("current_value"),
+            F.avg(earlier).alias("baseline"),
+            F.count(earlier).cast("int").alias("months_used"),
+        )
+        forms.append(form.alias(metric))
     return (
-        players.where("ranked")
-        .unpivot(["nickname"], list(FORM_METRICS), "metric", "form")
-        .selectExpr("nickname", "metric", "form.*")
-        .selectExpr("*", "try_divide(current_value, baseline) AS form_ratio")
+        with_scores(closing_snapshots(recent))
+        .groupBy("nickname")
+        .agg(F.bool_or(is_current & F.col("qualified")).alias("ranked"), *forms)
+        .where("ranked")
+        .unpivot("nickname", FORM_METRICS, "metric", "form")
+        .select("nickname", "metric", "form.*")
+        .withColumn("form_ratio", F.try_divide("current_value", "baseline"))
     )
 
 
 def metric_outliers(field: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Flag metrics far above the month's field, by exact median and median absolute deviation."""
+    # The broadcast medians have one row for each of these.
     group = ["periodo", "metric"]
     values = Ranking(_metric_values(field, FORM_METRICS), "metric_value", group)
     centred = values.rows.join(F.broadcast(values.medians("month_median")), group)
-    deviations = Ranking(centred, "abs(metric_value - month_median)", group)
-    robust_z = f"try_divide({double(_MAD_TO_Z)} * (metric_value - month_median), month_mad)"
+    excess = F.col("metric_value") - F.col("month_median")
+    deviations = Ranking(centred, F.abs(excess), group)
     return (
         deviations.rows.join(F.broadcast(deviations.medians("month_mad")), group)
-        .selectExpr("*", f"{robust_z} AS robust_z")
-        .where(f"robust_z > {double(threshold)}")
+        .withColumn("robust_z", F.try_divide(_MAD_TO_Z * excess, "month_mad"))
+        .where(F.col("robust_z") > threshold)
     )
 
 
-def _metric_values(field: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    cells = field.unpivot(["periodo", "nickname"], list(metrics), "metric", "metric_value")
-    return cells.where("metric_value IS NOT NULL")
+def _metric_values(field: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
+    cells = field.unpivot(_PLAYER_MONTH, metrics, "metric", "metric_value")
+    return cells.where(F.isnotnull("metric_value"))

@@ -1,186 +1,127 @@
-"""From landed HTML pages to all-text raw rows, and the check that a run's pages are complete.
+"""Reading landed HTML pages: which fetches are usable, and what their ranking tables say."""
 
-Every function but `with_ranking_table` and `protected_names` takes the result of `latest_pages`.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skillboard.functions import markup
-from skillboard.functions.dates import snapshot_stamp
-from skillboard.functions.text import matches, quoted
-from skillboard.operators.grouping import summarize
 from skillboard.schemas import RAW_CELLS
 
+# How the site marks its ranking table, its list of pages and the page count in that list.
 RANKING_TABLE_CLASSES = "ipsTable ipsTable_responsive ipsTable_zebra"
 PAGINATION_CLASS = "ipsPagination"
-BOARDS_URL = "https://ranks.example/boards/"
+PAGE_COUNT_ATTRIBUTE = "data-pages"
+# The attribute of a link that holds the hidden piece of a nickname.
+PROTECTED_ATTRIBUTE = "data-cfemail"
 
+HTTP_OK = 200
+PAGE_KEY = ("board", "run_date", "page_no")
 # A player's row has the site's own rank, which is not kept, and then the raw cells.
 ROW_WIDTH = 1 + len(RAW_CELLS)
-PAGE_KEY = ("board", "run_date", "page_no")
-# The pages of a board are handled in blocks, so that no task gets the whole of a large board.
-PAGES_PER_BLOCK = 1_000
-
-PLAYER_ROWS = f"filter(table_rows, cells -> size(cells) >= {ROW_WIDTH})"
-_LINK = markup.opening_tag("cells[1]", "a")
 
 
-def with_ranking_table(fetches: DataFrame) -> DataFrame:
-    """Add `ranking_table`, the inside of that table, which is null if a fetch is not usable."""
-    table = markup.closed_table(markup.visible_markup("html"), RANKING_TABLE_CLASSES)
-    return fetches.selectExpr("*", f"IF(http_status = 200, {table}, NULL) AS ranking_table")
+def ranking_table() -> Column:
+    """The inside of a fetch's ranking table. A fetch is usable if this is not null."""
+    table = markup.closed_table(markup.visible_markup(F.col("html")), RANKING_TABLE_CLASSES)
+    return F.when(F.col("http_status") == HTTP_OK, table)
 
 
-def latest_pages(fetches: DataFrame) -> DataFrame:
+def page_statuses(fetches: DataFrame) -> DataFrame:
     """Reduce the fetches of each board, run date and page number to one row.
 
-    `fetch_id`, `fetched_at`, `table_rows` (the markup of each row's cells) and, on page 1,
-    `page_count` come from the latest usable fetch and are null without one. `attempts` counts
-    all fetches, and `last_status` is the HTTP status of the latest, usable or not.
+    `fetch_id`, `fetched_at` and, on page 1, `page_count` come from the latest usable fetch and
+    are null without one. `attempts` counts all fetches, and `last_status` is the HTTP status of
+    the latest, usable or not.
     """
-    paginator = markup.opening_tag(markup.visible_markup("html"), "ul", PAGINATION_CLASS)
-    announced = f"IF(page_no = 1, {markup.attribute(paginator, 'data-pages')}, NULL)"
-    usable = f"struct(fetched_at, fetch_id, {announced} AS announced, ranking_table)"
-    pages = summarize(
-        with_ranking_table(fetches).selectExpr("*", f"nvl2(ranking_table, {usable}, NULL) AS best"),
-        PAGE_KEY,
-        attempts="count(*)",
-        last_status="max(struct(fetched_at, fetch_id, http_status)).http_status",
-        best="max(best)",
-    )
-    is_number = matches("best.announced", r"\d+")
-    return pages.selectExpr(
-        *PAGE_KEY,
-        "attempts",
-        "last_status",
-        "best.fetched_at",
-        "best.fetch_id",
-        f"IF({is_number}, try_cast(best.announced AS INT), NULL) AS page_count",
-        f"{markup.table_cells('best.ranking_table')} AS table_rows",
-    )
+    return _latest_usable(fetches, usable=ranking_table().isNotNull())
 
 
-def player_rows(pages: DataFrame, *carried: str) -> DataFrame:
-    """Return the `carried` columns, `row_no` and the text of the raw cells for each player row."""
-    texts = f"transform(slice(cells, 2, {len(RAW_CELLS)}), cell -> {markup.cell_text('cell')})"
-    rows = _with_links(pages, *carried).selectExpr("*", f"{texts} AS texts")
-    return rows.selectExpr(
-        *carried,
-        "row_no",
-        f"IF(link IS NULL, texts[0], {_revealed_name('texts[0]')}) AS cs_nick",
-        *(f"texts[{index}] AS {name}" for index, name in enumerate(RAW_CELLS[1:], start=1)),
-    )
-
+def read_pages(fetches: DataFrame) -> DataFrame:
+    """Like `page_statuses`, with the text of the ranking table's rows.
 
-def board_rows(pages: DataFrame, include_last_page: bool = False) -> DataFrame:
-    """Return `board` and the raw columns of all player rows on the pages that a run needs.
-
-    `list_position` runs on from page to page. It is the sum of the rows in earlier blocks, on
-    earlier pages of the block, and above on the page. `pages` is read twice.
+    `players` has the raw cells of each player row. `short_rows` has the cells of the rows with
+    too few of them, which are notices or broken. The markup is dropped before the shuffle.
     """
-    sized = pages.where("fetch_id IS NOT NULL").selectExpr(
-        *PAGE_KEY,
-        "page_count",
-        "table_rows",
-        f"page_no DIV {PAGES_PER_BLOCK} AS block",
-        f"size({PLAYER_ROWS}) AS players",
-    )
-    block_key = ["board", "run_date", "block"]
-    in_listing = "(PARTITION BY board, run_date ORDER BY block)"
-    in_block = "(PARTITION BY board, run_date, block ORDER BY page_no)"
-    blocks = summarize(
-        sized, block_key, players="sum(players)", page_count="max(page_count)"
-    ).selectExpr(
-        *block_key,
-        f"sum(players) OVER {in_listing} - players AS before_block",
-        f"max(page_count) OVER {in_listing} AS page_count",
+    short_rows = F.filter("table_rows", lambda cells: F.size(cells).between(1, ROW_WIDTH - 1))
+    return _latest_usable(
+        fetches.withColumn("table_rows", markup.table_cells(ranking_table())),
+        F.transform(_full_rows(F.col("table_rows")), _raw_cells).alias("players"),
+        short_rows.alias("short_rows"),
+        usable=F.isnotnull("table_rows"),
     )
-    needed = (
-        sized.drop("page_count")
-        .join(blocks, block_key)
-        .where(f"page_no <= {_last_needed_page(include_last_page)}")
-        .selectExpr("*", f"before_block + sum(players) OVER {in_block} - players AS before_page")
-    )
-    return player_rows(needed, "board", "run_date", "before_page").selectExpr(
-        "board",
-        "string(before_page + row_no) AS list_position",
-        *RAW_CELLS,
-        f"{snapshot_stamp('run_date')} AS fecha_proceso",
+
+
+def player_rows(pages: DataFrame) -> DataFrame:
+    """Turn the `players` of each page into rows with `row_no` and the raw cells."""
+    cells = {name: F.get("cells", index) for index, name in enumerate(RAW_CELLS)}
+    return (
+        pages.select("*", F.posexplode("players").alias("index", "cells"))
+        .withColumns({"row_no": F.col("index") + 1, **cells})
+        .drop("players", "index", "cells")
     )
 
 
-def short_rows(pages: DataFrame) -> DataFrame:
-    """Return the table rows that have cells, but too few for a player: notices and broken rows."""
-    texts = f"transform(cells, cell -> {markup.cell_text('cell')})"
+def protected_names(fetches: DataFrame) -> DataFrame:
+    """Show how each nickname cell with a link is decoded, in every usable fetch."""
+    rows = F.posexplode(_full_rows(markup.table_cells(ranking_table())))
+    cell = F.get("cells", 1)
     return (
-        pages.selectExpr(*PAGE_KEY, "fetch_id", "posexplode(table_rows) AS (row_index, cells)")
-        .where(f"size(cells) BETWEEN 1 AND {ROW_WIDTH - 1}")
-        .selectExpr(
-            *PAGE_KEY,
+        fetches.select("fetch_id", rows.alias("index", "cells"))
+        .where(_link(cell).isNotNull())
+        .select(
             "fetch_id",
-            "row_index + 1 AS table_row_no",
-            "size(cells) AS cell_count",
-            f"array_join({texts}, '|') AS row_text",
+            (F.col("index") + 1).alias("row_no"),
+            _encoded(cell).alias("encoded"),
+            markup.reveal_protected(_encoded(cell)).alias("decoded"),
+            _nickname(cell, markup.cell_text(cell)).alias("cs_nick"),
         )
     )
 
 
-def page_manifest(
-    pages: DataFrame, include_last_page: bool = False, boards_url: str = BOARDS_URL
-) -> DataFrame:
-    """List the pages that each board's run needs as 'landed', 'broken' or 'missing'.
-
-    Page 1 tells how many pages there are, and is needed in any case. `pages` is read twice.
-    """
-    last_page = f"greatest(1, {_last_needed_page(include_last_page)})"
-    block_end = f"int(least(block_start + {PAGES_PER_BLOCK - 1}L, {last_page}))"
-    needed = (
-        summarize(pages, ["board", "run_date"], page_count="max(page_count)")
-        .selectExpr("*", f"explode(sequence(1, {last_page}, {PAGES_PER_BLOCK})) AS block_start")
-        .repartition("board", "run_date", "block_start")
-        .selectExpr("*", f"explode(sequence(block_start, {block_end})) AS page_no")
-    )
-    fetched = pages.select(*PAGE_KEY, "attempts", "fetch_id", "last_status")
-    page_path = "IF(page_no = 1, '', concat('page/', page_no, '/'))"
-    return needed.join(fetched, list(PAGE_KEY), "left").selectExpr(
-        *PAGE_KEY,
-        "page_count",
-        f"concat({quoted(boards_url)}, board, '/', {page_path}) AS url",
-        "coalesce(attempts, 0L) AS attempts",
-        """CASE WHEN attempts IS NULL THEN 'missing'
-                WHEN fetch_id IS NULL THEN 'broken'
-                ELSE 'landed' END AS page_state""",
-        "last_status",
+def _latest_usable(fetches: DataFrame, *contents: Column, usable: Column) -> DataFrame:
+    page_count = F.when(F.col("page_no") == 1, _announced_pages()).alias("page_count")
+    fetch = F.when(usable, F.struct("fetched_at", "fetch_id", page_count, *contents))
+    return (
+        fetches.withColumn("fetch", fetch)
+        .groupBy(*PAGE_KEY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("http_status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+            F.max("fetch").alias("fetch"),
+        )
+        .select(*PAGE_KEY, "attempts", "last_status", "fetch.*")
     )
 
 
-def protected_names(fetches: DataFrame) -> DataFrame:
-    """Show how each nickname cell with a link is decoded, in every usable fetch."""
-    tables = with_ranking_table(fetches).selectExpr(
-        "fetch_id", f"{markup.table_cells('ranking_table')} AS table_rows"
-    )
-    name = _revealed_name(markup.cell_text("cells[1]"))
-    return (
-        _with_links(tables, "fetch_id")
-        .where("link IS NOT NULL")
-        .selectExpr("fetch_id", "row_no", "encoded", "decoded", f"{name} AS cs_nick")
+def _announced_pages() -> Column:
+    paginator = markup.opening_tag(markup.visible_markup(F.col("html")), "ul", PAGINATION_CLASS)
+    announced = markup.attribute(paginator, PAGE_COUNT_ATTRIBUTE)
+    return F.regexp_substr(announced, F.lit(r"\A\d+\z")).try_cast("int")
+
+
+def _full_rows(table_rows: Column) -> Column:
+    return F.filter(table_rows, lambda cells: F.size(cells) >= ROW_WIDTH)
+
+
+def _raw_cells(cells: Column) -> Column:
+    nickname_cell = F.get(cells, 1)
+    texts = F.transform(F.slice(cells, 2, len(RAW_CELLS)), markup.cell_text)
+    return F.transform(
+        texts, lambda text, index: F.when(index > 0, text).otherwise(_nickname(nickname_cell, text))
     )
 
 
-def _with_links(pages: DataFrame, *carried: str) -> DataFrame:
-    """Explode the player rows, with the first `link` of the nickname cell and what it hides."""
-    return (
-        pages.selectExpr(*carried, f"posexplode({PLAYER_ROWS}) AS (row_index, cells)")
-        .selectExpr(*carried, "row_index + 1 AS row_no", "cells", f"{_LINK} AS link")
-        .selectExpr("*", f"{markup.attribute('link', 'data-cfemail')} AS encoded")
-        .selectExpr("*", f"{markup.reveal_protected('encoded')} AS decoded")
+def _nickname(cell: Column, text: Column) -> Column:
+    """The cell's `text`; with a link, what the link hides and then the text without its stand-in."""
+    revealed = F.concat(
+        markup.reveal_protected(_encoded(cell)),
+        F.replace(text, F.lit(markup.PROTECTED_PLACEHOLDER)),
     )
+    return F.when(_link(cell).isNull(), text).otherwise(revealed)
 
 
-def _revealed_name(text: str) -> str:
-    return f"concat(decoded, replace({text}, {quoted(markup.PROTECTED_PLACEHOLDER)}))"
+def _link(cell: Column) -> Column:
+    return markup.opening_tag(cell, "a")
 
 
-def _last_needed_page(include_last_page: bool) -> str:
-    """A daily run stops before a board's last page, unless it is told otherwise."""
-    return "page_count" if include_last_page else "page_count - 1"
+def _encoded(cell: Column) -> Column:
+    return markup.attribute(_link(cell), PROTECTED_ATTRIBUTE)

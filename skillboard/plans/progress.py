@@ -1,44 +1,41 @@
 """Each player's totals through time: versions, daily boards, gains, form and careers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillboard.functions.dates import to_day
-from skillboard.functions.metrics import PLAY_MINUTES
-from skillboard.operators.grouping import aliased, summarize
+from skillboard.functions.dates import days_from_to, to_day
+from skillboard.functions.metrics import play_minutes
+from skillboard.operators.grouping import best_by
 from skillboard.operators.ranking import Ranking
 from skillboard.plans.snapshots import closing_snapshots, daily_snapshots, with_scores
 
-_VERSIONED = ("points", "kills", "assists", "deaths")
-_BY_DATE = "(PARTITION BY nickname ORDER BY fecha_proceso)"
-
-# The running total behind each gain.
+# Each gain and the running total behind it.
 GAINS = {
     "points_gain": "points",
     "kills_gain": "kills",
     "assists_gain": "assists",
     "deaths_gain": "deaths",
     "damage_gain": "dmg_done",
-    "minutes_gain": PLAY_MINUTES,
+    "minutes_gain": "play_minutes",
 }
 
+_VERSIONED = ("points", "kills", "assists", "deaths")
+_CAREER_TOTALS = ("points", "games_won", "kills", "assists", "deaths", "play_minutes")
+
 
 def player_versions(snapshots: DataFrame) -> DataFrame:
     """Give each snapshot the days on which it holds. Totals restart monthly, so ranges do too."""
+    by_date = Window.partitionBy("nickname").orderBy("valid_from")
     return (
-        daily_snapshots(snapshots, through="deaths")
-        .selectExpr("*", f"{to_day('fecha_proceso')} AS valid_from")
-        .selectExpr(
-            "*",
-            f"lead(valid_from) OVER {_BY_DATE} AS next_from",
-            f"row_number() OVER {_BY_DATE} AS version_no",
-        )
-        .selectExpr(
+        daily_snapshots(snapshots, through=_VERSIONED[-1])
+        .withColumn("valid_from", to_day(F.col("fecha_proceso")))
+        .withColumn("next_from", F.lead("valid_from").over(by_date))
+        .select(
             "nickname",
             "valid_from",
-            "least(date_sub(next_from, 1), last_day(valid_from)) AS valid_to",
-            "version_no",
-            "next_from IS NULL AS is_latest",
+            F.least(F.date_sub("next_from", 1), F.last_day("valid_from")).alias("valid_to"),
+            F.row_number().over(by_date).alias("version_no"),
+            F.isnull("next_from").alias("is_latest"),
             *_VERSIONED,
         )
     )
@@ -46,19 +43,18 @@ def player_versions(snapshots: DataFrame) -> DataFrame:
 
 def daily_points_boards(snapshots: DataFrame) -> DataFrame:
     """Rebuild the points board of every calendar day by carrying each player's totals forward."""
-    last_day = snapshots.select(F.expr(to_day("max(fecha_proceso)"))).scalar()
+    last_day = snapshots.agg(to_day(F.max("fecha_proceso"))).scalar()
     days = (
         player_versions(snapshots)
         .withColumn("valid_to", F.least("valid_to", last_day))
-        .selectExpr(
-            "explode(sequence(unix_date(valid_from), unix_date(valid_to))) AS day_no",
+        .select(
+            F.explode(days_from_to(F.col("valid_from"), F.col("valid_to"))).alias("snapshot_date"),
             "nickname",
-            "valid_from AS source_date",
+            F.col("valid_from").alias("source_date"),
             *_VERSIONED,
         )
     )
-    boards = Ranking(days, "points", ["day_no"]).positions("points_position")
-    return boards.selectExpr("date_from_unix_date(day_no) AS snapshot_date", "* EXCEPT (day_no)")
+    return Ranking(days, "points", ["snapshot_date"]).positions("points_position")
 
 
 def daily_gains(snapshots: DataFrame, **more_totals: str) -> DataFrame:
@@ -66,52 +62,58 @@ def daily_gains(snapshots: DataFrame, **more_totals: str) -> DataFrame:
 
     A month's first snapshot gains its whole totals. `more_totals` adds entries to `GAINS`.
     """
-    continues = f"lag(periodo) OVER {_BY_DATE} = periodo"
+    # One window for all months leaves the rows grouped by player, which later steps reuse.
+    by_date = Window.partitionBy("nickname").orderBy("fecha_proceso")
+    continues = F.lag("periodo").over(by_date) == F.col("periodo")
 
-    def gain(total: str) -> str:
-        return f"try_subtract({total}, IF({continues}, lag({total}) OVER {_BY_DATE}, 0L))"
+    def gain(total: Column | str) -> Column:
+        return F.try_subtract(total, F.when(continues, F.lag(total).over(by_date)).otherwise(0))
 
-    return daily_snapshots(snapshots).selectExpr(
-        "nickname",
-        "fecha_proceso",
-        f"int({gain('fecha_proceso % 100')}) AS days_covered",
-        *aliased({name: gain(total) for name, total in {**GAINS, **more_totals}.items()}),
+    return (
+        daily_snapshots(snapshots)
+        .withColumn("play_minutes", play_minutes())
+        .select(
+            "nickname",
+            "fecha_proceso",
+            gain(F.col("fecha_proceso") % 100).cast("int").alias("days_covered"),
+            *(gain(total).alias(name) for name, total in (GAINS | more_totals).items()),
+        )
     )
 
 
 def rolling_form(gains: DataFrame) -> DataFrame:
     """Sum each player's `daily_gains` over the trailing seven days, across month borders."""
-    week = f"""(PARTITION BY nickname ORDER BY unix_date({to_day("fecha_proceso")})
-                RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"""
-    sums = {
-        f"{name}_7d": f"try_sum(coalesce({name}_gain, 0L)) OVER {week}"
+    day_no = F.unix_date(to_day(F.col("fecha_proceso")))
+    week = Window.partitionBy("nickname").orderBy(day_no).rangeBetween(-6, Window.currentRow)
+    sums = (
+        F.try_sum(F.zeroifnull(f"{name}_gain")).over(week).alias(f"{name}_7d")
         for name in ("kills", "assists", "deaths", "minutes")
-    }
-    return gains.selectExpr(
-        "nickname", "fecha_proceso", f"count(*) OVER {week} AS snapshots_7d", *aliased(sums)
-    ).selectExpr(
+    )
+    kills, deaths, minutes = F.col("kills_7d").cast("double"), F.col("deaths_7d"), F.col("minutes_7d")
+    return gains.select(
+        "nickname", "fecha_proceso", F.count("*").over(week).alias("snapshots_7d"), *sums
+    ).select(
         "*",
-        "IF(deaths_7d > 0, (double(kills_7d) + assists_7d) / deaths_7d, NULL) AS kda_7d",
-        "IF(minutes_7d > 0, kills_7d / minutes_7d, NULL) AS kills_per_minute_7d",
+        F.when(deaths > 0, (kills + F.col("assists_7d")) / deaths).alias("kda_7d"),
+        F.when(minutes > 0, kills / minutes).alias("kills_per_minute_7d"),
     )
 
 
 def career_totals(snapshots: DataFrame) -> DataFrame:
     """Add up each player's monthly closing totals, and find their best ranked month."""
-    totals = ("points", "games_won", "kills", "assists", "deaths", "play_minutes")
-    careers = summarize(
-        with_scores(closing_snapshots(snapshots)),
-        ["nickname"],
-        months_played="count(*)",
-        first_month="min(periodo)",
-        last_month="max(periodo)",
-        **{name: f"try_sum(coalesce({name}, 0L))" for name in totals},
-        best="""max(struct(score, -periodo AS earliness))
-                FILTER (WHERE qualified AND score IS NOT NULL)""",
-    )
-    return careers.selectExpr(
-        "* EXCEPT (best)",
-        "try_divide(double(kills) + assists, deaths) AS career_kda",
-        "best.score AS best_score",
-        "-best.earliness AS best_month",
+    totals = {name: F.try_sum(F.zeroifnull(name)) for name in _CAREER_TOTALS}
+    kda = F.try_divide(totals["kills"].cast("double") + totals["assists"], totals["deaths"])
+    return (
+        with_scores(closing_snapshots(snapshots))
+        .withColumn("ranked_score", F.when(F.col("qualified"), F.col("score")))
+        .groupBy("nickname")
+        .agg(
+            F.count("*").alias("months_played"),
+            F.min("periodo").alias("first_month"),
+            F.max("periodo").alias("last_month"),
+            *(total.alias(name) for name, total in totals.items()),
+            kda.alias("career_kda"),
+            F.max("ranked_score").alias("best_score"),
+            best_by("periodo", "ranked_score").alias("best_month"),
+        )
     )

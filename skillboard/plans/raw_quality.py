@@ -1,16 +1,20 @@
 """Checks of the raw table: cell formats, column profiles, misread values and daily differences."""
 
+from collections.abc import Sequence
 from itertools import combinations, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import all_of
 from skillboard.functions.durations import play_time_parts, total_minutes
-from skillboard.functions.metrics import PLAY_MINUTES
-from skillboard.functions.numbers import grouped_integer
+from skillboard.functions.literals import look_up
+from skillboard.functions.metrics import play_minutes
+from skillboard.functions.numbers import grouped_integer, leading_integer
 from skillboard.functions.text import matches
-from skillboard.operators.grouping import aliased, distinct_dates, summarize
-from skillboard.plans.curation import CHANGE_KEY, TYPED_COLUMNS
-from skillboard.schemas import RAW_CELLS, RAW_COUNTS
+from skillboard.operators.grouping import best_by
+from skillboard.plans.curation import CHANGE_KEY
+from skillboard.schemas import RAW_COUNTS
 
 _ROW_LABELS = ("fecha_proceso", "list_position", "cs_nick")
 
@@ -29,104 +33,119 @@ CELL_FORMATS = {
     "time_played": "|".join(_TIME_FORMS),
 }
 
-_FITS = {name: f"({matches(name, form)} IS TRUE)" for name, form in CELL_FORMATS.items()}
-IS_CLEAN = f"({' AND '.join(_FITS.values())})"
+
+def is_clean() -> Column:
+    """Whether every cell of a raw row has its format; never null."""
+    return all_of(map(_fits, CELL_FORMATS))
 
 
 def cell_faults(raw: DataFrame) -> DataFrame:
     """Return a row for each cell that is 'null', 'empty' or not in its expected 'format'."""
-    cells = ", ".join(f"'{name}', {name}, {_FITS[name]}" for name in RAW_CELLS)
-    return (
-        raw.selectExpr(
-            *_ROW_LABELS, f"stack({len(RAW_CELLS)}, {cells}) AS (column_name, bad_value, fits)"
-        )
-        .where("NOT fits")
-        .selectExpr(
-            "* EXCEPT (fits)",
-            """CASE WHEN bad_value IS NULL THEN 'null'
-                    WHEN bad_value = '' THEN 'empty'
-                    ELSE 'format' END AS fault""",
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("bad_value"),
+            _fits(name).alias("fits"),
         )
+        for name in CELL_FORMATS
+    )
+    value = F.col("bad_value")
+    fault = F.when(value.isNull(), "null").when(value == "", "empty").otherwise("format")
+    return (
+        raw.select(*_ROW_LABELS, F.inline(F.array(*cells)))
+        .where(~F.col("fits"))
+        .select(*_ROW_LABELS, "column_name", value, fault.alias("fault"))
     )
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Profile every column of every batch exactly, from one count of its distinct values."""
-    cells = raw.unpivot(["fecha_proceso"], None, "column_name", "value")
-    values = summarize(cells, ["fecha_proceso", "column_name", "value"], uses="count(*)")
-    present = "FILTER (WHERE value IS NOT NULL)"
-    return summarize(
-        values,
-        ["fecha_proceso", "column_name"],
-        row_count="sum(uses)",
-        null_count="sum(IF(value IS NULL, uses, 0L))",
-        empty_count="sum(IF(value = '', uses, 0L))",
-        distinct_count="count(value)",
-        max_length="max(length(value))",
-        top_value=f"(min(struct(-uses, value)) {present}).value",
-        top_count=f"coalesce(max(uses) {present}, 0L)",
+    value, uses = F.col("value"), F.col("uses")
+
+    def uses_if(condition: Column) -> Column:
+        return F.when(condition, uses).otherwise(0)
+
+    return (
+        raw.unpivot("fecha_proceso", None, "column_name", "value")
+        .groupBy("fecha_proceso", "column_name", "value")
+        .agg(F.count("*").alias("uses"))
+        .groupBy("fecha_proceso", "column_name")
+        .agg(
+            F.sum(uses).alias("row_count"),
+            F.sum(uses_if(value.isNull())).alias("null_count"),
+            F.sum(uses_if(value == "")).alias("empty_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+            best_by("value", "uses").alias("top_value"),
+            F.max(uses_if(value.isNotNull())).alias("top_count"),
+        )
     )
 
 
 def play_time_readings(raw: DataFrame) -> DataFrame:
     """Show how each distinct play time text is read, and how many rows have it."""
-    return summarize(raw, ["time_played"], row_count="count(*)").selectExpr(
-        "time_played", *aliased(play_time_parts("time_played")), "row_count"
-    )
+    parts = play_time_parts(F.col("time_played"))
+    texts = raw.groupBy("time_played").agg(F.count("*").alias("row_count"))
+    return texts.withColumns(parts).select("time_played", *parts, "row_count")
 
 
 def misread_values(raw: DataFrame) -> DataFrame:
     """Find the wins and play times that the standard typing gets wrong, with the right value."""
-    readings = f"""stack(2,
-        'games_won', games_won, {TYPED_COLUMNS["games_won"]}, {grouped_integer("games_won")},
-        'play_minutes', time_played, {PLAY_MINUTES}, {total_minutes("time_played")}
-    ) AS (field_name, raw_text, standard_value, corrected_value)"""
+
+    def readings(name: str, text: Column, standard: Column, corrected: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            text.alias("raw_text"),
+            standard.alias("standard_value"),
+            corrected.alias("corrected_value"),
+        )
+
+    wins, time_played = F.col("games_won"), F.col("time_played")
+    fields = F.array(
+        readings("games_won", wins, leading_integer(wins), grouped_integer(wins)),
+        readings("play_minutes", time_played, play_minutes(), total_minutes(time_played)),
+    )
     return (
-        raw.selectExpr("*", *aliased(play_time_parts("time_played")))
-        .selectExpr(*_ROW_LABELS, readings)
-        .where("standard_value != corrected_value")
+        raw.withColumns(play_time_parts(time_played))
+        .select(*_ROW_LABELS, F.inline(fields))
+        .where(F.col("standard_value") != F.col("corrected_value"))
     )
 
 
-def batch_differences(raw: DataFrame) -> DataFrame:
-    """Tell which players are 'new', 'changed' or 'gone' from each batch to the next.
+def batch_differences(typed: DataFrame, batch_dates: Sequence[int]) -> DataFrame:
+    """Tell which players are 'new', 'changed' or 'gone' from each of `batch_dates` to the next.
 
     A player's state in a batch is the set of their distinct change keys. The sets are compared
     member by member and never gathered, since a shared nickname can have any number of members.
     """
-    steps = list(pairwise(int(day) for day in distinct_dates(raw, "fecha_proceso")))
-    following = _date_map(dict(steps))
-    preceding = _date_map({later: earlier for earlier, later in steps})
-
-    typed = {name: TYPED_COLUMNS[name] for name in CHANGE_KEY}
+    following = dict(pairwise(sorted(batch_dates)))
+    preceding = {later: earlier for earlier, later in following.items()}
+    listed_on, compared_on = F.col("listed_on"), F.col("fecha_proceso")
+    kind = (
+        F.when(F.bool_and("added"), "new").when(F.bool_and("removed"), "gone").otherwise("changed")
+    )
     # Each state takes part in two comparisons: its own date's, and that of the following date.
-    sides = (
-        raw.where("cs_nick IS NOT NULL")
-        .selectExpr(*aliased(typed), "bigint(fecha_proceso) AS day")
-        .selectExpr(
-            *CHANGE_KEY,
-            f"""stack(2, day, {preceding}[day], true, {following}[day], day, false)
-                AS (fecha_proceso, previous_date, is_later)""",
+    comparisons = F.array(listed_on, look_up(following, listed_on, "long"))
+    return (
+        typed.where(F.isnotnull("nickname"))
+        .withColumnRenamed("fecha_proceso", "listed_on")
+        .withColumn("fecha_proceso", F.explode(comparisons))
+        .where(compared_on.isin(*preceding))
+        .groupBy(compared_on, *CHANGE_KEY)
+        .agg(
+            F.bool_and(listed_on == compared_on).alias("added"),
+            F.bool_and(listed_on < compared_on).alias("removed"),
         )
-        .where("fecha_proceso IS NOT NULL AND previous_date IS NOT NULL")
-    )
-    states = summarize(
-        sides,
-        ["fecha_proceso", "previous_date", *CHANGE_KEY],
-        added="bool_and(is_later)",
-        removed="bool_and(NOT is_later)",
+        .groupBy(compared_on, "nickname")
+        .agg(
+            look_up(preceding, compared_on, "long").alias("previous_date"),
+            kind.alias("change_kind"),
+            F.count_if("added").alias("states_added"),
+            F.count_if("removed").alias("states_removed"),
+        )
+        .where(F.col("states_added") + F.col("states_removed") > 0)
     )
-    return summarize(
-        states,
-        ["fecha_proceso", "nickname", "previous_date"],
-        change_kind="""CASE WHEN bool_and(added) THEN 'new'
-                            WHEN bool_and(removed) THEN 'gone'
-                            ELSE 'changed' END""",
-        states_added="count_if(added)",
-        states_removed="count_if(removed)",
-    ).where("states_added + states_removed > 0")
-
-
-def _date_map(pairs: dict[int, int]) -> str:
-    entries = ", ".join(f"{key}, {value}" for key, value in pairs.items())
-    return f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)"
+
+
+def _fits(name: str) -> Column:
+    return matches(F.col(name), CELL_FORMATS[name]).eqNullSafe(True)

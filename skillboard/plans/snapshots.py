@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.functions.metrics import PLAY_MINUTES, RATES, WHOLE_HOURS, skill_score
-from skillboard.operators.grouping import aliased, greatest_row
+from skillboard.functions.dates import period_of
+from skillboard.functions.metrics import play_minutes, rates, skill_score, whole_hours
+from skillboard.operators.grouping import greatest_row
 from skillboard.rules import MIN_HOURS, STANDARD_WEIGHTS, ScoreWeights, day_number, month_number
 from skillboard.schemas import STATISTICS
 
@@ -15,35 +17,38 @@ def with_period(snapshots: DataFrame) -> DataFrame:
     """Add the month of each row, `periodo`, unless the rows carry it already."""
     if "periodo" in snapshots.columns:
         return snapshots
-    return snapshots.selectExpr("*", "int(fecha_proceso DIV 100) AS periodo")
+    return snapshots.withColumn("periodo", period_of(F.col("fecha_proceso")))
 
 
 def named(snapshots: DataFrame) -> DataFrame:
     """Keep the rows that belong to a player, with their `periodo`. Empty text is a nickname."""
-    return with_period(snapshots).where("nickname IS NOT NULL")
+    return with_period(snapshots).where(F.isnotnull("nickname"))
 
 
-def in_months(snapshots: DataFrame, first: int = 0, last: int = 999_912) -> DataFrame:
+def in_months(snapshots: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """Keep the months `first` to `last`, in terms that prune both month folders and row groups."""
-    return with_period(snapshots).where(
-        f"periodo BETWEEN {first} AND {last} "
-        f"AND fecha_proceso BETWEEN {first * 100} AND {last * 100 + 31}"
-    )
+    rows, month, day = with_period(snapshots), F.col("periodo"), F.col("fecha_proceso")
+    if first is not None:
+        rows = rows.where((month >= first) & (day >= first * 100))
+    if last is not None:
+        rows = rows.where((month <= last) & (day < (last + 1) * 100))
+    return rows
 
 
 def dated_before(snapshots: DataFrame, day: date) -> DataFrame:
     """Keep the rows that a run on `day` could have seen."""
-    return in_months(snapshots, last=month_number(day)).where(f"fecha_proceso < {day_number(day)}")
+    until_month = in_months(snapshots, last=month_number(day))
+    return until_month.where(F.col("fecha_proceso") < day_number(day))
 
 
 def with_scores(snapshots: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS) -> DataFrame:
     """Add `play_minutes`, the four rate metrics and the skill `score`, all unrounded."""
-    rated = snapshots.selectExpr("*", f"{PLAY_MINUTES} AS play_minutes", *aliased(RATES))
-    return rated.selectExpr("*", f"{skill_score(weights)} AS score")
+    rated = snapshots.withColumns({"play_minutes": play_minutes(), **rates()})
+    return rated.withColumn("score", skill_score(weights))
 
 
 def newest_snapshots(
-    snapshots: DataFrame, keys: Sequence[str], through: str = STATISTICS[-1], **aggregates: str
+    snapshots: DataFrame, keys: Sequence[str], *aggregates: Column, through: str = STATISTICS[-1]
 ) -> DataFrame:
     """Keep one row per key: the newest, then the highest listed, then the greatest statistics.
 
@@ -53,9 +58,9 @@ def newest_snapshots(
     date_order = [] if "fecha_proceso" in keys else ["fecha_proceso"]
     statistics = STATISTICS[: STATISTICS.index(through) + 1]
     # Inverting the bits reverses the order and, unlike negation, cannot overflow.
-    inverted = "~list_position AS list_position"
-    winners = greatest_row(snapshots, keys, [*date_order, inverted, *statistics], **aggregates)
-    return winners.selectExpr("* EXCEPT (list_position)", inverted)
+    inverted = F.bitwise_not("list_position")
+    order = [*date_order, inverted.alias("list_position"), *statistics]
+    return greatest_row(snapshots, keys, order, *aggregates).withColumn("list_position", inverted)
 
 
 def daily_snapshots(snapshots: DataFrame, through: str = STATISTICS[-1]) -> DataFrame:
@@ -64,10 +69,11 @@ def daily_snapshots(snapshots: DataFrame, through: str = STATISTICS[-1]) -> Data
     After this the calendar bounds the rows of any player, even of a name that thousands of
     accounts share, so windows by nickname are safe.
     """
-    return with_period(newest_snapshots(named(snapshots), ["nickname", "fecha_proceso"], through))
+    key = ["nickname", "fecha_proceso"]
+    return with_period(newest_snapshots(named(snapshots), key, through=through))
 
 
 def closing_snapshots(snapshots: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Keep each player's last row of each month; `qualified` looks at all rows of the month."""
-    qualified = f"max({WHOLE_HOURS}) >= {min_hours}"
-    return newest_snapshots(named(snapshots), ["periodo", "nickname"], qualified=qualified)
+    qualified = (F.max(whole_hours()) >= min_hours).alias("qualified")
+    return newest_snapshots(named(snapshots), ["nickname", "periodo"], qualified)

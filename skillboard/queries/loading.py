@@ -4,19 +4,21 @@ Each writes to a fresh warehouse in the shared folder; the input folder is only
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillboard.functions.text import is_one_of
 from skillboard.jobs import curate, ingest
-from skillboard.jobs.daily import Stage, recover, run_day
+from skillboard.jobs.daily import DailyRun, recover
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.warehouse import Warehouse
-from skillboard.operators.grouping import distinct_dates, summarize
+from skillboard.operators.grouping import distinct_dates
+from skillboard.operators.partitioning import spread
 from skillboard.plans import pages
+from skillboard.plans.coverage import raw_batch_sizes
 from skillboard.plans.curation import type_rows
 from skillboard.plans.raw_quality import play_time_readings
 from skillboard.queries.defaults import LATEST_PAGES_RUN, PREVIOUS_PAGES_RUN
 from skillboard.rules import RankingRun
-from skillboard.schemas import RAW
+from skillboard.schemas import CURATED
 from skillboard.sources.backup import read_backup, write_backup
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES, CUR_PLAYERS, RAW_PLAYERS
 from skillboard.sources.scratch import checkpoint
@@ -25,7 +27,7 @@ from skillboard.sources.scratch import checkpoint
 def daily_run(spark: SparkSession, data_dir: str, run: RankingRun = LATEST_PAGES_RUN) -> DataFrame:
     """Run one day from its landed pages to the final table, and return that table."""
     warehouse = Warehouse.fresh(spark)
-    run_day(warehouse, data_dir, run)
+    DailyRun(warehouse, data_dir, run).execute()
     return warehouse.final.read()
 
 
@@ -37,10 +39,16 @@ def daily_run_restart(
 ) -> DataFrame:
     """Stop and resume two daily runs, repeat the last, and count what each store then holds."""
     warehouse = Warehouse.fresh(spark)
-    for run, last_stage in ((first, Stage.RAW), (second, Stage.CURATED)):
-        run_day(warehouse, data_dir, run, stop_after=last_stage)
-        run_day(warehouse, data_dir, run)
-    run_day(warehouse, data_dir, second)
+    stops_after_landing = DailyRun(warehouse, data_dir, first)
+    stops_after_landing.land()
+    stops_after_landing.execute()
+
+    stops_after_curating = DailyRun(warehouse, data_dir, second)
+    stops_after_curating.land()
+    stops_after_curating.curate()
+    stops_after_curating.execute()
+
+    DailyRun(warehouse, data_dir, second).execute()
     return warehouse.inventory()
 
 
@@ -55,21 +63,18 @@ def outage_recovery(
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that each run needs, and show which are missing or broken."""
-    fetched = checkpoint(pages.latest_pages(BOARD_PAGES.read(spark, data_dir)).drop("table_rows"))
-    manifest = checkpoint(pages.page_manifest(fetched))
-    ingest.report_page_problems(Warehouse.fresh(spark), manifest, "all-runs")
-    return manifest.drop("last_status")
+    statuses = checkpoint(pages.page_statuses(spread(BOARD_PAGES.read(spark, data_dir))))
+    return ingest.check_pages(Warehouse.fresh(spark), statuses).drop("last_status")
 
 
 def extract_board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed pages into all-text raw rows with a running position and the snapshot date."""
-    fetches = BOARD_PAGES.read(spark, data_dir)
-    return ingest.extract_pages(Warehouse.fresh(spark), fetches, "all-runs")
+    return ingest.extract_pages(Warehouse.fresh(spark), BOARD_PAGES.read(spark, data_dir))
 
 
 def decode_protected_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the nicknames that the site hides in links, and show those beyond recovery."""
-    return pages.protected_names(BOARD_PAGES.read(spark, data_dir))
+    return pages.protected_names(spread(BOARD_PAGES.read(spark, data_dir)))
 
 
 def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +85,7 @@ def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.seed_raw(data_dir),
         lambda: ingest.append_runs(warehouse, BOARD_PAGES.read(spark, data_dir)),
     )
-    return summarize(
-        summarize(warehouse.raw.read(), RAW.names, copies="count(*)"),
-        ["fecha_proceso"],
-        row_count="sum(copies)",
-        distinct_rows="count(*)",
-        nicknames="count(DISTINCT cs_nick)",
-    )
+    return raw_batch_sizes(warehouse.raw.read())
 
 
 def csv_backup_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +93,7 @@ def csv_backup_write(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, folder = RAW_PLAYERS.read(spark, data_dir), Warehouse.fresh(spark).backup_folder
     write_backup(raw, folder)
     newest = distinct_dates(raw, "fecha_proceso")[-1:]
-    write_backup(raw.where(is_one_of("fecha_proceso", newest)), folder)
+    write_backup(raw.where(F.col("fecha_proceso").isin(newest)), folder)
     return read_backup(spark, folder)
 
 
@@ -121,7 +120,7 @@ def curate_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     warehouse.seed_curated(data_dir)
     curate.curate_latest_batch(warehouse, RAW_PLAYERS.read(spark, data_dir))
-    return warehouse.added_snapshots()
+    return warehouse.added_snapshots().select(*CURATED.names)
 
 
 def curate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ def curate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     warehouse.seed_curated(data_dir)
     curate.curate_backlog(warehouse, RAW_PLAYERS.read(spark, data_dir))
-    return warehouse.added_snapshots()
+    return warehouse.added_snapshots().select(*CURATED.names)
 
 
 def curated_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillboard.plans import activity, monthly
+from skillboard.plans import activity, monthly, scoring
 from skillboard.queries.defaults import CURRENT_MONTH
 from skillboard.rules import ScoreWeights
 from skillboard.sources.inputs import CUR_PLAYERS
@@ -22,12 +22,12 @@ def monthly_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_vs_skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the ranking by total points beside the skill ranking, to show whom play time favours."""
-    return monthly.points_versus_skill(_field(spark, data_dir))
+    return scoring.points_versus_skill(_field(spark, data_dir))
 
 
 def playtime_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each month's points and skill rankings follow play time."""
-    return monthly.playtime_bias(_field(spark, data_dir))
+    return scoring.playtime_bias(_field(spark, data_dir))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +52,18 @@ def skill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_breakdown(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
     """Explain each player's score by its six terms, each beside that of the median player."""
-    return monthly.score_breakdown(monthly.scored_field(CUR_PLAYERS.read(spark, data_dir), month))
+    return scoring.score_breakdown(monthly.scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
 def weight_sensitivity(
     spark: SparkSession,
     data_dir: str,
     month: int = CURRENT_MONTH,
-    weight_sets: Mapping[str, ScoreWeights] = monthly.WEIGHT_SETS,
+    weight_sets: Mapping[str, ScoreWeights] = scoring.WEIGHT_SETS,
 ) -> DataFrame:
     """Rank the month's players under other score weights, and show how far each one moves."""
     scored = monthly.scored_field(CUR_PLAYERS.read(spark, data_dir), month)
-    return monthly.weight_sensitivity(scored, weight_sets)
+    return scoring.weight_sensitivity(scored, weight_sets)
 
 
 def min_hours_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillboard.jobs.ingest import validate_raw
 from skillboard.jobs.warehouse import Warehouse
+from skillboard.operators.grouping import distinct_dates
+from skillboard.operators.partitioning import spread
 from skillboard.plans import coverage, curated_quality, curation, raw_quality
 from skillboard.sources.backup import backup_lines, good_rows
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES, CUR_PLAYERS, RAW_PLAYERS
@@ -26,7 +28,8 @@ def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which players are new, changed or gone from one raw batch to the next."""
-    return raw_quality.batch_differences(RAW_PLAYERS.read(spark, data_dir))
+    typed = curation.type_rows(RAW_PLAYERS.read(spark, data_dir))
+    return raw_quality.batch_differences(typed, distinct_dates(typed, "fecha_proceso"))
 
 
 def skipped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +56,5 @@ def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the backup files with the raw table, date by date."""
-    backed_up = good_rows(backup_lines(BACKUP_FILES.read(spark, data_dir)))
+    backed_up = good_rows(backup_lines(spread(BACKUP_FILES.read(spark, data_dir))))
     return coverage.reconcile_backup(backed_up, RAW_PLAYERS.read(spark, data_dir))

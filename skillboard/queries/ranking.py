@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillboard.functions.metrics import RATES
 from skillboard.jobs import publish
+from skillboard.jobs.parallel import run_together
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.plans import coverage, leaderboard
 from skillboard.plans.snapshots import dated_before, with_scores
@@ -21,7 +22,7 @@ def qualified_players(
 
 def snapshot_skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the rate metrics and the skill score of every curated snapshot."""
-    return with_scores(CUR_PLAYERS.read(spark, data_dir)).selectExpr(
+    return with_scores(CUR_PLAYERS.read(spark, data_dir)).select(
         "nickname", "fecha_proceso", "list_position", "play_minutes", *RATES, "score"
     )
 
@@ -59,9 +60,9 @@ def final_table_reload(
     run: RankingRun = CURRENT_RUN,
 ) -> DataFrame:
     """Load the final table for an earlier run, then replace all of it by that of `run`."""
-    warehouse, snapshots = Warehouse.fresh(spark), CUR_PLAYERS.read(spark, data_dir)
-    publish.reload_final(warehouse, dated_before(snapshots, earlier.as_of), earlier)
-    publish.reload_final(warehouse, snapshots, run)
+    warehouse = Warehouse.fresh(spark)
+    for rows in _two_loads(CUR_PLAYERS.read(spark, data_dir), earlier, run):
+        publish.reload_final(warehouse, rows)
     return warehouse.final.read()
 
 
@@ -72,9 +73,9 @@ def final_table_upsert(
     run: RankingRun = CURRENT_RUN,
 ) -> DataFrame:
     """Upsert two runs into the final table, so that players who dropped out keep their row."""
-    warehouse, snapshots = Warehouse.fresh(spark), CUR_PLAYERS.read(spark, data_dir)
-    publish.upsert_final(warehouse, dated_before(snapshots, earlier.as_of), earlier)
-    publish.upsert_final(warehouse, snapshots, run)
+    warehouse = Warehouse.fresh(spark)
+    for rows in _two_loads(CUR_PLAYERS.read(spark, data_dir), earlier, run):
+        publish.upsert_final(warehouse, rows)
     return warehouse.final.read()
 
 
@@ -89,4 +90,15 @@ def final_table_from_sql_file(
 
 def leaderboard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leaderboard as it stood after every past daily run."""
-    return publish.replay_leaderboards(Warehouse.fresh(spark), CUR_PLAYERS.read(spark, data_dir))
+    warehouse = Warehouse.fresh(spark)
+    publish.replay_leaderboards(warehouse, CUR_PLAYERS.read(spark, data_dir))
+    return warehouse.leaderboard_history.read()
+
+
+def _two_loads(snapshots: DataFrame, earlier: RankingRun, run: RankingRun) -> list[DataFrame]:
+    """Return the final rows of an earlier run, from what it could see, and those of `run`."""
+    return run_together(
+        snapshots.sparkSession,
+        lambda: leaderboard.final_rows(dated_before(snapshots, earlier.as_of), earlier),
+        lambda: leaderboard.final_rows(snapshots, run),
+    )

@@ -37,6 +37,11 @@ def month_number(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def snapshot_date_of(run_date: date) -> int:
+    """Return the day that a run's snapshot shows, which is the day before, as YYYYMMDD."""
+    return day_number(run_date - timedelta(days=1))
+
+
 def shift_month(month: int, by: int) -> int:
     """Return the month that lies `by` calendar months after `month`, both as YYYYMM."""
     year, index = divmod(month // 100 * 12 + month % 100 - 1 + by, 12)
@@ -64,7 +69,7 @@ class RankingRun:
     @property
     def snapshot_date(self) -> int:
         """The day before `as_of`, as YYYYMMDD."""
-        return day_number(self.as_of - timedelta(days=1))
+        return snapshot_date_of(self.as_of)
 
     @property
     def month(self) -> int:
@@ -72,9 +77,12 @@ class RankingRun:
         return self.snapshot_date // 100
 
     @property
-    def history_range(self) -> tuple[int, int]:
-        """The first and the last month of the history, both included."""
-        return self._months_ago(HISTORY_MONTHS), self._months_ago(1)
+    def history_months(self) -> list[int]:
+        """The months that the history looks at, oldest first, as YYYYMM."""
+        months = [self._months_ago(HISTORY_MONTHS)]
+        while months[-1] < self._months_ago(1):
+            months.append(shift_month(months[-1], 1))
+        return months
 
     def _months_ago(self, months: int) -> int:
         target = shift_month(month_number(self.as_of), -months)

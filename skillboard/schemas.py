@@ -1,6 +1,7 @@
-"""Declared schemas of the input tables and of the published ranking tables."""
+"""Declared schemas of the input tables and of the tables that the jobs write."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -37,7 +38,14 @@ BOARD_PAGES = schema(
     html=TEXT,
 )
 
+PAGE = schema(board=TEXT, run_date=DATE, page_no=INT)
+PAGE_PROBLEMS = schema(
+    PAGE, page_count=INT, url=TEXT, attempts=LONG, page_state=TEXT, last_status=INT
+)
+SHORT_ROWS = schema(PAGE, fetch_id=LONG, cells=ArrayType(TEXT))
+
 BACKUP_FILES = schema(file_path=TEXT, modified_at=TIMESTAMP, csv_text=TEXT)
+BAD_LINES = schema(file_path=TEXT, line=TEXT, fault=TEXT)
 
 # The cells of a player's row on a board, left to right. "accuaracy" is the stored spelling.
 RAW_COUNTS = ("points", "games_won", "kills", "assists", "deaths", "hs", "hits", "shots")
@@ -99,6 +107,9 @@ HISTORY_COLUMNS = {
     for number in range(1, HISTORY_MONTHS + 1)
 }
 
-FINAL = schema(
-    LEADERBOARD, avg_horas_jugadas_ult_mes=DOUBLE, **dict.fromkeys(HISTORY_COLUMNS, DOUBLE)
+AVERAGE_HOURS = "avg_horas_jugadas_ult_mes"
+FINAL = schema(LEADERBOARD, **dict.fromkeys([AVERAGE_HOURS, *HISTORY_COLUMNS], DOUBLE))
+
+REPLAYED_BOARDS = schema(
+    board_date=LONG, nombre_jugador=TEXT, source_date=LONG, position=LONG, calificacion=DOUBLE
 )

@@ -1,16 +1,14 @@
 """Bar-separated text backups of raw batches: writing them, and reading sound or damaged ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillboard.functions.text import find_all, find_first, matches, quoted, remove
+from skillboard.functions.text import find_all, find_first, matches, remove
 from skillboard.schemas import RAW, RAW_CELLS, TEXT, schema
 
 _HEADER = ("POSITION", *(name.upper() for name in RAW_CELLS), "fecha_proceso")
-_FOLDERS = {
-    "backup_year": "substr(fecha_proceso, 1, 4)",
-    "backup_month": "substr(fecha_proceso, 5, 2)",
-    "backup_date": "fecha_proceso",
-}
+# The levels of folders, each with the start and length of its piece of the snapshot date.
+_FOLDERS = {"backup_year": (1, 4), "backup_month": (5, 2), "backup_date": (1, 8)}
 _FORMAT = {
     "sep": "|",
     "escape": '"',
@@ -24,19 +22,15 @@ _FORMAT = {
 # A field is quoted, with inner quotes doubled, or else does not start with a quote.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^|]*+'
 
-FILE_DATE = find_first("file_path", r"players_(\d{8})\.csv\z")
-FILE_LINES = f"""filter(
-    split({remove("coalesce(csv_text, '')", r"^\x{FEFF}")}, {quoted(r"[\r\n]+")}),
-    line -> line != '' AND NOT startswith(line, '{_HEADER[0]}|'))"""
-
 
 def write_backup(raw: DataFrame, folder: str) -> None:
     """Write raw rows under year, month and date folders; other dates' files are left alone."""
-    fields = [f"{name} AS {title}" for name, title in zip(RAW.names, _HEADER, strict=True)]
-    folders = [f"{value} AS {name}" for name, value in _FOLDERS.items()]
+    folders = {name: F.substring("fecha_proceso", *piece) for name, piece in _FOLDERS.items()}
     (
-        raw.selectExpr(*fields, *folders)
-        .write.partitionBy(*_FOLDERS)
+        raw.select(*RAW.names)
+        .toDF(*_HEADER)
+        .withColumns(folders)
+        .write.partitionBy(*folders)
         .options(partitionOverwriteMode="dynamic", **_FORMAT)
         .csv(folder, mode="overwrite")
     )
@@ -52,39 +46,57 @@ def read_backup(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder).drop("backup_date")
 
 
+def file_date() -> Column:
+    """The eight digits of a `file_path` that ends in `players_<YYYYMMDD>.csv`, else null."""
+    return find_first(F.col("file_path"), r"players_(\d{8})\.csv\z")
+
+
 def backup_lines(files: DataFrame) -> DataFrame:
     """Split whole backup files, which may be damaged, into lines and judge each line.
 
-    Only files called `players_<YYYYMMDD>.csv` are read. Empty lines and headers are skipped
-    wherever they stand. Returns `file_path`, `file_date`, `line`, its `fields`, and a `fault`
-    that is null for a good line, else 'quotes', 'field_count' or 'date'.
+    Only files with a `file_date` are read. Empty lines and headers are skipped wherever they
+    stand. Returns `file_path`, `file_date`, `line`, its `fields`, and a `fault` that is null for
+    a good line, else 'quotes', 'field_count' or 'date'.
     """
-    # Spark's CSV reader repairs unclosed quotes silently, so lines with quotes are split here.
-    unquoted = """IF(startswith(field, '"'),
-        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    raw_fields = find_all("concat(line, '|')", rf"\G({_FIELD})\|")
-    well_quoted = matches("line", rf"(?:{_FIELD})(?:\|(?:{_FIELD}))*+")
-    fields = f"""CASE WHEN NOT contains(line, '"') THEN split(line, {quoted(r"\|")})
-                      WHEN {well_quoted} THEN transform({raw_fields}, field -> {unquoted}) END"""
-    fault = f"""CASE WHEN fields IS NULL THEN 'quotes'
-                     WHEN size(fields) != {len(RAW)} THEN 'field_count'
-                     WHEN element_at(fields, -1) != file_date THEN 'date' END"""
+    lines = F.split(remove(F.col("csv_text"), r"\A\x{FEFF}"), r"[\r\n]+")
+    line, fields = F.col("line"), F.col("fields")
+    fault = (
+        F.when(fields.isNull(), "quotes")
+        .when(F.size(fields) != len(RAW), "field_count")
+        .when(F.element_at(fields, -1) != F.col("file_date"), "date")
+    )
     return (
-        files.selectExpr("file_path", f"{FILE_DATE} AS file_date", "csv_text")
-        .where("file_date IS NOT NULL")
-        .selectExpr("file_path", "file_date", f"explode({FILE_LINES}) AS line")
-        # Filters don't move past a generator, so they can't repeat the splitting.
-        .selectExpr("*", f"explode(array({fields})) AS fields")
-        .selectExpr("*", f"{fault} AS fault")
+        files.withColumn("file_date", file_date())
+        .where(F.isnotnull("file_date"))
+        .select("file_path", "file_date", F.explode(lines).alias("line"))
+        .where((line != "") & ~line.startswith(f"{_HEADER[0]}|"))
+        # Later filters don't move past a generator, so they can't repeat the splitting.
+        .withColumn("fields", F.explode(F.array(_split_fields(line))))
+        .withColumn("fault", fault)
     )
 
 
 def good_rows(lines: DataFrame) -> DataFrame:
     """Return `file_path` and the raw columns of the good `backup_lines`; empty fields are null."""
-    values = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(RAW.names)]
-    return lines.where("fault IS NULL").selectExpr("file_path", *values)
+    values = (
+        F.nullif(F.get("fields", index), F.lit("")).alias(name)
+        for index, name in enumerate(RAW.names)
+    )
+    return lines.where(F.isnull("fault")).select("file_path", *values)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Return `file_path`, `line` and `fault` of the bad `backup_lines`."""
-    return lines.where("fault IS NOT NULL").select("file_path", "line", "fault")
+    return lines.where(F.isnotnull("fault")).select("file_path", "line", "fault")
+
+
+def _split_fields(line: Column) -> Column:
+    """The fields of a line; null if its quotes don't close, which Spark's CSV reader would hide."""
+
+    def unquote(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    well_quoted = matches(line, rf"(?:{_FIELD})(?:\|(?:{_FIELD}))*+")
+    unquoted = F.transform(find_all(F.concat(line, F.lit("|")), rf"\G({_FIELD})\|"), unquote)
+    return F.when(~line.contains('"'), F.split(line, r"\|")).when(well_quoted, unquoted)

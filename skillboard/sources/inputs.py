@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skillboard import schemas
+from skillboard.sources.folder import Folder
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,10 @@ class Input:
     name: str
     schema: StructType
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Tell whether the data folder has this table."""
+        return Folder(spark, data_dir).has(f"{self.name}.parquet")
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the whole table."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
@@ -39,14 +39,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and evaluate the named SQL aggregates over them in the same pass."""
+def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `rows` and evaluate the named aggregates over them in the same pass."""
     observation = Observation()
-    columns = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *columns)), observation.get
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `rows` and count them in the same pass."""
-    saved, measured = checkpoint_measured(rows, row_count="count(*)")
+    saved, measured = checkpoint_measured(rows, row_count=F.count("*"))
     return saved, measured["row_count"]

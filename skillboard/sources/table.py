@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat."""
+"""Parquet tables with declared columns, whose writes are safe to repeat."""
 
 import re
 import uuid
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skillboard.schemas import TEXT, schema
+from skillboard.sources.folder import Folder
+
 
 class ColumnMismatchError(ValueError):
     """The columns of a batch are not those that the table declares."""
@@ -19,88 +22,108 @@ class Table:
     leaves all of the load or none, and a reader never finds the table half written. A load whose
     name is there already is not written again, which makes restarts safe.
 
-    The newest version is the table. Older ones are left for running readers and for the
-    storage's retention policy. There must be one writer at a time, on a file system that renames
-    folders atomically.
+    The newest version is the table, and is plain partitioned Parquet. Older ones are left for
+    running readers; nothing depends on them. Appends may run side by side, but not beside a
+    replacement. The file system must rename folders atomically.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, columns: StructType, partition_by: Sequence[str] = ()
     ):
         self.path = path
-        self.schema = schema
+        self.schema = columns
         self._spark = spark
         self._partition_by = list(partition_by)
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        if not self._names("version=*"):
-            self._files.mkdirs(self._to_path(f"{path}/version=0"))
+        self._folder = Folder(spark, path)
+        if not self._folder.partition_values("version"):
+            self._folder.create("version=0")
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now, in its declared columns."""
-        return self._scan().selectExpr(*self.schema.names)
+        return self.read_with_load().drop("load")
 
     def read_with_load(self) -> DataFrame:
         """Like `read`, with a last column `load` that names the load of each row."""
-        return self._scan().selectExpr(*self.schema.names, "load")
+        stored = schema(self.schema, load=TEXT)
+        reader = self._spark.read.schema(stored)
+        return reader.parquet(f"{self.path}/version={self.version()}").to(stored)
+
+    def version(self) -> int:
+        """Return how often the table's contents have been replaced."""
+        return max(map(int, self._folder.partition_values("version")))
 
     def loads(self) -> list[str]:
         """Return the names of the loads that make up the table now."""
-        return self._names(f"version={self._version()}/load=*")
+        return self._folder.partition_values(f"version={self.version()}/load")
 
     def has_load(self, name: str) -> bool:
-        """Tell whether this load was published, even if the table has been replaced since."""
-        return bool(self._names(f"version=*/load={name}"))
+        """Tell whether this load is part of the table now."""
+        return self._folder.has(f"version={self.version()}/load={name}")
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add `rows` and leave the stored rows untouched; a named load happens only once."""
-        if staged := self._stage(rows, name):
-            folder, load = staged
-            self._publish(f"{folder}/{load}", f"{self.path}/version={self._version()}/{load}")
+        name = _load_name(name)
+        if not self.has_load(name):
+            staged = _staging_folder()
+            self._write(rows, staged)
+            self._folder.rename(staged, f"version={self.version()}/load={name}")
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make `rows`, which may read the table, its whole contents; a named load happens once."""
-        if staged := self._stage(rows, name):
-            folder, _ = staged
-            self._publish(folder, f"{self.path}/version={self._version() + 1}")
-
-    def _scan(self) -> DataFrame:
-        stored = StructType(list(self.schema)).add("load", "string")
-        return self._spark.read.schema(stored).parquet(f"{self.path}/version={self._version()}")
-
-    def _stage(self, rows: DataFrame, name: str | None) -> tuple[str, str] | None:
-        """Write a load where readers don't look; return that folder and the load's subfolder."""
-        self._check_columns(rows)
-        if name is None:
-            name = f"load-{uuid.uuid4().hex}"
-        elif not re.fullmatch(r"[A-Za-z0-9_-]+", name):
-            raise ValueError(f"A load name has only letters, digits, '_' and '-': {name!r}")
-        elif self.has_load(name):
-            return None
-        folder, load = f"{self.path}/_staging/{uuid.uuid4().hex}", f"load={name}"
-        ordered = rows.selectExpr(*self.schema.names)
-        ordered.write.partitionBy(self._partition_by).parquet(f"{folder}/{load}")
-        return folder, load
-
-    def _check_columns(self, rows: DataFrame) -> None:
-        declared = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        if sorted(rows.dtypes) != sorted(declared):
-            missing = [column for column in declared if column not in rows.dtypes]
-            unknown = [column for column in rows.dtypes if column not in declared]
-            raise ColumnMismatchError(f"{self.path}: missing {missing}, not declared {unknown}")
-
-    def _publish(self, staged: str, target: str) -> None:
-        destination = self._to_path(target)
-        # Renaming onto an existing folder would move the load into it.
-        if self._files.exists(destination):
-            raise FileExistsError(f"Another writer has published {target}")
-        if not self._files.rename(self._to_path(staged), destination):
-            raise OSError(f"Could not rename {staged} to {target}")
-
-    def _version(self) -> int:
-        return max(map(int, self._names("version=*")))
-
-    def _names(self, pattern: str) -> list[str]:
-        """Return the values of the `key=value` folders that match `pattern`."""
-        found = self._files.globStatus(self._to_path(f"{self.path}/{pattern}")) or ()
-        return sorted(entry.getPath().getName().partition("=")[2] for entry in found)
+        name = _load_name(name)
+        if not self.has_load(name):
+            staged, next_version = _staging_folder(), self.version() + 1
+            self._write(rows, f"{staged}/load={name}")
+            self._folder.rename(staged, f"version={next_version}")
+
+    def _write(self, rows: DataFrame, subfolder: str) -> None:
+        writer = _as_declared(rows, self.schema).write.partitionBy(self._partition_by)
+        writer.parquet(f"{self.path}/{subfolder}")
+
+
+class DatedTable:
+    """A Parquet folder with a subfolder per date, for results that can be computed again."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, date_column: str):
+        self.path = path
+        self.schema = columns
+        self._spark = spark
+        self._date_column = date_column
+        Folder(spark, path).create(".")
+
+    def read(self) -> DataFrame:
+        """Return the rows of all dates, in the declared columns."""
+        return self._spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Replace the dates that occur in `rows`, and leave all others alone."""
+        (
+            _as_declared(rows, self.schema)
+            # Gathers each date into few files, yet splits a date that is too large for one task.
+            .hint("rebalance", self._date_column)
+            .write.partitionBy(self._date_column)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite")
+        )
+
+
+def _as_declared(rows: DataFrame, columns: StructType) -> DataFrame:
+    """Put the columns of `rows` in the declared order; refuse other names or types."""
+    declared = [(field.name, field.dataType.simpleString()) for field in columns]
+    if sorted(rows.dtypes) != sorted(declared):
+        missing = [column for column in declared if column not in rows.dtypes]
+        unknown = [column for column in rows.dtypes if column not in declared]
+        raise ColumnMismatchError(f"The batch lacks {missing}, and has the undeclared {unknown}")
+    return rows.to(columns)
+
+
+def _load_name(name: str | None) -> str:
+    if name is None:
+        return f"load-{uuid.uuid4().hex}"
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+        raise ValueError(f"A load name has only letters, digits, '_' and '-': {name!r}")
+    return name
+
+
+def _staging_folder() -> str:
+    return f"_staging/{uuid.uuid4().hex}"

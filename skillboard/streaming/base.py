@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -92,7 +93,7 @@ class KeyedSink:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._key]
-        return greatest_row(rows, self._key, values).selectExpr(*rows.columns)
+        return greatest_row(rows, self._key, values).select(*rows.columns)
 
 
 class AggregateJob(StreamJob):
@@ -115,7 +116,7 @@ class AggregateJob(StreamJob):
             # Spark saves the state of a micro-batch only when all its rows have been read.
             batch.write.format("noop").mode("append").save()
         else:
-            self.sink.upsert(batch.selectExpr("*", f"{batch_no}L AS batch_no"), load)
+            self.sink.upsert(batch.withColumn("batch_no", F.lit(batch_no).cast(LONG)), load)
 
     def result(self) -> DataFrame:
         return self.sink.read().drop("batch_no")

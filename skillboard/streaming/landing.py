@@ -1,15 +1,16 @@
 """Streams over what lands from outside: fetched pages and backup files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skillboard.functions.dates import snapshot_stamp
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.warehouse import Warehouse
-from skillboard.operators.grouping import summarize
-from skillboard.plans.pages import PAGE_KEY, latest_pages, player_rows, with_ranking_table
-from skillboard.schemas import DATE, INT, LONG, RAW_CELLS, TEXT, TIMESTAMP, schema
-from skillboard.sources.backup import FILE_DATE, backup_lines, bad_lines, good_rows
+from skillboard.operators.partitioning import spread
+from skillboard.plans.pages import HTTP_OK, PAGE_KEY, player_rows, ranking_table, read_pages
+from skillboard.schemas import DATE, INT, LONG, PAGE, RAW_CELLS, TEXT, TIMESTAMP, schema
+from skillboard.sources.backup import backup_lines, bad_lines, file_date, good_rows
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES
 from skillboard.sources.scratch import checkpoint
 from skillboard.streaming.base import AggregateJob, KeyedSink, StreamJob
@@ -24,32 +25,20 @@ class PageExtractStream(StreamJob):
 
     name = "page_rows"
     source = BOARD_PAGES
-    _STORED = schema(
-        board=TEXT,
-        run_date=DATE,
-        page_no=INT,
-        fetched_at=TIMESTAMP,
-        fetch_id=LONG,
-        table_rows=ArrayType(ArrayType(TEXT)),
-    )
+    _STORED = schema(PAGE, fetched_at=TIMESTAMP, fetch_id=LONG, players=ArrayType(ArrayType(TEXT)))
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.sink = KeyedSink(warehouse.table(self.name, self._STORED), PAGE_KEY)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        pages = latest_pages(batch).where("fetch_id IS NOT NULL").select(*self._STORED.names)
-        self.sink.upsert(pages, self.load_name(batch_no))
+        pages = read_pages(spread(batch)).where(F.isnotnull("fetch_id"))
+        self.sink.upsert(pages.select(*self._STORED.names), self.load_name(batch_no))
 
     def result(self) -> DataFrame:
-        return player_rows(self.sink.read(), *PAGE_KEY, "fetch_id").selectExpr(
-            "board",
-            f"{snapshot_stamp('run_date')} AS fecha_proceso",
-            "page_no",
-            "row_no",
-            "fetch_id",
-            *RAW_CELLS,
-        )
+        stamp = snapshot_stamp(F.col("run_date")).alias("fecha_proceso")
+        rows = player_rows(self.sink.read())
+        return rows.select("board", stamp, "page_no", "row_no", "fetch_id", *RAW_CELLS)
 
 
 class FetchHealthStream(AggregateJob):
@@ -61,17 +50,20 @@ class FetchHealthStream(AggregateJob):
     figures = schema(fetches=LONG, failed=LONG, broken=LONG, late=LONG, first_page_failures=LONG)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        fetches = with_ranking_table(arrivals).selectExpr(
-            "*", "date(fetched_at) AS fetch_date", "hour(fetched_at) AS fetch_hour"
+        answered, unusable = F.col("http_status").eqNullSafe(HTTP_OK), F.col("unusable")
+        fetches = arrivals.withColumns(
+            {
+                "fetch_date": F.col("fetched_at").cast(DATE),
+                "fetch_hour": F.hour("fetched_at"),
+                "unusable": ranking_table().isNull(),
+            }
         )
-        return summarize(
-            fetches,
-            self.key.names,
-            fetches="count(*)",
-            failed="count_if(http_status IS DISTINCT FROM 200)",
-            broken="count_if(http_status = 200 AND ranking_table IS NULL)",
-            late="count_if(fetch_date > run_date)",
-            first_page_failures="count_if(page_no = 1 AND ranking_table IS NULL)",
+        return fetches.groupBy(*self.key.names).agg(
+            F.count("*").alias("fetches"),
+            F.count_if(~answered).alias("failed"),
+            F.count_if(answered & unusable).alias("broken"),
+            F.count_if(F.col("fetch_date") > F.col("run_date")).alias("late"),
+            F.count_if((F.col("page_no") == 1) & unusable).alias("first_page_failures"),
         )
 
 
@@ -92,9 +84,9 @@ class BackupIngestStream(StreamJob):
         load = self.load_name(batch_no)
         if self.ledger.has_load(load):
             return
-        files = batch
+        files = spread(batch)
         if self.ledger.loads():
-            files = batch.join(self.ledger.read(), "file_path", "left_anti")
+            files = files.join(self.ledger.read(), "file_path", "left_anti")
         lines = checkpoint(backup_lines(files))
         run_together(
             self.warehouse.spark,
@@ -102,26 +94,26 @@ class BackupIngestStream(StreamJob):
             lambda: self.warehouse.bad_lines.append(bad_lines(lines), load),
         )
         # The ledger comes last: until it has the files, a repeated batch selects them again.
-        self.ledger.append(_ledger_entries(files, lines), load)
+        self.ledger.append(_ledger_entries(files, lines).select(*self._LEDGER.names), load)
 
     def result(self) -> DataFrame:
         return self.ledger.read()
 
 
 def _ledger_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
-    counts = summarize(
-        lines, ["file_path"], good_lines="count_if(fault IS NULL)", bad_lines="count(fault)"
+    counts = lines.groupBy("file_path").agg(
+        F.count_if(F.isnull("fault")).alias("good_lines"), F.count("fault").alias("bad_lines")
+    )
+    state = (
+        F.when(F.isnull("file_date"), "ignored")
+        .when(F.col("unreadable"), "unreadable")
+        .when(F.col("bad_lines") > 0, "damaged")
+        .when(F.col("good_lines") == 0, "empty")
+        .otherwise("complete")
     )
     return (
-        files.selectExpr("file_path", f"{FILE_DATE} AS file_date", "csv_text IS NULL AS unreadable")
+        files.withColumns({"file_date": file_date(), "unreadable": F.isnull("csv_text")})
         .join(counts, "file_path", "left")
         .fillna(0)
-        .selectExpr(
-            "* EXCEPT (unreadable)",
-            """CASE WHEN file_date IS NULL THEN 'ignored'
-                    WHEN unreadable THEN 'unreadable'
-                    WHEN bad_lines > 0 THEN 'damaged'
-                    WHEN good_lines = 0 THEN 'empty'
-                    ELSE 'complete' END AS file_state""",
-        )
+        .withColumn("file_state", state)
     )

@@ -1,10 +1,10 @@
 """Streams over player rows: curation, the live leaderboard, average hours and qualification."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skillboard.functions.metrics import WHOLE_HOURS, mean_interval_hours
+from skillboard.functions.metrics import mean_interval_hours, whole_hours
 from skillboard.jobs.warehouse import Warehouse
-from skillboard.operators.grouping import summarize
 from skillboard.operators.joins import prune_to_keys, skew_join
 from skillboard.plans.curation import (
     CHANGE_KEY,
@@ -34,9 +34,9 @@ from skillboard.streaming.base import AggregateJob, StreamJob
 class CurateStream(StreamJob):
     """Extends a curated table by the new or changed rows among landing raw rows.
 
-    A late row of an earlier date displaces rows that the stream has added before. Those rows
-    therefore lie in a table of their own, and the `history` that the stream started from is
-    never rewritten. `curated` gives both together.
+    A late row of an earlier date displaces rows that the stream has added before. The curated
+    table is therefore kept in two parts: the `history` that the stream started from, which is
+    never rewritten, and the stream's `additions`. `curated` gives the whole.
     """
 
     name = "curated_additions"
@@ -44,7 +44,7 @@ class CurateStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, history: DataFrame):
         super().__init__(warehouse)
-        self.history = history.selectExpr(*CURATED.names)
+        self.history = history.select(*CURATED.names)
         self.additions = warehouse.table(self.name, CURATED_BY_MONTH, ["periodo"])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -58,11 +58,12 @@ class CurateStream(StreamJob):
         stored = self.result()
         news, news_count = checkpoint_counted(new_snapshots(type_rows(batch), self.history, stored))
         firsts = first_dates(news)
-        rivals = prune_to_keys(stored, news, CHANGE_KEY, news_count)
         displaced = (
-            summarize(rivals, CHANGE_KEY, stored_date="max(fecha_proceso)")
+            prune_to_keys(stored, news, CHANGE_KEY, news_count)
+            .groupBy(*CHANGE_KEY)
+            .agg(F.max("fecha_proceso").alias("stored_date"))
             .join(firsts, list(CHANGE_KEY))
-            .where("first_date < stored_date")
+            .where(F.col("first_date") < F.col("stored_date"))
         )
         if displaced.isEmpty():
             self.additions.append(with_period(news), load)
@@ -96,25 +97,23 @@ class LeaderboardStream(StreamJob):
         self.board = warehouse.table(self.name, LEADERBOARD)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return named(in_months(arrivals, first=self.run.month)).selectExpr(
-            *CURATED.names, f"IF(periodo = {self.run.month}, {WHOLE_HOURS}, NULL) AS month_hours"
-        )
+        month_hours = F.when(F.col("periodo") == self.run.month, whole_hours())
+        recent = named(in_months(arrivals, first=self.run.month))
+        return recent.select(*CURATED.names, month_hours.alias("month_hours"))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         load = self.load_name(batch_no)
         if not self.latest.has_load(load):
             rows = self.latest.read().union(batch)
-            players = summarize(
-                rows,
-                ["nickname"],
-                fecha_proceso="max(fecha_proceso)",
-                month_hours="max(month_hours)",
+            players = rows.groupBy("nickname").agg(
+                F.max("fecha_proceso").alias("fecha_proceso"),
+                F.max("month_hours").alias("month_hours"),
             )
             newest = skew_join(rows.drop("month_hours"), players, ["nickname", "fecha_proceso"])
             self.latest.replace(newest, load)
         if not self.board.has_load(load):
-            qualified = self.latest.read().where(f"month_hours >= {self.run.min_hours}")
-            self.board.replace(rank_snapshots(qualified, self.run), load)
+            qualified = self.latest.read().where(F.col("month_hours") >= self.run.min_hours)
+            self.board.replace(rank_snapshots(qualified, self.run.weights), load)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -129,12 +128,11 @@ class IntervalHoursStream(AggregateJob):
     figures = schema(snapshot_count=LONG, last_date=LONG, avg_hours=DOUBLE)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return summarize(
-            named(arrivals),
-            self.key.names,
-            snapshot_count="count(*)",
-            last_date="max(fecha_proceso)",
-            avg_hours=mean_interval_hours(),
+        by_player = named(arrivals).groupBy(*self.key.names)
+        return by_player.agg(
+            F.count("*").alias("snapshot_count"),
+            F.max("fecha_proceso").alias("last_date"),
+            mean_interval_hours().alias("avg_hours"),
         )
 
 
@@ -151,8 +149,14 @@ class QualificationStream(AggregateJob):
         self.min_hours = min_hours
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        enough = named(type_rows(arrivals)).where(f"{WHOLE_HOURS} >= {self.min_hours}")
-        earliest = f"max(struct(-fecha_proceso AS earliness, {WHOLE_HOURS} AS hours))"
-        return summarize(enough, self.key.names, earliest=earliest).selectExpr(
-            *self.key.names, "-earliest.earliness AS qualified_on", "earliest.hours AS hours_then"
+        earliest_then_longest = F.struct(F.negative("fecha_proceso"), "hours")
+        return (
+            named(type_rows(arrivals))
+            .withColumn("hours", whole_hours())
+            .where(F.col("hours") >= self.min_hours)
+            .groupBy(*self.key.names)
+            .agg(
+                F.min("fecha_proceso").alias("qualified_on"),
+                F.max_by("hours", earliest_then_longest).alias("hours_then"),
+            )
         )
