@@ -1,4 +1,4 @@
-"""Sums, distances and searches over several columns or an array."""
+"""Arithmetic, logic and searching that the Column operators lack."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -33,6 +33,11 @@ def sum_of_squares(terms: Iterable[Column]) -> Column:
     return add_up(term * term for term in terms)
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The whole part of a division of integers, exact for all 64 bits."""
+    return F.call_function("div", dividend.cast("long"), F.lit(divisor))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """`value`, moved to the nearer bound if it lies outside them. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

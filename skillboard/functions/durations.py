@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import quotient
 from skillboard.functions.numbers import LEADING_INTEGER, LONG_MAX
 from skillboard.functions.text import any_spelling, find_all
 
@@ -30,12 +31,21 @@ def play_time_parts(text: Column) -> dict[str, Column]:
 
     A unit's number is looked for in the first two characters, or in the three after the first
     comma or the first 'y'. That misreads unusual texts (100 days become 10), but the curated
-    history was built this way and new rows have to stay comparable with it. `total_minutes` is
-    the careful reading.
+    history was built this way and new rows have to stay comparable with it.
     """
     return {name: _number_by_layout(text, layouts) for name, layouts in _LAYOUTS.items()}
 
 
+def careful_play_time_parts(text: Column) -> dict[str, Column]:
+    """Like `play_time_parts`, but from `total_minutes`."""
+    minutes = F.zeroifnull(total_minutes(text))
+    return {
+        "days_played": quotient(minutes, UNIT_MINUTES["dia"]),
+        "hours_played": quotient(minutes % UNIT_MINUTES["dia"], UNIT_MINUTES["hora"]),
+        "minutes_played": minutes % UNIT_MINUTES["hora"],
+    }
+
+
 def total_minutes(text: Column) -> Column:
     """The sum of all 'number unit' terms in minutes, whatever their order, case and accents."""
     terms = F.concat(*(_minutes_of_terms(text, unit) for unit in UNIT_MINUTES))

@@ -40,7 +40,7 @@ def rates() -> dict[str, Column]:
         "wins_per_hour": F.try_divide("games_won", hours),
         "points_per_minute": F.try_divide("points", minutes),
         "kills_per_minute": F.try_divide("kills", minutes),
-        "dps": F.try_divide("dmg_done", minutes * 60),
+        "dps": F.try_divide("dmg_done", minutes * 60.0),
     }
 
 

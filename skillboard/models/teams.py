@@ -1,11 +1,10 @@
 """Tournament teams from a month's scored players."""
 
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import quotient
 from skillboard.models import exchanges
 from skillboard.operators.ranking import Ranking
 from skillboard.sources.scratch import checkpoint_measured
@@ -73,7 +72,7 @@ def _picks(players: DataFrame, team_size: int) -> DataFrame:
     turn = earlier_picks % team_count
     return (
         order.positions("pick_no")
-        .withColumn("round_no", (earlier_picks / team_count).cast("int") + 1)
+        .withColumn("round_no", quotient(earlier_picks, team_count).cast("int") + 1)
         .withColumn("team_no", F.when(round_no % 2 == 1, turn + 1).otherwise(team_count - turn))
     )
 
@@ -87,7 +86,7 @@ def _exchange_in_blocks(by_strength: Ranking, tolerance: float) -> tuple[DataFra
         by_strength.positions("place")
         .withColumn("block", pair_no % block_count)
         .groupBy("block")
-        .applyInPandas(partial(exchanges.even_out, tolerance=tolerance), _EXCHANGED),
+        .applyInPandas(lambda block: exchanges.even_out(block, tolerance), _EXCHANGED),
         open_pairs=F.count_if("was_open"),
     )
     return exchanged.drop("was_open"), measured["open_pairs"]

@@ -41,8 +41,7 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Repeating lookup rows would change the result of a {how} join.")
-    # Equal values of different types hash differently, so both sides use the types of `rows`.
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    fingerprint = _fingerprint(keys, rows, lookup)
     fits_one_slice = row_count is not None and row_count <= ROWS_PER_SLICE
     hot = {} if fits_one_slice else _slices_of_hot_keys(rows, fingerprint)
     if not hot:
@@ -67,11 +66,19 @@ def prune_to_keys(
     """
     if wanted_count > MAX_BROADCAST_ROWS:
         return large
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = _fingerprint(keys, large, wanted)
     fingerprints = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
     return large.join(fingerprints, fingerprint == F.col("_wanted"), "left_semi")
 
 
+def _fingerprint(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
+    """A hash of `keys` for both sides. Equal values of different types would hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise ValueError(f"The join keys {unlike} must have the same type on both sides.")
+    return F.xxhash64(*keys)
+
+
 def _slices_of_hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
     """Map the fingerprint of each hot key to its number of slices, hottest first."""
     sampled_per_slice = ROWS_PER_SLICE * SAMPLE_FRACTION

@@ -63,7 +63,7 @@ def _sites(points: DataFrame, label: str, axes: Sequence[str], wanted: int) -> D
 
 def _with_radius(sites: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """Add a `radius` that holds `k` other sites, and the finest `grid` with cells that wide."""
-    curve = Ranking(sites.withColumn("z", _z_order(axes)), F.struct("z", *axes))
+    curve = Ranking(sites.withColumn("_z_order", _z_order(axes)), F.struct("_z_order", *axes))
     reach, block_size = max(_CURVE_REACH, k), max(_CURVE_BLOCK, k + 1)
     # The last, short block joins the one before it, so that every block has enough sites.
     last_block = F.lit(curve.row_count // block_size - 1)

@@ -1,9 +1,11 @@
 """Typing raw rows, and telling which of them are news to the curated change log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillboard.functions.durations import play_time_parts
+from skillboard.functions.durations import careful_play_time_parts, play_time_parts
 from skillboard.functions.metrics import stored_ratios
 from skillboard.functions.numbers import grouped_integer, leading_integer, percentage
 from skillboard.operators.joins import prune_to_keys, skew_join
@@ -40,23 +42,24 @@ _GROUPED_COUNTS = {
 _BEFORE_ALL_DATES = 0
 
 
-def type_rows(raw: DataFrame, thousands_in_wins: bool = False) -> DataFrame:
-    """Turn all-text raw rows into rows of the curated schema.
+def type_rows(raw: DataFrame, carried: Sequence[str] = (), careful: bool = False) -> DataFrame:
+    """Turn all-text raw rows into the curated columns, followed by the `carried` ones.
 
-    The curated history reads '1.234' wins as 1, and by default new rows stay comparable with it.
-    `thousands_in_wins` reads them as 1234, for a table without such a history.
+    The curated history reads '1.234' wins as 1 and misreads unusual play times, and by default
+    new rows stay comparable with it. The `careful` reading gets both right.
     """
-    read_wins = grouped_integer if thousands_in_wins else leading_integer
+    read_wins = grouped_integer if careful else leading_integer
+    read_time = careful_play_time_parts if careful else play_time_parts
     columns = {
         "list_position": leading_integer(raw["list_position"]),
         "nickname": raw["cs_nick"],
         **{name: grouped_integer(raw[source]) for name, source in _GROUPED_COUNTS.items()},
         "games_won": read_wins(raw["games_won"]),
         "shot_acc_ratio": percentage(raw["accuaracy"]),
-        **play_time_parts(raw["time_played"]),
+        **read_time(raw["time_played"]),
         "fecha_proceso": raw["fecha_proceso"].cast("long"),
     }
-    return raw.withColumns(columns).withColumns(stored_ratios()).select(*CURATED.names)
+    return raw.withColumns(columns).withColumns(stored_ratios()).select(*CURATED.names, *carried)
 
 
 def new_snapshots(typed: DataFrame, curated: DataFrame, added: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import quotient
 from skillboard.functions.dates import month_at, month_index
 from skillboard.functions.metrics import RATES
 from skillboard.operators.ranking import Ranking, rank_columns
@@ -125,7 +126,7 @@ def player_percentiles(field: DataFrame, shares: Sequence[str] = tuple(PERCENTIL
 def skill_tiers(field: DataFrame, tiers: int = 10) -> DataFrame:
     """Split each month's scored players into equal tiers, 1 being the best, and describe them."""
     rows = scored(field).select("periodo", "score", "kda", "shot_acc_ratio", "play_minutes")
-    tier = (F.col("rows_ahead") * tiers / F.col("field_size")).cast("int") + 1
+    tier = quotient(F.col("rows_ahead") * tiers, F.col("field_size")).cast("int") + 1
     return (
         Ranking(rows, "score", ["periodo"])
         .standings()

@@ -9,7 +9,8 @@ from skillboard.functions.arithmetic import clamp
 from skillboard.functions.literals import look_up
 from skillboard.functions.metrics import skill_score
 from skillboard.operators.ranking import Ranking, rank_columns
-from skillboard.plans.monthly import scored
+from skillboard.plans.curation import type_rows
+from skillboard.plans.monthly import monthly_field, scored
 from skillboard.rules import SCORE_DIVISOR, SCORE_TERMS, STANDARD_WEIGHTS, ScoreWeights
 
 WEIGHT_SETS = {
@@ -89,3 +90,30 @@ def weight_sensitivity(
         for name, weights in weight_sets.items()
     )
     return rank_columns(rows, list(positions.values()), []).select(F.inline(F.array(*outcomes)))
+
+
+def misreading_impact(raw: DataFrame) -> DataFrame:
+    """Rank each month of raw rows by the standard and by the careful reading of their text.
+
+    A play time that is read too short inflates every rate. Position and score are null under a
+    reading by which the player does not qualify.
+    """
+    is_careful = F.col("is_careful")
+    standard, careful = (
+        monthly_field(type_rows(raw, careful=reading)).select(
+            "periodo", "nickname", "score", F.lit(reading).alias("is_careful")
+        )
+        for reading in (False, True)
+    )
+    figures = (
+        F.max(F.when(applies, F.col(figure))).alias(f"{reading}_{figure}")
+        for reading, applies in (("standard", ~is_careful), ("careful", is_careful))
+        for figure in ("position", "score")
+    )
+    return (
+        Ranking(standard.union(careful), "score", ["periodo", "is_careful"])
+        .positions()
+        .groupBy("periodo", "nickname")
+        .agg(*figures)
+        .withColumn("places_gained", F.col("standard_position") - F.col("careful_position"))
+    )

@@ -6,7 +6,7 @@ from skillboard.jobs.ingest import validate_raw
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.operators.grouping import distinct_dates
 from skillboard.operators.partitioning import spread
-from skillboard.plans import coverage, curated_quality, curation, raw_quality
+from skillboard.plans import coverage, curated_quality, curation, raw_quality, scoring
 from skillboard.sources.backup import backup_lines, good_rows
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES, CUR_PLAYERS, RAW_PLAYERS
 
@@ -26,6 +26,11 @@ def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.misread_values(RAW_PLAYERS.read(spark, data_dir))
 
 
+def misreading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each player's rank would move if misread values were corrected."""
+    return scoring.misreading_impact(RAW_PLAYERS.read(spark, data_dir))
+
+
 def batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which players are new, changed or gone from one raw batch to the next."""
     typed = curation.type_rows(RAW_PLAYERS.read(spark, data_dir))

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skillboard.models import dropout, scores, styles, suspects, teams
+from skillboard.operators.partitioning import spread
+from skillboard.plans import boards
+from skillboard.plans.listings import board_rows
 from skillboard.plans.monthly import monthly_field, scored_field
+from skillboard.plans.pages import read_pages
 from skillboard.plans.snapshots import in_months
 from skillboard.queries.defaults import CURRENT_MONTH
 from skillboard.rules import shift_month
-from skillboard.sources.inputs import CUR_PLAYERS
+from skillboard.sources.inputs import BOARD_PAGES, CUR_PLAYERS
+from skillboard.sources.scratch import checkpoint
 
 
 def team_snake_draft(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
@@ -32,6 +37,12 @@ def play_style_clusters(
     return styles.play_styles(scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
+def board_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the game servers by how good their typical player is, to allot tournament places."""
+    pages = checkpoint(read_pages(spread(BOARD_PAGES.read(spark, data_dir))))
+    return boards.board_strength(board_rows(pages))
+
+
 def score_weight_fit(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
     """Learn from the months before `month` which score weights best explain winning."""
     finished = in_months(CUR_PLAYERS.read(spark, data_dir), last=shift_month(month, -1))

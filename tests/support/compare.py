@@ -1,37 +1,10 @@
-"""Comparing Spark results with expected rows or with DuckDB, whatever the order of the rows."""
+"""Comparing results, whatever the order of their rows."""
 
 import math
-from collections.abc import Iterable
-from pathlib import Path
+from collections.abc import Iterable, Mapping
 
-import duckdb
 from pyspark.sql import DataFrame
 
-from skillboard.sources.inputs import ALL_INPUTS
-
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
-
-
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Open an in-process DuckDB with a view for each input table that `data_dir` has."""
-    connection = duckdb.connect()
-    for table in ALL_INPUTS:
-        path = Path(data_dir, f"{table.name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
-    return connection
-
-
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Check names, types and rows of `result` against a statement, and return the row count."""
-    expected = connection.sql(sql)
-    kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, kinds, strict=True))
-    rows = expected.fetchall()
-    assert_same_rows(result, rows)
-    return len(rows)
-
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Check that two results hold the same rows, repeats included, up to rounding noise."""
@@ -48,7 +21,9 @@ def _sorted(rows: DataFrame | Iterable) -> list[tuple]:
         inexact = [f"{value + 0.0:.8g}" if isinstance(value, float) else "" for value in row]
         return exact, inexact
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    values = (tuple(row.values() if isinstance(row, Mapping) else row) for row in rows)
+    return sorted(values, key=order)
 
 
 def _same_value(got: object, wanted: object) -> bool:
