@@ -1,4 +1,4 @@
-"""Arithmetic, logic and searching that the Column operators lack."""
+"""Arithmetic and logic that the Column operators lack."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -41,17 +41,3 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """`value`, moved to the nearer bound if it lies outside them. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array of at most `size` are less than `value`.
-
-    This is a binary search: it tries to step on by ever smaller powers of two.
-    """
-    steps = [1 << power for power in reversed(range(max(1, size.bit_length())))]
-
-    def step_on(below: Column, step: Column) -> Column:
-        further = below + step
-        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(below)
-
-    return F.aggregate(F.lit(steps), F.lit(0), step_on)

@@ -19,11 +19,6 @@ def try_day(digits: Column) -> Column:
     return F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
 
 
-def days_from_to(first: Column, last: Column) -> Column:
-    """The array of the dates `first` to `last`, both included."""
-    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
-
-
 def month_of(day: Column) -> Column:
     """The YYYYMM number of a date."""
     return F.year(day) * 100 + F.month(day)

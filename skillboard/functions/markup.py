@@ -16,7 +16,7 @@ PROTECTED_PLACEHOLDER = "[email\N{NO-BREAK SPACE}protected]"
 # The quantifiers are possessive, so that a long page can't exhaust the matcher's stack.
 # One piece of the inside of a tag; a quoted value may hold '>'.
 _PIECE = r"""(?:[^\s>"']++|\s++|"[^"]*+"|'[^']*+')"""
-_TAG_END = rf"{_PIECE}*+>"
+_TAG_END = r"""[^>"']*+(?:>|(?:[^>"']++|"[^"]*+"|'[^']*+')++>)"""
 _NAME_END = r"(?=[\s/>])"
 
 _TAG = rf"</?[a-zA-Z]{_TAG_END}"

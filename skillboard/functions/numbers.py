@@ -12,13 +12,15 @@ _LEADING_DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 def leading_integer(text: Column) -> Column:
     """The signed integer that `text` starts with, clamped to 64 bits: '5 m' gives 5."""
+    # Most texts are digits alone, and need no search.
+    plain = F.when(text.between("0", ":"), text.try_cast("long"))
     digits = F.regexp_extract(text, LEADING_INTEGER, 1)
     junk_or_too_large = (
         F.when(digits == "", 0)
         .when(digits.startswith("-"), LONG_MIN)
         .when(text.isNotNull(), LONG_MAX)
     )
-    return F.coalesce(digits.try_cast("long"), junk_or_too_large)
+    return F.coalesce(plain, digits.try_cast("long"), junk_or_too_large)
 
 
 def grouped_integer(text: Column) -> Column:

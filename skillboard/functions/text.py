@@ -45,9 +45,11 @@ def folded(text: Column) -> Column:
 
 def any_spelling(word: str) -> str:
     """A pattern for a lower-case ASCII word in any case, with composed or combining accents."""
-    spellings = {letter: letter + letter.upper() for letter in word}
+    spellings = dict.fromkeys(word, "")
     for accented in map(chr, _ACCENTED_RANGE):
         base = unicodedata.normalize("NFD", accented)[0].lower()
         if base in spellings:
             spellings[base] += accented
-    return "".join(rf"[{spellings[letter]}]\p{{Mn}}*+" for letter in word)
+    # A long class of letters is slow to search, so plain letters never get to it.
+    letters = (rf"(?i:{letter}|(?!\p{{ASCII}})[{spellings[letter]}])" for letter in word)
+    return r"\p{Mn}*+".join(letters)

@@ -3,15 +3,15 @@
 import logging
 import uuid
 from dataclasses import dataclass
+from enum import IntEnum, auto
 
 from pyspark.sql import functions as F
 
-from skillboard.jobs.curate import curate_backlog, curate_latest_batch, curated_dates
+from skillboard.jobs.curate import curate_backlog, curate_rows, curated_dates
 from skillboard.jobs.ingest import append_runs, extract_pages, restore_backups
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.publish import reload_final
 from skillboard.jobs.warehouse import Warehouse, loads_after, run_load
-from skillboard.operators.grouping import distinct_dates
 from skillboard.plans.leaderboard import final_rows
 from skillboard.rules import RankingRun
 from skillboard.sources.backup import write_backup
@@ -20,6 +20,14 @@ from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES
 logger = logging.getLogger(__name__)
 
 
+class Stage(IntEnum):
+    """The stages of a daily run, in order, each named after the table that it ends by writing."""
+
+    RAW = auto()
+    CURATED = auto()
+    FINAL = auto()
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """Takes the pages that landed for the run date `run.as_of` through to the final table.
@@ -40,13 +48,15 @@ class DailyRun:
     run: RankingRun
     include_last_page: bool = False
 
-    def execute(self) -> None:
-        """Do all stages that are not done yet."""
-        self.land()
-        self.curate()
-        self.publish()
+    def execute(self, stop_after: Stage = Stage.FINAL) -> None:
+        """Do the stages that are not done yet."""
+        self._land()
+        if stop_after >= Stage.CURATED:
+            self._curate()
+        if stop_after >= Stage.FINAL:
+            self._publish()
 
-    def land(self) -> None:
+    def _land(self) -> None:
         """Extract the day's batch, report the boards that fail, back it up and append it."""
         warehouse, spark = self.warehouse, self.warehouse.spark
         if warehouse.raw.has_load(self._load):
@@ -62,7 +72,7 @@ class DailyRun:
         warehouse.raw.append(batch, self._load)
         logger.info("Run of %s: the batch is backed up and in the raw table", self.run.as_of)
 
-    def curate(self) -> None:
+    def _curate(self) -> None:
         """Append the new or changed rows of the newest raw batch that this run can know of."""
         warehouse = self.warehouse
         if warehouse.curated.has_load(self._load):
@@ -70,11 +80,12 @@ class DailyRun:
         # A recovery or a rewrite may have stored the date under another load.
         if self.run.snapshot_date in curated_dates(warehouse, self.run.month):
             return
-        is_later = F.col("load").isin(loads_after(warehouse.raw, self.run.as_of))
-        curate_latest_batch(warehouse, warehouse.raw.read_with_load().where(~is_later), self._load)
+        raw = warehouse.raw
+        newest = raw.partitions(without=loads_after(raw, self.run.as_of))[-1:]
+        curate_rows(warehouse, raw.read().where(F.col("fecha_proceso").isin(newest)), self._load)
         logger.info("Run of %s: the batch is curated", self.run.as_of)
 
-    def publish(self) -> None:
+    def _publish(self) -> None:
         """Replace the final table, unless a later run has done so in the meantime."""
         warehouse = self.warehouse
         if warehouse.final.has_load(self._load) or loads_after(warehouse.final, self.run.as_of):
@@ -99,8 +110,8 @@ def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
     def fill_raw_table() -> None:
         warehouse.seed_raw(data_dir)
         restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
-        present = distinct_dates(warehouse.raw.read(), "fecha_proceso")
-        append_runs(warehouse, BOARD_PAGES.read(spark, data_dir), skip_dates=present)
+        fetches = BOARD_PAGES.read(spark, data_dir)
+        append_runs(warehouse, fetches, skip_dates=warehouse.raw.partitions())
 
     run_together(spark, fill_raw_table, lambda: warehouse.seed_curated(data_dir))
     curate_backlog(warehouse, warehouse.raw.read())

@@ -21,7 +21,7 @@ def greatest_row(
 
 
 def best_by(value: str, merit: str) -> Column:
-    """Aggregate: the `value` with the greatest `merit`, the least one on a tie; nulls don't count."""
+    """Aggregate: the `value` with the greatest `merit`, the least on a tie. Nulls are skipped."""
     complete = F.isnotnull(value) & F.isnotnull(merit)
     return F.min(F.when(complete, F.struct(F.negative(merit), value)))[value]
 

@@ -82,12 +82,14 @@ def _fingerprint(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Colu
 def _slices_of_hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
     """Map the fingerprint of each hot key to its number of slices, hottest first."""
     sampled_per_slice = ROWS_PER_SLICE * SAMPLE_FRACTION
-    hottest = (
+    (hottest,) = (
         rows.sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupBy(fingerprint.alias("fingerprint"))
         .count()
         .where(F.col("count") > sampled_per_slice)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
+        .agg(F.collect_list(F.struct("fingerprint", "count")))
+        .first()
     )
     return {key: min(MAX_SLICES, math.ceil(count / sampled_per_slice)) for key, count in hottest}

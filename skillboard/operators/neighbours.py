@@ -46,7 +46,8 @@ def nearest_neighbours(points: DataFrame, label: str, axes: Sequence[str], k: in
     return (
         skew_join(points, nearest, axes, row_count=point_count)
         .select(label, F.posexplode(F.slice(others, 1, k)).alias("index", "item"))
-        .select(label, (F.col("index") + 1).alias("neighbour_no"), "item.neighbour", "item.distance")
+        .withColumn("neighbour_no", F.col("index") + 1)
+        .select(label, "neighbour_no", "item.neighbour", "item.distance")
     )
 
 

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a few files to all cores, ahead of costly work on each row.
 
     A Parquet row group can't be split, so few files may keep only one or two cores busy. An input
-    with enough files or splits of its own, as every large one has, is not shuffled.
+    with enough files or splits of its own, as every large one has, is not shuffled. A stream has
+    no files yet, and is `judged_by` a batch scan of its folder.
     """
+    files = scan if judged_by is None else judged_by
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+    if files.rdd.getNumPartitions() > cores or len(files.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores)
 
 
 def sorted_by(rows: DataFrame, column: str) -> DataFrame:
     """Sort `rows` like `orderBy`, but let the rows of a common value span several tasks."""
-    return rows.withColumn("_origin", F.spark_partition_id()).sort(column, "_origin").drop("_origin")
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.orderBy(column, "_origin").drop("_origin")

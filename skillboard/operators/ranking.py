@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skillboard.functions.arithmetic import count_below
 from skillboard.operators import joins
+from skillboard.operators.search import with_count_below
 from skillboard.sources.scratch import checkpoint_measured
 
 ROWS_PER_RANGE = 100_000
 MIN_CUTS = 50
-MAX_CUTS = 16_000
+MAX_CUTS = 5_000
 _ONLY_GROUP = "_group"
 
 
@@ -25,6 +25,8 @@ class Ranking:
     null: these rows all tie and need no sorting, so they stay spread over many tasks. A key that
     many rows share is all but certain to be drawn. The draw never changes the result.
 
+    If a count shows that all rows together fit one range, nothing is cut.
+
     Args:
         rows: The rows to rank. They are computed once, right away, into a checkpoint.
         key: A column of an orderable type; a struct orders by several values.
@@ -48,26 +50,21 @@ class Ranking:
         saved, sizes = checkpoint_measured(
             rows if within else rows.withColumn(_ONLY_GROUP, F.lit(0)),
             row_count=F.count("*"),
-            groups=F.approx_count_distinct(F.xxhash64(*self._within)),
+            group_count=F.approx_count_distinct(F.xxhash64(*self._within)),
         )
         self.rows = saved.drop(_ONLY_GROUP)
         self.row_count: int = sizes["row_count"]
-
-        keyed = saved.withColumn("_key", F.col(key) if isinstance(key, str) else key)
-        cuts = _draw_cuts(keyed, self.row_count)
-        self._ranged = _with_range(keyed, cuts, -1 if descending else 2 * len(cuts) + 1)
-        self._range_count = sizes["groups"] * (2 * len(cuts) + 2)
+        self._group_count: int = sizes["group_count"]
+        self._keyed = saved.withColumn("_key", F.col(key) if isinstance(key, str) else key)
 
     def standings(self) -> DataFrame:
         """Add `rows_ahead`, `rows_tied` (the row itself included) and the group's `field_size`."""
-        all_tied = F.col("_range") % 2 != 0
-        sliced = self._ranged.withColumn("_piece", F.when(all_tied, F.spark_partition_id()))
-        in_range = self._window("_key", "_range", "_piece")
+        in_range = self._window("_key", "_range", "_tie_piece")
         peers = F.count("*").over(in_range.rangeBetween(Window.currentRow, Window.currentRow))
-        return self._join_ranges(sliced, self._ranges()).select(
+        return self._in_ranges().select(
             *self.rows.columns,
             (F.col("_before") + F.rank().over(in_range) - 1).alias("rows_ahead"),
-            F.when(all_tied, F.col("_size")).otherwise(peers).alias("rows_tied"),
+            F.nvl2("_tie_piece", "_size", peers).alias("rows_tied"),
             "field_size",
         )
 
@@ -82,7 +79,8 @@ class Ranking:
         before, size = F.col("_before"), F.col("_size")
         holds_middle = (before <= middle) & (middle < before + size)
         return (
-            self._join_ranges(self._ranged, self._ranges().where(holds_middle))
+            self._in_ranges()
+            .where(holds_middle)
             .groupBy(*self._within, "_key", "_before", "field_size")
             .agg(F.count("*").alias("_size"))
             .withColumn("_before", before + F.sum(size).over(self._window("_key")) - size)
@@ -91,25 +89,44 @@ class Ranking:
             .drop(_ONLY_GROUP)
         )
 
-    def _ranges(self) -> DataFrame:
-        """Return each range's `_size`, the rows `_before` it, and its group's `field_size`."""
+    def _in_ranges(self) -> DataFrame:
+        """Add each row's `_range`, its `_size`, the rows `_before` it and the `field_size`.
+
+        `_tie_piece` splits the ranges whose rows all tie, and is null in the others.
+        """
+        if self.row_count <= ROWS_PER_RANGE:
+            return self._in_one_range()
+        cuts = _draw_cuts(self._keyed, self.row_count)
+        ranged = _with_range(self._keyed, cuts, -1 if self._descending else 2 * len(cuts) + 1)
+        sizes, keys = self._range_sizes(ranged), [*self._within, "_range"]
+        if self._group_count * (2 * len(cuts) + 2) <= joins.MAX_BROADCAST_ROWS:
+            return ranged.join(F.broadcast(sizes), keys)
+        return joins.skew_join(ranged, sizes, keys)
+
+    def _in_one_range(self) -> DataFrame:
+        group_size = F.count("*").over(Window.partitionBy(*self._within))
+        return self._keyed.withColumns(
+            {
+                "_range": F.lit(0),
+                "_tie_piece": F.lit(None).cast("int"),
+                "_size": group_size,
+                "_before": F.lit(0).cast("long"),
+                "field_size": group_size,
+            }
+        )
+
+    def _range_sizes(self, ranged: DataFrame) -> DataFrame:
         in_group = self._window("_range")
         whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sizes = self._ranged.groupBy(*self._within, "_range").agg(F.count("*").alias("_size"))
+        sizes = ranged.groupBy(*self._within, "_range").agg(F.count("*").alias("_size"))
         return sizes.select(
             "*",
             (F.sum("_size").over(in_group) - F.col("_size")).alias("_before"),
             F.sum("_size").over(whole_group).alias("field_size"),
         )
 
-    def _join_ranges(self, rows: DataFrame, ranges: DataFrame) -> DataFrame:
-        keys = [*self._within, "_range"]
-        if self._range_count <= joins.MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(ranges), keys)
-        return joins.skew_join(rows, ranges, keys)
-
     def _window(self, order: str, *subgroups: str) -> WindowSpec:
-        direction = F.desc if self._descending else F.asc
+        direction = F.desc_nulls_last if self._descending else F.asc_nulls_last
         return Window.partitionBy(*subgroups, *self._within).orderBy(direction(order))
 
 
@@ -158,7 +175,7 @@ def _with_range(keyed: DataFrame, cuts: list[str], null_range: int) -> DataFrame
     key, below = F.col("_key"), F.col("_below")
     on_cut = F.get(ascending, below).eqNullSafe(key).cast("int")
     return (
-        keyed.withColumn("_below", count_below(ascending, len(cuts), key))
+        with_count_below(keyed, "_below", key, ascending, len(cuts))
         .withColumn("_range", F.when(key.isNull(), null_range).otherwise(2 * below + on_cut))
-        .drop("_below")
+        .withColumn("_tie_piece", F.when(F.col("_range") % 2 != 0, F.spark_partition_id()))
     )

@@ -32,7 +32,7 @@ def batch_calendar(
         .groupBy("snapshot_date")
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )
-    all_days = dates.days_from_to(F.min("snapshot_date"), F.max("snapshot_date"))
+    all_days = F.sequence(F.min("snapshot_date"), F.max("snapshot_date"))
     stage = (
         F.when(F.col("cur_rows") > 0, "curated")
         .when(F.col("raw_rows") > 0, "raw")

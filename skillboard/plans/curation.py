@@ -53,16 +53,24 @@ def type_rows(raw: DataFrame, carried: Sequence[str] = (), careful: bool = False
     columns = {
         "list_position": leading_integer(raw["list_position"]),
         "nickname": raw["cs_nick"],
-        **{name: grouped_integer(raw[source]) for name, source in _GROUPED_COUNTS.items()},
+        **{name: F.get("counts", index) for index, name in enumerate(_GROUPED_COUNTS)},
         "games_won": read_wins(raw["games_won"]),
         "shot_acc_ratio": percentage(raw["accuaracy"]),
         **read_time(raw["time_played"]),
         "fecha_proceso": raw["fecha_proceso"].cast("long"),
     }
-    return raw.withColumns(columns).withColumns(stored_ratios()).select(*CURATED.names, *carried)
+    return (
+        # One reader for all counts. A copy for each would make a method too large to be compiled.
+        raw.withColumn("counts", F.transform(F.array(*_GROUPED_COUNTS.values()), grouped_integer))
+        .withColumns(columns)
+        .withColumns(stored_ratios())
+        .select(*CURATED.names, *carried)
+    )
 
 
-def new_snapshots(typed: DataFrame, curated: DataFrame, added: DataFrame | None = None) -> DataFrame:
+def new_snapshots(
+    typed: DataFrame, curated: DataFrame, added: DataFrame | None = None
+) -> DataFrame:
     """Keep the typed rows that curating their dates one by one, oldest first, would add.
 
     A row goes if its change key is in `curated`, on any date, or in a row of an earlier date in

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillboard.functions.arithmetic import count_below
 from skillboard.functions.dates import to_day
 from skillboard.functions.literals import constant
+from skillboard.operators.search import with_count_below
 from skillboard.plans.monthly import scored, scored_field
 from skillboard.plans.snapshots import daily_snapshots, in_months, named, with_period, with_scores
 
@@ -72,12 +72,13 @@ def estimated_positions(snapshots: DataFrame, month: int) -> DataFrame:
     # With the sign turned, the ascending quantiles run from the best score to the worst.
     weakness = -F.col("score")
     midpoints = [(step + 0.5) / _POSITION_STEPS for step in range(_POSITION_STEPS)]
-    field_size, ladder = (
+    field_size, quantiles = (
         scored_field(snapshots, month).agg(F.count("*"), _quantiles(weakness, midpoints)).first()
     )
-    steps_ahead = count_below(constant(ladder or [], "array<double>"), _POSITION_STEPS, weakness)
-    players_ahead = F.rint(steps_ahead * (field_size / _POSITION_STEPS)).cast("long")
-    return scored(with_scores(daily_snapshots(in_months(snapshots, month, month)))).select(
+    ladder = constant(quantiles or [], "array<double>")
+    days = scored(with_scores(daily_snapshots(in_months(snapshots, month, month))))
+    players_ahead = F.rint(F.col("steps_ahead") * (field_size / _POSITION_STEPS)).cast("long")
+    return with_count_below(days, "steps_ahead", weakness, ladder, _POSITION_STEPS).select(
         "nickname",
         "fecha_proceso",
         "score",

@@ -48,27 +48,24 @@ def monthly_history(snapshots: DataFrame, run: RankingRun) -> DataFrame:
 
 def current_leaderboard(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Rank the qualified players by skill score, with every row of their latest date."""
-    latest = _latest_rows(snapshots, _ranked_players(snapshots, run), run)
-    return rank_snapshots(latest, run.weights)
+    return rank_snapshots(_latest_scores(snapshots, _ranked_players(snapshots, run), run))
 
 
 def final_rows(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     """Return the leaderboard with each player's average hours and history beside it."""
     players = _with_history(_ranked_players(snapshots, run), snapshots, run)
-    latest = _latest_rows(snapshots, players, run)
-    return rank_snapshots(latest, run.weights, carried=[AVERAGE_HOURS, *HISTORY_COLUMNS])
+    latest = _latest_scores(snapshots, players, run)
+    return rank_snapshots(latest, carried=[AVERAGE_HOURS, *HISTORY_COLUMNS])
 
 
-def rank_snapshots(
-    snapshots: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS, carried: Sequence[str] = ()
-) -> DataFrame:
-    """Turn chosen snapshots into leaderboard rows, ranked by their unrounded score."""
-    scored = with_scores(snapshots, weights).select(
+def rank_snapshots(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Turn chosen rows of `with_scores` into leaderboard rows, ranked by their unrounded score."""
+    shown = scored.select(
         _published_name(),
         *(F.round(metric, 2).alias(name) for name, metric in _SHOWN_METRICS.items()),
         *("kda", "score", "fecha_proceso", *carried),
     )
-    ranking = Ranking(scored, "score")
+    ranking = Ranking(shown, "score")
     newest_date = ranking.rows.agg(F.max("fecha_proceso")).scalar()
     return (
         ranking.positions()
@@ -144,9 +141,11 @@ def _ranked_players(snapshots: DataFrame, run: RankingRun) -> DataFrame:
     )
 
 
-def _latest_rows(snapshots: DataFrame, players: DataFrame, run: RankingRun) -> DataFrame:
-    recent = named(in_months(snapshots, first=run.month))
-    return skew_join(recent, players.withColumnRenamed("latest_date", "fecha_proceso"), _PLAYER_DAY)
+def _latest_scores(snapshots: DataFrame, players: DataFrame, run: RankingRun) -> DataFrame:
+    """Join each of `players` with the metrics of all rows of their latest date."""
+    recent = with_scores(named(in_months(snapshots, first=run.month)), run.weights)
+    scores = recent.select(*_PLAYER_DAY, *_SHOWN_METRICS.values(), "kda", "score")
+    return skew_join(scores, players.withColumnRenamed("latest_date", "fecha_proceso"), _PLAYER_DAY)
 
 
 def _with_history(players: DataFrame, snapshots: DataFrame, run: RankingRun) -> DataFrame:

@@ -85,12 +85,13 @@ def page_manifest(
 
 def _needed_pages(pages: DataFrame, include_last_page: bool) -> DataFrame:
     last_page = F.greatest(_last_needed_page(include_last_page), F.lit(1))
+    block_starts = F.sequence(F.lit(1), last_page, F.lit(PAGES_PER_BLOCK))
     start = F.col("block_start")
     block_end = start + F.least(last_page - start, F.lit(PAGES_PER_BLOCK - 1))
     return (
         pages.groupBy(*LISTING_KEY)
         .agg(F.max("page_count").alias("page_count"))
-        .withColumn("block_start", F.explode(F.sequence(F.lit(1), last_page, F.lit(PAGES_PER_BLOCK))))
+        .withColumn("block_start", F.explode(block_starts))
         .repartition(*LISTING_KEY, "block_start")
         .withColumn("page_no", F.explode(F.sequence(start, block_end)))
     )

@@ -111,7 +111,7 @@ def _raw_cells(cells: Column) -> Column:
 
 
 def _nickname(cell: Column, text: Column) -> Column:
-    """The cell's `text`; with a link, what the link hides and then the text without its stand-in."""
+    """The cell's `text`. What a link hides comes first, and its stand-in is removed."""
     revealed = F.concat(
         markup.reveal_protected(_encoded(cell)),
         F.replace(text, F.lit(markup.PROTECTED_PLACEHOLDER)),

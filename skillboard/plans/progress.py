@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillboard.functions.dates import days_from_to, to_day
+from skillboard.functions.dates import to_day
 from skillboard.functions.metrics import play_minutes
 from skillboard.operators.grouping import best_by
 from skillboard.operators.ranking import Ranking
@@ -48,7 +48,7 @@ def daily_points_boards(snapshots: DataFrame) -> DataFrame:
         player_versions(snapshots)
         .withColumn("valid_to", F.least("valid_to", last_day))
         .select(
-            F.explode(days_from_to(F.col("valid_from"), F.col("valid_to"))).alias("snapshot_date"),
+            F.explode(F.sequence("valid_from", "valid_to")).alias("snapshot_date"),
             "nickname",
             F.col("valid_from").alias("source_date"),
             *_VERSIONED,
@@ -89,7 +89,8 @@ def rolling_form(gains: DataFrame) -> DataFrame:
         F.try_sum(F.zeroifnull(f"{name}_gain")).over(week).alias(f"{name}_7d")
         for name in ("kills", "assists", "deaths", "minutes")
     )
-    kills, deaths, minutes = F.col("kills_7d").cast("double"), F.col("deaths_7d"), F.col("minutes_7d")
+    kills = F.col("kills_7d").cast("double")
+    deaths, minutes = F.col("deaths_7d"), F.col("minutes_7d")
     return gains.select(
         "nickname", "fecha_proceso", F.count("*").over(week).alias("snapshots_7d"), *sums
     ).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillboard.jobs import curate, ingest
-from skillboard.jobs.daily import DailyRun, recover
+from skillboard.jobs.daily import DailyRun, Stage, recover
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.operators.grouping import distinct_dates
@@ -39,15 +39,9 @@ def daily_run_restart(
 ) -> DataFrame:
     """Stop and resume two daily runs, repeat the last, and count what each store then holds."""
     warehouse = Warehouse.fresh(spark)
-    stops_after_landing = DailyRun(warehouse, data_dir, first)
-    stops_after_landing.land()
-    stops_after_landing.execute()
-
-    stops_after_curating = DailyRun(warehouse, data_dir, second)
-    stops_after_curating.land()
-    stops_after_curating.curate()
-    stops_after_curating.execute()
-
+    for run, last_stage in ((first, Stage.RAW), (second, Stage.CURATED)):
+        DailyRun(warehouse, data_dir, run).execute(stop_after=last_stage)
+        DailyRun(warehouse, data_dir, run).execute()
     DailyRun(warehouse, data_dir, second).execute()
     return warehouse.inventory()
 

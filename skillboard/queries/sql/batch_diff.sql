@@ -4,7 +4,8 @@ WITH typed AS (FROM {{typed_raw_rows}}), steps AS (
     GROUP BY fecha_proceso
     QUALIFY previous_date IS NOT NULL
 ), states AS (
-    SELECT DISTINCT fecha_proceso AS day, nickname, [points, kills, assists, deaths]::VARCHAR AS state
+    SELECT DISTINCT fecha_proceso AS day, nickname,
+        [points, kills, assists, deaths]::VARCHAR AS state
     FROM typed
     WHERE nickname IS NOT NULL
 )

@@ -11,8 +11,8 @@ WITH fetches AS (FROM {{judged_fetches}}), runs AS (
     FROM runs
 )
 SELECT board, run_date, page_no, page_count,
-    'https://ranks.example/boards/' || board || '/' || if(page_no > 1, 'page/' || page_no || '/', '')
-        AS url,
+    'https://ranks.example/boards/' || board || '/'
+        || if(page_no > 1, 'page/' || page_no || '/', '') AS url,
     count(fetch_id) AS attempts,
     CASE bool_or(usable) WHEN true THEN 'landed' WHEN false THEN 'broken' ELSE 'missing' END
         AS page_state

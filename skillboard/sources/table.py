@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,6 +60,19 @@ class Table:
         """Tell whether this load is part of the table now."""
         return self._folder.has(f"version={self.version()}/load={name}")
 
+    def partitions(self, without: Collection[str] = ()) -> list[str]:
+        """Return the sorted values of the partition column, from folder names alone.
+
+        The loads in `without` are passed over.
+        """
+        (column,), version = self._partition_by, self.version()
+        found = (
+            self._folder.partition_values(f"version={version}/load={load}/{column}")
+            for load in self.loads()
+            if load not in without
+        )
+        return sorted(set().union(*found))
+
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add `rows` and leave the stored rows untouched; a named load happens only once."""
         name = _load_name(name)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.operators.grouping import greatest_row
+from skillboard.operators.partitioning import spread
 from skillboard.schemas import LONG, schema
 from skillboard.sources.inputs import Input
 from skillboard.sources.table import Table
@@ -21,10 +22,16 @@ class StreamJob(ABC):
 
     After a stop Spark runs the unfinished micro-batch again. Each write is a load named after
     the batch, so a write that had succeeded does not happen twice.
+
+    Attributes:
+        name: The name of the job's table and of its folder of offsets.
+        source: The input table whose files arrive.
+        has_large_rows: Whether a row is a whole page or file, and few of them are much work.
     """
 
     name: ClassVar[str]
     source: ClassVar[Input]
+    has_large_rows: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -49,7 +56,10 @@ class StreamJob(ABC):
         self, data_dir: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Handle the files that landed since the last run; with `every` ('1 minute'), go on."""
-        arrivals = self.source.stream(self.warehouse.spark, data_dir, files_per_batch)
+        spark = self.warehouse.spark
+        arrivals = self.source.stream(spark, data_dir, files_per_batch)
+        if self.has_large_rows:
+            arrivals = spread(arrivals, judged_by=self.source.read(spark, data_dir))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(arrivals)

@@ -7,7 +7,6 @@ from pyspark.sql.types import ArrayType
 from skillboard.functions.dates import snapshot_stamp
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.warehouse import Warehouse
-from skillboard.operators.partitioning import spread
 from skillboard.plans.pages import HTTP_OK, PAGE_KEY, player_rows, ranking_table, read_pages
 from skillboard.schemas import DATE, INT, LONG, PAGE, RAW_CELLS, TEXT, TIMESTAMP, schema
 from skillboard.sources.backup import backup_lines, bad_lines, file_date, good_rows
@@ -25,6 +24,7 @@ class PageExtractStream(StreamJob):
 
     name = "page_rows"
     source = BOARD_PAGES
+    has_large_rows = True
     _STORED = schema(PAGE, fetched_at=TIMESTAMP, fetch_id=LONG, players=ArrayType(ArrayType(TEXT)))
 
     def __init__(self, warehouse: Warehouse):
@@ -32,7 +32,7 @@ class PageExtractStream(StreamJob):
         self.sink = KeyedSink(warehouse.table(self.name, self._STORED), PAGE_KEY)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        pages = read_pages(spread(batch)).where(F.isnotnull("fetch_id"))
+        pages = read_pages(batch).where(F.isnotnull("fetch_id"))
         self.sink.upsert(pages.select(*self._STORED.names), self.load_name(batch_no))
 
     def result(self) -> DataFrame:
@@ -46,6 +46,7 @@ class FetchHealthStream(AggregateJob):
 
     name = "fetch_health"
     source = BOARD_PAGES
+    has_large_rows = True
     key = schema(board=TEXT, fetch_date=DATE, fetch_hour=INT)
     figures = schema(fetches=LONG, failed=LONG, broken=LONG, late=LONG, first_page_failures=LONG)
 
@@ -72,6 +73,7 @@ class BackupIngestStream(StreamJob):
 
     name = "backup_ledger"
     source = BACKUP_FILES
+    has_large_rows = True
     _LEDGER = schema(
         file_path=TEXT, file_date=TEXT, good_lines=LONG, bad_lines=LONG, file_state=TEXT
     )
@@ -84,7 +86,7 @@ class BackupIngestStream(StreamJob):
         load = self.load_name(batch_no)
         if self.ledger.has_load(load):
             return
-        files = spread(batch)
+        files = batch
         if self.ledger.loads():
             files = files.join(self.ledger.read(), "file_path", "left_anti")
         lines = checkpoint(backup_lines(files))

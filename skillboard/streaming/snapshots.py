@@ -14,7 +14,7 @@ from skillboard.plans.curation import (
     without_later_sightings,
 )
 from skillboard.plans.leaderboard import rank_snapshots
-from skillboard.plans.snapshots import in_months, named, with_period
+from skillboard.plans.snapshots import in_months, named, with_period, with_scores
 from skillboard.rules import MIN_HOURS, RankingRun
 from skillboard.schemas import (
     CURATED,
@@ -113,7 +113,7 @@ class LeaderboardStream(StreamJob):
             self.latest.replace(newest, load)
         if not self.board.has_load(load):
             qualified = self.latest.read().where(F.col("month_hours") >= self.run.min_hours)
-            self.board.replace(rank_snapshots(qualified, self.run.weights), load)
+            self.board.replace(rank_snapshots(with_scores(qualified, self.run.weights)), load)
 
     def result(self) -> DataFrame:
         return self.board.read()

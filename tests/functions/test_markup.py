@@ -19,8 +19,9 @@ def test_cell_text_has_no_tags_and_no_white_space_at_its_ends(spark):
 
 def test_entities_are_decoded_once_as_html_defines(spark):
     entities = ["&amp;lt;", "&iacute;", "&commat;", "&apos;", "&amp", "&nosuch;", "&", "&#;"]
-    numbers = ["&#039;", "&#xED;", "&#X1f3af;", "&#237", "&#150;", "&#0;", "&#xD800;", f"&#{9**20};"]
-    expected = {f"[{entity}]": unescape(f"[{entity}]") for entity in entities + numbers}
+    numbers = ["&#039;", "&#xED;", "&#X1f3af;", "&#237", "&#150;"]
+    invalid = ["&#0;", "&#xD800;", f"&#{9**20};"]
+    expected = {f"[{entity}]": unescape(f"[{entity}]") for entity in entities + numbers + invalid}
     assert evaluate(spark, markup.cell_text, expected) == expected
 
 

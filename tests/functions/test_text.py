@@ -1,6 +1,6 @@
 """Unicode-aware text cleaning."""
 
-import unicodedata
+from unicodedata import normalize
 
 from skillboard.functions.text import folded, matches, strip
 from tests.support.odd_data import ODD_NICKNAMES
@@ -9,7 +9,7 @@ from tests.support.spark import evaluate
 
 def test_folding_agrees_with_python(spark):
     names = [*filter(None, ODD_NICKNAMES), "İI", "ﬁ½", "a\N{IDEOGRAPHIC SPACE}b", "´"]
-    expected = {name: "".join(unicodedata.normalize("NFKC", name).lower().split()) for name in names}
+    expected = {name: "".join(normalize("NFKC", name).lower().split()) for name in names}
     assert evaluate(spark, folded, [*names, None]) == expected | {None: None}
 
 

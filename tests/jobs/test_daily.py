@@ -9,7 +9,7 @@ import pytest
 
 from skillboard.jobs import daily
 from skillboard.jobs.curate import rewrite_without_copies
-from skillboard.jobs.daily import DailyRun, recover
+from skillboard.jobs.daily import DailyRun, Stage, recover
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.rules import RankingRun
 from skillboard.sources.backup import read_backup
@@ -104,7 +104,7 @@ def test_a_finished_run_is_recognized_after_the_curated_table_was_rewritten(ware
 
 
 def test_a_run_resumed_after_the_next_one_curates_its_own_batch_only(warehouse, inputs):
-    DailyRun(warehouse, inputs, YESTERDAY).land()
+    DailyRun(warehouse, inputs, YESTERDAY).execute(stop_after=Stage.RAW)
     DailyRun(warehouse, inputs, TODAY).execute()
     DailyRun(warehouse, inputs, YESTERDAY).execute()
     added = [(name, day) for name in ("bea", None) for day in (20250326, 20250327)]

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from skillboard.operators import ranking
 from skillboard.operators.ranking import Ranking, rank_columns
 from tests.support.compare import assert_same_rows
 from tests.support.spark import frame, largest_task_share
@@ -14,9 +15,11 @@ from tests.support.spark import frame, largest_task_share
 ODD_SCORES = (None, 0.0, -0.0, 5.0, math.inf, -math.inf, 5e-324, 0.1 + 0.2, 0.3)
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
+@pytest.fixture(params=["one range", "broadcast ranges", "joined ranges"])
+def any_size(request, monkeypatch):
+    if request.param == "broadcast ranges":
+        monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 10)
+    elif request.param == "joined ranges":
         request.getfixturevalue("as_if_large")
 
 
@@ -31,7 +34,7 @@ def scores() -> list[tuple]:
 
 
 @pytest.mark.parametrize("descending", [True, False])
-def test_standings_count_the_rows_ahead_and_tied(spark, scores, either_size, descending):
+def test_standings_count_the_rows_ahead_and_tied(spark, scores, any_size, descending):
     def order(score):
         return (1, 0) if score is None else (0, -score if descending else score)
 
@@ -47,7 +50,7 @@ def test_standings_count_the_rows_ahead_and_tied(spark, scores, either_size, des
 
 
 @pytest.mark.parametrize("descending", [True, False])
-def test_the_median_is_the_lower_middle_value(spark, scores, either_size, descending):
+def test_the_median_is_the_lower_middle_value(spark, scores, any_size, descending):
     known = [row for row in scores if row[2] is not None]
     expected = {
         group: statistics.median_low(score for _, other, score in known if other == group)
@@ -57,7 +60,7 @@ def test_the_median_is_the_lower_middle_value(spark, scores, either_size, descen
     assert_same_rows(Ranking(rows, "score", ["league"], descending).medians(), expected.items())
 
 
-def test_a_struct_key_orders_text_by_code_point(spark, either_size):
+def test_a_struct_key_orders_text_by_code_point(spark, any_size):
     names = ["", '"', "B", "\\", "a", "é", "\N{REPLACEMENT CHARACTER}", "\N{DIRECT HIT}"]
     ordered = [(tier, name) for tier in range(3) for name in names]
     rows = frame(spark, reversed(ordered), "tier int, name string")

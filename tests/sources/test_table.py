@@ -29,6 +29,12 @@ def test_appends_match_columns_by_name_and_keep_repeats(spark, table):
     assert_same_rows(table.read(), [("007", 1), ("007", 1), ("008", 2)])
 
 
+def test_partitions_are_known_without_reading_rows(spark, table):
+    table.append(frame(spark, [("008", 2), ("007", 3)], COLUMNS), "second")
+    assert table.partitions() == ["007", "008"]
+    assert table.partitions(without=["second"]) == ["007"]
+
+
 def test_a_named_load_happens_once(spark, table):
     reopened = Table(spark, table.path, COLUMNS, ["day"])
     reopened.append(frame(spark, [("009", 9)], COLUMNS), "first")

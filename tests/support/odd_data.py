@@ -21,8 +21,8 @@ from tests.support.rows import (
 
 ODD_NICKNAMES = (
     *(None, "", " ", "NULL", "007", "7", "ana", "Ana", " ana", "a n a", "ａｎａ", "ΟΔΟΣ", "οδος"),
-    *("José", "José", "Jose", "a|b", '"q"', "back\\", "<b>x", "R&D", "&amp;", "#1", "it's"),
-    *("me@home", "\N{DIRECT HIT}", "\N{REPLACEMENT CHARACTER}", "long" * 480),
+    *("José", "Jose\u0301", "Jose", "a|b", '"q"', "back\\", "<b>x", "R&D", "&amp;"),
+    *("#1", "it's", "me@home", "\N{DIRECT HIT}", "\N{REPLACEMENT CHARACTER}", "long" * 480),
 )
 ODD_NUMBERS = (
     *(None, "", "-", "s/d", "1,234", "1 234", " 12", "12 ", "\t7", "+5", "-1.500", "1.2.3", "0"),
@@ -35,7 +35,7 @@ ODD_PERCENTAGES = (
 ODD_PLAY_TIMES = (
     *(None, "", "30 segundos", "100 días, 2 horas y 1 minuto", "3 días, 15 minutos", "5 minutos"),
     *("1 día y 3 horas", "1 día y 30 minutos", "2 semanas, 1 día y 4 horas", "2 DÍAS y 3 HORAS"),
-    *("2 dias, 3 horas", "2 días", "4\xa0horas y\xa059\xa0minutos", "2 days, 3 hours"),
+    *("2 dias, 3 horas", "2 di\u0301as", "4\xa0horas y\xa059\xa0minutos", "2 days, 3 hours"),
     *("-3 horas", "1 día 6 horas 40 minutos", "4 horas y 59 minutos", "13 horas", "hoy, y minutos"),
 )
 
@@ -174,6 +174,6 @@ def _backup_file(random: Random, number: int) -> dict:
         line = backup_line(_raw_row(random, _sometimes(random, day, (20200101,), 0.03)))
         damaged = ("", BACKUP_HEADER, line[:-12], f"{line}|", f'"{line}', " ")
         lines.append(_sometimes(random, line, damaged, 0.08))
-    text = random.choice(("", "﻿")) + random.choice(("\n", "\r\n", "\r")).join(lines)
+    text = random.choice(("", "\ufeff")) + random.choice(("\n", "\r\n", "\r")).join(lines)
     ending = _sometimes(random, ".csv", (" (copia).csv", ".csv.bak"), 0.15)
     return backup_file(f"b{number}/players_{day}{ending}", _sometimes(random, text, (None, "")))

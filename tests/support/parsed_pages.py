@@ -65,7 +65,9 @@ class Page(HTMLParser):
 
     @property
     def players(self) -> list[tuple]:
-        return [(row[1].nickname, *(cell.text.strip() for cell in row[2:13])) for row in self.full_rows]
+        return [
+            (row[1].nickname, *(cell.text.strip() for cell in row[2:13])) for row in self.full_rows
+        ]
 
     @property
     def stamp(self) -> str:
