@@ -1,17 +1,16 @@
 """The daily run from landed pages to the final table, and the recovery after an outage."""
 
 import logging
-import uuid
 from dataclasses import dataclass
 from enum import IntEnum, auto
 
 from pyspark.sql import functions as F
 
 from skillboard.jobs.curate import curate_backlog, curate_rows, curated_dates
-from skillboard.jobs.ingest import append_runs, extract_pages, restore_backups
+from skillboard.jobs.ingest import append_missed_runs, extract_pages, restore_backups
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.publish import reload_final
-from skillboard.jobs.warehouse import Warehouse, loads_after, run_load
+from skillboard.jobs.warehouse import Warehouse, extra_run_load, loads_after, run_load
 from skillboard.plans.leaderboard import final_rows
 from skillboard.rules import RankingRun
 from skillboard.sources.backup import write_backup
@@ -109,12 +108,11 @@ def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
 
     def fill_raw_table() -> None:
         warehouse.seed_raw(data_dir)
-        restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
-        fetches = BOARD_PAGES.read(spark, data_dir)
-        append_runs(warehouse, fetches, skip_dates=warehouse.raw.partitions())
+        if BACKUP_FILES.exists(spark, data_dir):
+            restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
+        append_missed_runs(warehouse, BOARD_PAGES.read(spark, data_dir))
 
     run_together(spark, fill_raw_table, lambda: warehouse.seed_curated(data_dir))
     curate_backlog(warehouse, warehouse.raw.read())
-    # A name of its own, so that it replaces what the daily run of the same date has published.
-    load = f"{run_load(run.as_of)}-recovery-{uuid.uuid4().hex}"
+    load = extra_run_load(run.as_of)
     reload_final(warehouse, final_rows(warehouse.curated.read(), run), load)

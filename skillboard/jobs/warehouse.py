@@ -1,6 +1,7 @@
 """The tables that the jobs keep under one output folder."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, reduce
@@ -26,6 +27,11 @@ def run_load(run_date: date) -> str:
     return f"run-{run_date}"
 
 
+def extra_run_load(run_date: date) -> str:
+    """Name a further load for a run date, which is written whether or not that run is done."""
+    return f"{run_load(run_date)}-{uuid.uuid4().hex}"
+
+
 def loads_after(table: Table, run_date: date) -> list[str]:
     """Return the table's loads that were written for a later run than that of `run_date`."""
     dated = (re.match(r"run-(\d{4}-\d\d-\d\d)", load) for load in table.loads())

@@ -71,6 +71,7 @@ def monthly_leaderboards(field: DataFrame) -> DataFrame:
 def rank_movers(field: DataFrame) -> DataFrame:
     """Show who climbed, fell, entered or left, compared with the calendar month before."""
     ranking = Ranking(field.select(*_PLAYER_MONTH, "score"), "score", ["periodo"])
+    # The calendar bounds these, so they can be broadcast.
     ranked_months = ranking.rows.select("periodo").distinct()
     ranked_in, position = F.col("ranked_in"), F.col("position")
     is_own_month = F.col("periodo") == ranked_in

@@ -25,7 +25,11 @@ from skillboard.sources.scratch import checkpoint
 
 
 def daily_run(spark: SparkSession, data_dir: str, run: RankingRun = LATEST_PAGES_RUN) -> DataFrame:
-    """Run one day from its landed pages to the final table, and return that table."""
+    """Run one day from its landed pages to the final table, and return that table.
+
+    The day's batch is backed up, appended to the raw table and curated; older raw batches are left
+    as they are. `jobs.daily.DailyRun` does the same in a warehouse of your choice.
+    """
     warehouse = Warehouse.fresh(spark)
     DailyRun(warehouse, data_dir, run).execute()
     return warehouse.final.read()
@@ -37,7 +41,10 @@ def daily_run_restart(
     first: RankingRun = PREVIOUS_PAGES_RUN,
     second: RankingRun = LATEST_PAGES_RUN,
 ) -> DataFrame:
-    """Stop and resume two daily runs, repeat the last, and count what each store then holds."""
+    """Stop and resume two daily runs, repeat the last, and count what each store then holds.
+
+    This rehearses a failure: the counts by store and date must be those of two undisturbed runs.
+    """
     warehouse = Warehouse.fresh(spark)
     for run, last_stage in ((first, Stage.RAW), (second, Stage.CURATED)):
         DailyRun(warehouse, data_dir, run).execute(stop_after=last_stage)
@@ -49,30 +56,50 @@ def daily_run_restart(
 def outage_recovery(
     spark: SparkSession, data_dir: str, run: RankingRun = LATEST_PAGES_RUN
 ) -> DataFrame:
-    """Recover missed days from backups and landed pages, and return the rebuilt final table."""
+    """Recover missed days from backups and landed pages, and return the rebuilt final table.
+
+    A date is taken from the raw table if it is there, else from backup files, else from pages. All
+    raw dates are then curated.
+    """
     warehouse = Warehouse.fresh(spark)
     recover(warehouse, data_dir, run)
     return warehouse.final.read()
 
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that each run needs, and show which are missing or broken."""
+    """List the pages that each run needs, and show which are missing or broken.
+
+    One row per board, run date and needed page. A board's first page announces the page count, and
+    the last page is not needed. First pages that failed are also logged.
+    """
     statuses = checkpoint(pages.page_statuses(spread(BOARD_PAGES.read(spark, data_dir))))
     return ingest.check_pages(Warehouse.fresh(spark), statuses).drop("last_status")
 
 
 def extract_board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn landed pages into all-text raw rows with a running position and the snapshot date."""
+    """Turn landed pages into all-text raw rows with a running position and the snapshot date.
+
+    Each needed page gives the rows of its latest usable fetch: one with status 200 and a ranking
+    table that is not cut off. Positions count from 1 for each board and run.
+    """
     return ingest.extract_pages(Warehouse.fresh(spark), BOARD_PAGES.read(spark, data_dir))
 
 
 def decode_protected_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the nicknames that the site hides in links, and show those beyond recovery."""
+    """Recover the nicknames that the site hides in links, and show those beyond recovery.
+
+    One row per nickname cell with a link, in every usable fetch. The name is null if the link has
+    no valid hex code.
+    """
     return pages.protected_names(spread(BOARD_PAGES.read(spark, data_dir)))
 
 
 def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every run's batch to the raw table, and count what it then holds for each date."""
+    """Append every run's batch to the raw table, and count what it then holds for each date.
+
+    The table has no key, so repeats stay. Comparing all rows with distinct ones shows a batch that
+    has landed twice.
+    """
     warehouse = Warehouse.fresh(spark)
     run_together(
         spark,
@@ -83,7 +110,11 @@ def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_backup_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up all raw batches, write the newest again as a re-run would, and read the files."""
+    """Back up all raw batches, write the newest again as a re-run would, and read the files.
+
+    Every raw row comes back unchanged, with its year and month folder, except that empty text
+    becomes null.
+    """
     raw, folder = RAW_PLAYERS.read(spark, data_dir), Warehouse.fresh(spark).backup_folder
     write_backup(raw, folder)
     newest = distinct_dates(raw, "fecha_proceso")[-1:]
@@ -92,25 +123,40 @@ def csv_backup_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore from backup files the dates that the raw table lacks, setting bad lines aside."""
+    """Restore from backup files the dates that the raw table lacks, setting bad lines aside.
+
+    Returns the restored rows with their file. A line is bad if its quotes don't close, it does not
+    have 14 fields, or its date is not the file's.
+    """
     warehouse = Warehouse.fresh(spark)
     warehouse.seed_raw(data_dir)
     return ingest.restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
 
 
 def parse_stat_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw counts and percentages as numbers, and derive the three ratios."""
+    """Read the raw counts and percentages as numbers, and derive the three ratios.
+
+    One row per raw row. A number is read as far as it makes sense, junk is 0 and null stays null,
+    so that no cell can stop a load.
+    """
     typed = type_rows(RAW_PLAYERS.read(spark, data_dir))
     return typed.drop("days_played", "hours_played", "minutes_played")
 
 
 def parse_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each distinct Spanish duration as days, hours and minutes."""
+    """Read each distinct Spanish duration as days, hours and minutes.
+
+    The row counts show which wordings matter. Units that can't be found are 0.
+    """
     return play_time_readings(RAW_PLAYERS.read(spark, data_dir))
 
 
 def curate_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the newest raw batch, and return the new or changed rows that were appended."""
+    """Curate the newest raw batch, and return the new or changed rows that were appended.
+
+    Most listed players have not played since the day before. A row is kept only if its nickname,
+    points, kills, assists and deaths have never been curated together.
+    """
     warehouse = Warehouse.fresh(spark)
     warehouse.seed_curated(data_dir)
     curate.curate_latest_batch(warehouse, RAW_PLAYERS.read(spark, data_dir))
@@ -118,7 +164,10 @@ def curate_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate all raw batches as if day by day, and return the rows that were appended."""
+    """Curate all raw batches as if day by day, and return the rows that were appended.
+
+    Of equal snapshots only those of the earliest date are added, in whatever order they landed.
+    """
     warehouse = Warehouse.fresh(spark)
     warehouse.seed_curated(data_dir)
     curate.curate_backlog(warehouse, RAW_PLAYERS.read(spark, data_dir))
@@ -126,14 +175,21 @@ def curate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the curated table without the copies that re-runs and page borders left in it."""
+    """Rewrite the curated table without the copies that re-runs and page borders left in it.
+
+    Copies multiply leaderboard rows and history sums. Each kept row tells in `copies` how many it
+    stands for.
+    """
     warehouse = Warehouse.fresh(spark)
     warehouse.seed_curated(data_dir)
     return curate.rewrite_without_copies(warehouse)
 
 
 def player_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a table of each player's newest snapshot, and merge all raw batches into it."""
+    """Start a table of each player's newest snapshot, and merge all raw batches into it.
+
+    One row per nickname, for lookups that should not have to search the change log.
+    """
     warehouse = Warehouse.fresh(spark)
     curate.merge_player_state(warehouse, CUR_PLAYERS.read(spark, data_dir))
     curate.merge_player_state(warehouse, type_rows(RAW_PLAYERS.read(spark, data_dir)))

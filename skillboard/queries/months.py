@@ -11,47 +11,76 @@ from skillboard.sources.inputs import CUR_PLAYERS
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each player's closing snapshot of every month."""
+    """Pick each player's closing snapshot of every month.
+
+    Totals restart monthly, so this row holds the whole month. `recency` is 1 for the player's
+    newest month.
+    """
     return monthly.month_end_snapshots(CUR_PLAYERS.read(spark, data_dir))
 
 
 def monthly_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the qualified players of every month by skill score, one row each."""
+    """Rank the qualified players of every month by skill score, one row each.
+
+    Unlike the published leaderboard, a shared nickname counts with its highest listed row only, and
+    nothing is rounded. The other reports of this module start from these rows.
+    """
     return monthly.monthly_leaderboards(_field(spark, data_dir))
 
 
 def points_vs_skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the ranking by total points beside the skill ranking, to show whom play time favours."""
+    """Set the ranking by total points beside the skill ranking, to show whom play time favours.
+
+    `places_gained` is positive for a player who does better by skill than by points.
+    """
     return scoring.points_versus_skill(_field(spark, data_dir))
 
 
 def playtime_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each month's points and skill rankings follow play time."""
+    """Measure how strongly each month's points and skill rankings follow play time.
+
+    Gives rank correlations from -1 to 1. A fair score follows play time far less than points do.
+    """
     return scoring.playtime_bias(_field(spark, data_dir))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who climbed, fell, entered or left the ranking from one month to the next."""
+    """Show who climbed, fell, entered or left the ranking from one month to the next.
+
+    One row per month and player who is ranked in it or in the calendar month before.
+    """
     return monthly.rank_movers(_field(spark, data_dir))
 
 
 def metric_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each month's top ten in each skill metric, ties included."""
+    """Name each month's top ten in each skill metric, ties included.
+
+    A player without a value in one metric can still lead in the others.
+    """
     return monthly.metric_leaders(_field(spark, data_dir))
 
 
 def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each ranked player where they stand in each part of their game."""
+    """Tell each ranked player where they stand in each part of their game.
+
+    Each figure is the share of the month's scored players who are no better; the best has 1.
+    """
     return monthly.player_percentiles(_field(spark, data_dir))
 
 
 def skill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's ranked players into ten tiers for seeding, and describe each tier."""
+    """Split each month's ranked players into ten tiers for seeding, and describe each tier.
+
+    Tier 1 is the best tenth. Equal scores share a tier, so sizes can differ.
+    """
     return monthly.skill_tiers(_field(spark, data_dir))
 
 
 def score_breakdown(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Explain each player's score by its six terms, each beside that of the median player."""
+    """Explain each player's score by its six terms, each beside that of the median player.
+
+    A player's six contributions add up to their score, which shows where they could improve.
+    """
     return scoring.score_breakdown(monthly.scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
@@ -61,23 +90,37 @@ def weight_sensitivity(
     month: int = CURRENT_MONTH,
     weight_sets: Mapping[str, ScoreWeights] = scoring.WEIGHT_SETS,
 ) -> DataFrame:
-    """Rank the month's players under other score weights, and show how far each one moves."""
+    """Rank the month's players under other score weights, and show how far each one moves.
+
+    Small moves mean that the ranking does not hinge on the hand-picked weights.
+    """
     scored = monthly.scored_field(CUR_PLAYERS.read(spark, data_dir), month)
     return scoring.weight_sensitivity(scored, weight_sets)
 
 
 def min_hours_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many players each month would rank under other minimum play times."""
+    """Show how many players each month would rank under other minimum play times.
+
+    One row per month and threshold, for weighing a fuller board against noisier scores.
+    """
     return activity.min_hours_sensitivity(CUR_PLAYERS.read(spark, data_dir))
 
 
 def form_vs_history(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Compare each ranked player's metrics with their own average of the three months before."""
+    """Compare each ranked player's metrics with their own average of the three months before.
+
+    A `form_ratio` above 1 means better than usual. Missing months are left out of the average, not
+    counted as zero.
+    """
     return monthly.form_versus_history(CUR_PLAYERS.read(spark, data_dir), month)
 
 
 def accuracy_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag players whose aim, KDA or damage lies far above the field: cheats or data faults."""
+    """Flag players whose aim, KDA or damage lies far above the field: cheats or data faults.
+
+    The yardstick is the median and the median deviation, which the outliers themselves can't shift.
+    Low values are never flagged.
+    """
     return monthly.metric_outliers(_field(spark, data_dir))
 
 

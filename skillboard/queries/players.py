@@ -9,57 +9,95 @@ from skillboard.sources.inputs import CUR_PLAYERS
 
 
 def player_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the change log into versions with validity ranges, for lookups by date."""
+    """Turn the change log into versions with validity ranges, for lookups by date.
+
+    A version holds until the day before the player's next one, and at most to the end of its month.
+    Both ends are included.
+    """
     return progress.player_versions(CUR_PLAYERS.read(spark, data_dir))
 
 
 def daily_snapshot_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the full points board of every calendar day from the change log."""
+    """Rebuild the full points board of every calendar day from the change log.
+
+    The log has rows only for days of change. Here a player's totals are carried forward to the end
+    of the month, or to the last curated day.
+    """
     return progress.daily_points_boards(CUR_PLAYERS.read(spark, data_dir))
 
 
 def daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn running monthly totals into what each player gained since their previous snapshot."""
+    """Turn running monthly totals into what each player gained since their previous snapshot.
+
+    A month's first snapshot gains its whole totals. Losses stay negative, and a missing value on
+    either side gives null.
+    """
     return progress.daily_gains(CUR_PLAYERS.read(spark, data_dir))
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each player's form over the trailing seven days, across month borders."""
+    """Track each player's form over the trailing seven days, across month borders.
+
+    Monthly totals hide a recent slump or surge; these sums of daily gains show it.
+    """
     return progress.rolling_form(daily_gains(spark, data_dir))
 
 
 def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up each player's months into an all-time record, with their best month."""
+    """Add up each player's months into an all-time record, with their best month.
+
+    All months count towards the totals, but only ranked ones can be the best.
+    """
     return progress.career_totals(CUR_PLAYERS.read(spark, data_dir))
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each player's longest run of active days and their longest break."""
+    """Measure each player's longest run of active days and their longest break.
+
+    A day is active if the player has a snapshot on it, so a day without a batch ends all streaks.
+    """
     return activity.activity_streaks(CUR_PLAYERS.read(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of each month's newcomers still play, and qualify, in later months."""
+    """Show how many of each month's newcomers still play, and qualify, in later months.
+
+    Every month up to the newest has a row, even if nobody of the cohort played in it.
+    """
     return activity.cohort_retention(CUR_PLAYERS.read(spark, data_dir))
 
 
 def inactive_players(
     spark: SparkSession, data_dir: str, run: RankingRun = CURRENT_RUN
 ) -> DataFrame:
-    """List the known players who are off the leaderboard, why, and when they were last on it."""
+    """List the known players who are off the leaderboard, why, and when they were last on it.
+
+    The reason is 'under_hours' for those who played too little this month, else 'absent'.
+    """
     return activity.inactive_players(CUR_PLAYERS.read(spark, data_dir), run)
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up players, play time and kills by month and weekday, with all subtotals."""
+    """Sum up players, play time and kills by month and weekday, with all subtotals.
+
+    Weekday 1 is Monday, and 'all' marks a subtotal. Players are counted exactly in each group, so
+    they don't add up across groups.
+    """
     return activity.activity_rollup(daily_gains(spark, data_dir))
 
 
 def nickname_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nicknames that differ only in case, spacing or Unicode form."""
+    """Find nicknames that differ only in case, spacing or Unicode form.
+
+    Such names split one player's history. The spelling seen on most days is the group's main one.
+    """
     return identity.nickname_variants(CUR_PLAYERS.read(spark, data_dir))
 
 
 def rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join nicknames into identities by following name changes to any depth."""
+    """Join nicknames into identities by following name changes to any depth.
+
+    Two names are linked if they show the same totals in one month. Only linked names are listed,
+    each with its identity's most recently used name.
+    """
     return identity.rename_chains(CUR_PLAYERS.read(spark, data_dir))

@@ -12,54 +12,87 @@ from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES, CUR_PLAYERS, RA
 
 
 def raw_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every raw cell's format, quarantine the rows that fail and name each fault."""
+    """Check every raw cell's format, quarantine the rows that fail and name each fault.
+
+    Typing never fails, so this is where junk becomes visible. One row per faulty cell.
+    """
     return validate_raw(Warehouse.fresh(spark), RAW_PLAYERS.read(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every raw batch, to notice when the site changes its formats."""
+    """Profile every column of every raw batch, to notice when the site changes its formats.
+
+    Gives exact counts of null, empty and distinct values, the longest length and the top value.
+    """
     return raw_quality.column_profile(RAW_PLAYERS.read(spark, data_dir))
 
 
 def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the wins and play times that the standard typing misreads, and correct them."""
+    """Find the wins and play times that the standard typing misreads, and correct them.
+
+    Typical cases are 1,000 or more wins, 100 or more days, weeks, capitals and missing accents.
+    """
     return raw_quality.misread_values(RAW_PLAYERS.read(spark, data_dir))
 
 
 def misreading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each player's rank would move if misread values were corrected."""
+    """Show how far each player's rank would move if misread values were corrected.
+
+    Each month of the raw table is ranked under both readings, to tell whether curating the history
+    again would be worth it.
+    """
     return scoring.misreading_impact(RAW_PLAYERS.read(spark, data_dir))
 
 
 def batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which players are new, changed or gone from one raw batch to the next."""
+    """Tell which players are new, changed or gone from one raw batch to the next.
+
+    Only points, kills, assists and deaths are compared. Many 'gone' at once point to lost pages.
+    """
     typed = curation.type_rows(RAW_PLAYERS.read(spark, data_dir))
     return raw_quality.batch_differences(typed, distinct_dates(typed, "fecha_proceso"))
 
 
 def skipped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw rows that change detection would drop although they bring news."""
+    """List the raw rows that change detection would drop although they bring news.
+
+    These rows repeat the watched values of an earlier month, or differ only in statistics that are
+    not watched.
+    """
     typed = curation.type_rows(RAW_PLAYERS.read(spark, data_dir))
     return curation.skipped_changes(typed, CUR_PLAYERS.read(spark, data_dir))
 
 
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nicknames with several curated rows on one date, and say why."""
+    """Find nicknames with several curated rows on one date, and say why.
+
+    The cause is a re-run ('copy'), a listing that shifted between two pages ('page_border'), or
+    several accounts with one name ('shared_name').
+    """
     return curated_quality.repeated_snapshots(CUR_PLAYERS.read(spark, data_dir))
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find running totals that fall inside a month: wiped accounts, junk text or shared names."""
+    """Find running totals that fall inside a month: wiped accounts, junk text or shared names.
+
+    One row per fall, with the nearest earlier value of that total and its date.
+    """
     return curated_quality.counter_regressions(CUR_PLAYERS.read(spark, data_dir))
 
 
 def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every calendar day how far its batch got."""
+    """Show for every calendar day how far its batch got.
+
+    The stage tells what a gap needs: curation, a restore, an extraction, or nothing as it is lost.
+    """
     sources = (CUR_PLAYERS, RAW_PLAYERS, BACKUP_FILES, BOARD_PAGES)
     return coverage.batch_calendar(*(source.read(spark, data_dir) for source in sources))
 
 
 def backup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the backup files with the raw table, date by date."""
+    """Compare the backup files with the raw table, date by date.
+
+    Equal rows are paired one to one; the rest are counted as being on one side only.
+    """
     backed_up = good_rows(backup_lines(spread(BACKUP_FILES.read(spark, data_dir))))
     return coverage.reconcile_backup(backed_up, RAW_PLAYERS.read(spark, data_dir))

@@ -16,12 +16,19 @@ from skillboard.sources.inputs import CUR_PLAYERS, RAW_PLAYERS
 def qualified_players(
     spark: SparkSession, data_dir: str, run: RankingRun = CURRENT_RUN
 ) -> DataFrame:
-    """List the players with enough play time this month to be ranked."""
+    """List the players with enough play time this month to be ranked.
+
+    One snapshot with enough whole hours will do, whatever later ones say. Rates from less play are
+    too noisy to rank.
+    """
     return leaderboard.qualified_players(CUR_PLAYERS.read(spark, data_dir), run)
 
 
 def snapshot_skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the rate metrics and the skill score of every curated snapshot."""
+    """Compute the rate metrics and the skill score of every curated snapshot.
+
+    Nothing is rounded. A missing input or no play time gives null.
+    """
     return with_scores(CUR_PLAYERS.read(spark, data_dir)).select(
         "nickname", "fecha_proceso", "list_position", "play_minutes", *RATES, "score"
     )
@@ -30,24 +37,39 @@ def snapshot_skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_leaderboard(
     spark: SparkSession, data_dir: str, run: RankingRun = CURRENT_RUN
 ) -> DataFrame:
-    """Rank this month's qualified players by the skill score of their latest snapshot."""
+    """Rank this month's qualified players by the skill score of their latest snapshot.
+
+    A shared nickname appears with all rows of its latest date. Equal unrounded scores share a
+    position, and players without a score come last.
+    """
     return leaderboard.current_leaderboard(CUR_PLAYERS.read(spark, data_dir), run)
 
 
 def monthly_history(spark: SparkSession, data_dir: str, run: RankingRun = CURRENT_RUN) -> DataFrame:
-    """Show four metrics of each qualified player for their last three active months."""
+    """Show four metrics of each qualified player for their last three active months.
+
+    Month 1 is the newest of the run's history months in which the player has rows. Several rows on
+    a month's closing date add up, and anything missing is 0.
+    """
     return leaderboard.monthly_history(CUR_PLAYERS.read(spark, data_dir), run)
 
 
 def avg_interval_hours(
     spark: SparkSession, data_dir: str, run: RankingRun = CURRENT_RUN
 ) -> DataFrame:
-    """Average the hours that each qualified player played between this month's snapshots."""
+    """Average the hours that each qualified player played between this month's snapshots.
+
+    Snapshots are stored mostly on days of play, so this is about the length of a playing day.
+    """
     return leaderboard.average_interval_hours(CUR_PLAYERS.read(spark, data_dir), run)
 
 
 def run_month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every run date's qualifying and history months, under both kinds of month counting."""
+    """Give every run date's qualifying and history months, under both kinds of month counting.
+
+    The two differ only late in a month, so this shows the runs whose history is shifted, and how
+    many curated rows each history covers.
+    """
     return coverage.run_month_bounds(
         CUR_PLAYERS.read(spark, data_dir), RAW_PLAYERS.read(spark, data_dir)
     )
@@ -59,7 +81,11 @@ def final_table_reload(
     earlier: RankingRun = MONTH_START_RUN,
     run: RankingRun = CURRENT_RUN,
 ) -> DataFrame:
-    """Load the final table for an earlier run, then replace all of it by that of `run`."""
+    """Load the final table for an earlier run, then replace all of it by that of `run`.
+
+    The table is the leaderboard with each player's average hours and history beside it, in position
+    order.
+    """
     warehouse = Warehouse.fresh(spark)
     for rows in _two_loads(CUR_PLAYERS.read(spark, data_dir), earlier, run):
         publish.reload_final(warehouse, rows)
@@ -72,7 +98,10 @@ def final_table_upsert(
     earlier: RankingRun = MONTH_START_RUN,
     run: RankingRun = CURRENT_RUN,
 ) -> DataFrame:
-    """Upsert two runs into the final table, so that players who dropped out keep their row."""
+    """Upsert two runs into the final table, so that players who dropped out keep their row.
+
+    One row per player. A kept row still shows its old position and update date.
+    """
     warehouse = Warehouse.fresh(spark)
     for rows in _two_loads(CUR_PLAYERS.read(spark, data_dir), earlier, run):
         publish.upsert_final(warehouse, rows)
@@ -82,14 +111,22 @@ def final_table_upsert(
 def final_table_from_sql_file(
     spark: SparkSession, data_dir: str, run: RankingRun = YEAR_END_RUN
 ) -> DataFrame:
-    """Load the final table of a past run from three named views, by a statement in a file."""
+    """Load the final table of a past run from three named views, by a statement in a file.
+
+    The statement can be changed without touching any code. The one that comes with the library
+    gives the rows of a plain reload.
+    """
     warehouse, snapshots = Warehouse.fresh(spark), CUR_PLAYERS.read(spark, data_dir)
     publish.reload_final_from_sql(warehouse, dated_before(snapshots, run.as_of), run)
     return warehouse.final.read()
 
 
 def leaderboard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the leaderboard as it stood after every past daily run."""
+    """Store the leaderboard as it stood after every past daily run.
+
+    Each snapshot date gets a board from the rows known by then; `source_date` tells how old a
+    player's figures were.
+    """
     warehouse = Warehouse.fresh(spark)
     publish.replay_leaderboards(warehouse, CUR_PLAYERS.read(spark, data_dir))
     return warehouse.leaderboard_history.read()

@@ -10,38 +10,60 @@ from skillboard.streaming import landing, snapshots
 
 
 def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract rows from pages as they land, keeping the newest good fetch of each page."""
+    """Extract rows from pages as they land, keeping the newest good fetch of each page.
+
+    Every page counts, also a board's last one, and rows are numbered within their page.
+    """
     return landing.PageExtractStream(Warehouse.fresh(spark)).catch_up(data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor landing pages by board and hour for failed, broken and late fetches."""
+    """Monitor landing pages by board and hour for failed, broken and late fetches.
+
+    A fetch has failed without status 200, is broken if it has that status but no whole ranking
+    table, and is late if it came after the day of its run.
+    """
     return landing.FetchHealthStream(Warehouse.fresh(spark)).catch_up(data_dir)
 
 
 def stream_backup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each arriving backup file once, and keep a ledger of what it held."""
+    """Load each arriving backup file once, and keep a ledger of what it held.
+
+    Good lines go to the raw table and bad ones to quarantine. The result is the ledger.
+    """
     return landing.BackupIngestStream(Warehouse.fresh(spark)).catch_up(data_dir)
 
 
 def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate raw rows as they land, and return the snapshots that were added."""
+    """Curate raw rows as they land, and return the snapshots that were added.
+
+    A late row of an earlier date displaces equal later ones, so the result is that of a backfill.
+    """
     history = CUR_PLAYERS.read(spark, data_dir)
     return snapshots.CurateStream(Warehouse.fresh(spark), history).catch_up(data_dir)
 
 
 def stream_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record from landing raw rows the day on which each player qualifies in each month."""
+    """Record from landing raw rows the day on which each player qualifies in each month.
+
+    A late row can move that day back. Totals that fall afterwards don't undo it.
+    """
     return snapshots.QualificationStream(Warehouse.fresh(spark)).catch_up(data_dir)
 
 
 def stream_interval_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each player's monthly average of hours between snapshots up to date."""
+    """Keep each player's monthly average of hours between snapshots up to date.
+
+    Covers all months and players, qualified or not, and takes snapshots in any order.
+    """
     return snapshots.IntervalHoursStream(Warehouse.fresh(spark)).catch_up(data_dir)
 
 
 def stream_leaderboard(
     spark: SparkSession, data_dir: str, run: RankingRun = CURRENT_RUN
 ) -> DataFrame:
-    """Keep the skill leaderboard up to date while curated snapshots arrive."""
+    """Keep the skill leaderboard up to date while curated snapshots arrive.
+
+    After each micro-batch the stored board equals the batch leaderboard of all rows so far.
+    """
     return snapshots.LeaderboardStream(Warehouse.fresh(spark), run).catch_up(data_dir)

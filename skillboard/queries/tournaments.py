@@ -16,35 +16,56 @@ from skillboard.sources.scratch import checkpoint
 
 
 def team_snake_draft(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Form teams of five from the month's ranking by picking back and forth."""
+    """Form teams of five from the month's ranking by picking back and forth.
+
+    The order of picking turns round after each pass, which evens the teams out. Up to four of the
+    weakest players are left as reserves.
+    """
     return teams.snake_draft(scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
 def balanced_teams(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Improve the drafted teams by exchanging players until they are close in strength."""
+    """Improve the drafted teams by exchanging players until they are close in strength.
+
+    The result is never less even than the draft, and is the same for the same input.
+    """
     return teams.balanced_teams(scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
 def similar_players(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Find for each ranked player the five who play most like them."""
+    """Find for each ranked player the five who play most like them.
+
+    They make good substitutes or opponents. Likeness is the distance between percentiles in KDA,
+    accuracy, headshots and pace.
+    """
     return styles.similar_players(scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
 def play_style_clusters(
     spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH
 ) -> DataFrame:
-    """Group the ranked players into four play styles, so that teams can mix roles."""
+    """Group the ranked players into four play styles, so that teams can mix roles.
+
+    Styles are clusters of the percentiles in KDA, accuracy, headshots and pace, numbered from the
+    most common.
+    """
     return styles.play_styles(scored_field(CUR_PLAYERS.read(spark, data_dir), month))
 
 
 def board_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the game servers by how good their typical player is, to allot tournament places."""
+    """Rank the game servers by how good their typical player is, to allot tournament places.
+
+    One row per board and snapshot date with qualified players, from the landed pages.
+    """
     pages = checkpoint(read_pages(spread(BOARD_PAGES.read(spark, data_dir))))
     return boards.board_strength(board_rows(pages))
 
 
 def score_weight_fit(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Learn from the months before `month` which score weights best explain winning."""
+    """Learn from the months before `month` which score weights best explain winning.
+
+    A least-squares fit of wins per hour on the score's terms, each beside the weight in use.
+    """
     finished = in_months(CUR_PLAYERS.read(spark, data_dir), last=shift_month(month, -1))
     return scores.fitted_score_weights(monthly_field(finished))
 
@@ -52,15 +73,25 @@ def score_weight_fit(spark: SparkSession, data_dir: str, month: int = CURRENT_MO
 def next_month_score_forecast(
     spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH
 ) -> DataFrame:
-    """Forecast the scores of `month` from what was known when it began."""
+    """Forecast the scores of `month` from what was known when it began.
+
+    For seeding a tournament in advance. `actual_score` shows how it turned out.
+    """
     return scores.score_forecast(CUR_PLAYERS.read(spark, data_dir), shift_month(month, -1))
 
 
 def dropout_prediction(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:
-    """Estimate who stops playing, for the last players whose outcome is known in `month`."""
+    """Estimate who stops playing, for the last players whose outcome is known in `month`.
+
+    These are the players of two months before. `dropped_out` shows whether they were really absent
+    in the month between.
+    """
     return dropout.dropout_probabilities(CUR_PLAYERS.read(spark, data_dir), shift_month(month, -2))
 
 
 def suspect_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank accounts by how unlikely their daily gains are, to keep cheats and bots out."""
+    """Rank accounts by how unlikely their daily gains are, to keep cheats and bots out.
+
+    A high rank calls for a review and proves nothing. `models.suspects` explains the columns.
+    """
     return suspects.suspect_accounts(CUR_PLAYERS.read(spark, data_dir))

@@ -29,7 +29,7 @@ class StreamJob(ABC):
         has_large_rows: Whether a row is a whole page or file, and few of them are much work.
     """
 
-    name: ClassVar[str]
+    name: str
     source: ClassVar[Input]
     has_large_rows: ClassVar[bool] = False
 

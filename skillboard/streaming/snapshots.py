@@ -84,16 +84,17 @@ class LeaderboardStream(StreamJob):
     """Publishes the leaderboard of a run afresh after each portion of curated rows.
 
     Between batches only each player's rows of their latest date are kept, along with the most
-    hours that the player has shown in the run's month. The history is never read again.
+    hours that the player has shown in the run's month. The history is never read again. Each
+    month is a stream of its own.
     """
 
-    name = "live_leaderboard"
     source = CUR_PLAYERS
 
     def __init__(self, warehouse: Warehouse, run: RankingRun):
         super().__init__(warehouse)
         self.run = run
-        self.latest = warehouse.table("live_snapshots", schema(CURATED, month_hours=LONG))
+        self.name = f"live_leaderboard_{run.month}"
+        self.latest = warehouse.table(f"{self.name}_snapshots", schema(CURATED, month_hours=LONG))
         self.board = warehouse.table(self.name, LEADERBOARD)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def test_a_first_run_needs_nothing_but_pages(warehouse, tmp_path):
     assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
 
 
-@pytest.mark.parametrize("failing_step", ["append_runs", "curate_backlog", "reload_final"])
+@pytest.mark.parametrize("failing_step", ["append_missed_runs", "curate_backlog", "reload_final"])
 def test_a_recovery_takes_each_date_from_its_first_source_once(warehouse, inputs, failing_step):
     with patch.object(daily, failing_step, side_effect=OSError), pytest.raises(OSError):
         recover(warehouse, inputs, TODAY)
@@ -130,3 +130,13 @@ def test_daily_runs_after_a_recovery_add_nothing(warehouse, inputs):
     recover(warehouse, inputs, TODAY)
     DailyRun(warehouse, inputs, TODAY).execute()
     assert_recovered(warehouse)
+
+
+def test_a_recovery_takes_the_pages_that_landed_after_their_run(warehouse, tmp_path):
+    land(tmp_path, BOARD_PAGES, [fetch(1, None, http_status=None)])
+    DailyRun(warehouse, str(tmp_path), TODAY).execute()
+    assert warehouse.final.read().isEmpty()
+
+    land(tmp_path, BOARD_PAGES, [fetch(1, page_html(table_row("ana")), minute=600)])
+    recover(warehouse, str(tmp_path), TODAY)
+    assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
