@@ -1,7 +1,7 @@
 """Arithmetic and logic that the Column operators lack."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -41,3 +41,12 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """`value`, moved to the nearer bound if it lies outside them. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often the body uses it.
+
+    The body is interpreted, so this suits long expressions that few rows reach. It also keeps them
+    out of the generated code, which the JVM stops compiling when it grows too large.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

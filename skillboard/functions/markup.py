@@ -7,6 +7,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import let
 from skillboard.functions.literals import look_up
 from skillboard.functions.text import find_all, find_first, matches, remove, strip
 
@@ -109,8 +110,7 @@ def _numeric_entity(entity: Column) -> Column:
         find_first(entity, r"&#0*(\d{1,7});?\z").cast("int"),
         _from_hex(find_first(entity, r"&#[xX]0*(\p{XDigit}{1,6});?\z")),
     )
-    # Going through a one-element array evaluates `code` once instead of once per branch.
-    return F.get(F.transform(F.array(code), _character), 0)
+    return let(code, _character)
 
 
 def _character(code: Column) -> Column:

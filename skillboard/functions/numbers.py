@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import let
+
 LONG_MAX = 2**63 - 1
 LONG_MIN = -(2**63)
 
@@ -12,15 +14,9 @@ _LEADING_DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 def leading_integer(text: Column) -> Column:
     """The signed integer that `text` starts with, clamped to 64 bits: '5 m' gives 5."""
-    # Most texts are digits alone, and need no search.
+    # Most texts are digits alone and need no search. All of those sort between '0' and ':'.
     plain = F.when(text.between("0", ":"), text.try_cast("long"))
-    digits = F.regexp_extract(text, LEADING_INTEGER, 1)
-    junk_or_too_large = (
-        F.when(digits == "", 0)
-        .when(digits.startswith("-"), LONG_MIN)
-        .when(text.isNotNull(), LONG_MAX)
-    )
-    return F.coalesce(plain, digits.try_cast("long"), junk_or_too_large)
+    return F.coalesce(plain, let(F.regexp_extract(text, LEADING_INTEGER, 1), _clamped))
 
 
 def grouped_integer(text: Column) -> Column:
@@ -32,3 +28,8 @@ def percentage(text: Column) -> Column:
     """A percentage with a decimal comma: '25,50%' gives 25.5."""
     number = F.regexp_extract(F.translate(text, ",%", "."), _LEADING_DECIMAL, 1)
     return F.coalesce(number.try_cast("double"), F.when(text.isNotNull(), 0.0))
+
+
+def _clamped(digits: Column) -> Column:
+    limit = F.when(digits.startswith("-"), LONG_MIN).when(digits.isNotNull(), LONG_MAX)
+    return F.coalesce(F.when(digits == "", 0), digits.try_cast("long"), limit)

@@ -6,8 +6,8 @@ from enum import IntEnum, auto
 
 from pyspark.sql import functions as F
 
+from skillboard.jobs import ingest
 from skillboard.jobs.curate import curate_backlog, curate_rows, curated_dates
-from skillboard.jobs.ingest import append_missed_runs, extract_pages, restore_backups
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.publish import reload_final
 from skillboard.jobs.warehouse import Warehouse, extra_run_load, loads_after, run_load
@@ -63,7 +63,7 @@ class DailyRun:
         fetches = BOARD_PAGES.read(spark, self.data_dir).where(F.col("run_date") == self.run.as_of)
         batch, *_ = run_together(
             spark,
-            lambda: extract_pages(warehouse, fetches, self.include_last_page).drop("board"),
+            lambda: ingest.extract_pages(warehouse, fetches, self.include_last_page).drop("board"),
             lambda: warehouse.seed_raw(self.data_dir),
             lambda: warehouse.seed_curated(self.data_dir),
         )
@@ -100,17 +100,18 @@ class DailyRun:
 def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
     """Gather the days that an outage left out, curate them all and rebuild the final table.
 
-    Each date comes from the first source that has it: the raw table, the backup files, the
-    landed pages. Every step handles only the dates that its table lacks, so a recovery can be
-    started again at any point.
+    Each date comes from the first source that has it: the raw table, the warehouse's own backups,
+    the input's backup files, the landed pages. Every step handles only the dates that its table
+    lacks, so a recovery can be started again at any point.
     """
     spark = warehouse.spark
 
     def fill_raw_table() -> None:
         warehouse.seed_raw(data_dir)
+        ingest.restore_own_backups(warehouse)
         if BACKUP_FILES.exists(spark, data_dir):
-            restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
-        append_missed_runs(warehouse, BOARD_PAGES.read(spark, data_dir))
+            ingest.restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
+        ingest.append_missed_runs(warehouse, BOARD_PAGES.read(spark, data_dir))
 
     run_together(spark, fill_raw_table, lambda: warehouse.seed_curated(data_dir))
     curate_backlog(warehouse, warehouse.raw.read())

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from skillboard import schemas
 from skillboard.plans.snapshots import with_period
 from skillboard.sources.backup import read_backup
+from skillboard.sources.folder import Folder
 from skillboard.sources.inputs import CUR_PLAYERS, RAW_PLAYERS
 from skillboard.sources.scratch import new_folder
 from skillboard.sources.table import DatedTable, Table
@@ -119,6 +120,10 @@ class Warehouse:
         if _lacks_opening(self.curated) and CUR_PLAYERS.exists(self.spark, data_dir):
             self.curated.append(with_period(CUR_PLAYERS.read(self.spark, data_dir)), OPENING_LOAD)
 
+    def has_backup(self) -> bool:
+        """Tell whether a daily run has written a backup here."""
+        return Folder(self.spark, self.backup_folder).has(".")
+
     def added_snapshots(self) -> DataFrame:
         """Return the curated rows that jobs have written, as opposed to the opening ones."""
         return self.curated.read_with_load().where(F.col("load") != OPENING_LOAD).drop("load")

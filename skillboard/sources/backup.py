@@ -1,5 +1,7 @@
 """Bar-separated text backups of raw batches: writing them, and reading sound or damaged ones."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,19 +33,19 @@ def write_backup(raw: DataFrame, folder: str) -> None:
         .toDF(*_HEADER)
         .withColumns(folders)
         .write.partitionBy(*folders)
-        .options(partitionOverwriteMode="dynamic", **_FORMAT)
+        .options(partitionOverwriteMode="DYNAMIC", **_FORMAT)
         .csv(folder, mode="overwrite")
     )
 
 
-def read_backup(spark: SparkSession, folder: str) -> DataFrame:
+def read_backup(spark: SparkSession, folder: str, skip_dates: Collection[str] = ()) -> DataFrame:
     """Read what `write_backup` wrote: the raw columns, `backup_year` and `backup_month`.
 
     Values come back character for character, except that empty text comes back as null.
     """
     stored = schema(RAW, **dict.fromkeys(_FOLDERS, TEXT))
     reader = spark.read.schema(stored).options(multiLine="true", mode="FAILFAST", **_FORMAT)
-    return reader.csv(folder).drop("backup_date")
+    return reader.csv(folder).where(~F.col("backup_date").isin(*skip_dates)).drop("backup_date")
 
 
 def file_date() -> Column:

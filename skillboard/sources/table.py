@@ -115,7 +115,7 @@ class DatedTable:
             # Gathers each date into few files, yet splits a date that is too large for one task.
             .hint("rebalance", self._date_column)
             .write.partitionBy(self._date_column)
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "DYNAMIC")
             .parquet(self.path, mode="overwrite")
         )
 

@@ -12,7 +12,8 @@ from skillboard.jobs.curate import rewrite_without_copies
 from skillboard.jobs.daily import DailyRun, Stage, recover
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.rules import RankingRun
-from skillboard.sources.backup import read_backup
+from skillboard.schemas import RAW
+from skillboard.sources.backup import read_backup, write_backup
 from skillboard.sources.inputs import BOARD_PAGES
 from tests.support.compare import assert_same_rows
 from tests.support.crashes import run_with_crashes
@@ -28,6 +29,7 @@ from tests.support.rows import (
     table_row,
     write_inputs,
 )
+from tests.support.spark import frame
 
 YESTERDAY, TODAY = RankingRun(date(2025, 3, 27)), RankingRun(RUN_DATE)
 # A link that can't be decoded gives a null nickname, which change detection never recognizes.
@@ -140,3 +142,11 @@ def test_a_recovery_takes_the_pages_that_landed_after_their_run(warehouse, tmp_p
     land(tmp_path, BOARD_PAGES, [fetch(1, page_html(table_row("ana")), minute=600)])
     recover(warehouse, str(tmp_path), TODAY)
     assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
+
+
+def test_a_recovery_rebuilds_the_tables_from_the_warehouses_own_backup(spark, warehouse, empty_dir):
+    write_backup(frame(spark, [raw_row("ana", 20250327)], RAW), warehouse.backup_folder)
+    for _ in range(2):
+        recover(warehouse, empty_dir, TODAY)
+    assert_same_rows(warehouse.raw.read(), [raw_row("ana", 20250327)])
+    assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
