@@ -1,6 +1,5 @@
 """Means, covariances and least squares from a single aggregation over the rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +11,8 @@ from skillboard.functions.arithmetic import all_of, weighted_sum
 
 # Variation below this share of a column's magnitude is rounding noise.
 _NOISE = 1e-12
+# Values from here on count as infinite, as the sums of their squares would be.
+_HUGE = 1e145
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: Column | float = 1.
     upper = np.triu_indices(len(terms))
     sums = (F.sum(weighted[i] * terms[j]) for i, j in zip(*upper, strict=True))
     row_count, *totals = (
-        rows.where(all_of(F.abs(column) < math.inf for column in columns))
+        rows.where(all_of(F.abs(column) < _HUGE for column in columns))
         .withColumn("_weight", F.lit(weight).cast("double"))
         .agg(F.count("*"), *sums)
         .first()

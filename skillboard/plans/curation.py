@@ -107,14 +107,15 @@ def skipped_changes(typed: DataFrame, curated: DataFrame) -> DataFrame:
     totals = F.struct(*_UNWATCHED_TOTALS).alias("totals")
     facts = [*CHANGE_KEY, "periodo", totals, "fecha_proceso"]
     rows, row_count = checkpoint_counted(with_period(typed).select(*facts, "list_position"))
-    known = prune_to_keys(with_period(curated).select(*facts), rows, CHANGE_KEY, row_count)
+    known = with_period(curated).select(*facts)
 
     whole_state = [*CHANGE_KEY, "periodo", "totals"]
-    seen_states = known.select(*whole_state).distinct()
+    seen_states = prune_to_keys(known, rows, whole_state, row_count).select(*whole_state).distinct()
     news, news_count = checkpoint_counted(
         skew_join(rows, seen_states, whole_state, "left_anti", row_count)
     )
-    matches = known.groupBy(*CHANGE_KEY).agg(
+    candidates = prune_to_keys(known, news, CHANGE_KEY, news_count)
+    matches = candidates.groupBy(*CHANGE_KEY).agg(
         F.max("fecha_proceso").alias("matched_date"), F.collect_set("periodo").alias("months")
     )
     same_month = F.array_contains("months", F.col("periodo"))

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates more classes than the default of 100, and every micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs a dozen JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

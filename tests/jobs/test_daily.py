@@ -7,7 +7,6 @@ from unittest.mock import patch
 
 import pytest
 
-from skillboard.jobs import daily
 from skillboard.jobs.curate import rewrite_without_copies
 from skillboard.jobs.daily import DailyRun, Stage, recover
 from skillboard.jobs.warehouse import Warehouse
@@ -120,9 +119,11 @@ def test_a_first_run_needs_nothing_but_pages(warehouse, tmp_path):
     assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
 
 
-@pytest.mark.parametrize("failing_step", ["append_missed_runs", "curate_backlog", "reload_final"])
+@pytest.mark.parametrize(
+    "failing_step", ["ingest.append_missed_runs", "daily.curate_backlog", "daily.reload_final"]
+)
 def test_a_recovery_takes_each_date_from_its_first_source_once(warehouse, inputs, failing_step):
-    with patch.object(daily, failing_step, side_effect=OSError), pytest.raises(OSError):
+    with patch(f"skillboard.jobs.{failing_step}", side_effect=OSError), pytest.raises(OSError):
         recover(warehouse, inputs, TODAY)
     recover(warehouse, inputs, TODAY)
     assert_recovered(warehouse)

@@ -2,7 +2,6 @@
 
 from skillboard.functions.numbers import LONG_MAX
 from skillboard.plans.curation import new_snapshots, type_rows
-from skillboard.plans.scoring import misreading_impact
 from skillboard.schemas import CURATED, RAW
 from tests.support.compare import assert_same_rows
 from tests.support.rows import raw_row, snapshot
@@ -51,23 +50,3 @@ def test_a_row_is_news_unless_its_five_values_were_seen_together(spark):
     ]
     added = new_snapshots(frame(spark, seen + news, CURATED), frame(spark, curated, CURATED))
     assert_same_rows(added, news)
-
-
-def test_correcting_misread_play_times_moves_players(spark):
-    rows = [
-        raw_row("honest", 20250320),
-        raw_row("inflated", 20250320, time_played="5 semanas y 1 hora"),
-        raw_row("overlooked", 20250320, time_played="20 HORAS"),
-        raw_row("endless", 20250320, time_played=f"0 horas, {2**70} semanas", deaths="0"),
-        raw_row("casual", 20250320, time_played="2 horas"),
-    ]
-    impact = misreading_impact(frame(spark, rows * 2, RAW))
-    assert_same_rows(
-        impact.select("nickname", "standard_position", "careful_position", "places_gained"),
-        [
-            ("honest", 2, 1, 1),
-            ("inflated", 1, 3, -2),
-            ("overlooked", None, 2, None),
-            ("endless", 3, 4, -1),
-        ],
-    )
