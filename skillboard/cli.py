@@ -1,16 +1,18 @@
 """Run the leaderboard jobs and queries. Every job may be started again after a stop."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from skillboard.jobs import curate, ingest, publish
 from skillboard.jobs.daily import DailyRun, recover
 from skillboard.jobs.warehouse import Warehouse
+from skillboard.plans.curation import type_rows
 from skillboard.plans.leaderboard import final_rows
 from skillboard.queries.catalog import QUERIES
 from skillboard.rules import (
@@ -26,9 +28,7 @@ from skillboard.sources.inputs import CUR_PLAYERS
 from skillboard.streaming import landing, snapshots
 from skillboard.streaming.base import StreamJob
 
-Options = argparse.Namespace
-
-_STREAMS: dict[str, Callable[[Warehouse, Options], StreamJob]] = {
+_STREAMS: dict[str, Callable[[Warehouse, Namespace], StreamJob]] = {
     "pages": lambda warehouse, _: landing.PageExtractStream(warehouse),
     "fetch-health": lambda warehouse, _: landing.FetchHealthStream(warehouse),
     "backups": lambda warehouse, _: landing.BackupIngestStream(warehouse),
@@ -53,18 +53,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(SparkSession.getActiveSession() or build_session(), options)
 
 
-def _daily(spark: SparkSession, options: Options) -> None:
+def _daily(spark: SparkSession, options: Namespace) -> None:
     """Take a run's landed pages to the backup and the raw, curated and final tables."""
     warehouse = Warehouse(spark, options.output)
     DailyRun(warehouse, options.input, _ranking_run(options), options.include_last_page).execute()
 
 
-def _recover(spark: SparkSession, options: Options) -> None:
+def _recover(spark: SparkSession, options: Namespace) -> None:
     """Gather missed days from backups and landed pages, and rebuild the final table."""
     recover(Warehouse(spark, options.output), options.input, _ranking_run(options))
 
 
-def _publish(spark: SparkSession, options: Options) -> None:
+def _publish(spark: SparkSession, options: Namespace) -> None:
     """Load the final table again from the curated table, for instance under other rules."""
     warehouse, run = Warehouse(spark, options.output), _ranking_run(options)
     curated = warehouse.curated.read()
@@ -76,32 +76,43 @@ def _publish(spark: SparkSession, options: Options) -> None:
         publish.reload_final(warehouse, final_rows(curated, run))
 
 
-def _replay(spark: SparkSession, options: Options) -> None:
+def _replay(spark: SparkSession, options: Namespace) -> None:
     """Store the leaderboard as it stood on past snapshot dates."""
     warehouse = Warehouse(spark, options.output)
     board_dates = options.dates and [day_number(day) for day in options.dates]
     publish.replay_leaderboards(warehouse, warehouse.curated.read(), board_dates)
 
 
-def _validate(spark: SparkSession, options: Options) -> None:
+def _validate(spark: SparkSession, options: Namespace) -> None:
     """Split the raw table into clean and quarantined rows, and count the faults."""
     warehouse = Warehouse(spark, options.output)
     faults = ingest.validate_raw(warehouse, warehouse.raw.read())
     faults.groupBy("column_name").pivot("fault", ["null", "empty", "format"]).count().show()
 
 
-def _deduplicate(spark: SparkSession, options: Options) -> None:
+def _deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the curated table without copies."""
     curate.rewrite_without_copies(Warehouse(spark, options.output))
 
 
-def _stream(spark: SparkSession, options: Options) -> None:
+def _merge_state(spark: SparkSession, options: Namespace) -> None:
+    """Merge raw batches into the table of each player's newest snapshot."""
+    warehouse = Warehouse(spark, options.output)
+    if not warehouse.player_state.loads():
+        curate.merge_player_state(warehouse, warehouse.curated.read())
+    raw = warehouse.raw.read()
+    if options.since:
+        raw = raw.where(F.col("fecha_proceso") >= str(day_number(options.since)))
+    curate.merge_player_state(warehouse, type_rows(raw))
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Handle what has landed since the stream last ran."""
     job = _STREAMS[options.name](Warehouse(spark, options.output), options)
     job.start(options.input, options.every, options.files_per_batch).awaitTermination()
 
 
-def _query(spark: SparkSession, options: Options) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
     result = QUERIES[options.name](spark, options.input)
     if options.save:
@@ -110,24 +121,24 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
-def _ranking_run(options: Options) -> RankingRun:
+def _ranking_run(options: Namespace) -> RankingRun:
     if options.run_date is None:
         raise SystemExit("This command needs --run-date.")
     weights = ScoreWeights(*options.weights)
     return RankingRun(options.run_date, options.min_hours, weights, options.clamp_months)
 
 
-def _parser() -> argparse.ArgumentParser:
-    reads = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    reads = ArgumentParser(add_help=False)
     reads.add_argument("--input", required=True, help="folder with the input tables")
-    writes = argparse.ArgumentParser(add_help=False)
+    writes = ArgumentParser(add_help=False)
     writes.add_argument("--output", required=True, help="the warehouse folder")
     ranks = _ranking_options()
 
-    parser = argparse.ArgumentParser(prog="skillboard", description=__doc__)
+    parser = ArgumentParser(prog="skillboard", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable, *shared: argparse.ArgumentParser):
+    def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
         summary = command.__doc__
         added = commands.add_parser(name, parents=shared, help=summary, description=summary)
         added.set_defaults(command=command)
@@ -145,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all")
     add("validate", _validate, writes)
     add("deduplicate", _deduplicate, writes)
+    merge = add("merge-state", _merge_state, writes)
+    merge.add_argument("--since", type=date.fromisoformat, help="first snapshot date to merge")
 
     stream = add("stream", _stream, reads, writes, ranks)
     stream.add_argument("name", choices=_STREAMS)
@@ -157,8 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _ranking_options() -> argparse.ArgumentParser:
-    ranks = argparse.ArgumentParser(add_help=False)
+def _ranking_options() -> ArgumentParser:
+    ranks = ArgumentParser(add_help=False)
     ranks.add_argument("--run-date", type=date.fromisoformat, help="day of the run, YYYY-MM-DD")
     ranks.add_argument("--min-hours", type=int, default=MIN_HOURS, help="play time that qualifies")
     ranks.add_argument("--clamp-months", action="store_true", help="count plain calendar months")

@@ -14,7 +14,8 @@ _LEADING_DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 def leading_integer(text: Column) -> Column:
     """The signed integer that `text` starts with, clamped to 64 bits: '5 m' gives 5."""
-    # Most texts are digits alone and need no search. All of those sort between '0' and ':'.
+    # A plain cast settles most texts. It is safe for those that start with a digit, and ':' is
+    # the character after '9'.
     plain = F.when(text.between("0", ":"), text.try_cast("long"))
     return F.coalesce(plain, let(F.regexp_extract(text, LEADING_INTEGER, 1), _clamped))
 

@@ -93,7 +93,11 @@ def _score_history(snapshots: DataFrame) -> DataFrame:
         scored(with_scores(closing_snapshots(snapshots)))
         .withColumn("level", clamp(F.asinh("score"), -_MAX_LEVEL, _MAX_LEVEL))
         .select(
-            *("nickname", "periodo", "qualified", "score", level),
+            "nickname",
+            "periodo",
+            "qualified",
+            "score",
+            "level",
             noise.alias("noise"),
             (level * noise).alias("noisy_level"),
             (usual_level - level).alias("pull"),

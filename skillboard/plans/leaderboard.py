@@ -63,7 +63,10 @@ def rank_snapshots(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     shown = scored.select(
         _published_name(),
         *(F.round(metric, 2).alias(name) for name, metric in _SHOWN_METRICS.items()),
-        *("kda", "score", "fecha_proceso", *carried),
+        "kda",
+        "score",
+        "fecha_proceso",
+        *carried,
     )
     ranking = Ranking(shown, "score")
     newest_date = ranking.rows.agg(F.max("fecha_proceso")).scalar()

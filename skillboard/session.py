@@ -26,9 +26,3 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     chosen = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("skillboard").config(map=chosen).getOrCreate()
-
-
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session({**local, **(settings or {})})

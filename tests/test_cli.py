@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.rows import fetch, page_html, snapshot, table_row, write_inputs
 
 RUN_DATE = ["--run-date", "2025-03-28"]
+ACCURACY_ONLY = ["--weights", "1", "0", "0", "0", "0", "0"]
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def test_a_day_followed_by_maintenance(warehouse, reads, writes):
     assert ranked_names(warehouse) == ["ana", "old", "old"]
 
     main(["deduplicate", *writes])
-    main(["publish", *writes, *RUN_DATE, "--min-hours", "1", "--weights", *"100000"])
+    main(["publish", *writes, *RUN_DATE, "--min-hours", "1", *ACCURACY_ONLY])
     assert ranked_names(warehouse) == ["ana", "bea", "old"]
     assert {row.calificacion for row in warehouse.final.read().collect()} == {2.0}
 
@@ -39,6 +40,8 @@ def test_a_day_followed_by_maintenance(warehouse, reads, writes):
     assert_same_rows(warehouse.leaderboard_history.read().select("nombre_jugador"), [("old",)])
     main(["validate", *writes])
     assert_same_rows(warehouse.raw_quarantine.read().select("cs_nick"), [("bea",)])
+    main(["merge-state", *writes, "--since", "2025-03-27"])
+    assert warehouse.player_state.read().count() == 3
 
 
 def test_a_recovery(warehouse, reads, writes):
