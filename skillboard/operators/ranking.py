@@ -10,22 +10,25 @@ from skillboard.operators import joins
 from skillboard.operators.search import with_count_below
 from skillboard.sources.scratch import checkpoint_measured
 
-ROWS_PER_RANGE = 100_000
-MIN_CUTS = 50
+MAX_UNCUT_ROWS = 100_000
+# Ranges are small, so that each task gets many of them and all get about the same number of rows.
+ROWS_PER_RANGE = 25_000
+MIN_CUTS = 25
 MAX_CUTS = 5_000
+_SAMPLED_PER_CUT = 20
 _ONLY_GROUP = "_group"
 
 
 class Ranking:
     """The order of `rows` by `key` inside each group, with null keys last.
 
-    A window partitioned by month would sort a whole month in one task. Here keys drawn at random
-    cut the key space into ranges. Tasks rank inside their ranges, and a small table of range
-    sizes tells how many rows come before each range. Each drawn key is a range of its own, as is
-    null: these rows all tie and need no sorting, so they stay spread over many tasks. A key that
-    many rows share is all but certain to be drawn. The draw never changes the result.
+    A window partitioned by month would sort a whole month in one task. Here keys from a sample cut
+    the key space into ranges of similar size. Tasks rank inside their ranges, and a small table
+    of range sizes tells how many rows come before each range. Each cut is a range of its own, as
+    is null: these rows all tie and need no sorting, so they stay spread over many tasks. A key
+    that many rows share is all but certain to be a cut. The sample never changes the result.
 
-    If a count shows that all rows together fit one range, nothing is cut.
+    If a count shows that there are only few rows, nothing is cut.
 
     Args:
         rows: The rows to rank. They are computed once, right away, into a checkpoint.
@@ -94,12 +97,13 @@ class Ranking:
 
         `_tie_piece` splits the ranges whose rows all tie, and is null in the others.
         """
-        if self.row_count <= ROWS_PER_RANGE:
+        if self.row_count <= MAX_UNCUT_ROWS:
             return self._in_one_range()
-        cuts = _draw_cuts(self._keyed, self.row_count)
-        ranged = _with_range(self._keyed, cuts, -1 if self._descending else 2 * len(cuts) + 1)
+        cuts, cut_count = _choose_cuts(self._keyed, self.row_count)
+        null_range = -1 if self._descending else 2 * cut_count + 1
+        ranged = _with_range(self._keyed, cuts, cut_count, null_range)
         sizes, keys = self._range_sizes(ranged), [*self._within, "_range"]
-        if self._group_count * (2 * len(cuts) + 2) <= joins.MAX_BROADCAST_ROWS:
+        if self._group_count * (2 * cut_count + 2) <= joins.MAX_BROADCAST_ROWS:
             return ranged.join(F.broadcast(sizes), keys)
         return joins.skew_join(ranged, sizes, keys)
 
@@ -156,26 +160,25 @@ def _exact_number(number: Column) -> Column:
     return F.when(number.isNotNull(), pair)
 
 
-def _draw_cuts(keyed: DataFrame, row_count: int) -> list[str]:
-    """Draw about one key per range, each as JSON text so that any type of key can travel."""
+def _choose_cuts(keyed: DataFrame, row_count: int) -> tuple[Column, int]:
+    """Return evenly spaced keys of a bounded sample as a constant array, and their number."""
     wanted = min(MAX_CUTS, max(MIN_CUTS, row_count // ROWS_PER_RANGE))
-    drawn = (
-        keyed.sample(fraction=wanted / max(wanted, row_count), seed=0)
-        .where(F.isnotnull("_key"))
-        .select(F.to_json(F.array("_key")))
-        .collect()
-    )
-    return sorted({array[1:-1] for (array,) in drawn})
+    sample_size = min(row_count, wanted * _SAMPLED_PER_CUT)
+    spacing = max(1, sample_size // wanted)
+    in_order = F.sort_array(F.collect_list("_key"))
+    cuts = F.array_distinct(F.filter(in_order, lambda _, index: index % spacing == 0))
+    # As JSON, keys of any type travel in one piece.
+    sample = keyed.sample(fraction=sample_size / row_count, seed=0)
+    as_json, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
+    return F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType)), count
 
 
-def _with_range(keyed: DataFrame, cuts: list[str], null_range: int) -> DataFrame:
+def _with_range(keyed: DataFrame, cuts: Column, cut_count: int, null_range: int) -> DataFrame:
     """Number the ranges upwards: even numbers lie between two cuts, odd numbers on one."""
-    array_type = ArrayType(keyed.schema["_key"].dataType)
-    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type))
     key, below = F.col("_key"), F.col("_below")
-    on_cut = F.get(ascending, below).eqNullSafe(key).cast("int")
+    on_cut = F.get(cuts, below).eqNullSafe(key).cast("int")
     return (
-        with_count_below(keyed, "_below", key, ascending, len(cuts))
+        with_count_below(keyed, "_below", key, cuts, cut_count)
         .withColumn("_range", F.when(key.isNull(), null_range).otherwise(2 * below + on_cut))
         .withColumn("_tie_piece", F.when(F.col("_range") % 2 != 0, F.spark_partition_id()))
     )

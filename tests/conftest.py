@@ -61,7 +61,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 4)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 10)
+    monkeypatch.setattr(ranking, "MAX_UNCUT_ROWS", 10)
     monkeypatch.setattr(ranking, "MAX_CUTS", 12)
     monkeypatch.setattr(listings, "PAGES_PER_BLOCK", 2)
     no_shortcuts = {

@@ -18,7 +18,7 @@ ODD_SCORES = (None, 0.0, -0.0, 5.0, math.inf, -math.inf, 5e-324, 0.1 + 0.2, 0.3)
 @pytest.fixture(params=["one range", "broadcast ranges", "joined ranges"])
 def any_size(request, monkeypatch):
     if request.param == "broadcast ranges":
-        monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 10)
+        monkeypatch.setattr(ranking, "MAX_UNCUT_ROWS", 10)
     elif request.param == "joined ranges":
         request.getfixturevalue("as_if_large")
 
@@ -68,6 +68,11 @@ def test_a_struct_key_orders_text_by_code_point(spark, any_size):
     assert_same_rows(positions, [(*row, place) for place, row in enumerate(ordered, start=1)])
 
 
+def test_rows_without_any_key_all_share_the_first_position(spark, any_size):
+    rows = frame(spark, [(None,)] * 30, "score double")
+    assert_same_rows(Ranking(rows, "score").positions(), [(None, 1)] * 30)
+
+
 def test_no_task_gets_all_rows_of_a_common_score(spark, as_if_large):
     number = F.col("id")
     score = F.when(number % 3 == 0, 1.0).when(number % 3 == 1, number / 7)
