@@ -35,10 +35,12 @@ class Ranking:
         key: A column of an orderable type; a struct orders by several values.
         within: The columns, never null, that form the groups; without any, all rows are one.
         descending: Whether the greatest key comes first.
+        aggregates: Named aggregates to evaluate over all rows on their way to the checkpoint.
 
     Attributes:
         rows: The checkpoint of the rows, for callers that need them again.
         row_count: Their number.
+        measured: The values of `aggregates`, by name.
     """
 
     def __init__(
@@ -47,17 +49,18 @@ class Ranking:
         key: Column | str,
         within: Sequence[str] = (),
         descending: bool = True,
+        **aggregates: Column,
     ):
         self._within = list(within) or [_ONLY_GROUP]
         self._descending = descending
-        saved, sizes = checkpoint_measured(
+        saved, self.measured = checkpoint_measured(
             rows if within else rows.withColumn(_ONLY_GROUP, F.lit(0)),
             row_count=F.count("*"),
             group_count=F.approx_count_distinct(F.xxhash64(*self._within)),
+            **aggregates,
         )
         self.rows = saved.drop(_ONLY_GROUP)
-        self.row_count: int = sizes["row_count"]
-        self._group_count: int = sizes["group_count"]
+        self.row_count: int = self.measured["row_count"]
         self._keyed = saved.withColumn("_key", F.col(key) if isinstance(key, str) else key)
 
     def standings(self) -> DataFrame:
@@ -103,7 +106,7 @@ class Ranking:
         null_range = -1 if self._descending else 2 * cut_count + 1
         ranged = _with_range(self._keyed, cuts, cut_count, null_range)
         sizes, keys = self._range_sizes(ranged), [*self._within, "_range"]
-        if self._group_count * (2 * cut_count + 2) <= joins.MAX_BROADCAST_ROWS:
+        if self.measured["group_count"] * (2 * cut_count + 2) <= joins.MAX_BROADCAST_ROWS:
             return ranged.join(F.broadcast(sizes), keys)
         return joins.skew_join(ranged, sizes, keys)
 

@@ -68,8 +68,8 @@ def rank_snapshots(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         "fecha_proceso",
         *carried,
     )
-    ranking = Ranking(shown, "score")
-    newest_date = ranking.rows.agg(F.max("fecha_proceso")).scalar()
+    ranking = Ranking(shown, "score", newest_date=F.max("fecha_proceso"))
+    newest_date = F.lit(ranking.measured["newest_date"]).cast("long")
     return (
         ranking.positions()
         .select("*", _published_score(), newest_date.alias("fecha_actualizacion"))
