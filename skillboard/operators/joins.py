@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_SLICES = 8_192
 MAX_HOT_KEYS = 5_000
 # The most rows of a few numbers each that may be broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_FILTER_WORDS = 2_000_000
+_KEYS_PER_WORD = 4
 
 
 def skew_join(
@@ -61,14 +64,18 @@ def prune_to_keys(
 ) -> DataFrame:
     """Drop, without a shuffle, rows of `large` whose key is certainly not in `wanted`.
 
-    This prepares a join and does not replace it. Only 64-bit fingerprints are broadcast, and
-    only if `wanted_count` shows that they are few; otherwise `large` is returned whole.
+    This prepares a join and does not replace it. The keys are broadcast as a Bloom filter of at
+    most MAX_FILTER_WORDS 64-bit words, which lets about one unwanted row in 200 through. With
+    more keys than it was made for, that share grows gradually: to a fifth at 32 million keys.
     """
-    if wanted_count > MAX_BROADCAST_ROWS:
-        return large
     fingerprint = _fingerprint(keys, large, wanted)
-    fingerprints = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
-    return large.join(fingerprints, fingerprint == F.col("_wanted"), "left_semi")
+    word = F.pmod(fingerprint, F.lit(min(MAX_FILTER_WORDS, wanted_count // _KEYS_PER_WORD + 1)))
+    positions = (F.shiftrightunsigned(fingerprint, shift) % 64 for shift in (40, 46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in positions)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+    return large.join(F.broadcast(words), passes, "left_semi")
 
 
 def _fingerprint(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:

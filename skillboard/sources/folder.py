@@ -25,9 +25,15 @@ class Folder:
         return sorted(entry.getPath().getName().partition("=")[2] for entry in found)
 
     def rename(self, old: str, new: str) -> None:
-        """Give a subfolder a name that must still be free."""
+        """Give a file or subfolder a name that must still be free."""
         # Hadoop would move the subfolder into an existing one.
         if self.has(new):
             raise FileExistsError(f"Another writer has published {self._root}/{new}")
         if not self._files.rename(self._new_path(self._root, old), self._new_path(self._root, new)):
             raise OSError(f"Could not rename {old} to {new} in {self._root}")
+
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that end in `old`, for formats that Spark's writers cannot name."""
+        for entry in self._files.globStatus(self._new_path(self._root, f"*{old}")) or ():
+            name = entry.getPath().getName()
+            self.rename(name, name.removesuffix(old) + new)

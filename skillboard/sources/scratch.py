@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def save(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once, into a Parquet table in the shared folder, and read that table.
+
+    This suits large results better than `checkpoint`: the table is compressed, its readers prune
+    columns, and Spark frees the shuffle files that led to it as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path, before = new_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)

@@ -41,10 +41,18 @@ def test_joins_that_salting_would_change_are_refused(rows, lookup):
         skew_join(rows, lookup.withColumn("key", F.col("key").cast("int")), ["key"])
 
 
-def test_pruning_broadcasts_only_a_checked_number_of_keys(spark, rows):
+def test_pruning_keeps_the_wanted_keys(spark, rows):
     wanted = frame(spark, [(3,), (5,), (4,)], "key long")
     assert_same_rows(prune_to_keys(rows, wanted, ["key"], wanted_count=3), [(3,), (5,)])
-    assert prune_to_keys(rows, wanted, ["key"], joins.MAX_BROADCAST_ROWS + 1) is rows
+
+
+@pytest.mark.parametrize(("keys_per_word", "most_let_through"), [(4, 0.01), (8, 0.05), (16, 0.2)])
+def test_pruning_fades_beyond_its_size_limit(spark, monkeypatch, keys_per_word, most_let_through):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 1_000)
+    count = 1_000 * keys_per_word
+    kept = prune_to_keys(spark.range(count + 100_000), spark.range(count), ["id"], count)
+    assert kept.where(F.col("id") < count).count() == count
+    assert kept.count() - count < most_let_through * 100_000
 
 
 def test_sorting_splits_a_common_value(rows, as_if_large):

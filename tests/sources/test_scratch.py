@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from skillboard.sources.scratch import checkpoint_counted, shared_folder
+from skillboard.sources.scratch import checkpoint_counted, save, shared_folder
 
 
 def session_on(master: str, setting: str | None) -> Mock:
@@ -39,3 +39,13 @@ def test_a_checkpoint_is_written_to_the_shared_folder(spark):
     saved, row_count = checkpoint_counted(spark.range(10))
     assert row_count == saved.count() == 10
     assert set(folder.iterdir()) - before
+
+
+@pytest.mark.parametrize("row_count", [0, 10])
+def test_a_saved_table_is_read_from_the_shared_folder(spark, row_count):
+    settings = spark.conf.getAll
+    saved = save(spark.range(row_count).distinct(), "numbers")
+    assert saved.count() == row_count
+    folder = shared_folder(spark).removeprefix("file:")
+    assert all(folder in name for name in saved.inputFiles())
+    assert settings.items() <= spark.conf.getAll.items()
