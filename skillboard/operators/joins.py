@@ -68,14 +68,37 @@ def prune_to_keys(
     most MAX_FILTER_WORDS 64-bit words, which lets about one unwanted row in 200 through. With
     more keys than it was made for, that share grows gradually: to a fifth at 32 million keys.
     """
+    return large.join(*_bloom_filter(large, wanted, keys, wanted_count), "left_semi")
+
+
+def sparse_left_join(
+    large: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_count: int
+) -> DataFrame:
+    """Return the left join with a narrow `lookup` table that few rows of `large` are in.
+
+    The rows that the filter of `prune_to_keys` rules out go round the shuffle, and the others are
+    not sorted. Both sides are read twice.
+    """
+    words, passes = _bloom_filter(large, lookup, keys, lookup_count)
+    likely = large.join(words, passes, "left_semi")
+    joined = likely.join(lookup.hint("shuffle_hash"), list(keys), "left")
+    # Catalyst turns a join with no rows into null columns.
+    others = large.join(words, passes, "left_anti").join(lookup.limit(0), list(keys), "left")
+    return joined.union(others)
+
+
+def _bloom_filter(
+    large: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+) -> tuple[DataFrame, Column]:
+    """Return the words of a filter for the keys of `wanted`, and the condition for passing it."""
     fingerprint = _fingerprint(keys, large, wanted)
     word = F.pmod(fingerprint, F.lit(min(MAX_FILTER_WORDS, wanted_count // _KEYS_PER_WORD + 1)))
     positions = (F.shiftrightunsigned(fingerprint, shift) % 64 for shift in (40, 46, 52, 58))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in positions)
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
-    return large.join(F.broadcast(words), passes, "left_semi")
+    passes = (word == words["_word"]) & (F.bitwise_not(words["_bits"]).bitwiseAND(mask) == 0)
+    return F.broadcast(words), passes
 
 
 def _fingerprint(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:

@@ -1,10 +1,12 @@
 """Joins and sorts with a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from skillboard.operators import joins
-from skillboard.operators.joins import prune_to_keys, skew_join
+from skillboard.operators.joins import prune_to_keys, skew_join, sparse_left_join
 from skillboard.operators.partitioning import sorted_by, spread
 from tests.support.compare import assert_same_rows
 from tests.support.spark import frame, largest_task_share, plan_of
@@ -55,6 +57,13 @@ def test_pruning_fades_beyond_its_size_limit(spark, monkeypatch, keys_per_word,
     assert kept.count() - count < most_let_through * 100_000
 
 
+def test_a_sparse_join_shuffles_only_the_likely_rows(rows, lookup, as_if_large):
+    few = lookup.where("key < 30 OR key IS NULL")
+    joined = sparse_left_join(rows, few, ["key"], few.count())
+    assert len(re.findall(r"Join .*LeftOuter", plan_of(joined))) == 1
+    assert_same_rows(joined, rows.join(few, "key", "left"))
+
+
 def test_sorting_splits_a_common_value(rows, as_if_large):
     known = rows.dropna()
     assert sorted_by(known, "key").collect() == sorted(known.collect())
