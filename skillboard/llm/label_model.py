@@ -1,9 +1,10 @@
 """A generative model of how voters fire, given a label that is mostly unknown.
 
-Each voter has an accuracy under either label, and may depend on one other voter. These dependencies
-form the tree that explains most of the correlation (Chow and Liu, 1968), so voters that repeat each
-other are not counted twice. Tree and rates are fitted by expectation maximisation. The fit needs
-only the number of documents per pattern of votes, which Spark counts.
+A document is clean, or marked in one of a few hidden ways, such as abuse in different languages.
+Each voter has a rate of firing for each of these kinds, and may depend on one other voter. The
+dependencies form the tree that explains most of the correlation (Chow and Liu, 1968), so voters
+that repeat each other are not counted twice. All this is fitted by expectation maximisation, which
+needs only the number of documents per pattern of votes. Spark counts these.
 """
 
 from dataclasses import dataclass
@@ -13,42 +14,49 @@ from pyspark.sql import DataFrame
 
 # Bounds the patterns of votes, and so the counts that are collected.
 MAX_VOTERS = 16
-_ITERATIONS = 30
+_ITERATIONS = 60
 _SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The fitted model.
+    """The fitted model. Kind 0 has label 0, and all other kinds label 1.
 
     Attributes:
-        prior: The share of documents with label 1.
+        shares: The share of each kind among the documents.
         parents: For each voter, the voter that it depends on; -1 for none.
-        rates: How often a voter fires, by label, voter and its parent's vote.
+        rates: How often a voter fires, by kind, voter and its parent's vote.
         accuracies: How often a voter agrees with the label, by label and voter.
         correlations: Between two voters, by label, voter and voter.
     """
 
-    prior: float
+    shares: np.ndarray
     parents: np.ndarray
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
 
+    @property
+    def prior(self) -> float:
+        """The share of documents with label 1."""
+        return float(1 - self.shares[0])
+
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """Return the probability of label 1 for bit patterns of votes."""
+        return 1 - _normalised(self.log_likelihoods(patterns))[0]
+
+    def log_likelihoods(self, patterns: np.ndarray) -> np.ndarray:
+        """Return the log probability of each kind together with each pattern."""
         votes = _bits(patterns, len(self.parents))
         parent_votes = np.where(self.parents >= 0, votes[:, self.parents], 0)
         rates = self.rates[:, np.arange(len(self.parents)), parent_votes]
-        clean, marked = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        log_odds = marked - clean + np.log(self.prior / (1 - self.prior))
-        return np.exp(-np.logaddexp(0, -log_odds))
+        return np.log(np.where(votes, rates, 1 - rates)).sum(axis=2) + np.log(self.shares)[:, None]
 
 
-def fit_label_model(rows: DataFrame, voter_count: int) -> LabelModel:
+def fit_label_model(rows: DataFrame, voter_count: int, marked_kinds: int = 1) -> LabelModel:
     """Fit the model to rows of `votes`, with a bit per voter, and a `label` of 0, 1 or null.
 
-    Known labels anchor the fit. All unlabelled rows together weigh no more than they do, so that
+    Known labels anchor the fit. Together they weigh at least as much as all other rows, so that
     these cannot pull the two classes towards some other split, such as by language.
     """
     if voter_count > MAX_VOTERS:
@@ -56,35 +64,45 @@ def fit_label_model(rows: DataFrame, voter_count: int) -> LabelModel:
     counted = rows.fillna({"label": -1}).groupBy("votes", "label").count().collect()
     patterns, labels, counts = np.array(sorted(counted), np.int64).reshape(-1, 3).T
     known = labels >= 0
-    damping = min(1, counts[known].sum() / max(1, counts[~known].sum())) or 1
-    weights = np.where(known, counts, counts * damping)
+    emphasis = max(1, counts[~known].sum() / max(1, counts[known].sum()))
+    weights = np.where(known, counts * emphasis, counts)
+    label_of_kind = np.arange(1 + marked_kinds)[:, None] > 0
+    ruled_out = known & (labels != label_of_kind)
 
-    votes, belief = _bits(patterns, voter_count), patterns > 0
+    votes = _bits(patterns, voter_count)
+    evidence = _first_guess(votes, marked_kinds)
     for _ in range(_ITERATIONS):
-        belief = np.where(known, labels, belief)
-        model = _most_likely(votes, np.stack([weights * (1 - belief), weights * belief]))
-        belief = model.posterior(patterns)
+        model = _most_likely(votes, weights * _normalised(np.where(ruled_out, -np.inf, evidence)))
+        evidence = model.log_likelihoods(patterns)
     return model
 
 
+def _first_guess(votes: np.ndarray, marked_kinds: int) -> np.ndarray:
+    """A document with over half the most votes is marked, and each kind favours other voters."""
+    favoured = np.arange(votes.shape[1]) * marked_kinds // votes.shape[1]
+    own_votes = (favoured == np.arange(marked_kinds)[:, None]) @ votes.T
+    surplus = votes.sum(axis=1) - votes.sum(axis=1).max(initial=1) / 2
+    return 4 * np.vstack([-surplus, own_votes - own_votes.max(axis=0)])
+
+
 def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
-    """The best model for vote patterns that have this `mass` under each of the two labels."""
+    """The best model for vote patterns that have this `mass` under each kind."""
     outcomes = np.stack([1 - votes, votes], axis=2).astype(float)
-    # By label, voter, other voter, the first one's vote and the other one's vote.
-    pairs = np.einsum("yn,nia,njb->yijab", mass, outcomes, outcomes, optimize=True) + _SMOOTHING
-    joint = pairs / pairs.sum(axis=(3, 4), keepdims=True)
-    apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
+    # By kind, voter, other voter, the first one's vote and the other one's vote.
+    by_kind = [np.tensordot(own[:, None, None] * outcomes, outcomes, (0, 0)) for own in mass]
+    pairs = np.swapaxes(by_kind, 2, 3) + _SMOOTHING
+    joint, apart, firing = _pair_shares(pairs)
     parents = _heaviest_tree((pairs * np.log(joint / apart)).sum(axis=(0, 3, 4)))
-
-    voters = np.arange(votes.shape[1])
-    firing = joint[:, voters, voters, 1].sum(axis=2)
-    with_parent = pairs[:, voters, parents] - _SMOOTHING
-    # Where a parent's vote was hardly seen, the voter's overall rate stands in.
-    rates = (with_parent[:, :, 1] + firing[:, :, None]) / (with_parent.sum(axis=2) + 1)
+    # If dependencies could differ by kind, a rare kind could pass as voters that err together.
+    with_parent = _common_odds_ratio(pairs[:, np.arange(len(parents)), parents])
+    rates = with_parent[:, :, 1] / with_parent.sum(axis=2)
     rates[:, parents < 0] = firing[:, parents < 0, None]
+
+    sizes = mass.sum(axis=1) + _SMOOTHING
+    joint, apart, firing = _pair_shares(np.stack([pairs[0], pairs[1:].sum(axis=0)]))
     spread = np.sqrt(firing * (1 - firing))
     return LabelModel(
-        prior=(mass[1].sum() + _SMOOTHING) / (mass.sum() + 1),
+        shares=sizes / sizes.sum(),
         parents=parents,
         rates=rates.clip(1e-12, 1 - 1e-12),
         accuracies=np.stack([1 - firing[0], firing[1]]),
@@ -92,6 +110,21 @@ def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     )
 
 
+def _pair_shares(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turn counts of pairs into shares: as they are, if voters were independent, and of firing."""
+    joint = pairs / pairs.sum(axis=(3, 4), keepdims=True)
+    apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
+    return joint, apart, joint[:, :, 0, 1].sum(axis=2)
+
+
+def _common_odds_ratio(counts: np.ndarray) -> np.ndarray:
+    """Fit counts by kind, voter, vote and parent's vote to their two-way margins, by scaling."""
+    fitted = np.ones_like(counts)
+    for axis in (0, 2, 3) * _ITERATIONS:
+        fitted *= counts.sum(axis, keepdims=True) / fitted.sum(axis, keepdims=True)
+    return fitted
+
+
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
     """Return each node's parent in a maximum spanning tree from node 0, by Prim's algorithm."""
     parents = np.full(len(weights), -1)
@@ -103,5 +136,9 @@ def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
     return parents
 
 
+def _normalised(log_weights: np.ndarray) -> np.ndarray:
+    return np.exp(log_weights - np.logaddexp.reduce(log_weights, axis=0))
+
+
 def _bits(patterns: np.ndarray, count: int) -> np.ndarray:
     return (patterns[:, None] >> np.arange(count)) & 1

@@ -31,7 +31,7 @@ from skillboard.sources.scratch import save
 
 # Abusive English words, by kind.
 LEXICONS = {
-    "insults": "clown dumb dumbass fool idiot idiots imbecile jerk loser losers moron morons stupid",
+    "insults": "clown dumbass fool idiot idiots imbecile jerk loser losers moron morons stupid",
     "contempt": "disgusting filth garbage parasite pathetic scum subhuman trash vermin worthless",
     "profanity": "asshole bastard bitch bullshit crap fuck fucking piss prick shit",
     "violence": "behead exterminate kys lynch slaughter strangle",
@@ -44,6 +44,7 @@ PATTERNS = {
     "<masked-word>": r"(?i)\b[a-z]{1,2}\*{2,}[a-z]{1,3}\b",
 }
 _INDUCED_LEXICONS = 8
+_KINDS_OF_ABUSE = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERMS = 20_000
 # The log-likelihood ratio that a term needs: about four toxic documents and no clean one.
@@ -95,27 +96,37 @@ def train_toxicity_model(
     chosen = save(per_id.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
     labelled = texts.join(F.broadcast(chosen), "doc_id", "left")
 
-    seeds = labelled.dropna(subset="label").groupBy("text").agg(F.avg("label").alias("belief"))
-    voters = _voters(_telling_terms(save(seeds, "labelled-texts")))
+    seeds = save(_distinct_texts(labelled.dropna(subset="label")), "labelled-texts")
+    voters = _voters(_telling_terms(seeds))
     vote = _ballot(list(voters.values()))
     votes = labelled.select(_from_terms(vote, "long").alias("votes"), "label")
-    label_model = fit_label_model(votes, len(voters))
+    label_model = fit_label_model(votes, len(voters), _KINDS_OF_ABUSE)
 
     posteriors = label_model.posterior(np.arange(2 ** len(voters)))
-    belief = _from_terms(lambda terms: posteriors[vote(terms)], "double")
+    belief = F.coalesce("belief", _from_terms(lambda terms: posteriors[vote(terms)], "double"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(max(1, texts.count()))) < max_examples
-    sample = texts.where(drawn).select("text").distinct().withColumn("belief", belief)
+    sample = _distinct_texts(labelled.where(drawn)).withColumn("belief", belief)
     examples = save(sample, "weakly-labelled-texts")
     vocabulary = frozenset().union(*voters.values(), _telling_terms(examples))
     return ToxicityModel(*_fit_classifier(examples, vocabulary), voters, label_model)
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Return each `text` once, with the mean of its labels, if it has any, as `belief`."""
+    return labelled.groupBy("text").agg(F.avg("label").alias("belief"))
+
+
 def _voters(induced: Sequence[str]) -> dict[str, frozenset[str]]:
-    """All voters by name. Induced terms are dealt by chance, so each lexicon has every language."""
+    """All voters by name. Induced terms are dealt by chance, so each lexicon has every language.
+
+    They do not repeat written words. Otherwise their silence would count against the written words
+    that the labelled texts happen to lack.
+    """
     voters = {name: frozenset(words.split()) for name, words in LEXICONS.items()}
     voters |= {name: frozenset([name]) for name in PATTERNS}
+    new = set(induced).difference(*_term_sets(list(LEXICONS.values())))
     for number in range(_INDUCED_LEXICONS):
-        own = (term for term in induced if zlib.crc32(term.encode()) % _INDUCED_LEXICONS == number)
+        own = (term for term in new if zlib.crc32(term.encode()) % _INDUCED_LEXICONS == number)
         voters[f"induced-{number}"] = frozenset(own)
     return voters
 
