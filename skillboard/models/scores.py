@@ -26,7 +26,8 @@ _FORECAST_FEATURES = ("level", "noisy_level", "noise", "pull")
 _REWEIGHTINGS = 3
 # Errors beyond this, about 5% of a score, count by their size and not by its square.
 _HUBER_LIMIT = 0.05
-_MIN_TRAINING_ROWS = 50
+# Shrinks the forecast change towards none, the more so the less history there is.
+_RIDGE = 1.0
 # Keeps a level, and the score that it stands for, finite.
 _MAX_LEVEL = 50.0
 # The order of a distributed sum changes its last bits, which rounding hides.
@@ -54,15 +55,15 @@ def score_forecast(snapshots: DataFrame, month: int) -> DataFrame:
     """Forecast the next score of each player who has one in `month`, from no later rows.
 
     A robust linear model learns from all earlier pairs of months how a score changes: towards
-    the player's own past and towards the field, the more so the less play it rests on. With too
-    little history the forecast is the last score. `actual_score` is there to judge it by.
+    the player's own past and towards the field, the more so the less play it rests on. Without
+    any such pair the forecast is the last score. `actual_score` is there to judge it by.
     """
     history = checkpoint(_score_history(in_months(snapshots, last=month)))
     change = F.lit(0.0)
     for _ in range(_REWEIGHTINGS):
         huber_weight = 1 / F.greatest(F.abs(F.col("next_change") - change), F.lit(_HUBER_LIMIT))
-        fit = least_squares(history, _FORECAST_FEATURES, "next_change", huber_weight)
-        if fit is None or fit.row_count < _MIN_TRAINING_ROWS:
+        fit = least_squares(history, _FORECAST_FEATURES, "next_change", huber_weight, _RIDGE)
+        if fit is None:
             break
         change = fit.prediction()
 

@@ -1,18 +1,22 @@
-"""Means, covariances and least squares from a single aggregation over the rows."""
+"""Means, covariances and exact least squares, each from a single aggregation over the rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillboard.functions.arithmetic import all_of, weighted_sum
 
-# Variation below this share of a column's magnitude is rounding noise.
+# In `Moments`, variation below this share of a column's magnitude is rounding noise.
 _NOISE = 1e-12
-# Values from here on count as infinite, as the sums of their squares would be.
-_HUGE = 1e145
+_MANTISSA_BITS = 53
+# Exact sums travel as digits of this size, so that 2 ** 39 of them add up without overflow.
+_DIGIT_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,16 @@ class LinearFit:
 
 
 def moments(rows: DataFrame, columns: Sequence[str], weight: Column | float = 1.0) -> Moments:
-    """Summarize the rows whose `columns` are all finite. Without any, all figures are zero."""
+    """Summarize the rows whose `columns` are all finite. Without any, all figures are zero.
+
+    The sums are doubles, which suits columns of moderate range, such as logarithms.
+    """
     terms = [F.lit(1.0), *map(F.col, columns)]
     weighted = [F.col("_weight") * term for term in terms]
     upper = np.triu_indices(len(terms))
     sums = (F.sum(weighted[i] * terms[j]) for i, j in zip(*upper, strict=True))
     row_count, *totals = (
-        rows.where(all_of(F.abs(column) < _HUGE for column in columns))
+        _finite(rows, columns)
         .withColumn("_weight", F.lit(weight).cast("double"))
         .agg(F.count("*"), *sums)
         .first()
@@ -68,21 +75,75 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: Column | float = 1.
 
 
 def least_squares(
-    rows: DataFrame, features: Sequence[str], target: str, weight: Column | float = 1.0
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    weight: Column | float = 1.0,
+    ridge: float = 0.0,
 ) -> LinearFit | None:
-    """Fit `target` on an intercept and `features`, without penalty; None if there are no rows.
+    """Fit `target` on an intercept and `features`; None if no row has finite values for all.
 
-    Constant and linearly dependent features are solved exactly too, where MLlib would fall back
-    to an iterative approximation.
+    The normal equations are summed and solved in exact arithmetic. So no outlier can drown the
+    other rows, and the order of the rows changes no bit. A feature that is constant, or depends on
+    those before it, gets the weight 0. `ridge` penalises the squares of all coefficients.
     """
-    summary = moments(rows, [*features, target], weight)
-    if summary.row_count == 0:
+    values = rows.select(
+        F.lit(weight).cast("double").alias("_weight"),
+        F.lit(1.0).alias("_intercept"),
+        *(F.col(name).cast("double") for name in (*features, target)),
+    )
+    row_count, system = _exact_products(_finite(values, values.columns))
+    if not system[0, 0]:
         return None
-    with_target, target_variance = summary.covariance[-1, :-1], summary.covariance[-1, -1]
-    weights = summary.precision(len(features)) @ with_target
+    variation = system[-1, -1] - system[0, -1] ** 2 / system[0, 0]
+    unknowns = np.arange(len(system) - 1)
+    system[unknowns, unknowns] += Fraction(ridge)
+    for pivot in unknowns:
+        if system[pivot, pivot]:
+            solved = system[pivot] / system[pivot, pivot]
+            system -= np.outer(system[:, pivot], solved)
+            system[pivot] = solved
+    intercept, *weights, loss = system[:, -1]
     return LinearFit(
-        intercept=float(summary.means[-1] - weights @ summary.means[:-1]),
-        weights=dict(zip(features, weights.tolist(), strict=True)),
-        r_squared=float(weights @ with_target / target_variance) if target_variance else None,
-        row_count=summary.row_count,
+        intercept=float(intercept),
+        weights=dict(zip(features, map(float, weights), strict=True)),
+        r_squared=float(1 - loss / variation) if variation else None,
+        row_count=row_count,
     )
+
+
+def _exact_products(rows: DataFrame) -> tuple[int, np.ndarray]:
+    """Count the rows, and sum the first column times each pair of the others, as fractions."""
+
+    def as_integers(column: pa.Array) -> tuple[np.ndarray, int]:
+        """Write doubles as integers times one power of the digits' base."""
+        fractions, exponents = np.frexp(column.to_numpy())
+        place = int(exponents.min() - _MANTISSA_BITS) // _DIGIT_BITS
+        mantissas = np.ldexp(fractions, _MANTISSA_BITS).astype(np.int64).astype(object)
+        shifts = exponents - _MANTISSA_BITS - place * _DIGIT_BITS
+        return mantissas << shifts.astype(object), place
+
+    def digits(batch: pa.RecordBatch) -> Iterator[dict]:
+        (weights, *terms), (weight_place, *places) = zip(*map(as_integers, batch.columns))
+        sums = [len(batch), *((np.array(terms) * weights) @ np.array(terms).T).flat]
+        lowest_places = [0, *(np.add.outer(places, places) + weight_place).flat]
+        for cell, (number, place) in enumerate(zip(sums, lowest_places, strict=True)):
+            while abs(number) >> _DIGIT_BITS:
+                number, digit = divmod(number, 1 << _DIGIT_BITS)
+                yield {"cell": cell, "place": place, "digit": digit}
+                place += 1
+            yield {"cell": cell, "place": place, "digit": number}
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(digits(batch))) for batch in batches if len(batch))
+
+    size = len(rows.columns) - 1
+    totals = np.full(1 + size * size, Fraction(0))
+    partial = rows.mapInArrow(partial_sums, "cell long, place long, digit long")
+    for cell, place, digit in partial.groupBy("cell", "place").sum("digit").collect():
+        totals[cell] += digit * Fraction(1 << _DIGIT_BITS) ** place
+    return int(totals[0]), totals[1:].reshape(size, size)
+
+
+def _finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.where(all_of(F.abs(column) < math.inf for column in columns))
