@@ -6,6 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import all_of, let
+from skillboard.operators.joins import sparse_left_join
+
 WORD = r"[^\x20\x09-\x0D]+"
 # A document is an id with a text. Rows that share an id but not the text keep their own results.
 KEY = ("doc_id", "text_hash")
@@ -31,25 +34,24 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]
+    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], few: bool = False
 ) -> DataFrame:
     """Add to each document the struct `fields(found)` as columns.
 
-    `findings` has at most one row per KEY. `found` is that row as a struct, or null.
+    `findings` has at most one row per KEY. `found` is that row as a struct, or null. If only `few`
+    documents have one, the others are spared the shuffle, at the price of a second scan.
     """
     key, found = _unused_name(), _unused_name()
-    same_id, same_text = (F.col(key)[part].eqNullSafe(F.col(found)[part]) for part in KEY)
-    joined = docs.withColumn(key, F.struct(*_key())).join(
-        findings.select(F.struct("*").alias(found)), same_id & same_text, "left"
-    )
+    rows = docs.withColumn(key, F.struct(*_key()))
+    lookup = findings.select(F.struct(*KEY).alias(key), F.struct("*").alias(found))
+    if few:
+        joined = sparse_left_join(rows, lookup, [key], lookup.count())
+    else:
+        same = (rows[key][part].eqNullSafe(lookup[key][part]) for part in KEY)
+        joined = rows.join(lookup, all_of(same), "left")
     return with_fields(joined, fields(F.col(found))).drop(key, found)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and pass it to `body`, which may use it inside loops over arrays."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

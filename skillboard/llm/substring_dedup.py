@@ -82,10 +82,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, block_words: int =
     texts = identified.withColumn("text", F.col("text").cast("binary"))
     blocks = save(_shared_blocks(texts, window, block_words), "reference-blocks")
     spans = _parse(save(_references(blocks), "block-references"), blocks, window)
-    found = spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    return documents.with_findings(
-        docs, save(found, "duplicate-spans"), lambda row: _cut(F.col("text"), row["spans"])
-    )
+    by_document = spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    return documents.with_findings(docs, save(by_document, "duplicate-spans"), _cut, few=True)
 
 
 def _shared_blocks(texts: DataFrame, window: int, block_words: int) -> DataFrame:
@@ -147,14 +145,17 @@ def _parse(pairs: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
                 for start, end in merged(reference.duplicate_spans(words.split(), window)):
                     yield doc_id, text_hash, first + start, first + end
 
-    targets = save(pairs.join(blocks.drop("windows"), "block"), "blocks-to-parse")
-    references = blocks.select(F.col("block").alias("reference"), F.col("words").alias("source"))
+    pair_count = pairs.count()
+    parsed = prune_to_keys(blocks.drop("windows"), pairs, ["block"], pair_count)
+    targets = save(parsed.join(pairs.hint("shuffle_hash"), "block"), "blocks-to-parse")
+    sources = blocks.select(F.col("block").alias("reference"), F.col("words").alias("source"))
+    references = prune_to_keys(sources, pairs, ["reference"], pair_count)
     ordered = skew_join(targets, references, ["reference"]).sortWithinPartitions("reference")
     columns = "doc_id long, text_hash long, start long, end long"
     return map_rows(ordered.select("source", *KEY, "first", "words"), parse, columns)
 
 
-def _cut(text: Column, spans: Column) -> Column:
+def _cut(findings: Column) -> Column:
     def cut(original: str | None, found: list[Span] | None) -> tuple:
         encoded, removed = (original or "").encode(), merged(found or ())
         if not removed:
@@ -165,7 +166,7 @@ def _cut(text: Column, spans: Column) -> Column:
         return kept.decode(), len(starts) - 1, sum(end - start for start, end in removed), removed
 
     fields = f"text string, n_words long, n_removed long, removed_spans {SPANS_TYPE}"
-    return F.udf(cut, fields, useArrow=True)(text, spans)
+    return F.udf(cut, fields, useArrow=True)("text", findings["spans"])
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
