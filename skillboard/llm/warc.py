@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillboard.llm.batches import map_rows, map_texts
-from skillboard.operators.joins import skew_join
+from skillboard.operators.joins import skew_join, sparse_left_join
 from skillboard.sources.folder import Folder
 from skillboard.sources.scratch import save
 
@@ -52,7 +52,8 @@ def write_archives(
     reads a file whole, so lower `records_per_file` if pages are large.
     """
     records = _records(pages)
-    revisits = _revisits(save(records.drop("payload"), "warc-headers"), min_revisit_bytes)
+    headers = save(records.drop("payload"), "warc-headers")
+    revisits = save(_revisits(headers, min_revisit_bytes), "warc-revisits")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(serialised: list[bytes]) -> list[bytes]:
@@ -60,7 +61,7 @@ def write_archives(
 
     members = map_texts(_serialised(date), lambda: compress, "binary")
     (
-        records.join(save(revisits, "warc-revisits"), "record_id", "left")
+        sparse_left_join(records, revisits, ["record_id"], revisits.count())
         .select(members.cast("string"))
         .write.option("maxRecordsPerFile", records_per_file)
         .text(path, compression="none", lineSep="\0")
@@ -77,9 +78,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(files: Iterator[tuple]) -> Iterator[tuple]:
         for name, content in files:
-            stream = io.BytesIO(content)
+            stream = gzip.open(io.BytesIO(content)) if name.endswith(".gz") else io.BytesIO(content)
             try:
-                for fields, block in _read_records(gzip.open(stream) if name[-2:] == "gz" else stream):
+                for fields, block in _read_records(stream):
                     if fields.get("warc-type") in ("response", "revisit"):
                         values = (fields.get(field.lower()) for field in _FIELDS.values())
                         yield name, *values, block.partition(b"\r\n\r\n")[2]
@@ -171,7 +172,7 @@ def _serialised(date: str) -> Column:
 
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header with the blank line that ends it. Null fields are left out."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(fields[name]).cast("string")) for name in fields)
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n")).cast("binary")
 
 
