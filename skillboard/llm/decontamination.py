@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import let
 from skillboard.llm import documents
 from skillboard.llm.batches import map_texts
 from skillboard.llm.documents import KEY
@@ -150,7 +151,7 @@ def _merged(spans: Column) -> Column:
         closing = F.filter(pairs, lambda _, place: gap_before(place + 1))["end"]
         return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
 
-    return documents.let(F.arrays_zip(starts, ends).cast(SPANS_TYPE), outermost)
+    return let(F.arrays_zip(starts, ends).cast(SPANS_TYPE), outermost)
 
 
 def _report(found: Column) -> Column:

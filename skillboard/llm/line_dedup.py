@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillboard.functions.arithmetic import let
 from skillboard.llm import documents
 from skillboard.llm.batches import map_texts
 from skillboard.llm.linking import linked_components
@@ -85,7 +86,9 @@ class LineSimilarity:
         return np.delete(hashes, across_lines.ravel()), np.cumsum(counts) - counts
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """Return all documents with repeated lines cut from `text`, and listed in `removed_lines`.
 
     Lines end at line feeds and are numbered from 0. Of each component of similar lines, the one in
@@ -129,7 +132,7 @@ def _keep_only(kept_lines: Column) -> Column:
 
     judged = F.transform(documents.lines(documents.text_or_empty()), number_if_judged)
     removed = F.array_except(F.array_compact(judged), F.coalesce(kept_lines, F.array()))
-    return documents.let(
+    return let(
         removed,
         lambda numbers: F.struct(
             documents.without_lines(F.col("text"), numbers).alias("text"),

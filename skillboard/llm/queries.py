@@ -123,7 +123,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece of them lies."""
     return piece_placements(training_sequences(DOCUMENTS.read(spark, data_dir), tokenizer_dir))
 

@@ -88,8 +88,8 @@ def drop_near_duplicates(
 
 def _table_matches(prints: DataFrame, radius: int, segments: int) -> DataFrame:
     """Pair each `node` with every occupied `bucket` within `radius` bits of one of its segments."""
-    entries = []
-    for number, (low, high) in enumerate(pairwise(_BITS * n // segments for n in range(segments + 1))):
+    borders, entries = [_BITS * number // segments for number in range(segments + 1)], []
+    for number, (low, high) in enumerate(pairwise(borders)):
         value = F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << high - low) - 1)
         ball = F.lit(_hamming_ball(high - low, radius)).cast("array<long>")
         entries.append(F.struct((value + (number << 32)).alias("home"), ball.alias("ball")))
