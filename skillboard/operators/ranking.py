@@ -1,5 +1,6 @@
 """Exact ranks and medians inside groups that are far too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,11 +11,8 @@ from skillboard.operators import joins
 from skillboard.operators.search import with_count_below
 from skillboard.sources.scratch import checkpoint_measured
 
-MAX_UNCUT_ROWS = 100_000
 # Ranges are small, so that each task gets many of them and all get about the same number of rows.
 ROWS_PER_RANGE = 25_000
-MIN_CUTS = 25
-MAX_CUTS = 5_000
 _SAMPLED_PER_CUT = 20
 _ONLY_GROUP = "_group"
 
@@ -28,7 +26,8 @@ class Ranking:
     is null: these rows all tie and need no sorting, so they stay spread over many tasks. A key
     that many rows share is all but certain to be a cut. The sample never changes the result.
 
-    If a count shows that there are only few rows, nothing is cut.
+    The number of cuts follows the number of rows, from none for a few. Beyond 625 million rows,
+    the ranges and the table of their sizes both grow with the square root of that number.
 
     Args:
         rows: The rows to rank. They are computed once, right away, into a checkpoint.
@@ -100,8 +99,6 @@ class Ranking:
 
         `_tie_piece` splits the ranges whose rows all tie, and is null in the others.
         """
-        if self.row_count <= MAX_UNCUT_ROWS:
-            return self._in_one_range()
         cuts, cut_count = _choose_cuts(self._keyed, self.row_count)
         null_range = -1 if self._descending else 2 * cut_count + 1
         ranged = _with_range(self._keyed, cuts, cut_count, null_range)
@@ -110,18 +107,6 @@ class Ranking:
             return ranged.join(F.broadcast(sizes), keys)
         return joins.skew_join(ranged, sizes, keys)
 
-    def _in_one_range(self) -> DataFrame:
-        group_size = F.count("*").over(Window.partitionBy(*self._within))
-        return self._keyed.withColumns(
-            {
-                "_range": F.lit(0),
-                "_tie_piece": F.lit(None).cast("int"),
-                "_size": group_size,
-                "_before": F.lit(0).cast("long"),
-                "field_size": group_size,
-            }
-        )
-
     def _range_sizes(self, ranged: DataFrame) -> DataFrame:
         in_group = self._window("_range")
         whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -164,8 +149,11 @@ def _exact_number(number: Column) -> Column:
 
 
 def _choose_cuts(keyed: DataFrame, row_count: int) -> tuple[Column, int]:
-    """Return evenly spaced keys of a bounded sample as a constant array, and their number."""
-    wanted = min(MAX_CUTS, max(MIN_CUTS, row_count // ROWS_PER_RANGE))
+    """Return evenly spaced keys of a small sample as a constant array, and their number."""
+    array_type = ArrayType(keyed.schema["_key"].dataType)
+    wanted = min(row_count // ROWS_PER_RANGE, math.isqrt(row_count))
+    if not wanted:
+        return F.array().cast(array_type), 0
     sample_size = min(row_count, wanted * _SAMPLED_PER_CUT)
     spacing = max(1, sample_size // wanted)
     in_order = F.sort_array(F.collect_list("_key"))
@@ -173,7 +161,7 @@ def _choose_cuts(keyed: DataFrame, row_count: int) -> tuple[Column, int]:
     # As JSON, keys of any type travel in one piece.
     sample = keyed.sample(fraction=sample_size / row_count, seed=0)
     as_json, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType)), count
+    return F.from_json(F.lit(as_json), array_type), count
 
 
 def _with_range(keyed: DataFrame, cuts: Column, cut_count: int, null_range: int) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.operators import joins, ranking
@@ -12,7 +12,7 @@ from skillboard.plans import listings
 from skillboard.session import build_session
 from tests.support.odd_data import odd_tables
 from tests.support.rows import write_inputs
-from tests.support.spark import settings
+from tests.support.spark import plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -32,15 +32,23 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> str:
+    """The folder with the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """Realistic input tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
+def larger_sample_dir(samples) -> str:
     """Realistic input tables with enough players to judge estimates and models by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -61,8 +69,8 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 4)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ranking, "MAX_UNCUT_ROWS", 10)
-    monkeypatch.setattr(ranking, "MAX_CUTS", 12)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 8)
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 3)
     monkeypatch.setattr(listings, "PAGES_PER_BLOCK", 2)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,6 +88,25 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all checkpoints and tables that are written during the test."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint, write_parquet = frame_class.checkpoint, DataFrameWriter.parquet
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write_parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

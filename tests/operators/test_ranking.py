@@ -18,7 +18,7 @@ ODD_SCORES = (None, 0.0, -0.0, 5.0, math.inf, -math.inf, 5e-324, 0.1 + 0.2, 0.3)
 @pytest.fixture(params=["one range", "broadcast ranges", "joined ranges"])
 def any_size(request, monkeypatch):
     if request.param == "broadcast ranges":
-        monkeypatch.setattr(ranking, "MAX_UNCUT_ROWS", 10)
+        monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 3)
     elif request.param == "joined ranges":
         request.getfixturevalue("as_if_large")
 

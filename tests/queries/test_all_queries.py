@@ -1,48 +1,29 @@
 """What holds for every query: it copes with empty tables, and its plans suit large ones."""
 
-import re
-
 import pytest
-from pyspark.sql import DataFrameWriter
-
-from skillboard.queries.catalog import QUERIES
-from tests.support.spark import plan_of
-
-FORBIDDEN_STEPS = {
-    "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "Python code for single rows": r"BatchEvalPython",
-    "a window over all rows in one task": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
-}
-
-
-@pytest.fixture
-def stored_plans(spark, monkeypatch) -> list[str]:
-    """The plans of all checkpoints and tables that are written during the test."""
-    plans, frame_class = [], type(spark.range(0))
-    checkpoint, write_parquet = frame_class.checkpoint, DataFrameWriter.parquet
+from pyspark.sql import functions as F
 
-    def recording_checkpoint(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
-
-    def recording_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write_parquet(writer, *arguments, **options)
-
-    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return plans
+from skillboard.queries.catalog import QUERIES, has_plain_sql
+from skillboard.sources.scratch import checkpoint
+from tests.support.spark import assert_scalable, plan_of
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, stored_plans, name):
     result = QUERIES[name](spark, empty_dir)
-    for plan in (*stored_plans, plan_of(result)):
-        for step, pattern in FORBIDDEN_STEPS.items():
-            assert not re.search(pattern, plan), f"{name} has {step}:\n{plan}"
+    assert_scalable(*stored_plans, plan_of(result))
     assert result.collect() == []
 
 
-def test_a_global_window_would_be_noticed(spark):
-    plan = plan_of(spark.range(99).selectExpr("rank() OVER (ORDER BY id)"))
-    assert re.search(FORBIDDEN_STEPS["a window over all rows in one task"], plan)
+# The plans of the others are checked where they are compared with their SQL.
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_plain_sql(name)])
+def test_the_plans_for_large_tables_scale(spark, odd_dir, as_if_large, stored_plans, name):
+    result = QUERIES[name](spark, odd_dir)
+    assert_scalable(*stored_plans, plan_of(result))
+
+
+@pytest.mark.parametrize("groups", ["", "PARTITION BY _group"])
+def test_a_window_over_all_rows_would_be_noticed(spark, groups):
+    rows = checkpoint(spark.range(99).withColumn("_group", F.lit(0)))
+    with pytest.raises(AssertionError, match="a window over"):
+        assert_scalable(plan_of(rows.selectExpr(f"rank() OVER ({groups} ORDER BY id)")))

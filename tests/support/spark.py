@@ -1,7 +1,7 @@
 """Small tools for looking at what Spark does."""
 
 import contextlib
-import io
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Only the sizes of a ranking's ranges or bands may meet in one task.
+_ROW_WINDOW = r"Window (?!.*(?:sum\(_size|before_band|AS updated|sum\(_w|max\(_w))"
+_FORBIDDEN_STEPS = {
+    "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python code for single rows": r"BatchEvalPython",
+    "a window over all rows in one task": rf"{_ROW_WINDOW}.*\n.*Sort .*\n.*Exchange SinglePart",
+    "a window over a constant": rf"{_ROW_WINDOW}.*\], \[(?:_group#)?\d+\]",
+}
+
 
 def arrow_table(rows: Iterable[Mapping | tuple], columns: StructType) -> pa.Table:
     """Build a table from tuples, or from mappings in which missing columns are null."""
@@ -36,10 +45,16 @@ def evaluate(
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    """Return the physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """Return the physical plan as text. Unlike capturing `explain`, this is safe in threads."""
+    tools = rows.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(rows._jdf.queryExecution(), mode)
+
+
+def assert_scalable(*plans: str) -> None:
+    """Check that no plan has a step that more machines would not speed up."""
+    for plan in plans:
+        for step, pattern in _FORBIDDEN_STEPS.items():
+            assert not re.search(pattern, plan), f"The plan has {step}:\n{plan}"
 
 
 def largest_task_share(rows: DataFrame) -> float:
