@@ -2,10 +2,11 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skillboard.functions.text import find_all, find_first, matches, remove
+from skillboard.operators.grouping import distinct_dates
 from skillboard.schemas import RAW, RAW_CELLS, TEXT, schema
 
 _HEADER = ("POSITION", *(name.upper() for name in RAW_CELLS), "fecha_proceso")
@@ -27,15 +28,15 @@ _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^|]*+'
 
 def write_backup(raw: DataFrame, folder: str) -> None:
     """Write raw rows under year, month and date folders; other dates' files are left alone."""
-    folders = {name: F.substring("fecha_proceso", *piece) for name, piece in _FOLDERS.items()}
-    (
-        raw.select(*RAW.names)
-        .toDF(*_HEADER)
-        .withColumns(folders)
-        .write.partitionBy(*folders)
-        .options(partitionOverwriteMode="DYNAMIC", **_FORMAT)
-        .csv(folder, mode="overwrite")
-    )
+    _by_date(raw.select(*RAW.names).toDF(*_HEADER)).options(**_FORMAT).csv(folder)
+
+
+def replace_backup(raw: DataFrame, folder: str, dates: Collection[str]) -> None:
+    """Like `write_backup`, but those of `dates` that `raw` lacks are left with just a header."""
+    write_backup(raw, folder)
+    if emptied := sorted(set(dates).difference(distinct_dates(raw, "fecha_proceso"))):
+        days = raw.sparkSession.tvf.explode(F.lit(emptied)).toDF("fecha_proceso")
+        _by_date(days, F.lit("|".join(_HEADER)).alias("line")).text(folder)
 
 
 def read_backup(spark: SparkSession, folder: str, skip_dates: Collection[str] = ()) -> DataFrame:
@@ -92,6 +93,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("fault")).select("file_path", "line", "fault")
 
 
+def _by_date(rows: DataFrame, contents: Column | str = "*") -> DataFrameWriter:
+    folders = (F.substring("fecha_proceso", *at).alias(name) for name, at in _FOLDERS.items())
+    writer = rows.select(contents, *folders).write.partitionBy(*_FOLDERS)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+
+
 def _split_fields(line: Column) -> Column:
     """The fields of a line; null if its quotes don't close, which Spark's CSV reader would hide."""
 

@@ -1,4 +1,4 @@
-"""Listing and renaming on any file system that Spark can reach, which PySpark does not offer."""
+"""File operations on any file system that Spark can reach, which PySpark does not offer."""
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def has(self, name: str) -> bool:
         """Tell whether a file or subfolder exists."""
@@ -19,6 +20,28 @@ class Folder:
         """Make a subfolder, and its parents if they are missing."""
         self._files.mkdirs(self._new_path(self._root, name))
 
+    def write(self, name: str, contents: bytes) -> None:
+        """Write a small file."""
+        stream = self._files.create(self._new_path(self._root, name))
+        try:
+            stream.write(contents)
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> bytes:
+        """Return the contents of a small file."""
+        stream = self._files.open(self._new_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def remove_own(self, name: str) -> None:
+        """Delete a subfolder if it was this object that published it, and otherwise do nothing."""
+        if name in self._published:
+            self._files.delete(self._new_path(self._root, name), True)
+            self._published.remove(name)
+
     def partition_values(self, key: str) -> list[str]:
         """Return the sorted values of the subfolders called `<key>=<value>`."""
         found = self._files.globStatus(self._new_path(self._root, f"{key}=*")) or ()
@@ -31,6 +54,7 @@ class Folder:
             raise FileExistsError(f"Another writer has published {self._root}/{new}")
         if not self._files.rename(self._new_path(self._root, old), self._new_path(self._root, new)):
             raise OSError(f"Could not rename {old} to {new} in {self._root}")
+        self._published.add(new)
 
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files that end in `old`, for formats that Spark's writers cannot name."""

@@ -1,42 +1,81 @@
 """Parquet tables with declared columns, whose writes are safe to repeat."""
 
+import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillboard.schemas import TEXT, schema
 from skillboard.sources.folder import Folder
 
+_NOTE = "_note/note.json"
+_NOTE_FIELDS = "version int, replaces array<string>"
+# A load without rows in a version of its own. It lets SQL find the columns of an empty table.
+_DECLARATION = "version=-1/load=columns"
+
 
 class ColumnMismatchError(ValueError):
     """The columns of a batch are not those that the table declares."""
 
 
+class Slice(NamedTuple):
+    """The rows of one load that have one value, usually a date, in the table's slicing column."""
+
+    load: str
+    value: str
+
+    def __str__(self) -> str:
+        return f"{self.load}/{self.value}"
+
+
 class Table:
     """A Parquet folder laid out as `version=<n>/load=<name>/`, created if it is absent.
 
     Spark writes each load into a hidden folder, and one rename publishes it: a job that stops
     leaves all of the load or none, and a reader never finds the table half written. A load whose
-    name is there already is not written again, which makes restarts safe.
+    name is there already is not written again, which makes restarts safe. A note in each load says
+    what it was made from, and which slices of earlier loads it replaces.
+
+    The newest version is the table. Older ones are left for running readers; nothing depends on
+    them. Plain appends may run side by side, but not beside a write that replaces rows. The file
+    system must rename folders atomically.
 
-    The newest version is the table, and is plain partitioned Parquet. Older ones are left for
-    running readers; nothing depends on them. Appends may run side by side, but not beside a
-    replacement. The file system must rename folders atomically.
+    Args:
+        spark: The session.
+        path: The table's folder.
+        columns: Its declared columns.
+        partition_by: The columns that divide each load into subfolders.
+        slice_by: The column that defines slices; by default the first of `partition_by`.
+        keep_versions: If given, so many versions are kept of those that this object writes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        partition_by: Sequence[str] = (),
+        slice_by: str | None = None,
+        keep_versions: int | None = None,
     ):
         self.path = path
         self.schema = columns
         self._spark = spark
         self._partition_by = list(partition_by)
+        self._slice_by = slice_by or next(iter(partition_by), None)
+        self._keep_versions = keep_versions
+        self._notes: dict[str, dict] = {}
         self._folder = Folder(spark, path)
-        if not self._folder.partition_values("version"):
-            self._folder.create("version=0")
+        if not self._folder.has(f"{_DECLARATION}/{_NOTE}"):
+            self._declare()
 
     def read(self) -> DataFrame:
         """Return the rows that the table holds now, in its declared columns."""
@@ -44,9 +83,35 @@ class Table:
 
     def read_with_load(self) -> DataFrame:
         """Like `read`, with a last column `load` that names the load of each row."""
-        stored = schema(self.schema, load=TEXT)
-        reader = self._spark.read.schema(stored)
-        return reader.parquet(f"{self.path}/version={self.version()}").to(stored)
+        stored, version = schema(self.schema, load=TEXT), self.version()
+        notes = self._notes_by_load(version) if self._slice_by else {}
+        rows = self._spark.read.schema(stored).parquet(f"{self.path}/version={version}").to(stored)
+        if self._slice_by:
+            # A load that is published just now is left out, as its note has not been read.
+            rows = rows.where(F.col("load").isin(*notes) & ~self.is_in(_replaced(notes.values())))
+        return rows
+
+    def read_slices(self, slices: Collection[Slice]) -> DataFrame:
+        """Return the rows of these slices."""
+        return self.read_with_load().where(self.is_in(slices)).drop("load")
+
+    def is_in(self, slices: Collection[Slice | str]) -> Column:
+        """Whether a row of `read_with_load` lies in one of these slices."""
+        return F.expr(self._slice_name).isin(*map(str, slices)) if slices else F.lit(False)
+
+    def as_sql(self) -> str:
+        """Return a query that gives the table's contents as of whenever it is run.
+
+        SQL guesses the types of partition values, so these must not have leading zeros.
+        """
+        path = self.path.replace("`", "``")
+        notes = f"""(SELECT inline(array(from_json(value, '{_NOTE_FIELDS}')))
+            FROM text.`{path}/version=*/load=*/{_NOTE}`)"""
+        newest = f"version = (SELECT max(version) FROM {notes})"
+        replaced = f"(SELECT flatten(collect_list(replaces)) FROM {notes} WHERE {newest})"
+        live = f"NOT array_contains({replaced}, {self._slice_name})" if self._slice_by else "true"
+        columns = (f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in self.schema)
+        return f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE {newest} AND {live}"
 
     def version(self) -> int:
         """Return how often the table's contents have been replaced."""
@@ -60,39 +125,101 @@ class Table:
         """Tell whether this load is part of the table now."""
         return self._folder.has(f"version={self.version()}/load={name}")
 
-    def partitions(self, without: Collection[str] = ()) -> list[str]:
-        """Return the sorted values of the partition column, from folder names alone.
+    def sources(self) -> set[str]:
+        """Return what the table's loads say they were made from."""
+        notes = self._notes_by_load(self.version()).values()
+        return {source for note in notes for source in note.get("sources", ())}
 
-        The loads in `without` are passed over.
-        """
-        (column,), version = self._partition_by, self.version()
+    def slices(self) -> list[Slice]:
+        """Return the slices that have rows, from folder names; they must be partitions."""
+        version = self.version()
+        notes = self._notes_by_load(version)
+        replaced, values = _replaced(notes.values()), self._folder.partition_values
         found = (
-            self._folder.partition_values(f"version={version}/load={load}/{column}")
-            for load in self.loads()
-            if load not in without
+            Slice(load, value)
+            for load in notes
+            for value in values(f"version={version}/load={load}/{self._slice_by}")
         )
-        return sorted(set().union(*found))
+        return [piece for piece in found if str(piece) not in replaced]
+
+    def slices_of(self, rows: DataFrame) -> list[Slice]:
+        """Return the slices in which some rows of `read_with_load` lie."""
+        found = rows.select("load", F.col(self._slice_by).cast(TEXT)).distinct()
+        return sorted(Slice(*row) for row in found.collect())
+
+    def partitions(self, without: Collection[str] = ()) -> list[str]:
+        """Return the sorted values of the partition column, passing over the loads in `without`."""
+        return sorted({value for load, value in self.slices() if load not in without})
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add `rows` and leave the stored rows untouched; a named load happens only once."""
+    def append(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        replaces: Iterable[Slice] = (),
+        sources: Iterable[Slice | str] = (),
+    ) -> None:
+        """Add `rows`, in place of the slices in `replaces`; a named load happens only once."""
         name = _load_name(name)
         if not self.has_load(name):
-            staged = _staging_folder()
+            staged, version = _staging_folder(), self.version()
             self._write(rows, staged)
-            self._folder.rename(staged, f"version={self.version()}/load={name}")
+            self._write_note(staged, version, replaces, sources)
+            self._folder.rename(staged, f"version={version}/load={name}")
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make `rows`, which may read the table, its whole contents; a named load happens once."""
         name = _load_name(name)
         if not self.has_load(name):
-            staged, next_version = _staging_folder(), self.version() + 1
+            staged, version = _staging_folder(), self.version() + 1
             self._write(rows, f"{staged}/load={name}")
-            self._folder.rename(staged, f"version={next_version}")
+            self._write_note(f"{staged}/load={name}", version)
+            self._publish(staged, version)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like `replace`, for rows that keep their `load`. Loads keep their names and sources."""
+        staged, version = _staging_folder(), self.version() + 1
+        stored = _as_declared(rows, schema(self.schema, load=TEXT))
+        stored.write.partitionBy("load", *self._partition_by).parquet(f"{self.path}/{staged}")
+        for load, note in self._notes_by_load(version - 1).items():
+            self._write_note(f"{staged}/load={load}", version, sources=note.get("sources", ()))
+        self._publish(staged, version)
+
+    @property
+    def _slice_name(self) -> str:
+        return f"concat_ws('/', load, string({self._slice_by}))"
+
+    def _declare(self) -> None:
+        in_files = StructType([f for f in self.schema if f.name not in self._partition_by])
+        pq.write_table(to_arrow_schema(in_files).empty_table(), file := pa.BufferOutputStream())
+        partition = "".join(f"{column}=0/" for column in self._partition_by)
+        self._folder.create("version=0")
+        self._folder.write(f"{_DECLARATION}/{partition}empty.parquet", bytes(file.getvalue()))
+        self._write_note(_DECLARATION, -1)
 
     def _write(self, rows: DataFrame, subfolder: str) -> None:
         writer = _as_declared(rows, self.schema).write.partitionBy(self._partition_by)
         writer.parquet(f"{self.path}/{subfolder}")
 
+    def _publish(self, staged: str, version: int) -> None:
+        self._folder.rename(staged, f"version={version}")
+        if self._keep_versions:
+            self._folder.remove_own(f"version={version - self._keep_versions}")
+
+    def _write_note(
+        self, load: str, version: int, replaces: Iterable = (), sources: Iterable = ()
+    ) -> None:
+        lists = {"replaces": sorted(map(str, replaces)), "sources": sorted(map(str, sources))}
+        self._folder.write(f"{load}/{_NOTE}", json.dumps({"version": version, **lists}).encode())
+
+    def _notes_by_load(self, version: int) -> dict[str, dict]:
+        """A published note never changes, so each is read once."""
+        folder = self._folder
+        loads = folder.partition_values(f"version={version}/load")
+        files = {load: f"version={version}/load={load}/{_NOTE}" for load in loads}
+        for file in set(files.values()) - set(self._notes):
+            self._notes[file] = json.loads(folder.read(file)) if folder.has(file) else {}
+        return {load: self._notes[file] for load, file in files.items()}
+
 
 class DatedTable:
     """A Parquet folder with a subfolder per date, for results that can be computed again."""
@@ -106,12 +233,18 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """Return the rows of all dates, in the declared columns."""
-        return self._spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+        stored = self._spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+        return stored.dropna("all", subset=stored.drop(self._date_column).columns)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in `rows`, and leave all others alone."""
+    def replace_dates(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
+        """Replace the dates that occur in `rows` or in `covered`, and leave all others alone."""
+        rows = _as_declared(rows, self.schema)
+        if covered is not None:
+            # Spark replaces only dates that get a row, so each gets a blank one that `read` skips.
+            blanks = covered.select(self._date_column).distinct()
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
         (
-            _as_declared(rows, self.schema)
+            rows
             # Gathers each date into few files, yet splits a date that is too large for one task.
             .hint("rebalance", self._date_column)
             .write.partitionBy(self._date_column)
@@ -130,6 +263,10 @@ def _as_declared(rows: DataFrame, columns: StructType) -> DataFrame:
     return rows.to(columns)
 
 
+def _replaced(notes: Iterable[dict]) -> set[str]:
+    return {piece for note in notes for piece in note.get("replaces", ())}
+
+
 def _load_name(name: str | None) -> str:
     if name is None:
         return f"load-{uuid.uuid4().hex}"

@@ -1,11 +1,13 @@
 """Stored tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skillboard.schemas import LONG, TEXT, schema
-from skillboard.sources.table import ColumnMismatchError, DatedTable, Table
+from skillboard.sources.table import ColumnMismatchError, DatedTable, Slice, Table
 from tests.support.compare import assert_same_rows
 from tests.support.spark import frame
 
@@ -78,3 +80,32 @@ def test_a_dated_table_replaces_only_the_dates_it_is_given(spark, tmp_path):
     dated.replace_dates(frame(spark, [("a", 1), ("b", 2), ("b", 3)], COLUMNS))
     dated.replace_dates(frame(spark, [("b", 4)], COLUMNS))
     assert_same_rows(dated.read(), [("a", 1), ("b", 4)])
+    dated.replace_dates(frame(spark, [], COLUMNS), covered=frame(spark, [("a", 0)], COLUMNS))
+    assert_same_rows(dated.read(), [("b", 4)])
+
+
+def test_a_load_replaces_slices_and_a_rewrite_keeps_what_loads_were_made_from(spark, table):
+    def assert_holds(*rows: tuple) -> None:
+        assert_same_rows(table.read(), rows)
+        assert_same_rows(spark.sql(statement), rows)
+
+    statement = table.as_sql()
+    table.replace(frame(spark, [("7", 1)], COLUMNS), "earlier")
+    table.append(frame(spark, [("8", 2), ("9", 3)], COLUMNS), "second", table.slices(), ["a"])
+    table.append(frame(spark, [("8", 4)], COLUMNS), "third", [Slice("second", "8")], ["b"])
+    assert table.slices() == [("second", "9"), ("third", "8")]
+    assert_holds(("9", 3), ("8", 4))
+    table.rewrite(table.read_with_load().where("value = 4"))
+    assert (table.loads(), table.sources()) == (["earlier", "second", "third"], {"a", "b"})
+    assert_holds(("8", 4))
+    table.replace(frame(spark, [], COLUMNS))
+    assert_holds()
+
+
+def test_only_versions_of_ones_own_expire(spark, table):
+    table.replace(table.read())
+    expiring = Table(spark, table.path, COLUMNS, ["day"], keep_versions=2)
+    for _ in range(3):
+        expiring.replace(expiring.read())
+    left = [version for version in range(5) if Path(table.path, f"version={version}").exists()]
+    assert left == [0, 1, 3, 4]
