@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillboard.jobs import curate, ingest, publish
+from skillboard.jobs import curate, ingest, publish, repair
 from skillboard.jobs.daily import DailyRun, recover
+from skillboard.jobs.views import register_views
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.plans.curation import type_rows
 from skillboard.plans.leaderboard import final_rows
@@ -24,7 +25,7 @@ from skillboard.rules import (
     day_number,
 )
 from skillboard.session import build_session
-from skillboard.sources.inputs import CUR_PLAYERS
+from skillboard.sources.inputs import BACKUP_FILES
 from skillboard.streaming import landing, snapshots
 from skillboard.streaming.base import StreamJob
 
@@ -32,9 +33,7 @@ _STREAMS: dict[str, Callable[[Warehouse, Namespace], StreamJob]] = {
     "pages": lambda warehouse, _: landing.PageExtractStream(warehouse),
     "fetch-health": lambda warehouse, _: landing.FetchHealthStream(warehouse),
     "backups": lambda warehouse, _: landing.BackupIngestStream(warehouse),
-    "curate": lambda warehouse, options: snapshots.CurateStream(
-        warehouse, CUR_PLAYERS.read(warehouse.spark, options.input)
-    ),
+    "curate": lambda warehouse, _: snapshots.CurateStream(warehouse),
     "qualification": lambda warehouse, options: snapshots.QualificationStream(
         warehouse, options.min_hours
     ),
@@ -56,12 +55,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Take a run's landed pages to the backup and the raw, curated and final tables."""
     warehouse = Warehouse(spark, options.output)
-    DailyRun(warehouse, options.input, _ranking_run(options), options.include_last_page).execute()
+    day = DailyRun(warehouse, options.input, _ranking_run(options), options.include_last_page)
+    if options.top_up:
+        day.top_up()
+    else:
+        day.execute()
 
 
 def _recover(spark: SparkSession, options: Namespace) -> None:
     """Gather missed days from backups and landed pages, and rebuild the final table."""
-    recover(Warehouse(spark, options.output), options.input, _ranking_run(options))
+    warehouse = Warehouse(spark, options.output)
+    recover(warehouse, options.input, _ranking_run(options), options.include_last_page)
+
+
+def _correct(spark: SparkSession, options: Namespace) -> None:
+    """Replace a date's raw rows by its backup files, and repair the curated and final tables."""
+    warehouse, files = Warehouse(spark, options.output), BACKUP_FILES.read(spark, options.input)
+    repair.correct_batch(warehouse, day_number(options.date), files, _ranking_run(options))
+
+
+def _ban(spark: SparkSession, options: Namespace) -> None:
+    """Delete players from the backup and the tables, and keep them out from now on."""
+    repair.ban_players(Warehouse(spark, options.output), options.nicknames, _ranking_run(options))
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Query raw, curated, final, current_month, history and hjum; show or save the rows."""
+    register_views(Warehouse(spark, options.output), _ranking_run(options))
+    _show_or_save(spark.sql(options.statement), options)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -108,13 +129,16 @@ def _merge_state(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Handle what has landed since the stream last ran."""
-    job = _STREAMS[options.name](Warehouse(spark, options.output), options)
+    job = _STREAMS[options.name](Warehouse(spark, options.output, options.keep_versions), options)
     job.start(options.input, options.every, options.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = QUERIES[options.name](spark, options.input)
+    _show_or_save(QUERIES[options.name](spark, options.input), options)
+
+
+def _show_or_save(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -133,6 +157,10 @@ def _parser() -> ArgumentParser:
     reads.add_argument("--input", required=True, help="folder with the input tables")
     writes = ArgumentParser(add_help=False)
     writes.add_argument("--output", required=True, help="the warehouse folder")
+    extracts = ArgumentParser(add_help=False)
+    extracts.add_argument("--include-last-page", action="store_true", help="read boards to the end")
+    saves = ArgumentParser(add_help=False)
+    saves.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
     ranks = _ranking_options()
 
     parser = ArgumentParser(prog="skillboard", description=__doc__)
@@ -144,9 +172,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    daily = add("daily", _daily, reads, writes, ranks)
-    daily.add_argument("--include-last-page", action="store_true", help="read boards to their end")
-    add("recover", _recover, reads, writes, ranks)
+    daily = add("daily", _daily, reads, writes, ranks, extracts)
+    daily.add_argument("--top-up", action="store_true", help="also load pages that landed late")
+    add("recover", _recover, reads, writes, ranks, extracts)
+    correct = add("correct", _correct, reads, writes, ranks)
+    correct.add_argument("date", type=date.fromisoformat, help="the snapshot date to correct")
+    add("ban", _ban, writes, ranks).add_argument("nicknames", nargs="+", help="compared exactly")
+    add("sql", _sql, writes, ranks, saves).add_argument("statement", help="a Spark SQL query")
 
     loading = add("publish", _publish, writes, ranks).add_mutually_exclusive_group()
     loading.add_argument("--upsert", action="store_true", help="keep players who dropped out")
@@ -163,10 +195,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+    stream.add_argument("--keep-versions", type=int, help="delete this run's versions beyond these")
 
-    query = add("query", _query, reads)
+    query = add("query", _query, reads, saves)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -1,20 +1,24 @@
 """The daily run from landed pages to the final table, and the recovery after an outage."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from enum import IntEnum, auto
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillboard.jobs import ingest
-from skillboard.jobs.curate import curate_backlog, curate_rows, curated_dates
+from skillboard.jobs.curate import curate_backlog, curate_batch, curate_latest_batch, pending_slices
 from skillboard.jobs.parallel import run_together
-from skillboard.jobs.publish import reload_final
-from skillboard.jobs.warehouse import Warehouse, extra_run_load, loads_after, run_load
-from skillboard.plans.leaderboard import final_rows
+from skillboard.jobs.publish import refresh_final
+from skillboard.jobs.warehouse import Warehouse, extra_run_load, run_dates, run_load
+from skillboard.plans.listings import unpaired_rows
 from skillboard.rules import RankingRun
+from skillboard.schemas import TIMESTAMP
 from skillboard.sources.backup import write_backup
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES
+from skillboard.sources.scratch import checkpoint_counted
 
 logger = logging.getLogger(__name__)
 
@@ -31,21 +35,23 @@ class Stage(IntEnum):
 class DailyRun:
     """Takes the pages that landed for the run date `run.as_of` through to the final table.
 
-    Every stage ends by publishing one load named after the run date, and is skipped if that load
-    exists. The tables are thus the only record of progress: a stopped run resumes where it was,
-    and a finished one changes nothing.
+    Every stage ends by publishing one load, and is skipped if its table shows that it is done. The
+    tables are thus the only record of progress: a stopped run resumes where it was, and a finished
+    one changes nothing.
 
     Attributes:
         warehouse: The output folder.
         data_dir: The input folder. A warehouse's first run copies in its raw and curated rows.
         run: The run date and the rules of the ranking.
         include_last_page: Whether to read each board's last page too.
+        landed_before: If given, fetches from this time on (UTC, without a zone) are not seen.
     """
 
     warehouse: Warehouse
     data_dir: str
     run: RankingRun
     include_last_page: bool = False
+    landed_before: datetime | None = None
 
     def execute(self, stop_after: Stage = Stage.FINAL) -> None:
         """Do the stages that are not done yet."""
@@ -55,41 +61,55 @@ class DailyRun:
         if stop_after >= Stage.FINAL:
             self._publish()
 
+    def top_up(self) -> None:
+        """Run the day again, so that pages which landed late reach all stores, each row once.
+
+        The day's backup is replaced. Rows that the raw and curated tables have already stay.
+        """
+        self.execute(stop_after=Stage.CURATED)
+        warehouse, batch = self.warehouse, self._backed_up_batch()
+        stored = warehouse.raw.read().where(F.col("fecha_proceso") == str(self.run.snapshot_date))
+        missed, missed_count = checkpoint_counted(unpaired_rows(batch, stored))
+        if missed_count:
+            warehouse.raw.append(missed, extra_run_load(self.run.as_of))
+        pending = pending_slices(warehouse)
+        curate_batch(warehouse, [piece for piece in pending if f"{self._load}-" in piece.load])
+        logger.info("Run of %s: topped up by %d rows", self.run.as_of, missed_count)
+        self._publish()
+
     def _land(self) -> None:
-        """Extract the day's batch, report the boards that fail, back it up and append it."""
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        if warehouse.raw.has_load(self._load):
-            return
-        fetches = BOARD_PAGES.read(spark, self.data_dir).where(F.col("run_date") == self.run.as_of)
-        batch, *_ = run_together(
-            spark,
-            lambda: ingest.extract_pages(warehouse, fetches, self.include_last_page).drop("board"),
-            lambda: warehouse.seed_raw(self.data_dir),
-            lambda: warehouse.seed_curated(self.data_dir),
-        )
+        """Append the day's batch to the raw table."""
+        warehouse = self.warehouse
+        if not warehouse.raw.has_load(self._load):
+            batch, _ = run_together(
+                warehouse.spark, self._backed_up_batch, lambda: warehouse.seed(self.data_dir)
+            )
+            warehouse.raw.append(batch, self._load)
+            logger.info("Run of %s: the batch is backed up and in the raw table", self.run.as_of)
+
+    def _backed_up_batch(self) -> DataFrame:
+        """Extract the day's batch, report the boards that fail, and back it up."""
+        warehouse = self.warehouse
+        seen = F.col("run_date") == self.run.as_of
+        if self.landed_before:
+            seen &= F.col("fetched_at") < F.lit(self.landed_before.isoformat()).cast(TIMESTAMP)
+        fetches = BOARD_PAGES.read(warehouse.spark, self.data_dir).where(seen)
+        listed = ingest.extract_pages(warehouse, fetches, self.include_last_page)
+        batch = warehouse.without_banned(listed.drop("board"), "cs_nick")
         write_backup(batch, warehouse.backup_folder)
-        warehouse.raw.append(batch, self._load)
-        logger.info("Run of %s: the batch is backed up and in the raw table", self.run.as_of)
+        return batch
 
     def _curate(self) -> None:
         """Append the new or changed rows of the newest raw batch that this run can know of."""
-        warehouse = self.warehouse
-        if warehouse.curated.has_load(self._load):
-            return
-        # A recovery or a rewrite may have stored the date under another load.
-        if self.run.snapshot_date in curated_dates(warehouse, self.run.month):
-            return
-        raw = warehouse.raw
-        newest = raw.partitions(without=loads_after(raw, self.run.as_of))[-1:]
-        curate_rows(warehouse, raw.read().where(F.col("fecha_proceso").isin(newest)), self._load)
+        loads = run_dates(self.warehouse.raw)
+        later = [load for load, run_date in loads.items() if run_date > self.run.as_of]
+        curate_latest_batch(self.warehouse, without=later)
         logger.info("Run of %s: the batch is curated", self.run.as_of)
 
     def _publish(self) -> None:
-        """Replace the final table, unless a later run has done so in the meantime."""
-        warehouse = self.warehouse
-        if warehouse.final.has_load(self._load) or loads_after(warehouse.final, self.run.as_of):
-            return
-        reload_final(warehouse, final_rows(warehouse.curated.read(), self.run), self._load)
+        """Bring the final table up to date. If a later run has published it, its date stays."""
+        as_of = max([self.run.as_of, *run_dates(self.warehouse.final).values()])
+        refresh_final(self.warehouse, replace(self.run, as_of=as_of))
         logger.info("Run of %s: the final table is published", self.run.as_of)
 
     @property
@@ -97,7 +117,9 @@ class DailyRun:
         return run_load(self.run.as_of)
 
 
-def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
+def recover(
+    warehouse: Warehouse, data_dir: str, run: RankingRun, include_last_page: bool = False
+) -> None:
     """Gather the days that an outage left out, curate them all and rebuild the final table.
 
     Each date comes from the first source that has it: the raw table, the warehouse's own backups,
@@ -111,9 +133,8 @@ def recover(warehouse: Warehouse, data_dir: str, run: RankingRun) -> None:
         ingest.restore_own_backups(warehouse)
         if BACKUP_FILES.exists(spark, data_dir):
             ingest.restore_backups(warehouse, BACKUP_FILES.read(spark, data_dir))
-        ingest.append_missed_runs(warehouse, BOARD_PAGES.read(spark, data_dir))
+        ingest.append_missed_runs(warehouse, BOARD_PAGES.read(spark, data_dir), include_last_page)
 
     run_together(spark, fill_raw_table, lambda: warehouse.seed_curated(data_dir))
-    curate_backlog(warehouse, warehouse.raw.read())
-    load = extra_run_load(run.as_of)
-    reload_final(warehouse, final_rows(warehouse.curated.read(), run), load)
+    curate_backlog(warehouse)
+    refresh_final(warehouse, run)

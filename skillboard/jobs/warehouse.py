@@ -4,14 +4,15 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skillboard import schemas
+from skillboard.jobs.parallel import run_together
 from skillboard.plans.snapshots import with_period
 from skillboard.sources.backup import read_backup
 from skillboard.sources.folder import Folder
@@ -21,6 +22,8 @@ from skillboard.sources.table import DatedTable, Table
 
 # The load with the rows that a table took over from the input folder.
 OPENING_LOAD = "opening"
+# How the name of a raw load begins that stands in for a date's earlier rows.
+CORRECTION_LOAD = "correction"
 
 
 def run_load(run_date: date) -> str:
@@ -33,28 +36,45 @@ def extra_run_load(run_date: date) -> str:
     return f"{run_load(run_date)}-{uuid.uuid4().hex}"
 
 
-def loads_after(table: Table, run_date: date) -> list[str]:
-    """Return the table's loads that were written for a later run than that of `run_date`."""
+def run_dates(table: Table) -> dict[str, date]:
+    """Map the table's loads that were written for a run to the date of that run."""
     dated = (re.match(r"run-(\d{4}-\d\d-\d\d)", load) for load in table.loads())
-    return [found.string for found in dated if found and date.fromisoformat(found[1]) > run_date]
+    return {found.string: date.fromisoformat(found[1]) for found in dated if found}
+
+
+def input_file() -> Column:
+    """The name of the file that a row of an input table comes from, as it stands in a URI."""
+    return F.substring_index("_metadata.file_path", "/", -1)
 
 
 class Warehouse:
-    """An output folder. Each table is a subfolder, created when it is first used."""
+    """An output folder. Each table is a subfolder, created when it is first used.
+
+    With `keep_versions`, a table keeps only so many of the versions that this process writes, which
+    bounds the storage of a long-running stream. Nothing that others wrote is ever deleted.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int | None = None):
         self.spark = spark
         self.folder = folder
         self.backup_folder = f"{folder}/backup"
+        self.keep_versions = keep_versions
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Self:
         """Return an empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def table(self, name: str, columns: StructType, partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        columns: StructType,
+        partition_by: Sequence[str] = (),
+        slice_by: str | None = None,
+    ) -> Table:
         """Open or create a table in this warehouse."""
-        return Table(self.spark, f"{self.folder}/{name}", columns, partition_by)
+        path = f"{self.folder}/{name}"
+        return Table(self.spark, path, columns, partition_by, slice_by, self.keep_versions)
 
     def dated_table(self, name: str, columns: StructType, date_column: str) -> DatedTable:
         """Open or create a table whose dates are replaced one by one."""
@@ -68,7 +88,18 @@ class Warehouse:
     @cached_property
     def curated(self) -> Table:
         """The typed log of new or changed snapshots."""
-        return self.table("curated", schemas.CURATED_BY_MONTH, ["periodo"])
+        return self.table("curated", schemas.CURATED_BY_MONTH, ["periodo"], "fecha_proceso")
+
+    @cached_property
+    def curated_with_copies(self) -> Table:
+        """The same table, with the number of `copies` that deduplication has merged into a row."""
+        counted = schemas.schema(schemas.CURATED_BY_MONTH, copies=schemas.LONG)
+        return self.table("curated", counted, ["periodo"], "fecha_proceso")
+
+    @cached_property
+    def banned(self) -> Table:
+        """The nicknames that no job lets in."""
+        return self.table("banned", schemas.schema(nickname=schemas.TEXT))
 
     @cached_property
     def final(self) -> Table:
@@ -110,15 +141,42 @@ class Warehouse:
         """The raw rows with a cell that failed the last validation."""
         return self.table("raw_quarantine", schemas.RAW)
 
+    def seed(self, data_dir: str) -> None:
+        """Copy the raw and the curated rows of the input folder, as far as that is still to do."""
+        copies = (partial(copy, data_dir) for copy in (self.seed_raw, self.seed_curated))
+        run_together(self.spark, *copies)
+
     def seed_raw(self, data_dir: str) -> None:
         """Copy the raw rows of the input folder, if it has any. This happens only once."""
-        if _lacks_opening(self.raw) and RAW_PLAYERS.exists(self.spark, data_dir):
-            self.raw.append(RAW_PLAYERS.read(self.spark, data_dir), OPENING_LOAD)
+        if not self.raw.has_load(OPENING_LOAD) and RAW_PLAYERS.exists(self.spark, data_dir):
+            rows = RAW_PLAYERS.read(self.spark, data_dir)
+            files = {path.rpartition("/")[2] for path in rows.inputFiles()}
+            self.take_raw_files(rows.withColumn("file", input_file()), files, OPENING_LOAD)
 
     def seed_curated(self, data_dir: str) -> None:
         """Copy the curated rows of the input folder, if it has any. This happens only once."""
-        if _lacks_opening(self.curated) and CUR_PLAYERS.exists(self.spark, data_dir):
-            self.curated.append(with_period(CUR_PLAYERS.read(self.spark, data_dir)), OPENING_LOAD)
+        if not self.curated.has_load(OPENING_LOAD) and CUR_PLAYERS.exists(self.spark, data_dir):
+            rows = self.without_banned(CUR_PLAYERS.read(self.spark, data_dir), "nickname")
+            self.curated.append(with_period(rows), OPENING_LOAD)
+
+    def take_raw_files(self, rows: DataFrame, files: set[str], load: str) -> None:
+        """Append the input's raw `rows`, except those whose `file` has been taken before."""
+        taken = files & self.raw.sources()
+        new_rows = rows.where(~F.col("file").isin(*taken)).drop("file")
+        self.raw.append(self.without_banned(new_rows, "cs_nick"), load, sources=files - taken)
+
+    def append_raw(self, rows: DataFrame, load: str | None = None) -> None:
+        """Append the rows of players who are not banned to the raw table, once per `load`."""
+        self.raw.append(self.without_banned(rows, "cs_nick"), load)
+
+    def without_banned(self, rows: DataFrame, nickname: str) -> DataFrame:
+        """Drop the rows whose column `nickname` is on the ban list."""
+        has_list = Folder(self.spark, self.folder).has("banned")
+        return self._join_bans(rows, nickname, "left_anti") if has_list else rows
+
+    def only_banned(self, rows: DataFrame, nickname: str) -> DataFrame:
+        """Keep the rows whose column `nickname` is on the ban list."""
+        return self._join_bans(rows, nickname, "left_semi")
 
     def has_backup(self) -> bool:
         """Tell whether a daily run has written a backup here."""
@@ -128,30 +186,33 @@ class Warehouse:
         """Return the curated rows that jobs have written, as opposed to the opening ones."""
         return self.curated.read_with_load().where(F.col("load") != OPENING_LOAD).drop("load")
 
-    def inventory(self) -> DataFrame:
-        """Count the rows and nicknames of each date in the four stores of the daily run."""
+    def entries(self) -> DataFrame:
+        """List `store`, `snapshot_date`, `nickname` and `position` of the four stores' rows."""
+        listed = ("fecha_proceso", "cs_nick", "list_position")
         stores = {
-            "backup": (read_backup(self.spark, self.backup_folder), "fecha_proceso", "cs_nick"),
-            "raw": (self.raw.read(), "fecha_proceso", "cs_nick"),
-            "curated": (self.curated.read(), "fecha_proceso", "nickname"),
-            "final": (self.final.read(), "fecha_actualizacion", "nombre_jugador"),
+            "backup": read_backup(self.spark, self.backup_folder).select(*listed),
+            "raw": self.raw.read().select(*listed),
+            "curated": self.curated.read().select("fecha_proceso", "nickname", "list_position"),
+            "final": self.final.read().select("fecha_actualizacion", "nombre_jugador", "position"),
         }
         entries = (
             rows.select(
                 F.lit(store).alias("store"),
-                F.col(day).cast("long").alias("snapshot_date"),
-                # The backup can't tell an empty nickname from a null one, so no store counts it.
-                F.nullif(name, F.lit("")).alias("nickname"),
+                rows[0].cast("long").alias("snapshot_date"),
+                rows[1].alias("nickname"),
+                rows[2].try_cast("long").alias("position"),
             )
-            for store, (rows, day, name) in stores.items()
+            for store, rows in stores.items()
         )
-        return (
-            reduce(DataFrame.union, entries)
-            .groupBy("store", "snapshot_date")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("nickname").alias("nicknames"))
-        )
-
+        return reduce(DataFrame.union, entries)
 
-def _lacks_opening(table: Table) -> bool:
-    """A rewritten table holds the opening rows under another name."""
-    return table.version() == 0 and not table.has_load(OPENING_LOAD)
+    def inventory(self) -> DataFrame:
+        """Count the rows and nicknames of each date in the four stores of the daily run."""
+        # The backup can't tell an empty nickname from a null one, so no store counts it.
+        nicknames = F.count_distinct(F.nullif("nickname", F.lit("")))
+        by_date = self.entries().groupBy("store", "snapshot_date")
+        return by_date.agg(F.count("*").alias("row_count"), nicknames.alias("nicknames"))
+
+    def _join_bans(self, rows: DataFrame, nickname: str, how: str) -> DataFrame:
+        # Spark broadcasts a short list. With a long one, adaptive execution splits hot nicknames.
+        return rows.join(self.banned.read().toDF("_ban"), F.col(nickname) == F.col("_ban"), how)

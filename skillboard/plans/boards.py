@@ -18,9 +18,9 @@ _LISTING = ("board", "fecha_proceso")
 def board_strength(listed: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Rank the boards of each day by the median skill score of their qualified players.
 
-    `listed` has the rows of `listings.board_rows`. A player counts once per board and day, with
-    their highest listed row, if that shows enough hours and has a score. The median of an even
-    number is the lower middle one.
+    `listed` has the rows of `listings.all_landed_rows`. A player counts once per board and day,
+    with their highest listed row, if that shows enough hours and has a score. The median of an
+    even number is the lower middle one.
     """
     rows = named(type_rows(listed, carried=["board"]))
     qualified = newest_snapshots(rows, ["nickname", *_LISTING]).where(whole_hours() >= min_hours)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillboard.functions.durations import careful_play_time_parts, play_time_parts
@@ -128,14 +128,15 @@ def skipped_changes(typed: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
-def without_copies(curated: DataFrame) -> DataFrame:
+def without_copies(curated: DataFrame, *aggregates: Column) -> DataFrame:
     """Merge rows that differ at most in `list_position` into the highest listed one.
 
     `copies` counts the rows that each result stands for, including those of earlier merges.
+    `aggregates` are evaluated over these rows.
     """
     content = [name for name in CURATED.names if name != "list_position"]
     copies = F.sum("copies") if "copies" in curated.columns else F.count("*")
     merged = curated.groupBy(*content).agg(
-        F.min("list_position").alias("list_position"), copies.alias("copies")
+        F.min("list_position").alias("list_position"), copies.alias("copies"), *aggregates
     )
-    return with_period(merged).select(*CURATED.names, "periodo", "copies")
+    return with_period(merged).select(*CURATED.names, "periodo", *merged.columns[len(CURATED) :])

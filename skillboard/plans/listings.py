@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skillboard.functions.dates import snapshot_stamp
 from skillboard.plans.pages import PAGE_KEY, player_rows
-from skillboard.schemas import RAW_CELLS
+from skillboard.schemas import RAW, RAW_CELLS
 
 BOARDS_URL = "https://ranks.example/boards/"
 LISTING_KEY = ("board", "run_date")
@@ -18,39 +18,33 @@ PAGES_PER_BLOCK = 1_000
 
 
 def board_rows(pages: DataFrame, include_last_page: bool = False) -> DataFrame:
-    """Return `board` and the raw columns of all player rows on the pages that a run needs.
+    """Return `board` and the raw columns of all player rows on the pages that a run needs."""
+    return _numbered_rows(pages, F.col("page_no") <= _last_needed_page(include_last_page))
 
-    `list_position` runs on from page to page. It is the sum of the rows in earlier blocks, on
-    earlier pages of the block, and above on the page.
-    """
-    block_key = [*LISTING_KEY, "block"]
-    in_listing = Window.partitionBy(*LISTING_KEY).orderBy("block")
-    in_block = Window.partitionBy(*block_key).orderBy("page_no")
-    size = F.col("size")
 
-    landed = pages.where(F.isnotnull("fetch_id")).withColumns(
-        {"block": F.floor(F.col("page_no") / PAGES_PER_BLOCK), "size": F.size("players")}
-    )
-    blocks = (
-        landed.groupBy(*block_key)
-        .agg(F.sum(size).alias("size"), F.max("page_count").alias("page_count"))
-        .select(
-            *block_key,
-            (F.sum(size).over(in_listing) - size).alias("before_block"),
-            F.max("page_count").over(in_listing).alias("page_count"),
-        )
-    )
-    needed = (
-        landed.drop("page_count")
-        .join(blocks, block_key)
-        .where(F.col("page_no") <= _last_needed_page(include_last_page))
-        .withColumn("before_page", F.col("before_block") + F.sum(size).over(in_block) - size)
-    )
-    return player_rows(needed).select(
-        "board",
-        (F.col("before_page") + F.col("row_no")).cast("string").alias("list_position"),
-        *RAW_CELLS,
-        snapshot_stamp(F.col("run_date")).alias("fecha_proceso"),
+def all_landed_rows(pages: DataFrame) -> DataFrame:
+    """Like `board_rows`, for every page with a usable fetch, whatever page 1 announces."""
+    return _numbered_rows(pages, F.lit(True))
+
+
+def unpaired_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Return the raw rows of `batch` that are left when each stored row has taken an equal one.
+
+    A late page moves the rows behind it, so `list_position` is not compared. Among equal rows, the
+    highest listed are taken first.
+    """
+    content = [*RAW_CELLS, "fecha_proceso"]
+    offered = batch.select(*content, "list_position", F.lit(1).alias("copies"))
+    taken = stored.select(*content, F.lit(None), F.lit(-1))
+    number = F.col("list_position").cast("long")
+    so_far = F.sum("copies").over(Window.partitionBy(*content).orderBy(number.asc_nulls_first()))
+    return (
+        offered.union(taken)
+        .groupBy(*RAW.names)
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("left", F.least("copies", so_far).cast("int"))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), "left")))
+        .select(*RAW.names)
     )
 
 
@@ -83,6 +77,43 @@ def page_manifest(
     )
 
 
+def _numbered_rows(pages: DataFrame, wanted: Column) -> DataFrame:
+    """Number the rows of the `wanted` pages, which may depend on the board's `page_count`.
+
+    `list_position` runs on from page to page. It is the sum of the rows in earlier blocks, on
+    earlier pages of the block, and above on the page.
+    """
+    block_key = [*LISTING_KEY, "block"]
+    in_listing = Window.partitionBy(*LISTING_KEY).orderBy("block")
+    in_block = Window.partitionBy(*block_key).orderBy("page_no")
+    size = F.col("size")
+
+    landed = pages.where(F.isnotnull("fetch_id")).withColumns(
+        {"block": F.floor(F.col("page_no") / PAGES_PER_BLOCK), "size": F.size("players")}
+    )
+    blocks = (
+        landed.groupBy(*block_key)
+        .agg(F.sum(size).alias("size"), F.max("page_count").alias("page_count"))
+        .select(
+            *block_key,
+            (F.sum(size).over(in_listing) - size).alias("before_block"),
+            F.max("page_count").over(in_listing).alias("page_count"),
+        )
+    )
+    needed = (
+        landed.drop("page_count")
+        .join(blocks, block_key)
+        .where(wanted)
+        .withColumn("before_page", F.col("before_block") + F.sum(size).over(in_block) - size)
+    )
+    return player_rows(needed).select(
+        "board",
+        (F.col("before_page") + F.col("row_no")).cast("string").alias("list_position"),
+        *RAW_CELLS,
+        snapshot_stamp(F.col("run_date")).alias("fecha_proceso"),
+    )
+
+
 def _needed_pages(pages: DataFrame, include_last_page: bool) -> DataFrame:
     last_page = F.greatest(_last_needed_page(include_last_page), F.lit(1))
     block_starts = F.sequence(F.lit(1), last_page, F.lit(PAGES_PER_BLOCK))
@@ -98,5 +129,6 @@ def _needed_pages(pages: DataFrame, include_last_page: bool) -> DataFrame:
 
 
 def _last_needed_page(include_last_page: bool) -> Column:
-    """A daily run stops before a board's last page, unless it is told otherwise."""
-    return F.col("page_count") - (0 if include_last_page else 1)
+    """A run stops before a board's last page, unless told otherwise. One page has no count."""
+    count = F.col("page_count")
+    return F.greatest(count, F.lit(1)) if include_last_page else count - 1

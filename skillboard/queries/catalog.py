@@ -16,11 +16,12 @@ from skillboard.queries import (
     sketches,
     streams,
     tournaments,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERY_MODULES = (loading, ranking, months, players, quality, streams, sketches, tournaments)
+QUERY_MODULES = (loading, upkeep, ranking, months, players, quality, streams, sketches, tournaments)
 QUERIES: dict[str, Query] = {
     name: member
     for module in QUERY_MODULES

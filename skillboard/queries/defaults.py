@@ -14,3 +14,6 @@ YEAR_END_RUN = RankingRun(date(2024, 12, 31))
 # The last two runs whose pages have landed.
 PREVIOUS_PAGES_RUN = RankingRun(date(2025, 3, 27))
 LATEST_PAGES_RUN = RankingRun(date(2025, 3, 28))
+# The run after the last day of the raw input, and the day of it that was fetched a second time.
+LATEST_RAW_RUN = RankingRun(date(2025, 3, 26))
+RERUN_DATE = 20250319

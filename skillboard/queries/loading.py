@@ -158,8 +158,8 @@ def curate_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     points, kills, assists and deaths have never been curated together.
     """
     warehouse = Warehouse.fresh(spark)
-    warehouse.seed_curated(data_dir)
-    curate.curate_latest_batch(warehouse, RAW_PLAYERS.read(spark, data_dir))
+    warehouse.seed(data_dir)
+    curate.curate_latest_batch(warehouse)
     return warehouse.added_snapshots().select(*CURATED.names)
 
 
@@ -169,8 +169,8 @@ def curate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     Of equal snapshots only those of the earliest date are added, in whatever order they landed.
     """
     warehouse = Warehouse.fresh(spark)
-    warehouse.seed_curated(data_dir)
-    curate.curate_backlog(warehouse, RAW_PLAYERS.read(spark, data_dir))
+    warehouse.seed(data_dir)
+    curate.curate_backlog(warehouse)
     return warehouse.added_snapshots().select(*CURATED.names)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.queries.defaults import CURRENT_RUN
 from skillboard.rules import RankingRun
-from skillboard.sources.inputs import CUR_PLAYERS
 from skillboard.streaming import landing, snapshots
 
 
@@ -39,8 +38,7 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late row of an earlier date displaces equal later ones, so the result is that of a backfill.
     """
-    history = CUR_PLAYERS.read(spark, data_dir)
-    return snapshots.CurateStream(Warehouse.fresh(spark), history).catch_up(data_dir)
+    return snapshots.CurateStream(Warehouse.fresh(spark)).catch_up(data_dir)
 
 
 def stream_qualification(spark: SparkSession, data_dir: str) -> DataFrame:

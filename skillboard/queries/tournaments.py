@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillboard.models import dropout, scores, styles, suspects, teams
 from skillboard.operators.partitioning import spread
 from skillboard.plans import boards
-from skillboard.plans.listings import board_rows
+from skillboard.plans.listings import all_landed_rows
 from skillboard.plans.monthly import monthly_field, scored_field
 from skillboard.plans.pages import read_pages
 from skillboard.plans.snapshots import in_months
@@ -55,10 +55,11 @@ def play_style_clusters(
 def board_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the game servers by how good their typical player is, to allot tournament places.
 
-    One row per board and snapshot date with qualified players, from the landed pages.
+    One row per board and snapshot date with qualified players. Every page with a usable fetch
+    counts, also a last page and that of a one-page board.
     """
     pages = checkpoint(read_pages(spread(BOARD_PAGES.read(spark, data_dir))))
-    return boards.board_strength(board_rows(pages))
+    return boards.board_strength(all_landed_rows(pages))
 
 
 def score_weight_fit(spark: SparkSession, data_dir: str, month: int = CURRENT_MONTH) -> DataFrame:

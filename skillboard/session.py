@@ -11,6 +11,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of a stream grows with the players, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job generates more classes than the default of 100, and every micro-batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs a dozen JVM calls per operator.

@@ -2,123 +2,104 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skillboard.functions.metrics import mean_interval_hours, whole_hours
-from skillboard.jobs.warehouse import Warehouse
-from skillboard.operators.joins import prune_to_keys, skew_join
-from skillboard.plans.curation import (
-    CHANGE_KEY,
-    first_dates,
-    new_snapshots,
-    type_rows,
-    without_later_sightings,
-)
+from skillboard.jobs.curate import curate_backlog
+from skillboard.jobs.warehouse import Warehouse, input_file
+from skillboard.operators.joins import skew_join
+from skillboard.plans.curation import type_rows
 from skillboard.plans.leaderboard import rank_snapshots
-from skillboard.plans.snapshots import in_months, named, with_period, with_scores
+from skillboard.plans.snapshots import in_months, named, with_scores
 from skillboard.rules import MIN_HOURS, RankingRun
-from skillboard.schemas import (
-    CURATED,
-    CURATED_BY_MONTH,
-    DOUBLE,
-    INT,
-    LEADERBOARD,
-    LONG,
-    TEXT,
-    schema,
-)
+from skillboard.schemas import CURATED, DOUBLE, INT, LEADERBOARD, LONG, TEXT, schema
 from skillboard.sources.inputs import CUR_PLAYERS, RAW_PLAYERS
-from skillboard.sources.scratch import checkpoint_counted
 from skillboard.streaming.base import AggregateJob, StreamJob
 
 
 class CurateStream(StreamJob):
-    """Extends a curated table by the new or changed rows among landing raw rows.
+    """Takes landing raw files into the raw table, and curates whatever is pending there.
 
-    A late row of an earlier date displaces rows that the stream has added before. The curated
-    table is therefore kept in two parts: the `history` that the stream started from, which is
-    never rewritten, and the stream's `additions`. `curated` gives the whole.
+    It shares both tables with the batch jobs, which know what it has done, and the other way round.
+    A late row of an earlier date displaces the equal rows that were added for later ones.
     """
 
-    name = "curated_additions"
+    name = "curate"
     source = RAW_PLAYERS
 
-    def __init__(self, warehouse: Warehouse, history: DataFrame):
-        super().__init__(warehouse)
-        self.history = history.select(*CURATED.names)
-        self.additions = warehouse.table(self.name, CURATED_BY_MONTH, ["periodo"])
+    def start(
+        self, data_dir: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        self.warehouse.seed_curated(data_dir)
+        return super().start(data_dir, every, files_per_batch)
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.withColumn("file", input_file())
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        load = self.load_name(batch_no)
-        if self.additions.has_load(load):
-            return
-        if not self.additions.loads():
-            self.additions.append(with_period(new_snapshots(type_rows(batch), self.history)), load)
-            return
-
-        stored = self.result()
-        news, news_count = checkpoint_counted(new_snapshots(type_rows(batch), self.history, stored))
-        firsts = first_dates(news)
-        displaced = (
-            prune_to_keys(stored, news, CHANGE_KEY, news_count)
-            .groupBy(*CHANGE_KEY)
-            .agg(F.max("fecha_proceso").alias("stored_date"))
-            .join(firsts, list(CHANGE_KEY))
-            .where(F.col("first_date") < F.col("stored_date"))
-        )
-        if displaced.isEmpty():
-            self.additions.append(with_period(news), load)
-        else:
-            kept = without_later_sightings(stored, firsts)
-            self.additions.replace(with_period(kept.union(news)), load)
+        if files := {name for (name,) in batch.select("file").distinct().collect()}:
+            self.warehouse.take_raw_files(batch, files, self.load_name(batch_no))
+            curate_backlog(self.warehouse)
 
     def result(self) -> DataFrame:
-        """Return the rows that the stream has added."""
-        return self.additions.read().drop("periodo")
-
-    def curated(self) -> DataFrame:
-        """Return the whole curated table."""
-        return self.history.union(self.result())
+        """Return the rows that have been added to the curated table."""
+        return self.warehouse.added_snapshots().drop("periodo")
 
 
 class LeaderboardStream(StreamJob):
     """Publishes the leaderboard of a run afresh after each portion of curated rows.
 
     Between batches only each player's rows of their latest date are kept, along with the most
-    hours that the player has shown in the run's month. The history is never read again. Each
-    month is a stream of its own.
+    hours that the player has shown in the run's month. This state is divided into `buckets` by
+    nickname, a number that must never change, and a batch merges only those that it has rows for.
+    A batch without rows of the month writes nothing. Each month is a stream of its own.
     """
 
     source = CUR_PLAYERS
+    # After so many batches, the state is written once more without its replaced buckets.
+    _MAX_LOADS = 20
 
-    def __init__(self, warehouse: Warehouse, run: RankingRun):
+    def __init__(self, warehouse: Warehouse, run: RankingRun, buckets: int = 32):
         super().__init__(warehouse)
         self.run = run
         self.name = f"live_leaderboard_{run.month}"
-        self.latest = warehouse.table(f"{self.name}_snapshots", schema(CURATED, month_hours=LONG))
+        state = schema(CURATED, month_hours=LONG, bucket=INT)
+        self.latest = warehouse.table(f"{self.name}_snapshots", state, ["bucket"])
         self.board = warehouse.table(self.name, LEADERBOARD)
+        self._buckets = buckets
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        month_hours = F.when(F.col("periodo") == self.run.month, whole_hours())
-        recent = named(in_months(arrivals, first=self.run.month))
-        return recent.select(*CURATED.names, month_hours.alias("month_hours"))
+        return named(in_months(arrivals, first=self.run.month)).select(
+            *CURATED.names,
+            F.when(F.col("periodo") == self.run.month, whole_hours()).alias("month_hours"),
+            F.pmod(F.xxhash64("nickname"), F.lit(self._buckets)).cast(INT).alias("bucket"),
+        )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        touched = {str(bucket) for (bucket,) in batch.select("bucket").distinct().collect()}
         load = self.load_name(batch_no)
-        if not self.latest.has_load(load):
-            rows = self.latest.read().union(batch)
-            players = rows.groupBy("nickname").agg(
-                F.max("fecha_proceso").alias("fecha_proceso"),
-                F.max("month_hours").alias("month_hours"),
-            )
-            newest = skew_join(rows.drop("month_hours"), players, ["nickname", "fecha_proceso"])
-            self.latest.replace(newest, load)
-        if not self.board.has_load(load):
+        if touched and not self.latest.has_load(load):
+            self._merge(batch, touched, load)
+        if touched and not self.board.has_load(load):
             qualified = self.latest.read().where(F.col("month_hours") >= self.run.min_hours)
-            self.board.replace(rank_snapshots(with_scores(qualified, self.run.weights)), load)
+            ranked = self.warehouse.without_banned(qualified, "nickname")
+            self.board.replace(rank_snapshots(with_scores(ranked, self.run.weights)), load)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
+    def _merge(self, batch: DataFrame, touched: set[str], load: str) -> None:
+        if len(self.latest.loads()) >= self._MAX_LOADS:
+            self.latest.replace(self.latest.read())
+        outdated = [piece for piece in self.latest.slices() if piece.value in touched]
+        rows = self.latest.read_slices(outdated).union(batch)
+        players = rows.groupBy("nickname").agg(
+            F.max("fecha_proceso").alias("fecha_proceso"),
+            F.max("month_hours").alias("month_hours"),
+        )
+        newest = skew_join(rows.drop("month_hours"), players, ["nickname", "fecha_proceso"])
+        self.latest.append(newest.hint("rebalance", "bucket"), load, replaces=outdated)
+
 
 class IntervalHoursStream(AggregateJob):
     """Keeps each player's monthly mean of hours between snapshots, from a few numbers of state."""

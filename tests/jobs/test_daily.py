@@ -9,7 +9,7 @@ import pytest
 
 from skillboard.jobs.curate import rewrite_without_copies
 from skillboard.jobs.daily import DailyRun, Stage, recover
-from skillboard.jobs.warehouse import Warehouse
+from skillboard.jobs.warehouse import Warehouse, run_dates
 from skillboard.rules import RankingRun
 from skillboard.schemas import RAW
 from skillboard.sources.backup import read_backup, write_backup
@@ -110,17 +110,45 @@ def test_a_run_resumed_after_the_next_one_curates_its_own_batch_only(warehouse,
     DailyRun(warehouse, inputs, YESTERDAY).execute()
     added = [(name, day) for name in ("bea", None) for day in (20250326, 20250327)]
     assert_same_rows(warehouse.added_snapshots().select("nickname", "fecha_proceso"), added)
-    assert warehouse.final.loads() == ["run-2025-03-28"]
-
+    assert list(run_dates(warehouse.final).values()) == [RUN_DATE]
+
+
+@pytest.mark.parametrize("job", [lambda *given: DailyRun(*given).execute(), recover])
+def test_a_first_run_needs_nothing_but_pages_and_can_read_boards_to_their_end(
+    warehouse, tmp_path, job
+):
+    pages = [
+        fetch(1, page_html(table_row("ana"), page_count=None)),
+        fetch(1, page_html(page_count=2), board="south"),
+        fetch(2, page_html(table_row("bea"), page_count=2), board="south"),
+    ]
+    land(tmp_path, BOARD_PAGES, pages)
+    job(warehouse, str(tmp_path), TODAY, True)
+    assert_same_rows(warehouse.final.read().select("nombre_jugador"), [("ana",), ("bea",)])
+
+
+def test_a_top_up_brings_a_late_board_to_all_stores_once(warehouse, tmp_path):
+    early = [fetch(1, page_html(table_row("ana"), NAMELESS)), fetch(1, "busy", board="south")]
+    land(tmp_path, BOARD_PAGES, early)
+    day = DailyRun(warehouse, str(tmp_path), TODAY)
+    day.execute()
+    assert warehouse.page_problems.read().where("board = 'south'").count() == 1
 
-def test_a_first_run_needs_nothing_but_pages(warehouse, tmp_path):
-    land(tmp_path, BOARD_PAGES, [fetch(1, page_html(table_row("ana"), page_count=1))])
-    DailyRun(warehouse, str(tmp_path), TODAY, include_last_page=True).execute()
-    assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
+    late = page_html(table_row("bea", kills="700"), NAMELESS, page_count=2)
+    land(tmp_path, BOARD_PAGES, [fetch(1, late, minute=600, board="south")])
+    assert run_with_crashes(day.top_up) >= 6
+    day.top_up()
+    day.execute()
+    listed = [("ana", 1), (None, 2), ("bea", 1), (None, 2)]
+    expected = [(store, *row) for store in ("backup", "raw", "curated") for row in listed]
+    expected += [("final", "bea", 1), ("final", "ana", 2)]
+    assert_same_rows(warehouse.entries().drop("snapshot_date"), expected)
+    assert warehouse.page_problems.read().where("board = 'south'").isEmpty()
+    assert warehouse.final.version() == 2
 
 
 @pytest.mark.parametrize(
-    "failing_step", ["ingest.append_missed_runs", "daily.curate_backlog", "daily.reload_final"]
+    "failing_step", ["ingest.append_missed_runs", "daily.curate_backlog", "daily.refresh_final"]
 )
 def test_a_recovery_takes_each_date_from_its_first_source_once(warehouse, inputs, failing_step):
     with patch(f"skillboard.jobs.{failing_step}", side_effect=OSError), pytest.raises(OSError):
@@ -140,8 +168,9 @@ def test_a_recovery_takes_the_pages_that_landed_after_their_run(warehouse, tmp_p
     DailyRun(warehouse, str(tmp_path), TODAY).execute()
     assert warehouse.final.read().isEmpty()
 
-    land(tmp_path, BOARD_PAGES, [fetch(1, page_html(table_row("ana")), minute=600)])
+    land(tmp_path, BOARD_PAGES, [fetch(1, page_html(table_row("ana"), page_count=2), minute=600)])
     recover(warehouse, str(tmp_path), TODAY)
+    assert warehouse.page_problems.read().isEmpty()
     assert_same_rows(warehouse.final.read().select("position", "nombre_jugador"), [(1, "ana")])
 
 

@@ -1,11 +1,18 @@
 """Typing and change detection, on cases worked out by hand."""
 
+import re
+from unittest.mock import Mock
+
+from pyspark.sql import functions as F
+
 from skillboard.functions.numbers import LONG_MAX
+from skillboard.operators import joins
+from skillboard.plans import curation
 from skillboard.plans.curation import new_snapshots, type_rows
 from skillboard.schemas import CURATED, RAW
 from tests.support.compare import assert_same_rows
 from tests.support.rows import raw_row, snapshot
-from tests.support.spark import frame
+from tests.support.spark import frame, plan_of
 
 
 def typed(spark, careful=False, **cells):
@@ -50,3 +57,18 @@ def test_a_row_is_news_unless_its_five_values_were_seen_together(spark):
     ]
     added = new_snapshots(frame(spark, seen + news, CURATED), frame(spark, curated, CURATED))
     assert_same_rows(added, news)
+
+
+def test_a_batch_beyond_all_size_limits_still_spares_most_of_the_history_its_shuffle(
+    spark, as_if_large, monkeypatch
+):
+    def players(first: int, last: int):
+        columns = {name: F.lit(value) for name, value in snapshot("ana", 20250301).items()}
+        return spark.range(first, last).withColumns(columns | {"kills": F.col("id")}).to(CURATED)
+
+    monkeypatch.setattr(curation, "first_dates", grouping := Mock(wraps=curation.first_dates))
+    batch_size = 10 * joins.MAX_FILTER_WORDS
+    assert new_snapshots(players(-10, batch_size - 10), players(0, 50_000)).count() == 10
+    (sightings,) = grouping.call_args.args
+    assert sightings.count() < 5_000
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan_of(sightings))

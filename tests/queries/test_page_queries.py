@@ -1,13 +1,14 @@
-"""The queries that start from landed pages, against an HTML parser followed by plain SQL."""
+"""The queries that no single statement defines, against an HTML parser and steps in plain SQL."""
 
 import statistics
-from collections import defaultdict
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, datetime
 
 import pytest
 
-from skillboard.queries import loading, streams, tournaments
+from skillboard.queries import loading, streams, tournaments, upkeep
 from skillboard.queries.catalog import plain_sql
+from skillboard.schemas import RAW, RAW_CELLS
 from skillboard.sources.inputs import BOARD_PAGES
 from tests.support import parsed_pages
 from tests.support.compare import assert_same_rows
@@ -85,10 +86,122 @@ def test_outage_recovery(spark, data_dir, fetches):
     assert_same_rows(loading.outage_recovery(spark, data_dir), database.final_rows(RUN_DATE))
 
 
+def holdings(database: Database, backup: list[dict], as_of: date, day: str = "%") -> dict:
+    """Map each store and nickname to the positions of its rows whose date is like `day`."""
+    dated = f"WHERE fecha_proceso::VARCHAR LIKE '{day}'"
+    stores = {
+        "backup": [(row["cs_nick"], row["list_position"]) for row in backup],
+        "raw": database.rows(f"SELECT cs_nick, list_position FROM raw_players {dated}"),
+        "curated": database.rows(f"SELECT nickname, list_position FROM cur_players {dated}"),
+        "final": [(row[1], row[0]) for row in database.final_rows(as_of)],
+    }
+    positions = defaultdict(list)
+    for store, rows in stores.items():
+        for name, position in rows:
+            positions[store, name or ""].append(int(position))
+    return positions
+
+
+def test_late_page_top_up(spark, data_dir, fetches):
+    database, curating = Database(data_dir), Database(data_dir)
+    early = [fetch for fetch in fetches if fetch["fetched_at"] < datetime(2025, 3, 28, 1)]
+    first = run_day(database, early, RUN_DATE)
+    before = holdings(database, first, RUN_DATE, "20250327")
+
+    batch = parsed_pages.board_rows([fetch for fetch in fetches if fetch["run_date"] == RUN_DATE])
+    stored, missed = Counter(tuple(map(row.get, RAW_CELLS)) for row in first), []
+    for row in sorted(batch, key=lambda row: int(row["list_position"])):
+        stored[cells := tuple(map(row.get, RAW_CELLS))] -= 1
+        missed += [row] * (stored[cells] < 0)
+    run_day(curating, early, RUN_DATE)
+    curating.execute("DELETE FROM raw_players")
+    curating.append_raw(missed)
+    curating.append_curated("curate_latest_batch")
+    curating.append_raw(first)
+    after = holdings(curating, batch, RUN_DATE, "20250327")
+
+    sides = {key: (before[key], after[key]) for key in {*before, *after}}
+    expected = [
+        (*key, *map(len, both), *(min(side, default=None) for side in both))
+        for key, both in sides.items()
+    ]
+    assert missed
+    assert_same_rows(upkeep.late_page_top_up(spark, data_dir), expected)
+
+
+def test_banned_player_purge(spark, data_dir, fetches):
+    database = Database(data_dir)
+    flagged = {row[2] for row in database.result("accuracy_outliers") if row[1] == "shot_acc_ratio"}
+    banned = flagged - {"Player", ""}
+    backup = [dict(zip(RAW.names, row, strict=True)) for row in database.rows("FROM raw_players")]
+    before = holdings(database, backup, date(2025, 3, 19))
+
+    backup += run_day(database, fetches, RUN_DATE)
+    for name in banned:
+        database.execute("DELETE FROM raw_players WHERE cs_nick = ?", name)
+        database.execute("DELETE FROM cur_players WHERE nickname = ?", name)
+    after = holdings(database, [row for row in backup if row["cs_nick"] not in banned], RUN_DATE)
+    ranks = {key: min(positions) for key, positions in after.items() if key[0] == "final"}
+    expected = [
+        (*key, key[1] in banned, len(before[key]), len(after[key]), ranks.get(key))
+        for key in {*before, *after}
+    ]
+    assert_same_rows(upkeep.banned_player_purge(spark, data_dir), expected)
+
+
+def test_batch_correction(spark, data_dir):
+    database = Database(data_dir)
+    before = Counter(database.result("curate_backfill"))
+    if rerun := [row[1:] for row in database.result("backup_rows") if row[-1] == "20250319"]:
+        database.execute("DELETE FROM raw_players WHERE fecha_proceso = '20250319'")
+        database.append_raw(rerun)
+    after = Counter(database.result("curate_backfill"))
+    expected = [(*row, before[row], after[row]) for row in (before - after) + (after - before)]
+    assert_same_rows(upkeep.batch_correction(spark, data_dir), expected)
+
+
+def test_warehouse_sql_views(spark, sample_dir):
+    database, as_of = Database(sample_dir), date(2025, 3, 26)
+
+    def moment(name: str, held: dict, ranked: list[tuple], stored: dict, has_raw: bool) -> set:
+        return {
+            (name, player, len(held["raw", player]) * has_raw, len(held["curated", player]))
+            + (len(stored["final", player]), min(held["final", player]))
+            + (min(stored["final", player], default=None), *figures[9:13])
+            for _, player, *figures in ranked
+        }
+
+    database.execute("DELETE FROM raw_players WHERE cs_nick IS NULL")
+    database.execute("DELETE FROM cur_players WHERE nickname IS NULL")
+    start = holdings(database, [], as_of), database.final_rows(as_of)
+    database.append_curated("curate_backfill")
+    end = holdings(database, [], as_of), database.final_rows(as_of)
+    expected = moment("start", *start, start[0], False) | moment("curated", *end, start[0], True)
+    expected |= moment("reloaded", *end, end[0], True)
+    assert_same_rows(upkeep.warehouse_sql_views(spark, sample_dir), expected)
+
+
+def test_csv_backup_write(spark, data_dir):
+    rows = Database(data_dir).rows("FROM raw_players")
+    expected = [(*(cell or None for cell in row), row[-1][:4], row[-1][4:6]) for row in rows]
+    assert_same_rows(loading.csv_backup_write(spark, data_dir), expected)
+
+
+def test_every_account_gets_a_suspect_rank(spark, data_dir):
+    accounts = "SELECT DISTINCT nickname FROM cur_players WHERE nickname != 'Player'"
+    ranked = tournaments.suspect_account_detection(spark, data_dir).collect()
+    assert_same_rows([row[:1] for row in ranked], Database(data_dir).rows(accounts))
+    suspicions = [row.suspicion for row in ranked if row.suspicion is not None]
+    for row in ranked:
+        ahead = [value for value in suspicions if row.suspicion is None or value > row.suspicion]
+        assert row.suspect_rank == len(ahead) + 1
+
+
 def test_board_strength(spark, data_dir, empty_dir, fetches):
     listings = defaultdict(list)
-    for row in parsed_pages.board_rows(fetches):
-        listings[row["board"], int(row["fecha_proceso"])].append(row)
+    for board, stamp, _, _, _, *cells in parsed_pages.page_rows(fetches):
+        listing = listings[board, int(stamp)]
+        listing.append((str(len(listing) + 1), *cells, stamp))
 
     boards = []
     for key, rows in listings.items():

@@ -1,13 +1,16 @@
 """Streams end with the batch result, however their input is shuffled, cut up and interrupted."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
 
+from skillboard.jobs.daily import DailyRun
+from skillboard.jobs.publish import refresh_final
 from skillboard.jobs.warehouse import Warehouse
 from skillboard.rules import RankingRun
-from skillboard.schemas import CURATED, LONG, TEXT, schema
+from skillboard.schemas import LONG, TEXT, schema
 from skillboard.sources.inputs import BACKUP_FILES, BOARD_PAGES, CUR_PLAYERS, RAW_PLAYERS
 from skillboard.streaming import landing, snapshots
 from skillboard.streaming.base import KeyedSink, StreamJob
@@ -21,10 +24,10 @@ from tests.support.spark import frame
 RUN = RankingRun(date(2025, 3, 19))
 PORTIONS = 3
 JOBS = {
-    "stream_fetch_health": lambda warehouse, _: landing.FetchHealthStream(warehouse),
-    "stream_interval_hours": lambda warehouse, _: snapshots.IntervalHoursStream(warehouse),
-    "stream_qualification": lambda warehouse, _: snapshots.QualificationStream(warehouse),
-    "stream_leaderboard": lambda warehouse, _: snapshots.LeaderboardStream(warehouse, RUN),
+    "stream_fetch_health": landing.FetchHealthStream,
+    "stream_interval_hours": snapshots.IntervalHoursStream,
+    "stream_qualification": snapshots.QualificationStream,
+    "stream_leaderboard": lambda warehouse: snapshots.LeaderboardStream(warehouse, RUN),
     "stream_curate": snapshots.CurateStream,
 }
 
@@ -41,8 +44,9 @@ def feed_roughly(job: StreamJob, data_dir: str) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stream_ends_with_the_batch_result(spark, warehouse, odd_dir, name):
-    job = JOBS[name](warehouse, CUR_PLAYERS.read(spark, odd_dir))
+def test_stream_ends_with_the_batch_result(warehouse, odd_dir, name):
+    warehouse.seed_curated(odd_dir)
+    job = JOBS[name](warehouse)
     feed_roughly(job, odd_dir)
     Database(odd_dir).assert_matches(job.result(), name)
 
@@ -79,13 +83,43 @@ def test_a_newer_fetch_without_rows_empties_its_page(warehouse, tmp_path):
         assert job.catch_up(str(tmp_path)).count() == row_count
 
 
-def test_a_late_row_displaces_later_ones_and_equal_dates_stay(spark, warehouse, tmp_path):
-    job = snapshots.CurateStream(warehouse, frame(spark, [snapshot("old", 20250101)], CURATED))
+def test_a_late_row_displaces_later_ones_and_equal_dates_stay(warehouse, tmp_path):
+    land(tmp_path, CUR_PLAYERS, [snapshot("old", 20250101)])
+    land(tmp_path, RAW_PLAYERS, [raw_row("bea", 20250307), raw_row("cai", 20250305)])
+    job, files_of_another_date = snapshots.CurateStream(warehouse), set()
     for day, stored_days in [(5, [5]), (5, [5, 5]), (9, [5, 5]), (2, [2])]:
         land(tmp_path, RAW_PLAYERS, [raw_row("ana", 20250300 + day), raw_row("old", 20241231)])
-        added = job.catch_up(str(tmp_path)).collect()
-        assert [row.fecha_proceso % 100 for row in added] == stored_days
-    assert_same_rows(job.curated().select("nickname"), [("old",), ("ana",)])
+        added = job.catch_up(str(tmp_path)).selectExpr("*", "input_file_name() AS file").collect()
+        assert [row.fecha_proceso % 100 for row in added if row.nickname == "ana"] == stored_days
+        files_of_another_date |= {row.file for row in added if row.nickname == "bea"}
+    assert len(files_of_another_date) == 1
+    names = [row.nickname for row in warehouse.curated.read().collect()]
+    assert sorted(names) == ["ana", "bea", "cai", "old"]
+
+
+def test_streamed_rows_are_published_and_those_of_a_daily_run_not_added_again(warehouse, tmp_path):
+    run = RankingRun(date(2025, 3, 28))
+    land(tmp_path, BOARD_PAGES, [fetch(1, page_html(table_row("ana")))])
+    DailyRun(warehouse, str(tmp_path), run).execute()
+    land(tmp_path, RAW_PLAYERS, [raw_row("ana", 20250327), raw_row("bea", 20250327)])
+    snapshots.CurateStream(warehouse).catch_up(str(tmp_path))
+    refresh_final(warehouse, run)
+    assert_same_rows(warehouse.final.read().select("nombre_jugador"), [("ana",), ("bea",)])
+
+
+def test_the_live_board_writes_only_what_a_batch_touches(spark, tmp_path):
+    job = snapshots.LeaderboardStream(Warehouse(spark, str(tmp_path / "out"), keep_versions=1), RUN)
+    land(tmp_path, CUR_PLAYERS, [snapshot(f"p{number}", 20250310) for number in range(200)])
+    job.catch_up(str(tmp_path))
+    land(tmp_path, CUR_PLAYERS, [snapshot("p7", 20250311, kda=9.0)])
+    assert job.catch_up(str(tmp_path)).where("position = 1").first().nombre_jugador == "p7"
+    assert job.result().count() == 200
+    assert [piece.load for piece in job.latest.slices()].count(job.load_name(1)) == 1
+    assert not Path(job.board.path, "version=1").exists()
+
+    land(tmp_path, CUR_PLAYERS, [snapshot("of another month", 20250210)])
+    job.catch_up(str(tmp_path))
+    assert (len(job.latest.loads()), job.board.version()) == (2, 2)
 
 
 def test_a_late_row_qualifies_a_player_but_does_not_replace_the_latest(warehouse, tmp_path):

@@ -9,16 +9,19 @@ from skillboard.sources.folder import Folder
 _MESSAGE = "simulated power cut"
 
 
-def run_with_crashes(job: Callable[[], object]) -> int:
+def run_with_crashes(job: Callable[[], object], spare: str | None = None) -> int:
     """Start `job` again and again until it ends, and return how often it was stopped.
 
     The attempts take turns: one stops just before its first load is published, and the next one
-    just after. A job that resumes properly thus stops on both sides of every write.
+    just after. A job that resumes properly thus stops on both sides of every write. Writes to the
+    table `spare`, which the job repeats on purpose, are let through.
     """
     rename = Folder.rename
     for stops in itertools.count():
 
         def crash(folder: Folder, old: str, new: str, published: bool = stops % 2 == 1) -> None:
+            if folder._root.getName() == spare:
+                return rename(folder, old, new)
             if published:
                 rename(folder, old, new)
             raise OSError(_MESSAGE)

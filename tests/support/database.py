@@ -27,6 +27,10 @@ class Database:
         """Return the rows of any statement."""
         return self._connection.sql(statement).fetchall()
 
+    def execute(self, statement: str, *parameters: object) -> None:
+        """Run a statement that changes the tables."""
+        self._connection.execute(statement, parameters)
+
     def result(self, name: str) -> list[tuple]:
         """Return the rows of one of the library's SQL definitions."""
         return self.rows(plain_sql(name))

@@ -70,9 +70,9 @@ def table_row(nickname_cell: str, **changes) -> str:
     return "<tr><td>7</td>" + "".join(f"<td>{cells[name]}</td>" for name in RAW_CELLS) + "</tr>"
 
 
-def page_html(*rows: str, page_count: int = 9) -> str:
+def page_html(*rows: str, page_count: int | None = 9) -> str:
     """A page with a ranking table of these rows."""
-    paginator = f'<ul class="ipsPagination" data-pages="{page_count}">'
+    paginator = f'<ul class="ipsPagination" data-pages="{page_count}">' if page_count else ""
     return f"<html>{paginator}{TABLE_TAG}<tr><th>#</th></tr>{''.join(rows)}</table></html>"
 
 

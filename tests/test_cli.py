@@ -49,6 +49,14 @@ def test_a_recovery(warehouse, reads, writes):
     assert ranked_names(warehouse) == ["ana", "old", "old"]
 
 
+def test_a_top_up_a_ban_and_a_statement(warehouse, reads, writes, capsys):
+    main(["daily", *reads, *writes, *RUN_DATE, "--top-up"])
+    main(["correct", "2025-03-27", *reads, *writes, *RUN_DATE])
+    main(["ban", "old", *writes, *RUN_DATE])
+    main(["sql", "SELECT collect_list(nombre_jugador) FROM final", *writes, *RUN_DATE])
+    assert "[ana]" in capsys.readouterr().out
+
+
 def test_a_stream(warehouse, reads, writes):
     main(["stream", "fetch-health", *reads, *writes])
     assert_same_rows(FetchHealthStream(warehouse).result().select("fetches", "failed"), [(1, 0)])
