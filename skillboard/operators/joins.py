@@ -76,7 +76,7 @@ def sparse_left_join(
 ) -> DataFrame:
     """Return the left join with a narrow `lookup` table that few rows of `large` are in.
 
-    The rows that the filter of `prune_to_keys` rules out go round the shuffle, and the others are
+    The rows that the filter of `prune_to_keys` rules out bypass the shuffle, and the others are
     not sorted. Both sides are read twice.
     """
     words, passes = _bloom_filter(large, lookup, keys, lookup_count)

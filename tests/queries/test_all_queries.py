@@ -1,8 +1,11 @@
 """What holds for every query: it copes with empty tables, and its plans suit large ones."""
 
+from itertools import filterfalse
+
 import pytest
 from pyspark.sql import functions as F
 
+from skillboard.queries import loading, upkeep
 from skillboard.queries.catalog import QUERIES, has_plain_sql
 from skillboard.sources.scratch import checkpoint
 from tests.support.spark import assert_scalable, plan_of
@@ -15,8 +18,12 @@ def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_dir, stored_
     assert result.collect() == []
 
 
-# The plans of the others are checked where they are compared with their SQL.
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_plain_sql(name)])
+def is_checked_with_its_rows(name: str) -> bool:
+    """Whether another test runs this query on the paths for large data, and looks at its plans."""
+    return has_plain_sql(name) or hasattr(loading, name) or hasattr(upkeep, name)
+
+
+@pytest.mark.parametrize("name", list(filterfalse(is_checked_with_its_rows, QUERIES)))
 def test_the_plans_for_large_tables_scale(spark, odd_dir, as_if_large, stored_plans, name):
     result = QUERIES[name](spark, odd_dir)
     assert_scalable(*stored_plans, plan_of(result))

@@ -2,6 +2,7 @@
 
 import statistics
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import date, datetime
 
 import pytest
@@ -14,6 +15,13 @@ from tests.support import parsed_pages
 from tests.support.compare import assert_same_rows
 from tests.support.database import Database
 from tests.support.rows import RUN_DATE, read_input
+from tests.support.spark import assert_scalable
+
+
+@pytest.fixture(autouse=True)
+def plans_that_scale(stored_plans) -> Iterator[None]:
+    yield
+    assert_scalable(*stored_plans)
 
 
 @pytest.fixture
