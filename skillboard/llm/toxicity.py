@@ -12,8 +12,9 @@ The approach is from Ratner et al., "Snorkel: Rapid Training Data Creation with
 import math
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 from typing import Any
 
 import numpy as np
@@ -46,6 +47,7 @@ PATTERNS = {
 _INDUCED_LEXICONS = 8
 _KINDS_OF_ABUSE = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
+_OPENING = min(_STEM_LENGTHS)
 _MAX_TERMS = 20_000
 # The log-likelihood ratio that a term needs: about four toxic documents and no clean one.
 _MIN_EVIDENCE = 7.0
@@ -66,13 +68,14 @@ class ToxicityModel:
 
         A null or empty text scores as any other without a known term.
         """
-        weights, intercept, known = self.weights, self.intercept, frozenset(self.weights)
+        weights, intercept = self.weights, self.intercept
 
         def probability(terms: set[str]) -> float:
-            log_odds = intercept + math.fsum(weights[term] for term in terms & known)
+            log_odds = intercept + math.fsum(weights[term] for term in terms)
             return (1 + math.tanh(log_odds / 2)) / 2
 
-        return with_fields(docs, F.struct(_from_terms(probability, "double").alias("score")))
+        score = _from_terms(probability, "double", weights)
+        return with_fields(docs, F.struct(score.alias("score")))
 
 
 def train_toxicity_model(
@@ -98,16 +101,22 @@ def train_toxicity_model(
 
     seeds = save(_distinct_texts(labelled.dropna(subset="label")), "labelled-texts")
     voters = _voters(_telling_terms(seeds))
-    vote = _ballot(list(voters.values()))
-    votes = labelled.select(_from_terms(vote, "long").alias("votes"), "label")
+    lexicons = list(voters.values())
+    voted_on = frozenset().union(*lexicons)
+
+    def vote(terms: set[str]) -> int:
+        return sum(1 << bit for bit, lexicon in enumerate(lexicons) if terms & lexicon)
+
+    votes = labelled.select(_from_terms(vote, "long", voted_on).alias("votes"), "label")
     label_model = fit_label_model(votes, len(voters), _KINDS_OF_ABUSE)
 
     posteriors = label_model.posterior(np.arange(2 ** len(voters)))
-    belief = F.coalesce("belief", _from_terms(lambda terms: posteriors[vote(terms)], "double"))
+    posterior = _from_terms(lambda terms: posteriors[vote(terms)], "double", voted_on)
+    belief = F.coalesce("belief", posterior)
     drawn = F.pmod(F.xxhash64("text"), F.lit(max(1, texts.count()))) < max_examples
     sample = _distinct_texts(labelled.where(drawn)).withColumn("belief", belief)
     examples = save(sample, "weakly-labelled-texts")
-    vocabulary = frozenset().union(*voters.values(), _telling_terms(examples))
+    vocabulary = voted_on.union(_telling_terms(examples))
     return ToxicityModel(*_fit_classifier(examples, vocabulary), voters, label_model)
 
 
@@ -131,17 +140,6 @@ def _voters(induced: Sequence[str]) -> dict[str, frozenset[str]]:
     return voters
 
 
-def _ballot(lexicons: list[frozenset[str]]) -> Callable[[set[str]], int]:
-    """Return the function from a text's terms to its votes, with a bit for each lexicon."""
-    anywhere = frozenset().union(*lexicons)
-
-    def vote(terms: set[str]) -> int:
-        found = terms & anywhere
-        return sum(1 << bit for bit, lexicon in enumerate(lexicons) if found & lexicon)
-
-    return vote
-
-
 def _telling_terms(examples: DataFrame) -> list[str]:
     """Return the terms that mark the texts with a high `belief`; at most _MAX_TERMS."""
     total, toxic = examples.agg(F.count("*"), F.sum("belief")).first()
@@ -162,17 +160,16 @@ def _telling_terms(examples: DataFrame) -> list[str]:
     # Near copies of one toxic text make all of its rare words look toxic. So a term must also be
     # among the best explanations of some text.
     def best(terms: set[str]) -> list[str]:
-        found = sorted(evidence.keys() & terms, key=lambda term: (-evidence[term], term))
-        return found[:_TERMS_PER_EXAMPLE]
+        return sorted(terms, key=lambda term: (-evidence[term], term))[:_TERMS_PER_EXAMPLE]
 
-    explanations = F.explode(_from_terms(best, "array<string>"))
+    explanations = F.explode(_from_terms(best, "array<string>", evidence))
     used = examples.where(F.col("belief") > 0.5).select(explanations).distinct()
     return sorted(term for (term,) in used.collect())
 
 
 def _fit_classifier(examples: DataFrame, known: frozenset[str]) -> tuple[dict[str, float], float]:
     """Minimise the expected loss: a text counts under both labels, weighted by its `belief`."""
-    found = _from_terms(lambda terms: sorted(terms & known), "array<string>")
+    found = _from_terms(sorted, "array<string>", known)
     both_labels = F.stack(F.lit(2), F.lit(1.0), "belief", F.lit(0.0), 1 - F.col("belief"))
     weighted = examples.select(found.alias("terms"), "belief").select(
         "terms", both_labels.alias("label", "weight")
@@ -191,22 +188,35 @@ def _fit_classifier(examples: DataFrame, known: frozenset[str]) -> tuple[dict[st
     return {term: weight for term, weight in weights if weight}, fitted.intercept
 
 
-def _from_terms(function: Callable[[set[str]], Any], result_type: str) -> Column:
-    """Compute a value from the set of terms of each row's `text`."""
+def _from_terms(
+    function: Callable[[set[str]], Any], result_type: str, wanted: Iterable[str] | None = None
+) -> Column:
+    """Compute a value from the terms of each row's `text`: from all, or from the `wanted` ones."""
+    known = None if wanted is None else frozenset(wanted)
 
-    def of_texts(texts: list[str]) -> list:
-        return list(map(function, _term_sets(texts)))
+    def prepare() -> Callable[[list[str]], list]:
+        if known is None:
+            return lambda texts: list(map(function, _term_sets(texts)))
+        openings = {term[:_OPENING] for term in known}
+        return lambda texts: [function(terms & known) for terms in _term_sets(texts, openings)]
 
-    return map_texts(text_or_empty(), lambda: of_texts, result_type)
+    return map_texts(text_or_empty(), prepare, result_type)
 
 
-def _term_sets(texts: list[str]) -> Iterator[set[str]]:
+def _term_sets(texts: list[str], openings: set[str] | None = None) -> Iterator[set[str]]:
+    """Yield the terms of each text. With `openings`, words that begin otherwise are skipped."""
     column = pa.array(texts, pa.string())
     matches = {
         name: pc.match_substring_regex(column, pattern).to_pylist()
         for name, pattern in PATTERNS.items()
     }
     for row, text in enumerate(texts):
-        words = set(re.findall(r"\w+", text.lower()))
+        # Splitting is far quicker than a regular expression, so only what is left needs one.
+        words = set(text.lower().split())
+        punctuated = list(filterfalse(str.isalnum, words))
+        words.difference_update(punctuated)
+        words.update(re.findall(r"\w+", " ".join(punctuated)))
+        if openings is not None:
+            words = {word for word in words if word[:_OPENING] in openings}
         stems = {word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
         yield words.union(stems, (name for name, matched in matches.items() if matched[row]))
