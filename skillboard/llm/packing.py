@@ -9,19 +9,23 @@ Each task packs its own partition from a pool of bounded size, so token ids are
 sequence is one row, so a task that runs again cannot leave half of one.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import islice
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillboard.llm.batches import map_rows
 from skillboard.llm.documents import text_or_empty
-from skillboard.llm.tokenizing import ID_TYPE, CachingEncoder, TokenizerFile
+from skillboard.llm.tokenizing import ID_TYPE, BulkEncoder, TokenizerFile
 
+# The more text is encoded together, the fewer of its words are distinct.
+_BYTES_AT_ONCE = 32 * 2**20
 _SEQUENCE = (
     "ids binary, n_tokens long, pieces array<struct<"
     "doc_id: long, start: long, length: long, doc_tokens: long, offset: long, loss_tokens: long>>"
@@ -143,22 +147,40 @@ def pack_documents(
         raise ValueError("Packing needs a tokenizer in the .json format.")
 
     def examples(rows: Iterator[tuple]) -> Iterator[Piece]:
-        encoder, end = CachingEncoder(tokenizer), np.array(end_id, ID_TYPE).tobytes()
-        for doc_id, question, text in rows:
-            given = encoder.encode(question) if question else b""
-            ids = np.frombuffer(given + encoder.encode(text) + end, ID_TYPE)
-            yield Piece(doc_id, len(ids), 0, ids, len(ids) - len(given) // ID_TYPE.itemsize)
+        encoder, end = BulkEncoder(tokenizer), np.array([end_id], ID_TYPE)
+        for portion in _portions(rows):
+            encoded = encoder.encode([text for _, *texts in portion for text in texts])
+            for (doc_id, *_), (given, wanted) in zip(portion, batched(encoded, 2), strict=True):
+                ids = np.concatenate([given, wanted, end])
+                yield Piece(doc_id, len(ids), 0, ids, len(wanted) + 1)
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         for pieces in packer.sequences(examples(rows)):
             yield _sequence_row(pieces, packer.limits.tokens, pad_id)
-
-    question = F.col(prompt) if prompt else F.lit("")
-    texts = docs.select(F.col("doc_id").cast("long"), question, text_or_empty())
-    packed = map_rows(texts.toDF("doc_id", "prompt", "text"), pack, _SEQUENCE)
+        # Spark keeps the worker for later tasks, which may need the memory.
+        pa.default_memory_pool().release_unused()
+
+    question = F.coalesce(prompt, F.lit("")) if prompt else F.lit("")
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        question.cast("binary").alias("prompt"),
+        text_or_empty().cast("binary").alias("text"),
+    )
+    packed = map_rows(texts, pack, _SEQUENCE)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def _portions(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= _BYTES_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    yield portion
+
+
 def _demand(piece: Piece) -> tuple[int, int, int]:
     return len(piece.ids), 1, piece.loss_tokens
 

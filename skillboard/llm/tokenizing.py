@@ -6,13 +6,14 @@ A corpus has far fewer distinct pre-tokens than words, which saves most of the t
 
 import os
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
-from operator import itemgetter
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
@@ -22,6 +23,13 @@ ID_TYPE = np.dtype("<u4")
 # text, so the cut swallows one. Other tokenizers need it, so it stays with the word behind it.
 _SENTENCEPIECE_CUT = r" (?<=[^ ▁] )(?=[\s\S])"
 _WORD_START = r" [^\x00-\x20\x85\xA0\u1680\u180E\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# The same rule for UTF-8, where white space beyond ASCII starts with one of four bytes, and a
+# finer one. Each has the bytes before a place, those behind it, and how much earlier the cut lies.
+_BYTE_CUTS = (
+    (b" ", bytes(range(0x21, 0x100)).translate(None, b"\xc2\xe1\xe2\xe3"), 1),
+    (string.ascii_letters.encode(), b".,!?;:", 0),
+)
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _PROBE = " One  of the two, it's 12 345.\n Ünë \n\tend "
 
 
@@ -59,37 +67,71 @@ class TokenizerFile:
         return lambda texts: [each.ids for each in encode(texts, add_special_tokens=False)]
 
 
-class CachingEncoder:
-    """Encodes texts with a .json tokenizer, and remembers the ids of up to `capacity` words."""
+class BulkEncoder:
+    """Encodes many texts at once with a .json tokenizer, which sees each distinct word once."""
 
-    def __init__(self, tokenizer: TokenizerFile, capacity: int = 750_000):
+    def __init__(self, tokenizer: TokenizerFile):
         self._tokenizer = _load_json(tokenizer.contents)
-        self._first_word = re.compile(_WORD_START).search
-        self._words = re.compile(f" [^ ]*+(?:(?!{_WORD_START}) [^ ]*+)*+").findall
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Return the ids of a text as consecutive ID_TYPE values."""
-        first = self._first_word(text)
-        lead = text[: first.start()] if first else text
-        words = self._words(text, len(lead))
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        for unknown in batched(set(words).difference(self._known), 1000):
-            self._learn(unknown)
-        lead_ids = np.array(self._tokenizer.encode(lead, add_special_tokens=False).ids, ID_TYPE)
-        return lead_ids.tobytes() + b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        """Encode the words as one text, which is much quicker, and divide its ids among them."""
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
-        word_ends = np.fromiter(map(len, words), np.int64).cumsum()
-        cuts = token_ends.searchsorted(word_ends, "right") * ID_TYPE.itemsize
-        pieces = [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]
-        self._known.update(zip(words, pieces, strict=True))
+        self._spelling = self._letter_spelling()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        if self.encode([probe.encode()])[0].tolist() != self._ids(probe):
+            raise ValueError("The tokenizer gives other ids when a text is cut between its words.")
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Return the ids of each UTF-8 text."""
+        words, first_words = _dictionary_of_words(texts)
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words])[1:-1]
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time."""
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        letters = "".join(map(chr, spelling)).strip()
+        is_plain = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+        portions = (words[start : start + 4096] for start in range(0, len(words), 4096))
+        ids = (
+            [token.id for token in tokenize(word.translate(spelling))]
+            if is_plain(word)
+            else self._ids(word)
+            for portion in portions
+            for word in portion.to_pylist()
+        )
+        return pa.array(ids, pa.large_list(pa.uint32()), size=len(words))
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """Return what the model gets for a space and each letter, if it gets words spelled so."""
+        single = {letter: self._model_inputs(letter) for letter in _LATIN_LETTERS}
+        spelling = {ord(letter): inputs[0] for letter, inputs in single.items() if len(inputs) == 1}
+        word = " " + "".join(map(chr, spelling))
+        spelling[ord(" ")] = "".join(self._model_inputs(" a")).removesuffix("a")
+        return spelling if self._model_inputs(word) == [word.translate(spelling)] else {}
+
+    def _model_inputs(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _dictionary_of_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Return the pre-tokens of all texts, and where those of each text start and the last end."""
+    joined, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+
+    def is_among(members: bytes) -> np.ndarray:
+        return np.frombuffer(joined.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[text_starts] = True
+    in_one_text = ~is_cut[1:-1]
+    for before, after, lead in _BYTE_CUTS:
+        between = is_among(before)[:-1] & is_among(after)[1:] & in_one_text
+        is_cut[1 - lead :][: len(between)] |= between
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, joined)))
+    return words.dictionary_encode(), cuts.searchsorted(text_starts)
 
 
 def _load_json(contents: bytes) -> tokenizers.Tokenizer:
