@@ -61,14 +61,15 @@ def apply_quality_rules(
         failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
         depleted = (left < rules.min_words) | (100 * left < rules.min_left_percent * words)
         return F.struct(
-            documents.without_lines(F.col("text"), removed).alias("text"),
             failed.alias("base_failed"),
             (~failed & ~depleted).alias("kept"),
             removed.alias("removed_lines"),
             left.alias("words_left"),
         )
 
-    return documents.with_findings(measured, _boilerplate(docs, host, rules), verdict)
+    judged = documents.with_findings(measured, _boilerplate(docs, host, rules), verdict)
+    # As a step of its own, this lets Spark leave the text out of the shuffle if nobody reads it.
+    return judged.withColumn("text", documents.without_lines(F.col("text"), F.col("removed_lines")))
 
 
 def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
