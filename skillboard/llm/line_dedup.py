@@ -5,7 +5,8 @@ cut into bands; lines that agree in a band are verified by their exact Jaccard s
 are joined into components, and of each component only the first line stays.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,21 +55,29 @@ class LineSimilarity:
     def compare(self, lines: list[str]) -> Callable[[int, int], bool]:
         """Return the exact Jaccard test for two of `lines`, by their places."""
         # Similar lines differ in few shingles, so each is held as its difference from the first.
-        first = self._shingles(lines[0])
+        sets = self._shingle_sets(lines)
+        first = next(sets)
         sizes, differences = [len(first)], [set()]
-        for shingles in map(self._shingles, lines[1:]):
+        for shingles in sets:
             sizes.append(len(shingles))
-            differences.append(shingles ^ first)
+            differences.append(set(np.setxor1d(shingles, first, assume_unique=True).tolist()))
 
         def similar(one: int, other: int) -> bool:
-            total, unshared = sizes[one] + sizes[other], len(differences[one] ^ differences[other])
+            these, those = differences[one], differences[other]
+            unshared = len(these) + len(those) - 2 * len(these & those)
+            total = sizes[one] + sizes[other]
             return (total - unshared) / (total + unshared) >= self.threshold
 
         return similar
 
-    def _shingles(self, line: str) -> set[str]:
+    def _shingle_sets(self, lines: list[str]) -> Iterator[np.ndarray]:
+        """Yield each line's distinct shingles: as numbers if they fit exactly, else as bytes."""
         width = self.shingle_chars
-        return {line[start : start + width] for start in range(max(1, len(line) - width + 1))}
+        encoded, step = _fixed_width([line.ljust(width, "\n") for line in lines])
+        kind = np.dtype("<i8" if width * step == 8 else f"V{width * step}")
+        for line in encoded:
+            ordered = np.sort(np.ndarray(len(line) // step - width + 1, kind, line, strides=step))
+            yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
     def _shingle_hashes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Return the hashes of all lines' shingles, and where those of each line start."""
@@ -126,6 +135,16 @@ def _components(distinct: DataFrame, lines: DataFrame, similarity: LineSimilarit
     return linked_components(members, payloads, similarity.compare)
 
 
+def _fixed_width(lines: list[str]) -> tuple[list[bytes], int]:
+    """Spell the lines with one byte per character if that tells them apart, and else with four."""
+    with suppress(UnicodeEncodeError):
+        return [line.encode("latin-1") for line in lines], 1
+    numbers = {ord(character): number for number, character in enumerate(set().union(*lines))}
+    if len(numbers) <= 256:
+        return [line.translate(numbers).encode("latin-1") for line in lines], 1
+    return [line.encode("utf-32-le") for line in lines], 4
+
+
 def _keep_only(kept_lines: Column) -> Column:
     def number_if_judged(line: Column, number: Column) -> Column:
         return F.when(F.isnotnull("doc_id") & documents.has_word(line), number)

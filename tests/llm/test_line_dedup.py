@@ -47,9 +47,11 @@ def test_one_line_of_each_component_stays(spark, small_tiles):
     assert_same_rows(drop_repeated_lines(documents(spark, rows)), plain_dedup(rows))
 
 
-def test_the_threshold_is_exact():
-    line = "".join(map(chr, range(0x4E00, 0x4E00 + 57)))
-    similar = LineSimilarity().compare(["an unrelated first line", line, line[:47], line[:46]])
+@pytest.mark.parametrize(("first_letter", "letters"), [(0x80, 99), (0x4E00, 99), (0x1F300, 400)])
+def test_the_threshold_is_exact_in_any_alphabet(first_letter, letters):
+    alphabet = "".join(map(chr, range(first_letter, first_letter + letters)))
+    line = alphabet[:57]
+    similar = LineSimilarity().compare([alphabet[30:], line, line[:47], line[:46]])
     assert jaccard(line, line[:47]) == 0.8
     assert (similar(1, 2), similar(1, 3), similar(0, 1)) == (True, False, False)
 
