@@ -50,6 +50,16 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Compute `rows` once, into a table whose readers skip the values of `column` they don't want.
+
+    Each value gets a folder, so the column should have few. Empty text in it comes back as null.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy(column).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)

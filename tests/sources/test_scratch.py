@@ -1,11 +1,14 @@
 """Where intermediate results go."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from skillboard.sources.scratch import checkpoint_counted, save, shared_folder
+from skillboard.sources.scratch import checkpoint_counted, save, save_by, shared_folder
+from tests.support.compare import assert_same_rows
+from tests.support.spark import frame, plan_of
 
 
 def session_on(master: str, setting: str | None) -> Mock:
@@ -49,3 +52,15 @@ def test_a_saved_table_is_read_from_the_shared_folder(spark, row_count):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in name for name in saved.inputFiles())
     assert settings.items() <= spark.conf.getAll.items()
+
+
+@pytest.mark.parametrize("rows", [[("007", 1), ("20250301", 2), (None, 3)], []])
+def test_a_table_saved_by_a_column_keeps_its_rows_columns_and_types(spark, rows):
+    saved = save_by(frame(spark, rows, "day string, kills long"), "day", "test")
+    assert saved.dtypes == [("day", "string"), ("kills", "bigint")]
+    assert_same_rows(saved, rows)
+
+
+def test_a_reader_of_one_value_skips_the_folders_of_the_others(spark):
+    saved = save_by(frame(spark, [("1", 1), ("2", 2)], "day string, kills long"), "day", "test")
+    assert re.search(r"PartitionFilters: \[.*day#\d+ = 2", plan_of(saved.where("day = '2'")))
