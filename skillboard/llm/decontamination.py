@@ -9,6 +9,7 @@ import math
 import string
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -79,25 +80,49 @@ def find_contamination(
         docs: The documents.
         benchmark: Rows of `item_id` and `text`.
         window: The number of words that makes a match.
-        table_bytes: About the most memory for a task's search tables. A benchmark that needs more
-            is divided, and the documents are scanned once for each part.
+        table_bytes: About the most memory for a task's search tables. Within it, the documents are
+            read once and not shuffled. A benchmark that needs more is divided, at the price of a
+            scan for each part and a join of the documents that have hits.
     """
     windows = save(_windows(benchmark, window), "benchmark-windows")
     (size,) = windows.agg(F.sum(F.octet_length("words") + _BYTES_PER_WINDOW)).first()
     parts = math.ceil((size or 1) / table_bytes)
-    texts, scans = documents.keyed(docs), None
-    for part in range(parts):
+
+    def search(part: int) -> Column:
         patterns = windows.where(F.pmod(F.hash("*"), F.lit(parts)) == part).toArrow()
-        hits = texts.select(*KEY, _search(F.col("text"), patterns).alias("hits"))
-        scan = save(hits.select(*KEY, "hits.*"), "benchmark-hits")
-        scans = scan if scans is None else scans.union(scan)
-
-    found = scans.groupBy(*KEY).agg(
-        F.max("n_words").alias("n_words"),
-        _merged(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        return _search(documents.text_or_empty(), patterns)
+
+    # The first part is searched where the documents lie. Other parts hand in only their hits.
+    if parts == 1:
+        return documents.with_fields(docs, _report(search(0)))
+    others = save(_hits_by_document(docs, map(search, range(1, parts))), "benchmark-hits")
+    own = search(0)
+    return documents.with_findings(docs, others, lambda more: _report(_both(own, more)), few=True)
+
+
+def _hits_by_document(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """Run one search after the other; return the `spans` and `items` of documents that have any."""
+
+    def scan(search: Column) -> DataFrame:
+        hits = documents.with_fields(documents.keyed(docs), search).where(F.size("spans") > 0)
+        return save(hits.select(*KEY, "spans", "items"), "benchmark-hits")
+
+    scans = reduce(DataFrame.union, map(scan, searches))
+    return scans.groupBy(*KEY).agg(
+        *(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items"))
+    )
+
+
+def _both(hits: Column, more: Column) -> Column:
+    """The hits of a search together with `more` of them, which may be null."""
+    spans, items = (
+        F.array_union(hits[name], F.coalesce(more[name], F.array())) for name in ("spans", "items")
+    )
+    return F.struct(
+        hits["n_words"].alias("n_words"),
+        _merged(spans).alias("spans"),
+        F.sort_array(items).alias("items"),
     )
-    return documents.with_findings(docs, found, _report)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

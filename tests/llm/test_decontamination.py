@@ -10,7 +10,7 @@ from skillboard.llm.decontamination import WuManber, find_contamination
 from tests.llm import corpus
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, edited, prose
 from tests.support.compare import assert_same_rows
-from tests.support.spark import frame
+from tests.support.spark import frame, plan_of
 
 ITEMS = "item_id long, text string"
 WORD = st.sampled_from([b"a", b"b"])
@@ -62,11 +62,21 @@ def test_hits_are_exact_however_the_benchmark_is_divided(spark, table_bytes):
     assert_same_rows(found, [(n, *plain_search(text, items)) for n, text in enumerate(texts)])
 
 
-def test_repeated_rows_null_ids_and_other_columns(spark):
+def test_a_benchmark_that_fits_is_searched_once_and_without_a_shuffle(spark):
+    docs = frame(spark, [(1, "x y"), (2, "z")], "doc_id long, text string")
+    clean = find_contamination(docs, frame(spark, [(1, "x y")], ITEMS)).where("NOT contaminated")
+    plan = plan_of(clean)
+    assert not re.search("Exchange|Join", plan)
+    assert plan.count("ArrowEvalPython") == plan.count("compute(") == 1
+    assert_same_rows(clean.select("doc_id", "text"), [(2, "z")])
+
+
+@pytest.mark.parametrize("table_bytes", [2**27, 300])
+def test_repeated_rows_null_ids_and_other_columns(spark, table_bytes):
     expected = [(1, "x y", 2), (1, "x y", 2), (1, "z", 0), (None, "x y", 2), (None, None, 0)]
     docs = corpus.with_clashing_columns(documents(spark, [row[:2] for row in expected]))
     items = corpus.with_clashing_columns(frame(spark, [(1, "x y")], ITEMS))
-    result = find_contamination(docs, items)
+    result = find_contamination(docs, items, table_bytes=table_bytes)
     assert_same_rows(result.select("doc_id", "text", "n_hit"), expected)
     assert corpus.untouched_columns(result) == set(CLASHING_NAMES) - {"n_words"}
 
