@@ -64,19 +64,21 @@ class Ranking:
 
     def standings(self) -> DataFrame:
         """Add `rows_ahead`, `rows_tied` (the row itself included) and the group's `field_size`."""
-        in_range = self._window("_key", "_range", "_tie_piece")
-        peers = F.count("*").over(in_range.rangeBetween(Window.currentRow, Window.currentRow))
-        return self._in_ranges().select(
-            *self.rows.columns,
-            (F.col("_before") + F.rank().over(in_range) - 1).alias("rows_ahead"),
-            F.nvl2("_tie_piece", "_size", peers).alias("rows_tied"),
-            "field_size",
-        )
+        return self._standings(self._in_ranges())
 
-    def positions(self, name: str = "position") -> DataFrame:
-        """Add the rank from 1: equal keys share a position and leave a gap behind them."""
-        ranked = self.standings().withColumn(name, F.col("rows_ahead") + 1)
-        return ranked.drop("rows_ahead", "rows_tied", "field_size")
+    def positions(self, name: str = "position", in_order: bool = False) -> DataFrame:
+        """Add the rank from 1: equal keys share a position and leave a gap behind them.
+
+        With `in_order`, the rows come by group and position. That takes no further shuffle: the
+        ranges are dealt to the tasks in their order, and a common key still spans several.
+        """
+        ranged = self._in_ranges()
+        if in_order:
+            ranged = ranged.repartitionByRange(*self._within, self._order("_range"), "_tie_piece")
+        ranked = self._standings(ranged).withColumn(name, F.col("rows_ahead") + 1)
+        ranked = ranked.drop("rows_ahead", "rows_tied", "field_size")
+        groups = [column for column in self._within if column != _ONLY_GROUP]
+        return ranked.sortWithinPartitions(*groups, name) if in_order else ranked
 
     def medians(self, name: str = "median") -> DataFrame:
         """Return each group's middle key, the lower of two. Only the middle range is sorted."""
@@ -94,6 +96,16 @@ class Ranking:
             .drop(_ONLY_GROUP)
         )
 
+    def _standings(self, ranged: DataFrame) -> DataFrame:
+        in_range = self._window("_key", "_range", "_tie_piece")
+        peers = F.count("*").over(in_range.rangeBetween(Window.currentRow, Window.currentRow))
+        return ranged.select(
+            *self.rows.columns,
+            (F.col("_before") + F.rank().over(in_range) - 1).alias("rows_ahead"),
+            F.nvl2("_tie_piece", "_size", peers).alias("rows_tied"),
+            "field_size",
+        )
+
     def _in_ranges(self) -> DataFrame:
         """Add each row's `_range`, its `_size`, the rows `_before` it and the `field_size`.
 
@@ -118,8 +130,10 @@ class Ranking:
         )
 
     def _window(self, order: str, *subgroups: str) -> WindowSpec:
-        direction = F.desc_nulls_last if self._descending else F.asc_nulls_last
-        return Window.partitionBy(*subgroups, *self._within).orderBy(direction(order))
+        return Window.partitionBy(*subgroups, *self._within).orderBy(self._order(order))
+
+    def _order(self, column: str) -> Column:
+        return F.desc_nulls_last(column) if self._descending else F.asc_nulls_last(column)
 
 
 def rank_columns(

@@ -52,13 +52,15 @@ def current_leaderboard(snapshots: DataFrame, run: RankingRun) -> DataFrame:
 
 
 def final_rows(snapshots: DataFrame, run: RankingRun) -> DataFrame:
-    """Return the leaderboard with each player's average hours and history beside it."""
+    """Return the leaderboard in position order, with each player's average hours and history."""
     players = _with_history(_ranked_players(snapshots, run), snapshots, run)
     latest = _latest_scores(snapshots, players, run)
-    return rank_snapshots(latest, carried=[AVERAGE_HOURS, *HISTORY_COLUMNS])
+    return rank_snapshots(latest, carried=[AVERAGE_HOURS, *HISTORY_COLUMNS], in_order=True)
 
 
-def rank_snapshots(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def rank_snapshots(
+    scored: DataFrame, carried: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
     """Turn chosen rows of `with_scores` into leaderboard rows, ranked by their unrounded score."""
     shown = scored.select(
         _published_name(),
@@ -71,7 +73,7 @@ def rank_snapshots(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     ranking = Ranking(shown, "score", newest_date=F.max("fecha_proceso"))
     newest_date = F.lit(ranking.measured["newest_date"]).cast("long")
     return (
-        ranking.positions()
+        ranking.positions(in_order=in_order)
         .select("*", _published_score(), newest_date.alias("fecha_actualizacion"))
         .select(*LEADERBOARD.names, *carried)
     )

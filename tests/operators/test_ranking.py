@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillboard.operators import ranking
 from skillboard.operators.ranking import Ranking, rank_columns
 from tests.support.compare import assert_same_rows
-from tests.support.spark import frame, largest_task_share
+from tests.support.spark import frame, largest_task_share, plan_of
 
 ODD_SCORES = (None, 0.0, -0.0, 5.0, math.inf, -math.inf, 5e-324, 0.1 + 0.2, 0.3)
 
@@ -60,6 +60,18 @@ def test_the_median_is_the_lower_middle_value(spark, scores, any_size, descendin
     assert_same_rows(Ranking(rows, "score", ["league"], descending).medians(), expected.items())
 
 
+@pytest.mark.parametrize(("within", "descending"), [([], True), (["league"], False)])
+def test_positions_come_in_order_on_request(spark, scores, any_size, within, descending):
+    rows = frame(spark, scores, "number int, league string, score double")
+    ranked = Ranking(rows, "score", within, descending)
+    ordered = ranked.positions(in_order=True)
+    assert "Exchange" not in plan_of(ordered).partition("Window")[0]
+    found = ordered.collect()
+    places = [[row[column] for column in (*within, "position")] for row in found]
+    assert places == sorted(places)
+    assert_same_rows(ranked.positions(), found)
+
+
 def test_a_struct_key_orders_text_by_code_point(spark, any_size):
     names = ["", '"', "B", "\\", "a", "é", "\N{REPLACEMENT CHARACTER}", "\N{DIRECT HIT}"]
     ordered = [(tier, name) for tier in range(3) for name in names]
@@ -77,8 +89,9 @@ def test_no_task_gets_all_rows_of_a_common_score(spark, as_if_large):
     number = F.col("id")
     score = F.when(number % 3 == 0, 1.0).when(number % 3 == 1, number / 7)
     rows = spark.range(0, 6_000, numPartitions=24).withColumn("score", score)
-    standings = Ranking(rows, "score").standings()
-    assert largest_task_share(standings) < 1 / 3
+    ranked = Ranking(rows, "score")
+    assert largest_task_share(ranked.standings()) < 1 / 3
+    assert largest_task_share(ranked.positions(in_order=True)) < 1 / 3
 
 
 def test_columns_of_different_types_are_ranked_exactly(spark):
