@@ -13,6 +13,7 @@ from skillboard.jobs.curate import curate_backlog, curate_batch, curate_latest_b
 from skillboard.jobs.parallel import run_together
 from skillboard.jobs.publish import refresh_final
 from skillboard.jobs.warehouse import Warehouse, extra_run_load, run_dates, run_load
+from skillboard.operators.partitioning import spread_selection
 from skillboard.plans.listings import unpaired_rows
 from skillboard.rules import RankingRun
 from skillboard.schemas import TIMESTAMP
@@ -94,7 +95,8 @@ class DailyRun:
         if self.landed_before:
             seen &= F.col("fetched_at") < F.lit(self.landed_before.isoformat()).cast(TIMESTAMP)
         fetches = BOARD_PAGES.read(warehouse.spark, self.data_dir).where(seen)
-        listed = ingest.extract_pages(warehouse, fetches, self.include_last_page)
+        # The pages of one day landed together, so they fill few of the table's splits.
+        listed = ingest.extract_pages(warehouse, fetches, self.include_last_page, spread_selection)
         batch = warehouse.without_banned(listed.drop("board"), "cs_nick")
         write_backup(batch, warehouse.backup_folder)
         return batch

@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import pytest
+
+from skillboard.jobs import warehouse as stores
 from skillboard.jobs.curate import curate_backlog
 from skillboard.jobs.daily import DailyRun
 from skillboard.jobs.repair import ban_players, correct_batch
@@ -21,7 +24,7 @@ from tests.support.rows import (
     table_row,
     write_inputs,
 )
-from tests.support.spark import frame
+from tests.support.spark import frame, plan_of, settings, shuffled_rows
 
 RUN = RankingRun(RUN_DATE)
 
@@ -55,6 +58,35 @@ def test_a_ban_reaches_all_stores_and_later_runs(spark, warehouse, tmp_path):
     )
 
 
+def test_a_ban_shuffles_a_small_part_of_the_stored_rows(spark, warehouse, tmp_path):
+    names = [f"player {number}" for number in range(100)]
+    days = [month * 100 + day for month in (202412, 202501, 202502, 202503) for day in range(1, 27)]
+    listed = [raw_row(name, day) for name in names for day in days[-2:]] * 20
+    curated = [snapshot(name, day) for name in names for day in days]
+    warehouse.seed(write_inputs(tmp_path, raw_players=listed, cur_players=curated))
+    write_backup(frame(spark, listed, RAW), warehouse.backup_folder)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_rows(spark, lambda: ban_players(warehouse, names[:10], RUN))
+
+    counts = dict(warehouse.entries().groupBy("store").count().collect())
+    assert counts == {"backup": 90 * 40, "raw": 90 * 40, "curated": 90 * len(days), "final": 90}
+    assert 0 < moved < len(curated) / 4
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1_000, False)])
+def test_a_ban_list_is_broadcast_until_it_grows_too_large(
+    spark, warehouse, as_if_large, monkeypatch, length, is_broadcast
+):
+    monkeypatch.setattr(stores, "MAX_BROADCAST_BAN_BYTES", 1_000)
+    rows = frame(spark, [("cheat",), ("x" * length,), ("fair",), (None,)], "nickname string")
+    for name in ("cheat", "x" * length):
+        warehouse.banned.append(frame(spark, [(name,)], "nickname string"))
+        kept = warehouse.without_banned(rows, "nickname")
+    assert ("BroadcastHashJoin" in plan_of(kept)) == is_broadcast
+    assert_same_rows(kept, [("fair",), (None,)])
+
+
 def test_a_correction_repairs_later_dates_and_can_be_undone(spark, warehouse, tmp_path):
     def correct(*names: str | None) -> None:
         text = "\n".join([*(backup_line(raw_row(name, 20250319)) for name in names), "bad line"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillboard.operators import joins
 from skillboard.operators.joins import prune_to_keys, skew_join, sparse_left_join
-from skillboard.operators.partitioning import sorted_by, spread
+from skillboard.operators.partitioning import sorted_by, spread, spread_selection
 from tests.support.compare import assert_same_rows
 from tests.support.spark import frame, largest_task_share, plan_of
 
@@ -31,6 +31,13 @@ def test_salting_does_not_change_the_result(rows, lookup, as_if_large, how):
     assert_same_rows(skew_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_counted_lookup_does_not_change_the_result(rows, lookup, as_if_large, how):
+    few = lookup.where("key < 30 OR key IS NULL")
+    joined = skew_join(rows, few, ["key"], how, lookup_count=few.count())
+    assert_same_rows(joined, rows.join(few, "key", how))
+
+
 def test_a_hot_key_is_spread_over_tasks(rows, lookup, as_if_large):
     assert largest_task_share(rows.join(lookup, "key")) > 0.5
     assert largest_task_share(skew_join(rows, lookup, ["key"])) < 1 / 3
@@ -74,3 +81,9 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
     assert "Exchange" not in plan_of(spread(spark.range(0, 100, numPartitions=cores + 1)))
+
+
+def test_a_selection_from_one_of_many_splits_is_spread(spark):
+    selected = spread_selection(spark.range(0, 2_000, numPartitions=20).where("id < 100"))
+    assert_same_rows(selected, spark.range(100))
+    assert largest_task_share(selected) < 0.1
